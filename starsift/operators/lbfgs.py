@@ -1,0 +1,77 @@
+"""L-BFGS steps (Nocedal and Wright, Numerical Optimization, ch. 7), one evaluation at a time.
+
+The caller evaluates the objective, so that one pass over the data can serve many searches.
+"""
+
+from collections import deque
+
+import numpy as np
+
+MAX_ITERATIONS = 1000
+
+# A search ends when the gain that it still expects is below this share of the objective.
+TOLERANCE = 1e-5
+
+_HISTORY = 20
+_SUFFICIENT_DECREASE = 1e-4
+_SMALLEST_STEP = 1e-10
+
+
+class Search:
+    """Minimises a smooth, convex, positive function from the origin.
+
+    Until `done`, evaluate the function at `point` and pass the result to `update`. `curvature` is
+    a guess at the diagonal of the Hessian; it only affects the number of steps.
+    """
+
+    def __init__(self, curvature: np.ndarray, max_iterations: int = MAX_ITERATIONS):
+        self.point = np.zeros(len(curvature))
+        self.iterations = 0
+        self.converged = False
+        self.done = False
+        self._curvature = curvature
+        self._max_iterations = max_iterations
+        self._history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
+        self._origin: tuple[np.ndarray, float, np.ndarray] | None = None
+
+    def update(self, value: float, gradient: np.ndarray) -> None:
+        """Move `point` on, or leave it where it was evaluated and set `done`."""
+        if self._origin:
+            last_point, last_value, last_gradient = self._origin
+            step, change = self.point - last_point, gradient - last_gradient
+            if not value <= last_value + _SUFFICIENT_DECREASE * _dot(last_gradient, step):
+                self.done = np.abs(step).max() < _SMALLEST_STEP
+                self.point = self.point if self.done else last_point + step / 2
+                return
+            if _dot(step, change) > 0:
+                self._history.append((step, change))
+            self.iterations += 1
+
+        direction = self._direction(gradient) if gradient.any() else gradient
+        self.converged = bool(-_dot(gradient, direction) / 2 <= TOLERANCE * value)
+        self.done = self.converged or self.iterations >= self._max_iterations
+        if not self.done:
+            self._origin = (self.point, value, gradient)
+            self.point = self.point + direction
+
+    def _direction(self, gradient: np.ndarray) -> np.ndarray:
+        # The root of the curvature suits TF-IDF best: frequent terms also vary together.
+        scale = self._curvature**-0.5
+        if not self._history:
+            trial = scale * gradient
+            return -trial * _dot(gradient, trial) / (2 * _dot(trial, self._curvature * trial))
+
+        direction, shares = -gradient, []
+        for step, change in reversed(self._history):
+            shares.append(_dot(step, direction) / _dot(step, change))
+            direction = direction - shares[-1] * change
+        step, change = self._history[-1]
+        direction = direction * scale * _dot(step, change) / _dot(change, scale * change)
+        for (step, change), share in zip(self._history, reversed(shares)):
+            direction = direction + step * (share - _dot(change, direction) / _dot(step, change))
+        return direction
+
+
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    # Unlike `@`, this doesn't wake a BLAS thread pool that would compete with local tasks.
+    return float(np.einsum("i,i", a, b))
