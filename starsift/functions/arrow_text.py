@@ -106,8 +106,12 @@ def count(found: Occurrences) -> Counts:
     return Counts(*np.divmod(cells, width), counts)
 
 
-def nest(rows: np.ndarray, row_count: int, **fields: np.ndarray | pa.Array) -> pa.ListArray:
-    """One list of structs per text, from flat fields that are sorted by `rows`."""
-    offsets = np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32)
-    structs = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
-    return pa.ListArray.from_arrays(offsets, structs)
+def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    """Equally long arrays as the fields of one."""
+    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+
+
+def per_text(rows: np.ndarray, text_count: int, values: pa.Array) -> pa.ListArray:
+    """One list per text, from flat values that are sorted by `rows`."""
+    offsets = np.searchsorted(rows, np.arange(text_count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)

@@ -48,14 +48,18 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
+def place_of(header: Column, *headings: str) -> Column:
+    """The index of the first field named by the first heading that occurs; null if none does."""
+    positions = [F.nullif(F.array_position(header, heading), F.lit(0)) for heading in headings]
+    return (F.coalesce(*positions) - 1).cast("int")
+
+
 def missing_to_null(value: Column) -> Column:
     """Null for the usual marks of a missing value."""
     return F.when(~value.isin(*MISSING_MARKS), value)
 
 
-def quoted_record(values: Column | str) -> Column:
-    """An array of texts as one record with every field quoted; null is written as empty."""
-    escaped = F.transform(
-        values, lambda value: F.coalesce(F.replace(value, F.lit('"'), F.lit('""')), F.lit(""))
-    )
-    return F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
+def quoted(value: Column | str) -> Column:
+    """A text as a quoted field; null is written as empty."""
+    quote = F.lit('"')
+    return F.concat_ws("", quote, F.replace(value, quote, F.lit('""')), quote)

@@ -39,3 +39,8 @@ def nan_to_null(value: Column | str) -> Column:
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def total(value: Column | str) -> Column:
+    """The sum over a group; 0 rather than null if there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))

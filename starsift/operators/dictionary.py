@@ -28,6 +28,10 @@ class Dictionary:
         """All rows, or None if they are too many to hand to every task."""
         return self._if_small(self.frame.limit(self.max_local_rows + 1).toArrow())
 
+    @property
+    def is_empty(self) -> bool:
+        return self.local is not None and self.local.num_rows == 0
+
     def _if_small(self, table: pa.Table) -> pa.Table | None:
         is_small = table.num_rows <= self.max_local_rows and table.nbytes <= MAX_LOCAL_BYTES
         return table if is_small else None

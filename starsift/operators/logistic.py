@@ -1,222 +1,148 @@
-"""Class-balanced, L2-penalised logistic regressions on TF-IDF features, many at a time.
+"""Class-balanced, L2-penalised logistic regression on TF-IDF features, fitted by MLlib.
 
 Each fit minimises  ½ |w|² + C Σ v ln(1 + exp(-y (w·x + b))),  where v is the row's class weight.
-
-Tuning needs 30 such fits: five values of C, on five folds and on all rows. MLlib would scan the
-data for each of them in turn. Here the term counts are cached once, and every Spark job sums loss
-and gradient for all fits that are still running. Only vectors as long as the vocabulary leave the
-executors.
 """
 
 import math
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import RDD, StorageLevel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starsift.functions.arrow_text import count, restrict, terms, to_numpy
-from starsift.operators.lbfgs import MAX_ITERATIONS, Search
-from starsift.operators.stratify import CLASSES
+from starsift.operators.stratify import CLASSES, FoldSizes
 from starsift.operators.terms import Corpus
+from starsift.operators.tfidf import sparse_vector, vector_width
 from starsift.operators.vocabulary import fit_vocabularies
+from starsift.parallel import side_by_side
+
+MAX_ITERATIONS = 1000
+TOLERANCE = 1e-5
 
-# No task, and no final sum, takes in more partial gradients than this.
+# Every iteration is a Spark job, so its tasks should be few and well filled.
+ROWS_PER_TASK = 200_000
+
+# No step of the tree that sums the gradients takes in more of them than this.
 _FAN_IN = 64
 
-# A batch of texts as arrays: see `_encode`.
-_Block = dict[str, np.ndarray]
+# See `_conditioning_row`.
+_ADDED_VARIANCE = 1e-3
+_CONDITIONING_VALUE = 1e12
 
 
 @dataclass(frozen=True)
-class Fit:
-    """A fitted model with its figures. The test rows are the corpus's rows in other folds."""
+class TrainingSet:
+    """Some folds of a corpus, their rows per class, and the `term` and `idf` fitted on them."""
 
     folds: tuple[int, ...]
+    class_sizes: tuple[int, ...]
+    vocabulary: pa.Table
+
+    @property
+    def rows(self) -> int:
+        return sum(self.class_sizes)
+
+    @property
+    def tasks(self) -> int:
+        return math.ceil(self.rows / ROWS_PER_TASK)
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A fitted model, with `term`, `idf` and `weight`, and the figures of its fit."""
+
     c_value: float
     terms: pa.Table
     intercept: float
-    penalty: float
-    weighted_loss: float
-    iterations: int
-    converged: bool
     train_rows: int
-    train_correct: int
-    test_rows: int
-    test_correct: int
+    objective: float
+    iterations: int
 
     @property
-    def objective(self) -> float:
-        return self.penalty + self.c_value * self.weighted_loss
+    def converged(self) -> bool:
+        return self.iterations < MAX_ITERATIONS
 
+    @property
+    def penalty(self) -> float:
+        return float(np.square(self.terms["weight"].to_numpy()).sum() / 2)
 
-class _TrainingSet(NamedTuple):
-    """Some folds. `idf` covers the terms of all sets and is 0 outside this set's vocabulary."""
+    @property
+    def weighted_loss(self) -> float:
+        return (self.objective - self.penalty) / self.c_value
 
-    folds: tuple[int, ...]
-    class_sizes: np.ndarray
-    idf: np.ndarray
 
+def training_sets(
+    corpus: Corpus, sizes: FoldSizes, fold_lists: Sequence[Sequence[int]]
+) -> list[TrainingSet]:
+    """One training set per list of folds. The corpus, with `target` and `fold`, is read once."""
+    class_sizes = [
+        tuple(sum(sizes[target][fold] for fold in folds) for target in CLASSES)
+        for folds in fold_lists
+    ]
+    vocabularies = fit_vocabularies(corpus, fold_lists, [sum(of_set) for of_set in class_sizes])
+    return list(map(TrainingSet, map(tuple, fold_lists), class_sizes, vocabularies))
 
-def fit_models(
-    corpus: Corpus,
-    sizes: dict[int, list[int]],
-    training_sets: Sequence[Sequence[int]],
-    c_values: Sequence[float],
-    max_iterations: int = MAX_ITERATIONS,
-) -> list[Fit]:
-    """Fit every C on every training set, a list of folds in which both classes occur.
 
-    The corpus has `target` and `fold`, with `sizes[target][fold]` rows. Vocabulary, idf and class
-    weights come from the training set alone.
-    """
-    class_sizes = np.array([sizes[target] for target in CLASSES])
-    chosen = fit_vocabularies(corpus, class_sizes.sum(axis=0).tolist(), training_sets)
-    vocabulary = pc.unique(chosen["term"]).sort()
-    idf = np.zeros((len(training_sets), len(vocabulary)))
-    places = pc.index_in(chosen["term"], vocabulary).to_numpy()
-    idf[chosen["set_no"].to_numpy(), places] = chosen["idf"].to_numpy()
-    sets = [
-        _TrainingSet(tuple(folds), class_sizes[:, list(folds)].sum(axis=1), idf[set_no])
-        for set_no, folds in enumerate(training_sets)
-    ]
+def fits_at_once(spark: SparkSession, training_set: TrainingSet) -> int:
+    """How many fits it takes to occupy the cluster. More would only compete for its memory."""
+    return math.ceil(spark.sparkContext.defaultParallelism / training_set.tasks)
 
-    running = {
-        (set_no, c_value): Search(_curvature(training_set, c_value), max_iterations)
-        for set_no, training_set in enumerate(sets)
-        for c_value in c_values
-    }
-    fits = dict.fromkeys(running)
-    # The cache keeps its lineage: blocks lost with an executor are computed again.
-    blocks = _encode(corpus, vocabulary, idf).persist(StorageLevel.MEMORY_AND_DISK)
+
+def fit_models(corpus: Corpus, training_set: TrainingSet, c_values: Sequence[float]) -> list[Fit]:
+    """Fit every C on a training set in which both classes occur, from features computed once."""
+    spark = corpus.rows.sparkSession
+    class_weights = [training_set.rows / (len(CLASSES) * n) for n in training_set.class_sizes]
+    examples = corpus.rows.where(F.col("fold").isin(*training_set.folds)).select(
+        sparse_vector(corpus, training_set.vocabulary).alias("features"),
+        F.get(F.lit(class_weights), "target").alias("class_weight"),
+        "target",
+    )
+    examples = examples.union(_conditioning_row(spark, training_set))
+    # The cache keeps its lineage: partitions lost with an executor are computed again.
+    examples = examples.repartition(training_set.tasks).persist()
     try:
-        while running:
-            points = [(set_no, search.point) for (set_no, _), search in running.items()]
-            for problem, sums in zip(list(running), _evaluate(blocks, sets, points)):
-                (set_no, c_value), search = problem, running[problem]
-                gradient, (loss, *counts) = np.split(sums, [len(search.point)])
-                weights = np.append(search.point[:-1], 0.0)
-                search.update(_penalty(weights) + c_value * loss, weights + c_value * gradient)
-                if search.done:
-                    fits[problem] = _fit(sets[set_no], c_value, vocabulary, search, loss, counts)
-                    del running[problem]
+        examples.count()
+        fits = [partial(_fit_one, examples, training_set, c_value) for c_value in c_values]
+        return side_by_side(spark, fits, fits_at_once(spark, training_set))
     finally:
-        blocks.unpersist()
-    return list(fits.values())
-
+        examples.unpersist()
 
-def _penalty(weights: np.ndarray) -> float:
-    return float(np.square(weights).sum() / 2)
 
+def _conditioning_row(spark: SparkSession, training_set: TrainingSet) -> DataFrame:
+    """An example that adds the same variance to all features, and nothing else.
 
-def _curvature(training_set: _TrainingSet, c_value: float) -> np.ndarray:
-    """The Hessian's diagonal at the origin, estimated from the idf instead of a pass over the data.
-
-    Rows have length 1, and a term's share of all squared values goes with its document frequency,
-    which is proportional to exp(-idf), times its squared idf.
+    MLlib always optimises on features divided by their standard deviation. That inflates rare terms
+    and triples the iterations. This row's tiny weight cancels its huge values in the loss, which is
+    linear in them, but not in the variance, which is quadratic.
     """
-    mass = np.exp(-training_set.idf) * training_set.idf**2
-    total = c_value * training_set.class_sizes.sum() / 4
-    return np.append(1 + total * mass / (mass.sum() or 1), total)
-
-
-def _encode(corpus: Corpus, vocabulary: pa.Array, idf: np.ndarray) -> RDD:
-    """The corpus as sparse blocks of term counts, with each row's scale under each set's idf."""
-    stop_words = corpus.stop_words
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, codes, counts = count(restrict(terms(batch["text"], stop_words), vocabulary))
-            squares = np.square((1 + np.log(counts)) * idf[:, codes])
-            lengths = np.sqrt([np.bincount(rows, of_set, len(batch)) for of_set in squares])
-            block = {
-                "target": to_numpy(batch["target"]).astype(np.int8),
-                "fold": to_numpy(batch["fold"]).astype(np.int8),
-                "widths": np.bincount(rows, minlength=len(batch)).astype(np.int32),
-                "codes": codes.astype(np.min_scalar_type(len(vocabulary))),
-                "counts": counts.astype(np.min_scalar_type(counts.max(initial=0))),
-                "scales": 1 / np.where(lengths > 0, lengths, np.inf),
-            }
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-    encoded = corpus.rows.select("text", "target", "fold").mapInArrow(encode, "block binary")
-    # An RDD, as the many short passes need a tree-shaped sum and no query planning.
-    return encoded.rdd.map(lambda row: pickle.loads(row.block))
-
-
-def _evaluate(
-    blocks: RDD, sets: list[_TrainingSet], points: list[tuple[int, np.ndarray]]
-) -> np.ndarray:
-    """One pass: per point, the sums of `_block_sums` over all blocks."""
-    shared = blocks.context.broadcast((sets, points))
-
-    def partition_sums(partition: Iterable[_Block]) -> Iterator[np.ndarray]:
-        yield sum(_block_sums(block, *shared.value) for block in partition)
-
-    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)))
-    try:
-        return blocks.mapPartitions(partition_sums).treeReduce(np.add, depth)
-    finally:
-        shared.destroy()
-
-
-def _block_sums(
-    block: _Block, sets: list[_TrainingSet], points: list[tuple[int, np.ndarray]]
-) -> np.ndarray:
-    """Per point: gradient, loss, right training predictions, test rows, right test predictions."""
-    target, widths = block["target"], block["widths"]
-    codes = block["codes"].astype(np.intp)
-    frequency = 1 + np.log(block["counts"], dtype=float)
-    filled = widths > 0
-    starts = (np.cumsum(widths) - widths)[filled]
-    sign = 2.0 * target - 1
-
-    sums = []
-    for set_no, point in points:
-        folds, class_sizes, idf = sets[set_no]
-        scale = block["scales"][set_no]
-        trains = np.isin(block["fold"], folds)
-        row_weight = trains * (class_sizes.sum() / (2 * class_sizes))[target]
-
-        margin = np.zeros(len(target))
-        margin[filled] = np.add.reduceat(frequency * (point[:-1] * idf)[codes], starts)
-        margin = margin * scale + point[-1]
-        loss = np.logaddexp(0, -sign * margin)
-        slope = row_weight * sign * np.expm1(-loss)
-        gradient = idf * np.bincount(codes, frequency * np.repeat(slope * scale, widths), len(idf))
-
-        right = (margin > 0) == target
-        counts = [(right & trains).sum(), (~trains).sum(), (right & ~trains).sum()]
-        sums.append(np.append(gradient, [slope.sum(), (row_weight * loss).sum(), *counts]))
-    return np.array(sums)
-
-
-def _fit(
-    training_set: _TrainingSet,
-    c_value: float,
-    vocabulary: pa.Array,
-    search: Search,
-    loss: float,
-    counts: Sequence[float],
-) -> Fit:
-    weights = search.point[:-1]
-    all_terms = pa.table({"term": vocabulary, "idf": training_set.idf, "weight": weights})
-    train_correct, test_rows, test_correct = map(int, counts)
+    values = F.array_repeat(F.lit(_CONDITIONING_VALUE), vector_width(training_set.vocabulary))
+    weight = training_set.rows * _ADDED_VARIANCE / _CONDITIONING_VALUE**2
+    return spark.range(1, numPartitions=1).select(array_to_vector(values), F.lit(weight), F.lit(0))
+
+
+def _fit_one(examples: DataFrame, training_set: TrainingSet, c_value: float) -> Fit:
+    # MLlib minimises the objective divided by C and by the sum of the class weights.
+    scale, vocabulary = c_value * training_set.rows, training_set.vocabulary
+    model = LogisticRegression(
+        labelCol="target",
+        weightCol="class_weight",
+        regParam=1 / scale,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        aggregationDepth=max(2, math.ceil(math.log(training_set.tasks, _FAN_IN))),
+    ).fit(examples)
+    weights, summary = model.coefficients.toArray()[: vocabulary.num_rows], model.summary
     return Fit(
-        folds=training_set.folds,
         c_value=float(c_value),
-        terms=all_terms.filter(training_set.idf > 0),
-        intercept=float(search.point[-1]),
-        penalty=_penalty(weights),
-        weighted_loss=float(loss),
-        iterations=search.iterations,
-        converged=search.converged,
-        train_rows=int(training_set.class_sizes.sum()),
-        train_correct=train_correct,
-        test_rows=test_rows,
-        test_correct=test_correct,
+        terms=vocabulary.append_column("weight", pa.array(weights)),
+        intercept=model.intercept,
+        train_rows=training_set.rows,
+        objective=summary.objectiveHistory[-1] * scale,
+        iterations=summary.totalIterations,
     )

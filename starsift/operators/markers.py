@@ -108,13 +108,12 @@ def reconcile(markers: DataFrame, processed: DataFrame) -> DataFrame:
     )
 
 
-def new_markers(loaded: DataFrame, file_count: int, run_id: str, time: datetime) -> DataFrame:
-    """The markers for a load, from the `path` and `records` of its files; none without files."""
+def new_markers(loaded: DataFrame, file_count: int, time: datetime) -> DataFrame:
+    """`page` and `marker_json` of the markers for a load, from its files' `path` and `records`."""
     page = F.pmod(F.xxhash64("path"), F.lit(1 + file_count // FILES_PER_MARKER))
     note = F.struct(
         F.lit(time.isoformat()).alias("processed_at"),
         F.sum("records").alias("total_records"),
         F.sort_array(F.collect_list("path")).alias("files"),
     )
-    marker_id = F.shiftrightunsigned(F.xxhash64(F.lit(run_id), page), 1)
-    return loaded.groupBy(marker_id.alias("marker_id")).agg(F.to_json(note).alias("marker_json"))
+    return loaded.groupBy(page.alias("page")).agg(F.to_json(note).alias("marker_json"))

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import NEGATIVE, POSITIVE
@@ -24,6 +24,11 @@ class Model:
     intercept: float
     terms: Dictionary
 
+    @classmethod
+    def of_terms(cls, spark: SparkSession, terms: pa.Table, intercept: float) -> "Model":
+        """A model that isn't saved yet, from fitted terms."""
+        return cls(0, intercept, Dictionary.from_arrow(spark, numbered_terms(terms, 0)))
+
 
 def numbered_terms(terms: pa.Table, model_id: int) -> pa.Table:
     """Fitted terms with the id of their model in front."""

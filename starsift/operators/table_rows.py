@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import parse_timestamp, whole_seconds
 from starsift.functions.numbers import strict_double, strict_int
-from starsift.functions.text import or_empty
+from starsift.functions.text import full_review, or_empty
+from starsift.operators.dedup import keep_last
+from starsift.schemas import REVIEW
 
 LARGEST_INT = 2**31 - 1
 
@@ -37,6 +39,14 @@ def to_table_types(reviews: DataFrame) -> DataFrame:
     )
 
 
+def latest_versions(reviews: DataFrame) -> DataFrame:
+    """One table row per id: of the transformed reviews that fit, that of the greatest `file_name`."""
+    fitting = reviews.where(~exceeds_table_types()).drop("row_id", "full_review")
+    latest = keep_last(fitting, ["id"], "file_name")
+    restored = latest.withColumn("full_review", full_review("review_title", "review_text"))
+    return to_table_types(restored).select(*REVIEW)
+
+
 def is_valid_record() -> Column:
     """Whether the table would take an all-text record: it has an id, and its numbers convert."""
     converts = [

@@ -15,6 +15,9 @@ from starsift.operators.dictionary import Dictionary
 _WORD = rf"[\p{{L}}\p{{N}}_]{{{SHORTEST_WORD},}}"
 _NO_TERM = pa.nulls(1, pa.int64())
 
+# A batch of long texts has too many terms to repeat its keys for all of them at once.
+_OUTPUT_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -63,12 +66,14 @@ def term_counts(corpus: Corpus, *carry: str, longest: int = LONGEST_TERM) -> Dat
         for batch in batches:
             found = terms(batch["text"], stop_words, longest)
             cells = count(found)
-            yield (
-                batch.select(columns)
-                .take(cells.rows)
-                .append_column("term", found.values.take(cells.codes))
-                .append_column("occurrences", pa.array(cells.counts))
-            )
+            for start in range(0, len(cells.rows), _OUTPUT_ROWS):
+                rows, codes, counts = (array[start : start + _OUTPUT_ROWS] for array in cells)
+                yield (
+                    batch.select(columns)
+                    .take(rows)
+                    .append_column("term", found.values.take(codes))
+                    .append_column("occurrences", pa.array(counts))
+                )
 
     schema = f"{corpus.rows.select(columns).schema.toDDL()}, term string, occurrences bigint"
     return corpus.rows.select(*columns, "text").mapInArrow(expand, schema)

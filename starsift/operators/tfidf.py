@@ -7,13 +7,25 @@ the texts' term counts.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.arrow_text import Counts, Occurrences, count, nest, restrict, terms
+from starsift.functions.arrow_text import (
+    Counts,
+    Occurrences,
+    count,
+    per_text,
+    restrict,
+    structs,
+    terms,
+)
 from starsift.operators.dictionary import Dictionary
 from starsift.operators.terms import Corpus, term_counts
 
+# How a vector column tells its sparse values from its dense ones.
+_SPARSE = 0
+
 
 def features(corpus: Corpus, vocabulary: Dictionary) -> DataFrame:
     """Each text's key and its known terms as the array `features`, which may be empty or missing.
@@ -40,11 +52,35 @@ def features(corpus: Corpus, vocabulary: Dictionary) -> DataFrame:
         columns = {
             name: known[name].combine_chunks().take(cells.codes) for name in known.column_names
         }
-        return nest(cells.rows, len(texts), **columns, occurrences=cells.counts, value=values)
+        elements = structs(**columns, occurrences=cells.counts, value=values)
+        return per_text(cells.rows, len(texts), elements)
 
     return corpus.rows.select(*corpus.key, vectorize.asNondeterministic()("text").alias("features"))
 
 
+def sparse_vector(corpus: Corpus, vocabulary: pa.Table) -> Column:
+    """The text's values as the vector that MLlib takes, indexed by the vocabulary's rows."""
+    stop_words, width = corpus.stop_words, vector_width(vocabulary)
+
+    @F.arrow_udf(VectorUDT())
+    def vectorize(texts: pa.Array) -> pa.Array:
+        cells, values = _batch_values(terms(texts, stop_words), vocabulary)
+        parts = {
+            "type": np.full(len(texts), _SPARSE, np.int8),
+            "size": np.full(len(texts), width, np.int32),
+            "indices": per_text(cells.rows, len(texts), pa.array(cells.codes, pa.int32())),
+            "values": per_text(cells.rows, len(texts), pa.array(values)),
+        }
+        return structs(**parts)
+
+    return vectorize("text")
+
+
+def vector_width(vocabulary: pa.Table) -> int:
+    """MLlib needs at least one feature, even if no term is frequent enough."""
+    return max(vocabulary.num_rows, 1)
+
+
 def with_term_sums(corpus: Corpus, model_terms: Dictionary) -> DataFrame:
     """Add `term_sums`: a map from `model_id` to the sum of TF-IDF value times weight.
 
@@ -78,7 +114,8 @@ def with_term_sums(corpus: Corpus, model_terms: Dictionary) -> DataFrame:
             sums[:, place] = np.bincount(cells.rows, values * weights, len(texts))
             matched[cells.rows, place] = True
         rows, places = np.nonzero(matched)
-        return nest(rows, len(texts), model_id=model_ids.take(places), term_sum=sums[matched])
+        entries = structs(model_id=model_ids.take(places), term_sum=sums[matched])
+        return per_text(rows, len(texts), entries)
 
     sums = F.map_from_entries(weigh.asNondeterministic()("text"))
     return corpus.rows.withColumn("term_sums", sums)

@@ -91,6 +91,19 @@ def transform_reviews(records: DataFrame, countries: DataFrame, lexicon: Diction
     return reviews.select(*origin, *REVIEW)
 
 
+def rescore(reviews: DataFrame, lexicon: Dictionary) -> DataFrame:
+    """Stored reviews with new scores and labels, and the `outcome`: kept, relabelled or removed."""
+    label = sentiment_label(F.col("polarity_score"))
+    outcome = (
+        F.when(label == NEUTRAL, "removed")
+        .when(label == F.col("sentiment_label"), "kept")
+        .otherwise("relabelled")
+    )
+    return with_polarity(reviews, ["id"], "full_review", lexicon).withColumns(
+        {"outcome": outcome, "sentiment_label": label, "sentiment_text": sentiment_text(label)}
+    )
+
+
 def counts_by_file(records: DataFrame, lexicon: Dictionary) -> DataFrame:
     """Account for every record of every file at the step of the transform that removes it."""
     label = F.col("sentiment_label")
@@ -127,3 +140,10 @@ def counts_by_file(records: DataFrame, lexicon: Dictionary) -> DataFrame:
             "negatives",
         )
     )
+
+
+def _blank_absent(reviews: DataFrame, *names: str) -> DataFrame:
+    """Take the defaults back from columns that a file lacks altogether."""
+    if "absent_columns" not in reviews.columns:
+        return reviews
+    return reviews.withColumns({n: F.when(~lists("absent_columns", n), F.col(n)) for n in names})

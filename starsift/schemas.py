@@ -4,7 +4,10 @@ A schema maps column names to Spark SQL types, in column order. Timestamps carry
 UTC, so no result depends on the session's time zone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 Schema = Mapping[str, str]
 
@@ -83,3 +86,11 @@ MODEL_TERM: Schema = {"model_id": "bigint", "term": "string", "idf": "double", "
 def ddl(schema: Schema) -> str:
     """The schema as the DDL text that Spark's readers take."""
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
+
+
+def local_rows(spark: SparkSession, schema: Schema, rows: Sequence[Sequence] = ()) -> DataFrame:
+    """A few rows as a table whose size the planner knows. An empty one is optimised away."""
+    if not rows:
+        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items()]
+        return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.createDataFrame(pa.table(dict(zip(schema, zip(*rows)))), ddl(schema))

@@ -3,19 +3,25 @@
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.clock import file_stamp, utc_now
+from starsift.sources.scratch import Staged, write_measured
 from starsift.sources.storage import Folder
+from starsift.sources.tables import Transaction
 
 _LATEST = "latest.json"
 _FINISHED = "finished"
 
 
 class Run:
-    """One run of a job. Its id, time and settings stay the same across restarts."""
+    """One run of a job. Its id, time and settings stay the same across restarts.
+
+    Use it in a `with` block. The run is finished if the block ends without an error.
+    """
 
     def __init__(self, spark: SparkSession, journal: Folder, entry: dict[str, Any]):
         self.spark = spark
@@ -23,43 +29,64 @@ class Run:
         self.started_at = datetime.fromisoformat(entry["started_at"])
         self.stamp = file_stamp(self.started_at)
         self.settings: dict[str, Any] = entry["settings"]
-        self._folder = Folder(journal.child(f"{self.stamp}-{self.run_id}"))
+        self.name = f"{self.stamp}-{self.run_id}"
+        self._journal = journal
+        self._folder = Folder(journal.child(self.name))
+
+    def __enter__(self) -> "Run":
+        return self
+
+    def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        if error_type is None:
+            self.step(_FINISHED, lambda: utc_now().isoformat())
 
     @property
     def finished(self) -> bool:
-        return self._folder.exists(f"{_FINISHED}.json")
+        return self.did(_FINISHED)
 
-    def finish(self) -> None:
-        self.step(_FINISHED, lambda: utc_now().isoformat())
+    def did(self, name: str) -> bool:
+        """Whether some attempt finished the step."""
+        return self._folder.exists(f"{name}.json")
 
-    def step(self, name: str, action: Callable[[], Any]) -> Any:
+    def transaction(self, purpose: str) -> Transaction:
+        """Makes a table take this run's write for the purpose only once, across restarts."""
+        return Transaction(self._journal.child(purpose), self.run_id)
+
+    def step(self, name: str, action: Callable[[], Any], afresh: bool = False) -> Any:
         """Do the action unless an earlier attempt finished it, and return its noted JSON result.
 
         A stop right after the action repeats it, so it must be safe to repeat.
         """
-        if not self._folder.exists(f"{name}.json"):
+        if afresh or not self.did(name):
             self._folder.write_json(f"{name}.json", action())
         return self._folder.read_json(f"{name}.json")
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def deferred(self, action: Callable[[], Any]) -> Callable[[], Any]:
+        """The action as a step of the same name, to be done when the result is called."""
+        return partial(self.step, action.__name__, action)
+
+    def stage(
+        self, name: str, build: Callable[[], DataFrame], afresh: bool = False, **totals: Column
+    ) -> Staged:
         """A step whose result is a table, kept in the journal for later steps and attempts."""
 
-        def write() -> dict[str, str]:
+        def write() -> dict[str, Any]:
             rows = build()
             location = self._folder.child(f"{name}-{uuid.uuid4().hex}")
-            rows.write.parquet(location)
-            return {"location": location, "schema": rows.schema.toDDL()}
+            measured = write_measured(rows, location, **totals)
+            return {"location": location, "schema": rows.schema.toDDL(), "totals": measured}
 
-        staged = self.step(name, write)
-        return self.spark.read.schema(staged["schema"]).parquet(staged["location"])
+        noted = self.step(name, write, afresh)
+        rows = self.spark.read.schema(noted["schema"]).parquet(noted["location"])
+        return Staged(rows, noted["totals"])
 
 
 class Journal:
     """The runs of one job, one at a time."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, job: str):
         self.spark = spark
-        self._folder = Folder.at(spark, location)
+        self._folder = Folder(Folder.at(spark, location).child(job))
 
     def latest(self) -> Run | None:
         if not self._folder.exists(_LATEST):
@@ -71,6 +98,10 @@ class Journal:
         run = self.latest()
         return run if run and not run.finished else None
 
+    def resume_or_begin(self, run_id: str | None = None, **settings: Any) -> Run:
+        """The interrupted run, with the settings that it began with, or else a new one."""
+        return self.interrupted() or self.begin(run_id, **settings)
+
     def begin(self, run_id: str | None = None, **settings: Any) -> Run:
         """Note a new run, or return the latest one if it has this id."""
         previous = self.latest()

@@ -6,14 +6,23 @@ clears it; the cluster's retention rule for that folder does.
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starsift.sources.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class Staged(NamedTuple):
+    """Rows that were written as a table, and aggregates of them that were taken on the way."""
+
+    rows: DataFrame
+    totals: dict[str, Any]
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
     context = spark.sparkContext
@@ -32,12 +41,27 @@ def new_folder(spark: SparkSession, label: str) -> Folder:
     return Folder.at(spark, f"{root}/starsift/{label}-{uuid.uuid4().hex}")
 
 
-def write_and_read(frame: DataFrame, location: str) -> DataFrame:
-    """Write the rows as a new Parquet table and continue from that table."""
-    frame.write.parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+def write_measured(
+    frame: DataFrame, location: str, partition_by: Sequence[str] = (), **totals: Column
+) -> dict[str, Any]:
+    """Write the rows as a new Parquet table, and compute the aggregates in the same pass."""
+    if not totals:
+        frame.write.parquet(location, partitionBy=list(partition_by))
+        return {}
+    observation = Observation()
+    observed = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    observed.write.parquet(location, partitionBy=list(partition_by))
+    return observation.get
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, **totals: Column) -> Staged:
     """Compute the rows once for several readers, and let the planner see their true size."""
-    return write_and_read(frame, new_folder(frame.sparkSession, label).location)
+    spark = frame.sparkSession
+    location = new_folder(spark, label).location
+    measured = write_measured(frame, location, **totals)
+    return Staged(spark.read.schema(frame.schema).parquet(location), measured)
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """The rows of `stage`, where no totals are needed."""
+    return stage(frame, label).rows

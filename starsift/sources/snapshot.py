@@ -1,8 +1,22 @@
-"""A snapshot: one folder that holds the state of a deployment as Parquet tables."""
+"""A snapshot: one folder that holds the state of a deployment as Parquet tables.
+
+A snapshot is only ever read. To run a job on it, restore what the job needs into a workspace.
+"""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
+from starsift.locations import Locations
+from starsift.operators.dictionary import Dictionary
+from starsift.operators.scoring import Model
+from starsift.sources.files import write_files
+from starsift.sources.lookups import Lookups
+from starsift.sources.markers import MarkerFolder
+from starsift.sources.models import ModelStore, latest_model
+from starsift.sources.review_table import ReviewTable
+from starsift.sources.scratch import new_folder
 from starsift.sources.storage import Folder
 
 TABLES = {
@@ -43,8 +57,63 @@ class Snapshot:
 
         A table large enough to occupy the cluster by itself is not shuffled.
         """
+        return self._spread(self.table(name), name, key)
+
+    def stream(self, name: str, *key: str) -> DataFrame:
+        """A table as a stream of its files, dealt out like `spread_table` if a key is given."""
+        location = self.location(name)
+        if self.folder.is_file(f"{name}.parquet"):
+            # A stream takes a folder or a pattern, but not the name of a file.
+            location = self.folder.child(f"{{{name}.parquet}}")
+        rows = self.spark.readStream.schema(schemas.ddl(TABLES[name])).parquet(location)
+        return self._spread(rows, name, key) if key else rows
+
+    @cached_property
+    def lexicon(self) -> Dictionary:
+        return Dictionary(self.table("polarity_lexicon"))
+
+    @cached_property
+    def stop_words(self) -> Dictionary:
+        return Dictionary(self.table("stop_words"))
+
+    @cached_property
+    def lookups(self) -> Lookups:
+        return Lookups(self.table("country_codes"), self.lexicon, self.stop_words)
+
+    @cached_property
+    def model(self) -> Model:
+        """The model that was saved last."""
+        return latest_model(self.table("saved_models"), self.table("model_terms"))
+
+    @cached_property
+    def workspace(self) -> Folder:
+        """A new folder in the shared working space, for whatever jobs write."""
+        return new_folder(self.spark, "workspace")
+
+    def restore(self, *names: str) -> Locations:
+        """Lay these tables out in the workspace as a deployment keeps them.
+
+        Landed files are unpacked. The other tables are adopted where they lie, without a copy.
+        """
+        spark, locations = self.spark, Locations.under(self.workspace.location)
+        models = ModelStore(spark, locations.models)
+        homes = {
+            "stored_reviews": ReviewTable(spark, locations.table),
+            "run_markers": MarkerFolder(spark, locations.markers).bundled,
+            "saved_models": models.models,
+            "model_terms": models.terms,
+        }
+        for name in names:
+            if name == "landing_files":
+                files = self.table(name).selectExpr("file_name AS path", "file_bytes AS content")
+                write_files(files, Folder(locations.landing))
+            else:
+                homes[name].adopt(self.location(name))
+        return locations
+
+    def _spread(self, rows: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
         size = self.folder.size(f"{name}.parquet")
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
         if tasks < 2 * (1 + size // _SMALLEST_SPLIT_BYTES):
-            return self.table(name)
-        return self.table(name).repartition(tasks, *key)
+            return rows
+        return rows.repartition(tasks, *key)

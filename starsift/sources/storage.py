@@ -4,20 +4,28 @@ They work inside tasks as well as outside. A location is a URI as Spark takes it
 bare path into one, so that Spark and these functions mean the same place.
 """
 
+import io
 import json
 import os
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+DRAFT_SUFFIX = ".draft"
+
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BUFFER_BYTES = 64 << 10
+_LISTING = pa.schema(
+    {"file_name": pa.string(), "arrived_at": pa.timestamp("us"), "size_bytes": pa.int64()}
+)
 
 
 def qualify(spark: SparkSession, location: str) -> str:
@@ -60,24 +68,39 @@ class Folder:
         """The location of a file or folder inside this one."""
         return f"{self.location}/{name}"
 
-    def files(self, recursive: bool = False) -> list[fs.FileInfo]:
-        """Names, sizes and times of the files; none if the folder doesn't exist."""
+    def listing(self, recursive: bool = False) -> pa.Table:
+        """Relative names, times and sizes of the files; none if the folder doesn't exist."""
         selector = fs.FileSelector(self._path, allow_not_found=True, recursive=recursive)
-        return [info for info in self._system.get_file_info(selector) if info.is_file]
+        files = [info for info in self._system.get_file_info(selector) if info.is_file]
+        names = [info.path.removeprefix(f"{self._path}/") for info in files]
+        times = [info.mtime_ns // 1000 for info in files]
+        return pa.table([names, times, [info.size for info in files]], schema=_LISTING)
+
+    def names(self, suffix: str = "") -> list[str]:
+        """The sorted names of the files that end in the suffix."""
+        names = self.listing()["file_name"].to_pylist()
+        return sorted(name for name in names if name.endswith(suffix))
+
+    def ensure_exists(self) -> None:
+        self._system.create_dir(self._path)
 
     def exists(self, name: str) -> bool:
         return self._info(name).type != fs.FileType.NotFound
 
+    def is_file(self, name: str) -> bool:
+        return self._info(name).is_file
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         info = self._info(name)
         if info.is_file:
             return info.size
-        return sum(file.size for file in Folder(self.child(name)).files(recursive=True))
+        return sum(Folder(self.child(name)).listing(recursive=True)["size_bytes"].to_pylist())
 
-    def open(self, name: str) -> pa.NativeFile:
+    def open(self, name: str) -> BinaryIO:
         """Open a file for reading at any offset."""
-        return self._system.open_input_file(f"{self._path}/{name}")
+        file = self._system.open_input_file(f"{self._path}/{name}")
+        return io.BufferedReader(file, _BUFFER_BYTES)
 
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
@@ -85,15 +108,15 @@ class Folder:
 
         A repeated or speculative task writes its own draft, so attempts never mix their bytes.
         """
-        self._system.create_dir(self._path)
-        draft = f"{self._path}/.{uuid.uuid4().hex}.tmp"
-        with self._system.open_output_stream(draft, compression=None) as stream:
+        path, draft = f"{self._path}/{name}", f"{self._path}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
+        self._system.create_dir(posixpath.dirname(path))
+        with self._system.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
             yield stream
-        self._system.move(draft, f"{self._path}/{name}")
+        self._system.move(draft, path)
 
     def move(self, name: str, target: "Folder", new_name: str) -> None:
         """Rename a file into another folder of the same file system."""
-        self._system.create_dir(target._path)
+        target.ensure_exists()
         self._system.move(f"{self._path}/{name}", f"{target._path}/{new_name}")
 
     def read_json(self, name: str) -> Any:

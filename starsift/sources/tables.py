@@ -10,25 +10,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.schemas import Schema, ddl
+from starsift.errors import ConcurrentCommitError
+from starsift.schemas import Schema, ddl, local_rows
+from starsift.sources.scratch import write_measured
 from starsift.sources.storage import Folder
 
-# Up to this many changed rows, their keys are broadcast and the base is read without a shuffle.
-MAX_BROADCAST_KEYS = 500_000
+# Up to this many changed rows, the 8-byte hashes of their keys are broadcast, and the rows that
+# they don't touch are read without a shuffle.
+MAX_BROADCAST_KEYS = 4_000_000
 
-# A keyed table is compacted when it has this many increments. The base is rewritten only if they
-# amount to this share of it; otherwise just the increments are merged.
-MAX_INCREMENTS = 16
+# A table is compacted when it has this many increments. The base is rewritten only if they amount
+# to this share of it.
+MAX_INCREMENTS = 32
 REWRITE_SHARE = 0.25
 
 
-class ConcurrentCommitError(RuntimeError):
-    """Another writer committed to the table in the meantime."""
-
-
 class Transaction(NamedTuple):
     """Names a write, so that its repetition after a restart is recognised and skipped."""
 
@@ -51,24 +50,27 @@ class Commit:
     base: Segment | None = None
     increments: tuple[Segment, ...] = ()
     tokens: dict[str, str] = field(default_factory=dict)
-    properties: dict[str, int] = field(default_factory=dict)
+    properties: dict[str, int | str] = field(default_factory=dict)
 
 
 class Table:
     """A table that rows are appended to or that is replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: Schema):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: Schema, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.schema = schema
+        self.partition_by = list(partition_by)
         self.folder = Folder.at(spark, location)
         self._log = Folder(self.folder.child("_commits"))
 
     def head(self) -> Commit:
         """The latest commit; number 0 if the table was never written."""
-        names = [file.base_name for file in self._log.files() if file.extension == "json"]
+        names = self._log.names(".json")
         if not names:
             return Commit()
-        stored = self._log.read_json(max(names))
+        stored = self._log.read_json(names[-1])
         stored["base"] = stored["base"] and Segment(*stored["base"])
         stored["increments"] = tuple(Segment(*segment) for segment in stored["increments"])
         return Commit(**stored)
@@ -80,57 +82,81 @@ class Table:
     def read(self) -> DataFrame:
         """The rows of the latest commit. Later commits don't change the result."""
         head = self.head()
-        return self._scan(head.base, *head.increments)
+        return self._combine(head.base, head.increments)
 
     def adopt(self, location: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        base = Segment(Folder.at(self.spark, location).location, None)
-        self._publish(Commit(base=base), None)
+        self._publish(Commit(base=Segment(Folder.at(self.spark, location).location, None)))
 
     def append(
-        self, rows: DataFrame, transaction: Transaction | None = None, **properties: int
+        self, rows: DataFrame, transaction: Transaction | None = None, **properties: int | str
     ) -> int:
         """Add rows and return their number. Empty and repeated writes commit nothing."""
         if self.has(transaction):
             return 0
+        if len(self.head().increments) >= MAX_INCREMENTS:
+            self.compact()
         head = self.head()
         segment = self._write(rows)
         if segment.rows:
-            increments = (*head.increments, segment)
-            properties = head.properties | properties
-            self._publish(replace(head, increments=increments, properties=properties), transaction)
+            self._publish(
+                replace(
+                    head,
+                    increments=(*head.increments, segment),
+                    tokens=head.tokens | dict([transaction] if transaction else []),
+                    properties=head.properties | properties,
+                )
+            )
         return segment.rows
 
-    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    def overwrite(self, rows: DataFrame) -> int:
         """Make these rows, which may be read from the table itself, its whole content."""
         head = self.head()
-        segment = self._write(rows, partition_by)
-        self._publish(replace(head, base=segment, increments=()), None)
+        segment = self._write(rows, self.partition_by)
+        self._publish(replace(head, base=segment, increments=()))
         return segment.rows
 
-    def _scan(self, *segments: Segment | None) -> DataFrame:
-        locations = [segment.location for segment in segments if segment]
-        if not locations:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*locations)
+    def compact(self, full: bool = False) -> None:
+        """Combine increments ahead of reading; with `full`, into the base whatever their size."""
+        head = self.head()
+        sizes = [segment.rows for segment in head.increments]
+        if not sizes:
+            return
+        if full or sum(sizes) >= REWRITE_SHARE * self._base_rows(head):
+            self.overwrite(self.read())
+            return
+        # An increment that outweighs all later ones stays, so a row is rewritten only a few times.
+        kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), 0)
+        combined = self._write(self._combine(None, head.increments[kept:]))
+        self._publish(replace(head, increments=(*head.increments[:kept], combined)))
+
+    def _combine(self, base: Segment | None, increments: Sequence[Segment]) -> DataFrame:
+        if base and increments:
+            return self._scan(base).union(self._scan(*increments))
+        return self._scan(base) if base else self._scan(*increments)
+
+    def _scan(self, *segments: Segment) -> DataFrame:
+        if not segments:
+            return local_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(ddl(self.schema))
+        return reader.parquet(*(segment.location for segment in segments))
+
+    def _base_rows(self, head: Commit) -> int:
+        if head.base is None:
+            return 0
+        return self._scan(head.base).count() if head.base.rows is None else head.base.rows
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Segment:
         location = self.folder.child(f"data-{uuid.uuid4().hex}")
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()]
-        rows = rows.selectExpr(*typed)
+        rows = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self.schema.items()))
         if partition_by:
             # Rebalancing keeps files few, and splits a value that is too large for one task.
             rows = rows.hint("rebalance", *partition_by)
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(
-            location, partitionBy=list(partition_by)
-        )
-        return Segment(location, written.get["rows"])
-
-    def _publish(self, changed: Commit, transaction: Transaction | None) -> None:
-        tokens = changed.tokens | (dict([transaction]) if transaction else {})
-        commit = replace(changed, number=changed.number + 1, tokens=tokens)
+        totals = write_measured(rows, location, partition_by, rows=F.count("*"))
+        return Segment(location, totals["rows"])
+
+    def _publish(self, changed: Commit) -> None:
+        commit = replace(changed, number=changed.number + 1)
         name = f"{commit.number:012d}.json"
         if self._log.exists(name):
             raise ConcurrentCommitError(f"{self.folder.location} already has commit {name}")
@@ -153,46 +179,18 @@ class KeyedTable(Table):
         merge: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, partition_by)
         self.key = list(key)
         self.merge = merge
-        self.partition_by = partition_by
 
-    def read(self) -> DataFrame:
-        head = self.head()
-        if not head.increments:
-            return self._scan(head.base)
-        changes = self._scan(*head.increments)
-        if head.base is None:
-            return self.merge(changes)
-        base = self._scan(head.base)
-        if sum(segment.rows for segment in head.increments) > MAX_BROADCAST_KEYS:
-            return self.merge(base.unionByName(changes))
-        keys = F.broadcast(changes.select(self.key))
-        touched = base.join(keys, self.key, "left_semi").unionByName(changes)
-        return base.join(keys, self.key, "left_anti").unionByName(self.merge(touched))
-
-    def append(
-        self, rows: DataFrame, transaction: Transaction | None = None, **properties: int
-    ) -> int:
-        appended = super().append(rows, transaction, **properties)
-        if len(self.head().increments) >= MAX_INCREMENTS:
-            self.compact()
-        return appended
-
-    def compact(self, full: bool = False) -> None:
-        """Merge increments ahead of reading; with `full`, into the base whatever their size."""
-        head = self.head()
-        if not head.increments:
-            return
-        changed_rows = sum(segment.rows for segment in head.increments)
-        if full or changed_rows >= REWRITE_SHARE * self._base_rows(head):
-            self.overwrite(self.read(), self.partition_by)
-        else:
-            merged = self._write(self.merge(self._scan(*head.increments)))
-            self._publish(replace(head, increments=(merged,)), None)
-
-    def _base_rows(self, head: Commit) -> int:
-        if head.base is None:
-            return 0
-        return self._scan(head.base).count() if head.base.rows is None else head.base.rows
+    def _combine(self, base: Segment | None, increments: Sequence[Segment]) -> DataFrame:
+        if not increments:
+            return super()._combine(base, increments)
+        if base is None or sum(segment.rows for segment in increments) > MAX_BROADCAST_KEYS:
+            return self.merge(super()._combine(base, increments)).select(*self.schema)
+
+        stored, changes = self._scan(base), self._scan(*increments)
+        hashes = F.broadcast(changes.select(F.xxhash64(*self.key).alias("changed_hash")))
+        is_changed = F.xxhash64(*self.key) == F.col("changed_hash")
+        touched = stored.join(hashes, is_changed, "left_semi").union(changes)
+        return stored.join(hashes, is_changed, "left_anti").unionByName(self.merge(touched))
