@@ -1 +1,5 @@
-"""Column expressions: the rules for single values, free of joins and shuffles."""
+"""The rules for single values, free of joins and shuffles.
+
+The larger rules are written as SQL text and take column names. Built call by call through the
+Column API, each would cost hundreds of round trips to the JVM in every plan and micro-batch.
+"""

@@ -6,11 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition is true, in the mapping's order."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+def names_where(conditions: Mapping[str, Column | str]) -> Column:
+    """The names whose condition, a column or SQL text, is true, in the mapping's order."""
+    names = [
+        F.expr(f"if({holds}, '{name}', NULL)") if isinstance(holds, str) else F.when(holds, name)
+        for name, holds in conditions.items()
+    ]
+    return F.array_compact(F.array(names))
 
 
-def lists(names: Column | str, name: Column | str) -> Column:
-    """Whether the array holds the name; never null, even if the array holds nulls."""
-    return F.coalesce(F.array_contains(names, name), F.lit(False))
+def unless_absent(name: str, value: str | None = None) -> Column:
+    """The column, or another value in its place; null if the row lists it in `absent_columns`."""
+    return F.expr(f"if(array_contains(absent_columns, '{name}'), NULL, {value or name})")

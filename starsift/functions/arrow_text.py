@@ -4,6 +4,7 @@ Texts repeat few distinct words many times. Each batch is therefore cut at white
 dictionary-encoded, and all work on characters is done on the distinct pieces only.
 """
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -43,47 +44,52 @@ def lower(values: pa.Array) -> pa.Array:
     return pc.replace_with_mask(pc.utf8_lower(values), special, lowered)
 
 
-def pieces(texts: pa.Array) -> Occurrences:
+def pieces(texts: pa.Array, split: Callable = pc.utf8_split_whitespace) -> Occurrences:
     """What lies between white space, in text order. Null texts have no pieces."""
-    split = pc.utf8_split_whitespace(texts)
-    encoded = split.flatten().dictionary_encode()
-    rows = to_numpy(pc.list_parent_indices(split))
+    lists = split(texts)
+    encoded = lists.flatten().dictionary_encode()
+    rows = to_numpy(pc.list_parent_indices(lists))
     return Occurrences(rows, to_numpy(encoded.indices), encoded.dictionary)
 
 
 def words(texts: pa.Array, stop_words: pa.Array) -> Occurrences:
     """Lower-case runs of letters, numbers and underscores that aren't stop words, in text order."""
-    found = pieces(texts)
+    found = pieces(texts, pc.ascii_split_whitespace)
     runs = pc.split_pattern_regex(lower(found.values), _WORD_SEPARATOR)
-    encoded = runs.flatten().dictionary_encode()
-    in_text = pa.ListArray.from_arrays(runs.offsets, encoded.indices).take(found.codes)
-    rows = found.rows[to_numpy(pc.list_parent_indices(in_text))]
-    codes = to_numpy(in_text.flatten())
-
-    long_enough = to_numpy(pc.utf8_length(encoded.dictionary)) >= SHORTEST_WORD
-    keep = (long_enough & ~to_numpy(pc.is_in(encoded.dictionary, stop_words)))[codes]
-    return Occurrences(rows[keep], codes[keep], encoded.dictionary)
-
-
-def phrases(tokens: Occurrences, length: int) -> tuple[np.ndarray, Occurrences]:
-    """Each sequence of `length` neighbours within a text, joined by spaces, and where it starts."""
-    starts = np.flatnonzero(tokens.rows[: 1 - length] == tokens.rows[length - 1 :])
+    flat = runs.flatten()
+    keep = (to_numpy(pc.utf8_length(flat)) >= SHORTEST_WORD) & ~to_numpy(pc.is_in(flat, stop_words))
+    encoded = flat.filter(keep).dictionary_encode()
+
+    # A piece has any number of words, mostly none or one.
+    of_piece = per_text(to_numpy(pc.list_parent_indices(runs))[keep], len(runs), encoded.indices)
+    used = np.flatnonzero(np.diff(of_piece.offsets)[found.codes])
+    in_text = of_piece.take(found.codes[used])
+    rows = found.rows[used][to_numpy(pc.list_parent_indices(in_text))]
+    return Occurrences(rows, to_numpy(in_text.flatten()), encoded.dictionary)
+
+
+def phrases(
+    tokens: Occurrences, starts: np.ndarray, longest: int
+) -> Iterator[tuple[np.ndarray, Occurrences]]:
+    """For each length from 2 on: those starts whose text goes on so far, and the phrases there."""
+    rows, base = np.append(tokens.rows, -1), len(tokens.values)
     codes, values = tokens.codes[starts], tokens.values
-    base = len(tokens.values)
-    for step in range(1, length):
-        pairs = pa.array(codes.astype(np.int64) * base + tokens.codes[starts + step])
-        encoded = pairs.dictionary_encode()
+    for step in range(1, longest):
+        goes_on = rows[starts + step] == rows[starts]
+        starts = starts[goes_on]
+        pairs = codes[goes_on].astype(np.int64) * base + tokens.codes[starts + step]
+        encoded = pa.array(pairs).dictionary_encode()
         head, last = np.divmod(to_numpy(encoded.dictionary), base)
         space = pa.scalar(" ", values.type)
         values = pc.binary_join_element_wise(values.take(head), tokens.values.take(last), space)
         codes = to_numpy(encoded.indices)
-    return starts, Occurrences(tokens.rows[starts], codes, values)
+        yield starts, Occurrences(rows[starts], codes, values)
 
 
 def terms(texts: pa.Array, stop_words: pa.Array, longest: int = LONGEST_TERM) -> Occurrences:
     """All sequences of up to `longest` words. They bridge stop words but never two texts."""
     single = words(texts, stop_words)
-    parts = [single, *(phrases(single, length)[1] for length in range(2, longest + 1))]
+    parts = [single, *(found for _, found in phrases(single, np.arange(len(single.rows)), longest))]
     first_codes = np.cumsum([0, *(len(part.values) for part in parts[:-1])])
     return Occurrences(
         np.concatenate([part.rows for part in parts]),

@@ -1,4 +1,6 @@
-"""CSV records as text: splitting them into fields, and joining fields into records."""
+"""The fields of CSV records: finding them by heading, and telling missing values."""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,40 +28,22 @@ MISSING_MARKS = (
     "null",
 )
 
-# Possessive repeats keep matching linear and off the call stack, however long a field is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'((?:"{_QUOTED_TEXT}")?+[^,]*+),'
-
 
-def split_fields(record: Column | str) -> Column:
-    """The fields of a record, without their quotes. Empty trailing fields count.
+def places_in(header: str, wanted: Iterable[Sequence[str]]) -> Column:
+    """For each wanted column, given by its headings in order of preference, its index or null.
 
-    Only a quote at the start of a field opens a quoted part; other quotes and backslashes are
-    ordinary characters.
+    Of a repeated heading, the first counts.
     """
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.transform(fields, _unquote)
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.regexp_extract(field, f'^"({_QUOTED_TEXT})"', 1)
-    after = F.regexp_extract(field, f'(?s)^"{_QUOTED_TEXT}"(.*)', 1)
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-
-def place_of(header: Column, *headings: str) -> Column:
-    """The index of the first field named by the first heading that occurs; null if none does."""
-    positions = [F.nullif(F.array_position(header, heading), F.lit(0)) for heading in headings]
-    return (F.coalesce(*positions) - 1).cast("int")
 
+    def place(headings: Sequence[str]) -> str:
+        positions = [f"nullif(array_position({header}, '{heading}'), 0)" for heading in headings]
+        return f"int(coalesce({', '.join(positions)})) - 1"
 
-def missing_to_null(value: Column) -> Column:
-    """Null for the usual marks of a missing value."""
-    return F.when(~value.isin(*MISSING_MARKS), value)
+    return F.expr(f"array({', '.join(map(place, wanted))})")
 
 
-def quoted(value: Column | str) -> Column:
-    """A text as a quoted field; null is written as empty."""
-    quote = F.lit('"')
-    return F.concat_ws("", quote, F.replace(value, quote, F.lit('""')), quote)
+def field_values(names: Iterable[str], missing: Sequence[str]) -> list[Column]:
+    """The record's `fields` at its `places` as columns of these names, with missing marks as null."""
+    marks = ", ".join(f"'{mark}'" for mark in missing)
+    fields = {name: f"get(fields, places[{number}])" for number, name in enumerate(names)}
+    return [F.expr(f"if({field} IN ({marks}), NULL, {field}) AS {n}") for n, field in fields.items()]

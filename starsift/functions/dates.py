@@ -8,55 +8,54 @@ from pyspark.sql import functions as F
 FIRST_YEAR = 1678
 LAST_YEAR = 2261
 
-ISO_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-ISO_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
-_ZONE = r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
-_ISO_FORM = rf"^{ISO_DAY}(?:[T ]{ISO_TIME}{_ZONE}?)?\z"
-_SPELLED_FORM = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z"
-_ZONE_START = len("2024-03-05T10:20:30")
+ISO_DAY = r"\d{4}-\d\d-\d\d"
+ISO_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_IN_UTC = rf"^{ISO_DAY}(?:[T ]{ISO_TIME}Z?)?\z"
+_WITH_OFFSET = rf"^{ISO_DAY}[T ]{ISO_TIME}[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)\z"
+_SPELLED = r"^[A-Za-z]+ \d\d?, \d{4}\z"
 
 
-def parse_timestamp(raw: Column | str) -> Column:
+def parse_timestamp(raw: str) -> Column:
     """Read '2024-03-05', '2024-03-05T10:20:30.5+07:00' or 'March 5, 2024' as a UTC time.
 
     Any other form, an impossible date and a year out of range give null.
     """
-    text = F.trim(raw)
-    written = F.when(text.rlike(_ISO_FORM), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_SPELLED_FORM), F.try_to_date(text, "MMMM d, yyyy").cast("timestamp_ntz")
-    )
-    # The cast keeps the wall-clock time and ignores an offset, which is applied here.
-    has_offset = (F.length(text) > _ZONE_START) & F.substring(text, -6, 1).isin("+", "-")
-    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
-    in_utc = F.when(has_offset, written - offset).otherwise(written)
-    return F.when(F.year(written).between(FIRST_YEAR, LAST_YEAR), in_utc)
-
-
-def whole_seconds(moment: Column) -> Column:
+    text, in_range = f"trim({raw})", f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+    # The cast keeps the wall-clock time and ignores an offset, which is subtracted here.
+    return F.expr(f"""
+        CASE
+            WHEN left({text}, 4) {in_range} THEN
+                try_cast({text} AS timestamp_ntz) - CASE
+                    WHEN {text} RLIKE r'{_IN_UTC}' THEN INTERVAL '0:00' HOUR TO MINUTE
+                    WHEN {text} RLIKE r'{_WITH_OFFSET}'
+                        THEN try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)
+                END
+            WHEN substr({text}, -4) {in_range} AND {text} RLIKE r'{_SPELLED}' THEN
+                CAST(try_to_date({text}, 'MMMM d, yyyy') AS timestamp_ntz)
+        END
+    """)
+
+
+def whole_seconds(moment: str) -> Column:
     """The time without its fraction of a second.
 
     `date_trunc` would go through the session's zone and move times that fall into a clock change.
+    The fraction is the same in every zone.
     """
-    return F.make_timestamp_ntz(
-        F.year(moment),
-        F.month(moment),
-        F.day(moment),
-        F.hour(moment),
-        F.minute(moment),
-        F.second(moment),
-    )
+    fraction = f"pmod(unix_micros(CAST({moment} AS timestamp_ltz)), 1000000)"
+    return F.expr(f"{moment} - {fraction} * INTERVAL 1 MICROSECOND")
 
 
-def hour_start(moment: Column) -> Column:
+def hour_start(moment: str) -> Column:
     """The beginning of the hour that holds the time."""
-    return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
+    return F.expr(f"CAST(date({moment}) AS timestamp_ntz) + hour({moment}) * INTERVAL 1 HOUR")
 
 
-def month_of(moment: Column) -> Column:
+def month_of(moment: str) -> Column:
     """The month as text, like '2024-03'."""
-    return F.substring_index(moment.cast("date").cast("string"), "-", 2)
+    return F.expr(f"substring_index(string(date({moment})), '-', 2)")
 
 
-def iso_seconds(moment: Column) -> Column:
+def iso_seconds(moment: str) -> Column:
     """The time as text without a fraction, like '2024-03-05T10:20:30'."""
-    return F.translate(F.substring_index(moment.cast("string"), ".", 1), " ", "T")
+    return F.expr(f"replace(substring_index(string({moment}), '.', 1), ' ', 'T')")

@@ -10,29 +10,26 @@ MISSING_DAY = "NaT"
 TITLE_LENGTH = 50
 
 
-def review_id(name: Column | str, rating: Column, review_date: Column, title: Column) -> Column:
+def review_id() -> Column:
     """The key under which a reloaded or edited review replaces its earlier version.
 
-    It takes the parsed rating and date and the cleaned title. A null rating stands for an export
-    without that column.
+    It takes the name, the parsed rating and date, and the cleaned title. A null rating stands for
+    an export without that column.
     """
-    parts = (
-        F.coalesce(name, F.lit(MISSING_NAME)),
-        F.coalesce(rating.cast("string"), F.lit("")),
-        F.coalesce(review_date.cast("date").cast("string"), F.lit(MISSING_DAY)),
-        F.substring(title, 1, TITLE_LENGTH),
-    )
-    return F.sha2(F.concat_ws("|", *parts), 256)
+    return F.expr(f"""
+        sha2(concat_ws('|',
+            coalesce(reviewer_name, '{MISSING_NAME}'),
+            coalesce(string(rating), ''),
+            coalesce(string(date(review_date)), '{MISSING_DAY}'),
+            left(review_title, {TITLE_LENGTH})
+        ), 256)
+    """)
 
 
-def digest(*values: Column) -> Column:
+def digest(*values: str) -> Column:
     """64 hex digits that stand for the values, so that long texts needn't be shuffled or stored.
 
     Each value is preceded by its length: null differs from empty, and ('a', 'bc') from ('ab', 'c').
     """
-    texts = [value.cast("string") for value in values]
-    framed = [
-        F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
-        for text in texts
-    ]
-    return F.sha2(F.concat(*framed), 256)
+    framed = [f"coalesce(octet_length(string({v})) || ':' || string({v}), '-')" for v in values]
+    return F.expr(f"sha2({' || '.join(framed)}, 256)")

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.numbers import nan_to_null
-
 POSITIVE = 1
 NEGATIVE = 0
 NEUTRAL = -1
@@ -18,31 +16,37 @@ HIGH_RATING = 4
 LOW_RATING = 2
 
 
-def sentiment_label(polarity: Column) -> Column:
+def sentiment_label(polarity: str) -> Column:
     """1 for positive, 0 for negative and -1 for neutral polarity."""
-    return (
-        F.when(polarity >= LABEL_THRESHOLD, POSITIVE)
-        .when(polarity <= -LABEL_THRESHOLD, NEGATIVE)
-        .otherwise(NEUTRAL)
-    )
+    return F.expr(f"""
+        CASE
+            WHEN {polarity} >= {LABEL_THRESHOLD} THEN {POSITIVE}
+            WHEN {polarity} <= -{LABEL_THRESHOLD} THEN {NEGATIVE}
+            ELSE {NEUTRAL}
+        END
+    """)
 
 
-def sentiment_text(label: Column) -> Column:
+def sentiment_text(label: str) -> Column:
     """'Positive' or 'Negative'; null for any other label."""
-    return F.when(label == POSITIVE, "Positive").when(label == NEGATIVE, "Negative")
+    return F.expr(f"CASE {label} WHEN {POSITIVE} THEN 'Positive' WHEN {NEGATIVE} THEN 'Negative' END")
 
 
-def training_target(rating: Column, polarity: Column) -> Column:
+def training_target(rating: str, polarity: str) -> Column:
     """The class on which stars and polarity agree, or null if they don't.
 
-    An unrated review has rating 0 and so counts as a low rating.
+    An unrated review has rating 0 and so counts as a low rating. Spark sorts NaN above every number,
+    so it has to be ruled out.
     """
-    score = nan_to_null(polarity)
-    return F.when((rating >= HIGH_RATING) & (score > TRAINING_THRESHOLD), POSITIVE).when(
-        (rating <= LOW_RATING) & (score < -TRAINING_THRESHOLD), NEGATIVE
-    )
+    return F.expr(f"""
+        CASE
+            WHEN isnan({polarity}) THEN NULL
+            WHEN {rating} >= {HIGH_RATING} AND {polarity} > {TRAINING_THRESHOLD} THEN {POSITIVE}
+            WHEN {rating} <= {LOW_RATING} AND {polarity} < -{TRAINING_THRESHOLD} THEN {NEGATIVE}
+        END
+    """)
 
 
-def stars(rating: Column) -> Column:
+def stars(rating: str) -> Column:
     """The rating if it is one of 1 to 5, else null, so that means skip unrated reviews."""
-    return F.when(rating.between(1, 5), rating)
+    return F.expr(f"CASE WHEN {rating} BETWEEN 1 AND 5 THEN {rating} END")

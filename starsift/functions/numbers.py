@@ -1,44 +1,38 @@
 """Numbers out of free text. Nothing here raises on bad input, whatever the ANSI setting."""
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also take 'NaN', '1d', '0x1p3' or tabs, so the text is checked first.
-_WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
-_DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+_WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
+_DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
-def first_number(text: Column | str) -> Column:
+def first_number(text: str) -> Column:
     """The first run of ASCII digits as a bigint; null if there is none or it doesn't fit."""
-    return F.regexp_substr(text, F.lit("[0-9]+")).try_cast("bigint")
+    return F.expr(rf"try_cast(regexp_substr({text}, r'\d+') AS bigint)")
 
 
-def first_number_or_zero(text: Column | str) -> Column:
+def first_number_or_zero(text: str) -> Column:
     """The number in 'Rated 4 out of 5 stars' or '12 reviews'; 0 stands for none."""
     return F.coalesce(first_number(text), F.lit(0))
 
 
-def strict_int(text: Column) -> Column:
+def strict_int(text: str) -> Column:
     """Signed digits that fit 32 bits, as an int; anything else, '4.0' included, is null."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast({text} AS int) END")
 
 
-def strict_double(text: Column) -> Column:
+def strict_double(text: str) -> Column:
     """A finite decimal number as a double; anything else, '0,73' and 'NaN' included, is null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) <= sys.float_info.max), value)
+    value = f"try_cast({text} AS double)"
+    is_finite = f"abs({value}) < double('infinity')"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' AND {is_finite} THEN {value} END")
 
 
-def nan_to_null(value: Column | str) -> Column:
+def nan_to_null(value: str) -> Column:
     """Spark sorts NaN above every number; as null it fails every comparison instead."""
-    return F.nanvl(value, F.lit(None))
-
-
-def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
-    """The quotient, or 0 where the denominator is 0."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+    return F.expr(f"nanvl({value}, NULL)")
 
 
 def total(value: Column | str) -> Column:

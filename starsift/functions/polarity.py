@@ -88,16 +88,14 @@ def token_value(
     return choose(feature("is_word", 0), value * contrast, 0.0)
 
 
-def polarity_score(valence: Column, text: Column) -> Column:
-    """A text's summed valence, strengthened by its '!' and '?' and scaled to between -1 and 1."""
-    # Values that cancel out must give exactly 0, or the emphasis would apply to a rounding error.
-    total = F.round(valence, 9)
-    exclamations = F.least(_count(text, "!"), F.lit(MAX_EXCLAMATIONS))
-    questions = F.least(_count(text, "?"), F.lit(len(QUESTION_EMPHASIS) - 1))
-    emphasis = exclamations * EXCLAMATION_EMPHASIS + F.get(F.lit([*QUESTION_EMPHASIS]), questions)
-    strength = total + F.signum(total) * emphasis
-    return F.round(strength / F.sqrt(strength * strength + SMOOTHING), 4)
-
+def polarity_score(tally: str) -> Column:
+    """From -1 to 1: a text's summed `valence`, strengthened by its `exclamations` and `questions`.
 
-def _count(text: Column, mark: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+    `tally` is a struct of these three.
+    """
+    exclamations = f"{EXCLAMATION_EMPHASIS}D * least({tally}.exclamations, {MAX_EXCLAMATIONS})"
+    questions = f"array{QUESTION_EMPHASIS}[least({tally}.questions, {len(QUESTION_EMPHASIS) - 1})]"
+    # Values that cancel out must give exactly 0, or the emphasis would apply to a rounding error.
+    total = f"round({tally}.valence, 9)"
+    strength = f"({total} + signum({total}) * ({exclamations} + double({questions})))"
+    return F.expr(f"round({strength} / sqrt({strength} * {strength} + {SMOOTHING}), 4)")

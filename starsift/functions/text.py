@@ -8,27 +8,31 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"(?U:[\s\x1c-\x1f])"
 NOT_WHITE_SPACE = r"(?U:[^\s\x1c-\x1f])"
 
+# The same without the plain space. Printable ASCII, nearly all of a text, fails the first, cheap test.
+_OTHER_WHITE_SPACE = rf"[^ -~](?<={WHITE_SPACE})"
 
-def or_empty(text: Column | str) -> Column:
+
+def or_empty(text: str) -> Column:
     """The text, with null as empty."""
-    return F.coalesce(text, F.lit(""))
+    return F.expr(f"coalesce({text}, '')")
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: str) -> Column:
     """Turn every run of white space into one space and remove it at both ends."""
-    return F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
+    spaced = f"regexp_replace({text}, r'{_OTHER_WHITE_SPACE}', ' ')"
+    return F.expr(f"trim(regexp_replace({spaced}, '  +', ' '))")
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: str) -> Column:
     """Remove white space at both ends and leave the inside alone."""
-    return F.regexp_extract(text, f"(?s){NOT_WHITE_SPACE}(?:.*{NOT_WHITE_SPACE})?", 0)
+    return F.expr(f"regexp_extract({text}, r'(?s){NOT_WHITE_SPACE}(?:.*{NOT_WHITE_SPACE})?', 0)")
 
 
-def has_content(text: Column | str) -> Column:
+def has_content(text: str) -> Column:
     """False for null, empty and blank texts."""
     return or_empty(text).rlike(NOT_WHITE_SPACE)
 
 
-def full_review(title: Column | str, text: Column | str) -> Column:
-    """Title, one space and text, with nulls as empty."""
-    return F.concat_ws(" ", or_empty(title), or_empty(text))
+def full_review() -> Column:
+    """`review_title`, one space and `review_text`, with nulls as empty."""
+    return F.expr("concat_ws('', review_title, ' ', review_text)")

@@ -15,16 +15,15 @@ from starsift.operators.transform import is_complete, parse_fields
 def broken_rules(reviews: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per stored review and `rule` that it breaks."""
     score, label = nan_to_null("polarity_score"), F.col("sentiment_label")
-    due_label = sentiment_label(score)
+    due_label = F.when(score.isNotNull(), sentiment_label("polarity_score"))
+    has_its_text = F.col("sentiment_text") == sentiment_text("sentiment_label")
     rules = {
         "rating_range": ~F.col("rating").between(0, 5),
         "polarity_range": score.isNull() | (F.abs(score) > 1),
-        "neutral_row": score.isNotNull() & (due_label == NEUTRAL),
+        "neutral_row": due_label == NEUTRAL,
         "label_mismatch": (due_label != NEUTRAL) & ~label.eqNullSafe(due_label),
-        "label_text": ~F.coalesce(F.col("sentiment_text") == sentiment_text(label), F.lit(False)),
-        "full_review_mismatch": ~F.equal_null(
-            "full_review", full_review("review_title", "review_text")
-        ),
+        "label_text": ~F.coalesce(has_its_text, F.lit(False)),
+        "full_review_mismatch": ~F.equal_null("full_review", full_review()),
         "unknown_country": (F.col("country") != UNKNOWN_COUNTRY) & F.isnull("country_name"),
     }
     names = countries.select("country_name").distinct()

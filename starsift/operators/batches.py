@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import lists
+from starsift.functions.arrays import unless_absent
 from starsift.functions.dates import iso_seconds
-from starsift.schemas import REVIEW
+from starsift.schemas import DATE_COLUMNS, OPTIONAL_COLUMNS, REVIEW
 
 BATCH_SIZE = 500
 LINES_PER_BLOCK = 20_000
@@ -37,12 +37,10 @@ def json_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     Nulls are written out, as they must overwrite stored values. Absent columns are left out, as
     they must not.
     """
-    values = [
-        (iso_seconds(F.col(name)) if kind == "timestamp_ntz" else F.col(name)).cast("variant")
-        for name, kind in REVIEW.items()
-    ]
-    members = F.map_from_arrays(F.lit([*REVIEW]), F.array(values))
-    record = F.to_json(F.map_filter(members, lambda name, _: ~lists("absent_columns", name)))
+    always = F.expr(_members([name for name in REVIEW if name not in OPTIONAL_COLUMNS]))
+    optional = [unless_absent(name, _members([name])) for name in OPTIONAL_COLUMNS]
+    record = F.concat(F.lit("{"), F.concat_ws(",", always, *optional), F.lit("}"))
+    rows = rows.withColumns({name: iso_seconds(name) for name in DATE_COLUMNS})
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "record")))["record"]
     return (
         with_position(rows.select("file_name", "line_no", record.alias("record")))
@@ -54,3 +52,8 @@ def json_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
             F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("payload"),
         )
     )
+
+
+def _members(names: list[str]) -> str:
+    as_object = f"to_json(struct({', '.join(names)}), map('ignoreNullFields', 'false'))"
+    return f"btrim({as_object}, '{{}}')"

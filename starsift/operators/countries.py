@@ -11,7 +11,7 @@ UNKNOWN_COUNTRY = "Do not mention"
 NO_COUNTRY = ("", "NAN", "NONE")
 
 
-def normalised_code(raw: Column | str) -> Column:
+def normalised_code(raw: str) -> Column:
     """The raw value in capitals, without white space around it."""
     return F.upper(strip(raw))
 

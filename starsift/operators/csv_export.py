@@ -3,16 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import lists, names_where
-from starsift.functions.csv_text import quoted
-from starsift.functions.text import or_empty
+from starsift.functions.arrays import names_where, unless_absent
 from starsift.schemas import REVIEW
 
 
 def file_layouts(rows: DataFrame) -> DataFrame:
     """Per file: its `last_line`, and as `absent_columns` those that all of its rows lack."""
     variants = rows.groupBy("file_name", "absent_columns").agg(F.max("line_no").alias("last_line"))
-    lacked_by_all = {name: F.bool_and(lists("absent_columns", name)) for name in REVIEW}
+    lacked_by_all = {name: f"every(array_contains(absent_columns, '{name}') <=> true)" for name in REVIEW}
     return variants.groupBy("file_name").agg(
         F.max("last_line").alias("last_line"), names_where(lacked_by_all).alias("absent_columns")
     )
@@ -26,12 +24,12 @@ def with_layout(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def header_line() -> Column:
     """The header for a file without the `absent_columns`."""
-    return F.concat_ws(",", *(_unless_absent(name, F.lit(f'"{name}"')) for name in REVIEW))
+    return F.concat_ws(",", *(unless_absent(name, _quoted(f"'{name}'")) for name in REVIEW))
 
 
 def record_line() -> Column:
     """The record of an all-text row, for a file without the `absent_columns`."""
-    return F.concat_ws(",", *(_unless_absent(name, quoted(name)) for name in REVIEW))
+    return F.concat_ws(",", *(unless_absent(name, _quoted(name)) for name in REVIEW))
 
 
 def csv_lines(rows: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -47,8 +45,7 @@ def differing_files(written: DataFrame, read_back: DataFrame) -> DataFrame:
 
     Sums of row hashes are compared, so each side shuffles one row per file and task.
     """
-    row_hash = F.xxhash64(*(or_empty(_unless_absent(name, F.col(name))) for name in REVIEW))
-    share = row_hash.cast("decimal(20)")
+    share = F.xxhash64(record_line()).cast("decimal(20)")
     return (
         written.select("file_name", share.alias("share"))
         .union(read_back.select("file_name", -share))
@@ -59,5 +56,5 @@ def differing_files(written: DataFrame, read_back: DataFrame) -> DataFrame:
     )
 
 
-def _unless_absent(name: str, value: Column) -> Column:
-    return F.when(~lists("absent_columns", name), value)
+def _quoted(value: str) -> str:
+    return f"""concat_ws('', '"', replace({value}, '"', '""'), '"')"""

@@ -20,7 +20,7 @@ def training_extract(reviews: DataFrame, limit: int = EXTRACT_ROWS) -> DataFrame
 
 def with_target(reviews: DataFrame) -> DataFrame:
     """Add `target`: 1 or 0 where stars and polarity agree, else null."""
-    return reviews.withColumn("target", training_target(F.col("rating"), F.col("polarity_score")))
+    return reviews.withColumn("target", training_target("rating", "polarity_score"))
 
 
 def curate(reviews: DataFrame, *key: str) -> DataFrame:

@@ -1,34 +1,26 @@
-"""One row per key, chosen by an order column.
+"""One row per key. Nulls in a key equal each other.
 
-Both operators are aggregations, so each task reduces its own copies of a key to one row before the
-shuffle, and a review that makes up a third of the input is no harder than any other.
+In both operators, each task reduces its own copies of a key to one row before the shuffle, so a
+review that makes up a third of the input is no harder than any other. Both also sort by their key,
+and put its hash in front: that settles nearly every comparison in eight bytes, where file names and
+texts would have to be read far.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """Each key's row with the least `order`, and its number of rows as `copies`.
+def keep_first(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
+    """Each key's first row in the order. Spark applies the limit of one on both sides of the shuffle."""
+    place = F.row_number().over(Window.partitionBy("key_hash", *key).orderBy(order))
+    ranked = rows.withColumn("key_hash", F.xxhash64(*key)).withColumn("place", place)
+    return ranked.where("place = 1").drop("key_hash", "place")
 
-    Nulls in a key equal each other.
-    """
-    return _keep(rows, key, order, F.min_by)
 
-
-def keep_last(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """Each key's row with the greatest `order`, and its number of rows as `copies`."""
-    return _keep(rows, key, order, F.max_by)
-
-
-def _keep(
-    rows: DataFrame, key: Sequence[str], order: str, pick: Callable[[Column, str], Column]
-) -> DataFrame:
-    rest = [name for name in rows.columns if name not in key]
-    # The aggregation sorts by its key. A leading hash settles nearly every comparison in eight
-    # bytes, where file names and texts would have to be read far.
-    groups = rows.groupBy(F.xxhash64(*key), *key)
-    picked = groups.agg(pick(F.struct(rest), order).alias("picked"), F.count("*").alias("copies"))
-    return picked.selectExpr(*key, "picked.*", "copies")
+def first_with_copies(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Each key's row with the least `order`, which must be unique, and its number of `copies`."""
+    firsts = [F.expr(f"min_by({c}, {order}) AS {c}") for c in rows.columns if c not in key]
+    groups = rows.groupBy(F.xxhash64(*key).alias("key_hash"), *key)
+    return groups.agg(*firsts, F.count("*").alias("copies")).drop("key_hash")

@@ -22,10 +22,10 @@ from starsift.operators.vocabulary import fit_vocabularies
 from starsift.parallel import side_by_side
 
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-5
 
 # Every iteration is a Spark job, so its tasks should be few and well filled.
 ROWS_PER_TASK = 200_000
+_TASKS_PER_CORE = 4
 
 # No step of the tree that sums the gradients takes in more of them than this.
 _FAN_IN = 64
@@ -90,7 +90,7 @@ def training_sets(
 
 def fits_at_once(spark: SparkSession, training_set: TrainingSet) -> int:
     """How many fits it takes to occupy the cluster. More would only compete for its memory."""
-    return math.ceil(spark.sparkContext.defaultParallelism / training_set.tasks)
+    return math.ceil(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism / training_set.tasks)
 
 
 def fit_models(corpus: Corpus, training_set: TrainingSet, c_values: Sequence[float]) -> list[Fit]:
@@ -134,7 +134,7 @@ def _fit_one(examples: DataFrame, training_set: TrainingSet, c_value: float) ->
         regParam=1 / scale,
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
+        tol=_tolerance(scale),
         aggregationDepth=max(2, math.ceil(math.log(training_set.tasks, _FAN_IN))),
     ).fit(examples)
     weights, summary = model.coefficients.toArray()[: vocabulary.num_rows], model.summary
@@ -146,3 +146,11 @@ def _fit_one(examples: DataFrame, training_set: TrainingSet, c_value: float) ->
         objective=summary.objectiveHistory[-1] * scale,
         iterations=summary.totalIterations,
     )
+
+
+def _tolerance(scale: float) -> float:
+    """The gradient's length at which a fit stops, well within 0.01% of the least objective.
+
+    The penalty bounds the remaining gap by the squared length times `scale`, C times the rows.
+    """
+    return min(max(0.03 / math.sqrt(scale), 1e-6), 1e-3)

@@ -76,7 +76,7 @@ def done_exports(markers: DataFrame) -> DataFrame:
 def listed_reviews(processed: DataFrame, listed: DataFrame) -> DataFrame:
     """The training columns of the listed files' records, with bad numbers as null."""
     numbers = [
-        strict_double(F.col(name)).alias(name)
+        strict_double(name).alias(name)
         for name in ("rating", "polarity_score", "sentiment_label")
     ]
     records = processed.join(listed, "file_name", "left_semi")

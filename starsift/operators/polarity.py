@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starsift.functions.arrow_text import Occurrences, lower, phrases, pieces, to_numpy
+from starsift.functions.arrow_text import Occurrences, lower, phrases, pieces, structs, to_numpy
 from starsift.functions.polarity import (
     BEYOND_TEXT,
     BUT,
@@ -24,27 +24,32 @@ from starsift.functions.polarity import (
     polarity_score,
     token_value,
 )
-from starsift.functions.text import WHITE_SPACE, or_empty
+from starsift.functions.text import WHITE_SPACE
+from starsift.operators.columns import with_column_once
 from starsift.operators.dictionary import Dictionary
 
 SHORTEST_TOKEN = 2
 
+_MARKS = {"exclamations": "!", "questions": "?"}
+
 
 def with_polarity(
     rows: DataFrame,
     key: Sequence[str],
-    text: Column | str,
+    text: Column,
     lexicon: Dictionary,
     special_phrases: bool = False,
 ) -> DataFrame:
-    """Add `polarity_score`, from -1 to 1, for the text. `key` must identify a row."""
-    text = or_empty(text)
+    """Add `polarity_score`, from -1 to 1, for a text that isn't null. `key` must identify a row."""
     if lexicon.local is None:
         valences = _joined_valences(rows, key, text, lexicon.frame, special_phrases)
-        rows = rows.join(valences, list(key), "left").fillna({"valence": 0.0})
+        rows = rows.join(valences, list(key), "left")
+        counts = [F.regexp_count(text, F.lit(f"[{mark}]")).alias(n) for n, mark in _MARKS.items()]
+        tally = F.struct(F.expr("coalesce(valence, 0) AS valence"), *counts)
     else:
-        rows = rows.withColumn("valence", _local_valence(text, lexicon.local, special_phrases))
-    return rows.withColumn("polarity_score", polarity_score(F.col("valence"), text)).drop("valence")
+        tally = _local_tally(text, lexicon.local, special_phrases)
+    tallied = rows.withColumn("tally", tally).drop("valence")
+    return with_column_once(tallied, "polarity_score", polarity_score("tally")).drop("tally")
 
 
 def lexicon_tokens(rows: DataFrame, columns: Sequence[str], text: Column | str) -> DataFrame:
@@ -63,13 +68,13 @@ def lexicon_tokens(rows: DataFrame, columns: Sequence[str], text: Column | str)
     )
 
 
-def _local_valence(text: Column, lexicon: pa.Table, special_phrases: bool) -> Column:
-    @F.arrow_udf("double")
-    def valence(texts: pa.Array) -> pa.Array:
-        return pa.array(_batch_valences(texts, lexicon, special_phrases))
+def _local_tally(text: Column, lexicon: pa.Table, special_phrases: bool) -> Column:
+    @F.arrow_udf("struct<valence: double, exclamations: int, questions: int>")
+    def tally(texts: pa.Array) -> pa.Array:
+        counts = {name: pc.count_substring(texts, mark) for name, mark in _MARKS.items()}
+        return structs(valence=_batch_valences(texts, lexicon, special_phrases), **counts)
 
-    # The mark keeps the optimizer from running the function a second time inside a later filter.
-    return valence.asNondeterministic()(text)
+    return tally(text)
 
 
 def _batch_valences(texts: pa.Array, lexicon: pa.Table, special_phrases: bool) -> np.ndarray:
@@ -83,48 +88,50 @@ def _batch_valences(texts: pa.Array, lexicon: pa.Table, special_phrases: bool) -
     entries = lexicon.take(pc.index_in(tokens.values, lexicon["entry"]))
     kind, score = entries["kind"].to_numpy(), entries["score"].fill_null(0.0).to_numpy()
     cue = pc.take(list(CUES.values()), pc.index_in(tokens.values, pa.array(list(CUES))))
-    features = {
-        "is_word": (kind == "word")[codes],
-        "valence": score[codes],
-        "factor": np.where(kind == "negation", score, 1.0)[codes],
-        "boost": np.where(kind == "booster", score, 0.0)[codes],
-        "cue": to_numpy(cue.fill_null(NO_CUE))[codes],
+    by_code = {
+        "is_word": kind == "word",
+        "valence": score,
+        "factor": np.where(kind == "negation", score, 1.0),
+        "boost": np.where(kind == "booster", score, 0.0),
+        "cue": to_numpy(cue.fill_null(NO_CUE)),
     }
 
+    # Only sentiment words have a value, so the rules run on these few tokens alone.
+    scored = np.flatnonzero(by_code["is_word"][codes])
     capitals = to_numpy(pc.ascii_is_upper(written))[codes]
-    features["stressed"] = capitals & (np.bincount(rows[~capitals], minlength=len(texts)) > 0)[rows]
-    buts = np.flatnonzero(features["cue"] == BUT)
+    has_plain_token = np.bincount(rows[~capitals], minlength=len(texts)) > 0
+    buts = np.flatnonzero((by_code["cue"] == BUT)[codes])
     first_but = np.full(len(texts), np.nan)
     np.fmin.at(first_but, rows[buts], buts)
-    features["side"] = np.nan_to_num(np.sign(np.arange(len(rows)) - first_but[rows]))
-    if special_phrases:
-        features |= _batch_idioms(tokens, lexicon)
-
-    # Only sentiment words have a value, so the rules run on these few tokens alone.
-    scored = np.flatnonzero(features["is_word"])
+    by_place = {
+        "stressed": capitals[scored] & has_plain_token[rows[scored]],
+        "side": np.nan_to_num(np.sign(scored - first_but[rows[scored]])),
+        **(_batch_idioms(tokens, scored, lexicon) if special_phrases else {}),
+    }
 
     def feature(name: str, offset: int) -> np.ndarray:
         if offset == 0:
-            return features[name][scored]
+            return by_place[name] if name in by_place else by_code[name][codes[scored]]
         places = np.clip(scored + offset, 0, len(rows) - 1)
         in_text = (places == scored + offset) & (rows[places] == rows[scored])
-        return np.where(in_text, features[name][places], BEYOND_TEXT[name])
+        return np.where(in_text, by_code[name][codes[places]], BEYOND_TEXT[name])
 
     values = token_value(feature, np.where, special_phrases)
     return np.bincount(rows[scored], values, len(texts)).astype(float)
 
 
-def _batch_idioms(tokens: Occurrences, lexicon: pa.Table) -> dict[str, np.ndarray]:
+def _batch_idioms(tokens: Occurrences, places: np.ndarray, lexicon: pa.Table) -> dict:
     idioms = lexicon.filter(pc.equal(lexicon["kind"], "idiom")).sort_by("entry")
+    openers = pc.list_element(pc.split_pattern(idioms["entry"], " "), 0)
+    candidates = np.flatnonzero(to_numpy(pc.is_in(tokens.values, openers))[tokens.codes])
     no_idiom = idioms.num_rows
     first = np.full(len(tokens.rows), no_idiom)
-    for length in IDIOM_LENGTHS:
-        starts, found = phrases(tokens, length)
+    for length, (starts, found) in zip(IDIOM_LENGTHS, phrases(tokens, candidates, max(IDIOM_LENGTHS))):
         idiom = to_numpy(pc.index_in(found.values, idioms["entry"]).fill_null(no_idiom))
         for step in range(length):
             first[starts + step] = np.minimum(first[starts + step], idiom[found.codes])
     scores = np.append(idioms["score"].to_numpy(), 0.0)
-    return {"in_idiom": first < no_idiom, "idiom_valence": scores[first]}
+    return {"in_idiom": first[places] < no_idiom, "idiom_valence": scores[first[places]]}
 
 
 def _joined_valences(

@@ -21,7 +21,7 @@ def sentiment_by_country(reviews: DataFrame) -> DataFrame:
         F.count_if(F.col("sentiment_label") == NEGATIVE).alias("negatives"),
         (positives / F.count("*")).alias("positive_share"),
         F.avg("polarity_score").alias("mean_polarity"),
-        F.avg(stars(F.col("rating"))).alias("mean_rating"),
+        F.avg(stars("rating")).alias("mean_rating"),
     )
 
 
@@ -42,7 +42,7 @@ def monthly_trend(reviews: DataFrame) -> DataFrame:
     share = F.col("positives") / F.col("reviews")
     return months.select(
         "country",
-        month_of(F.col("month")).alias("review_month"),
+        month_of("month").alias("review_month"),
         "reviews",
         "positives",
         share.alias("positive_share"),
@@ -57,7 +57,7 @@ def activity_by_name(records: DataFrame) -> DataFrame:
     Records are reduced per review and per profile first, which spreads a very common name evenly.
     """
     named = parse_fields(records.where(is_complete() & F.isnotnull("reviewer_name")))
-    reviews = named.groupBy("id", "reviewer_name", stars(F.col("rating")).alias("stars")).agg(
+    reviews = named.groupBy("id", "reviewer_name", stars("rating").alias("stars")).agg(
         F.count("*").alias("records"),
         F.min("review_date").alias("first_review"),
         F.max(F.struct("review_date", "row_id", "review_count")).alias("latest"),
@@ -115,7 +115,7 @@ def rating_agreement(reviews: DataFrame) -> DataFrame:
 def lexicon_usage(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per sentiment word, used or not: its occurrences, its reviews and their mean stars."""
     words = lexicon.where("kind = 'word'").select("entry", "score")
-    rated = reviews.withColumn("stars", stars(F.col("rating")))
+    rated = reviews.withColumn("stars", stars("rating"))
     usage = (
         lexicon_tokens(rated, ["id", "stars"], "full_review")
         .withColumnRenamed("token", "entry")

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import parse_timestamp, whole_seconds
 from starsift.functions.numbers import strict_double, strict_int
 from starsift.functions.text import full_review, or_empty
-from starsift.operators.dedup import keep_last
-from starsift.schemas import REVIEW
+from starsift.operators.dedup import keep_first
+from starsift.schemas import DATE_COLUMNS, REVIEW
 
 LARGEST_INT = 2**31 - 1
 
-_DATES = ("review_date", "date_of_experience")
 _COUNTS = ("review_count", "rating")
 _NEVER_NULL = ("reviewer_name", "review_title", "review_text")
 _NUMBER_READERS = {
@@ -35,22 +34,22 @@ def to_table_types(reviews: DataFrame) -> DataFrame:
     return reviews.withColumns(
         {name: or_empty(name) for name in _NEVER_NULL}
         | {name: F.col(name).try_cast("int") for name in _COUNTS}
-        | {name: whole_seconds(F.col(name)) for name in _DATES}
+        | {name: whole_seconds(name) for name in DATE_COLUMNS}
     )
 
 
 def latest_versions(reviews: DataFrame) -> DataFrame:
     """One table row per id: of the transformed reviews that fit, that of the greatest `file_name`."""
-    fitting = reviews.where(~exceeds_table_types()).drop("row_id", "full_review")
-    latest = keep_last(fitting, ["id"], "file_name")
-    restored = latest.withColumn("full_review", full_review("review_title", "review_text"))
+    latest = keep_first(reviews.where(~exceeds_table_types()), ["id"], F.desc("file_name"))
+    # Joining the texts again spares the shuffle their second copy.
+    restored = latest.withColumn("full_review", full_review())
     return to_table_types(restored).select(*REVIEW)
 
 
 def is_valid_record() -> Column:
     """Whether the table would take an all-text record: it has an id, and its numbers convert."""
     converts = [
-        F.isnull(name) | F.isnotnull(read(F.col(name))) for name, read in _NUMBER_READERS.items()
+        F.isnull(name) | F.isnotnull(read(name)) for name, read in _NUMBER_READERS.items()
     ]
     return reduce(operator.and_, converts, F.isnotnull("id"))
 
@@ -61,8 +60,8 @@ def prepare_rows(processed: DataFrame) -> DataFrame:
     What doesn't convert becomes null. A bad date leaves the row valid; a bad number doesn't.
     """
     typed = processed.withColumns(
-        {name: read(F.col(name)) for name, read in _NUMBER_READERS.items()}
-        | {name: parse_timestamp(name) for name in _DATES}
+        {name: read(name) for name, read in _NUMBER_READERS.items()}
+        | {name: parse_timestamp(name) for name in DATE_COLUMNS}
         | {"is_valid": is_valid_record()}
     )
     return to_table_types(typed)

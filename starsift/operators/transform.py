@@ -8,14 +8,14 @@ but no step groups by file alone, so the size of a file doesn't matter.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import lists
+from starsift.functions.arrays import unless_absent
 from starsift.functions.dates import parse_timestamp
 from starsift.functions.keys import review_id
 from starsift.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, sentiment_label, sentiment_text
 from starsift.functions.numbers import first_number_or_zero
-from starsift.functions.text import clean_text, full_review
+from starsift.functions.text import clean_text, full_review, or_empty
 from starsift.operators.countries import resolve_countries
-from starsift.operators.dedup import keep_first
+from starsift.operators.dedup import first_with_copies, keep_first
 from starsift.operators.dictionary import Dictionary
 from starsift.operators.polarity import with_polarity
 from starsift.schemas import REVIEW
@@ -31,9 +31,9 @@ def is_complete() -> Column:
     return F.isnotnull("review_title") & F.isnotnull("review_text")
 
 
-def drop_repeats(records: DataFrame) -> DataFrame:
+def count_repeats(records: DataFrame) -> DataFrame:
     """The first complete record of each review in each file, with its number of `copies`."""
-    return keep_first(records.where(is_complete()), ["file_name", *SAME_REVIEW], "row_id")
+    return first_with_copies(records.where(is_complete()), ["file_name", *SAME_REVIEW], "row_id")
 
 
 def parse_fields(records: DataFrame) -> DataFrame:
@@ -47,34 +47,32 @@ def parse_fields(records: DataFrame) -> DataFrame:
         "rating": first_number_or_zero("rating"),
         "review_count": first_number_or_zero("review_count"),
         "review_date": parse_timestamp("review_date"),
-        "date_of_experience": parse_timestamp(F.coalesce("date_of_experience", "review_date")),
+        "date_of_experience": parse_timestamp("coalesce(date_of_experience, review_date)"),
     }
     parsed = _blank_absent(
         records.withColumns(fields), "rating", "review_count", "date_of_experience"
     )
-    key = review_id("reviewer_name", F.col("rating"), F.col("review_date"), F.col("review_title"))
-    return parsed.withColumn("id", key)
+    return parsed.withColumn("id", review_id())
 
 
 def score_records(
     records: DataFrame, lexicon: Dictionary, special_phrases: bool = False
 ) -> DataFrame:
     """Add the `polarity_score` of title and text, and its `sentiment_label`."""
-    text = full_review("review_title", "review_text")
-    scored = with_polarity(records, RECORD_KEY, text, lexicon, special_phrases)
-    return scored.withColumn("sentiment_label", sentiment_label(F.col("polarity_score")))
+    scored = with_polarity(records, RECORD_KEY, full_review(), lexicon, special_phrases)
+    return scored.withColumn("sentiment_label", sentiment_label("polarity_score"))
 
 
 def label_reviews(records: DataFrame, lexicon: Dictionary) -> DataFrame:
     """Each file's distinct, complete reviews: parsed, keyed and scored, neutral ones included."""
-    distinct = drop_repeats(records.drop("profile_link", "arrived_at")).drop("copies")
+    distinct = keep_first(records.where(is_complete()), ["file_name", *SAME_REVIEW], "row_id")
     return score_records(parse_fields(distinct), lexicon)
 
 
 def one_per_id(labelled: DataFrame) -> DataFrame:
     """Drop neutral reviews, then keep the first review with each id in each file."""
     opinions = labelled.where(F.col("sentiment_label") != NEUTRAL)
-    return keep_first(opinions, ["file_name", "id"], "row_id").drop("copies")
+    return keep_first(opinions, ["file_name", "id"], "row_id")
 
 
 def transform_reviews(records: DataFrame, countries: DataFrame, lexicon: Dictionary) -> DataFrame:
@@ -83,8 +81,8 @@ def transform_reviews(records: DataFrame, countries: DataFrame, lexicon: Diction
     # What can be derived is derived last, so that it doesn't travel through the shuffles.
     reviews = _blank_absent(resolve_countries(survivors, countries), "country").withColumns(
         {
-            "full_review": full_review("review_title", "review_text"),
-            "sentiment_text": sentiment_text(F.col("sentiment_label")),
+            "full_review": full_review(),
+            "sentiment_text": sentiment_text("sentiment_label"),
         }
     )
     origin = [name for name in (*RECORD_KEY, "absent_columns") if name in records.columns]
@@ -93,25 +91,24 @@ def transform_reviews(records: DataFrame, countries: DataFrame, lexicon: Diction
 
 def rescore(reviews: DataFrame, lexicon: Dictionary) -> DataFrame:
     """Stored reviews with new scores and labels, and the `outcome`: kept, relabelled or removed."""
-    label = sentiment_label(F.col("polarity_score"))
+    label = sentiment_label("polarity_score")
     outcome = (
         F.when(label == NEUTRAL, "removed")
         .when(label == F.col("sentiment_label"), "kept")
         .otherwise("relabelled")
     )
-    return with_polarity(reviews, ["id"], "full_review", lexicon).withColumns(
-        {"outcome": outcome, "sentiment_label": label, "sentiment_text": sentiment_text(label)}
+    return (
+        with_polarity(reviews, ["id"], or_empty("full_review"), lexicon)
+        .withColumns({"outcome": outcome, "sentiment_label": label})
+        .withColumn("sentiment_text", sentiment_text("sentiment_label"))
     )
 
 
 def counts_by_file(records: DataFrame, lexicon: Dictionary) -> DataFrame:
     """Account for every record of every file at the step of the transform that removes it."""
     label = F.col("sentiment_label")
-    needed = records.select(*RECORD_KEY, *SAME_REVIEW, "review_title", "rating").withColumns(
-        dict.fromkeys(("review_count", "date_of_experience"), F.lit(None).cast("string"))
-    )
     kept = (
-        label_reviews(needed, lexicon)
+        label_reviews(records, lexicon)
         .groupBy("file_name", F.when(label != NEUTRAL, F.col("id")))
         .agg(F.count("*").alias("reviews"), F.min_by(label, "row_id").alias("sentiment_label"))
         .groupBy("file_name")
@@ -146,4 +143,4 @@ def _blank_absent(reviews: DataFrame, *names: str) -> DataFrame:
     """Take the defaults back from columns that a file lacks altogether."""
     if "absent_columns" not in reviews.columns:
         return reviews
-    return reviews.withColumns({n: F.when(~lists("absent_columns", n), F.col(n)) for n in names})
+    return reviews.withColumns({name: unless_absent(name) for name in names})

@@ -8,7 +8,7 @@ than once: late files, replays and restarts need no care of their own.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import lists, names_where
+from starsift.functions.arrays import names_where, unless_absent
 from starsift.schemas import OPTIONAL_COLUMNS, REVIEW, Schema
 
 _VERSION_TYPE = "struct<load_no: bigint, file_name: string, line_no: bigint>"
@@ -24,12 +24,9 @@ _ALWAYS_SENT = [name for name in _VALUES if name not in OPTIONAL_COLUMNS]
 
 def as_changes(rows: DataFrame, load_no: int) -> DataFrame:
     """Version table rows by their load, `file_name` and `line_no`, minding `absent_columns`."""
-    version = F.struct(F.lit(load_no), "file_name", "line_no").cast(_VERSION_TYPE)
-    column_versions = [
-        F.when(~lists("absent_columns", name), version).alias(f"{name}_version")
-        for name in OPTIONAL_COLUMNS
-    ]
-    return rows.select(*REVIEW, version.alias("version"), *column_versions)
+    version = f"CAST(({load_no}, file_name, line_no) AS {_VERSION_TYPE})"
+    of_columns = {f"{name}_version": unless_absent(name, version) for name in OPTIONAL_COLUMNS}
+    return rows.withColumns({"version": F.expr(version), **of_columns}).selectExpr(*REVIEW, *VERSIONS)
 
 
 def as_stored(reviews: DataFrame) -> DataFrame:
@@ -39,17 +36,16 @@ def as_stored(reviews: DataFrame) -> DataFrame:
 
 def merge_versions(rows: DataFrame, *summaries: Column) -> DataFrame:
     """Reduce versioned rows to one per id. `summaries` are further aggregates to add."""
-    oldest = F.struct(F.lit(-1), F.lit(""), F.lit(0)).cast(_VERSION_TYPE)
-    is_stored = F.isnull("version")
+    oldest = f"if(version IS NULL, CAST((-1, '', 0) AS {_VERSION_TYPE}), NULL)"
     aggregates = [
-        F.max_by(F.struct(_ALWAYS_SENT), "version").alias("latest"),
-        *(F.max_by(name, f"{name}_version").alias(name) for name in OPTIONAL_COLUMNS),
-        *(F.max(name).alias(name) for name in VERSIONS),
+        f"max_by(struct({', '.join(_ALWAYS_SENT)}), version) AS latest",
+        *(f"max_by({name}, {name}_version) AS {name}" for name in OPTIONAL_COLUMNS),
+        *(f"max({name}) AS {name}" for name in VERSIONS),
     ]
     return (
-        rows.withColumns({name: F.coalesce(name, F.when(is_stored, oldest)) for name in VERSIONS})
+        rows.selectExpr(*REVIEW, *(f"coalesce({name}, {oldest}) AS {name}" for name in VERSIONS))
         .groupBy("id")
-        .agg(*aggregates, *summaries)
+        .agg(*map(F.expr, aggregates), *summaries)
         .select("*", "latest.*")
         .drop("latest")
     )
@@ -60,9 +56,9 @@ def change_report(stored: DataFrame, rows: DataFrame) -> DataFrame:
     merged = merge_versions(as_changes(rows, load_no=1), F.count("*").alias("versions"))
     before = stored.select("id", F.struct(_VALUES).alias("before"))
 
-    def differs(name: str) -> Column:
-        is_sent = F.isnotnull(f"{name}_version" if name in OPTIONAL_COLUMNS else "version")
-        return is_sent & ~F.equal_null(name, f"before.{name}")
+    def differs(name: str) -> str:
+        version = f"{name}_version" if name in OPTIONAL_COLUMNS else "version"
+        return f"{version} IS NOT NULL AND {name} IS DISTINCT FROM before.{name}"
 
     changed = F.array_join(names_where({name: differs(name) for name in _VALUES}), ",")
     action = (

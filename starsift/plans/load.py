@@ -90,20 +90,20 @@ def note_load(run: Run, report: LoadReport, locations: Locations) -> None:
 
 
 def publish(
-    processed: DataFrame, sink: Sink, retry: Retry = Retry()
+    processed: DataFrame, sink: Sink, locations: Locations, retry: Retry = Retry()
 ) -> tuple[LoadReport, DataFrame]:
     """Load into a database outside Spark: hand the valid files to the sink as JSON batches.
 
     Returns the report and the batches. A batch that fails for good fails only its own file.
     """
-    checked = check_load(processed)
-    batches = json_batches(prepare_rows(of_loaded_files(processed, checked.files)))
-    sent, totals = deliver(batches, sink, retry)
-    if not totals["failed"]:
-        return checked, sent
-    errors = sent.groupBy("file_name").agg(F.min("error").alias("error"))
-    report = _after_write(checked.files.join(errors, "file_name", "left"))
-    log.warning("The sink refused %d files", report.failed_files - checked.failed_files)
+    report = check_load(processed)
+    batches = json_batches(prepare_rows(of_loaded_files(processed, report.files)))
+    with Journal(processed.sparkSession, locations.journal, "load").begin() as run:
+        sent, totals = deliver(batches, sink, retry)
+        if totals["failed"]:
+            errors = sent.groupBy("file_name").agg(F.min("error").alias("error"))
+            report = _after_write(report.files.join(errors, "file_name", "left"))
+        note_load(run, report, locations)
     return report, sent
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.functions.text import full_review
 from starsift.operators import countries
 from starsift.operators.transform import (
+    count_repeats,
     counts_by_file,
-    drop_repeats,
     is_complete,
     parse_fields,
     score_records,
@@ -35,7 +35,7 @@ def transform_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def clean_review_text(spark: SparkSession, folder: str) -> DataFrame:
     """Title, text and full review of the complete records, with white space normalised."""
     cleaned = parse_fields(_records(spark, folder).where(is_complete()))
-    text = full_review("review_title", "review_text").alias("full_review")
+    text = full_review().alias("full_review")
     return cleaned.select("row_id", "review_title", "review_text", text)
 
 
@@ -59,7 +59,7 @@ def parse_review_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_reviews_in_file(spark: SparkSession, folder: str) -> DataFrame:
     """The first record of each review in each file, and how many copies the file holds."""
-    return drop_repeats(_records(spark, folder)).select(
+    return count_repeats(_records(spark, folder)).select(
         "row_id", "file_name", "reviewer_name", "review_date", "review_title", "copies"
     )
 

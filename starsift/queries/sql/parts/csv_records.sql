@@ -9,7 +9,7 @@ cells AS (
     SELECT file_name, unnest(found) AS cell, generate_subscripts(found, 1) AS place
     FROM (
         SELECT file_name,
-            regexp_extract_all(text || chr(10), '("([^"]|"")*"?)?[^,\n]*(,|\n|$)') AS found
+            regexp_extract_all(text || chr(13) || chr(10), '("([^"]|"")*"?)?[^,\n]*(,|\n|$)') AS found
         FROM texts
     )
 ),

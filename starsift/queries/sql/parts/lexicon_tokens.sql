@@ -1,5 +1,5 @@
 -- The tokens of a relation (doc, text), as the lexicon sees them.
-SELECT doc, place, written, lower(written) AS token
+SELECT doc, place, written, $lowered(written) AS token
 FROM (
     SELECT doc, place, regexp_replace(piece, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') AS core,
         if(length(core) >= 2, core, piece) AS written

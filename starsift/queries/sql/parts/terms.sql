@@ -3,14 +3,7 @@ WITH kept AS (
     SELECT doc, word, lead(word) OVER w AS second, lead(word, 2) OVER w AS third
     FROM (
         SELECT doc, unnest(runs) AS word, generate_subscripts(runs, 1) AS place
-        FROM (
-            SELECT doc, regexp_extract_all(
-                -- `lower` maps letter by letter, which misses the dotted I and the final sigma.
-                lower(regexp_replace(replace(text, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')),
-                '[\pL\pN_]{2,}'
-            ) AS runs
-            FROM $value
-        )
+        FROM (SELECT doc, regexp_extract_all($lowered(text), '[\pL\pN_]{2,}') AS runs FROM $value)
     )
     ANTI JOIN stop_words USING (word)
     WINDOW w AS (PARTITION BY doc ORDER BY place)

@@ -30,6 +30,8 @@ REVIEW: Schema = {
 # Review columns that an export may lack. Loading such a file leaves their stored values alone.
 OPTIONAL_COLUMNS = ("country", "review_count", "rating", "date_of_experience")
 
+DATE_COLUMNS = ("review_date", "date_of_experience")
+
 # The fields of an export record, all text.
 RAW_FIELDS = (
     "reviewer_name",

@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.csv_text import split_fields
-from starsift.operators.columns import with_column_once
 from starsift.sources.csv_ranges import (
-    first_record,
+    Records,
+    decode,
+    read_header,
     read_lines,
     read_records,
+    split_fields,
     split_records,
-    without_line_end,
 )
 from starsift.sources.files import spread_files
 from starsift.sources.storage import Folder
@@ -62,64 +62,56 @@ class CsvFolder:
         )
 
     def with_headers(self, files: DataFrame, wanted: Column) -> DataFrame:
-        """Open the wanted files and add their `header` fields or their `read_error`.
+        """Open the wanted files and add `header` and its size `header_fields`, or a `read_error`.
 
-        Both are null for a file without records.
+        All three are null for a file without records.
         """
         folder, encoding = self.folder, self.encoding
 
-        def read(name: str, size: int) -> dict[str, str | None]:
+        def read(name: str | None, size: int) -> dict:
+            if name is None:
+                return {}
             try:
                 with folder.open(name) as file:
-                    record = first_record(file, size)
+                    return {"header": read_header(file, size, encoding)}
             except OSError as error:
-                return {"error": str(error)}
-            return {"text": record and record.decode(encoding)}
+                return {"read_error": str(error)}
 
-        @F.arrow_udf("struct<text: string, error: string>")
+        @F.arrow_udf("struct<header: array<string>, read_error: string>")
         def peek(names: pa.Array, sizes: pa.Array) -> pa.Array:
-            found = [
-                read(name, size) if name else {}
-                for name, size in zip(names.to_pylist(), sizes.to_pylist())
-            ]
-            return pa.array(found, pa.struct({"text": pa.string(), "error": pa.string()}))
+            kind = pa.struct({"header": pa.list_(pa.string()), "read_error": pa.string()})
+            return pa.array(map(read, names.to_pylist(), sizes.to_pylist()), kind)
 
         first = peek.asNondeterministic()(F.when(wanted, F.col("file_name")), "size_bytes")
-        return (
-            spread_files(files, self._listed.num_rows)
-            .withColumn("first", first)
-            .withColumns({"header": split_fields("first.text"), "read_error": F.col("first.error")})
-            .drop("first")
-        )
+        opened = spread_files(files, self._listed.num_rows).withColumn("first", first)
+        return opened.selectExpr(*files.columns, "first.*", "array_size(header) AS header_fields")
 
     def records(self, files: DataFrame, *carry: str) -> DataFrame:
-        """The records after the headers: `file_name`, `record_no` from 1, `record` and `fields`.
+        """The records after the headers: `file_name`, `header_fields`, `record_no` and `fields`.
 
-        `fields` is null for a record that ends inside a quote. `carry` names columns of `files` to
-        repeat in each of their records.
+        `record_no` counts from 1, and `fields` is null if the record ends inside a quote. Such a
+        record, and one with more fields than the header, also has its text as `record`. `carry`
+        names further columns of `files` to repeat in their records.
         """
-        folder, encoding, columns = self.folder, self.encoding, ["file_name", *carry]
+        folder, encoding = self.folder, self.encoding
+        columns = ["file_name", "header_fields", *carry]
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for place, part in enumerate(batch.to_pylist()):
                     with folder.open(part["file_name"]) as file:
                         found = read_records(file, part["start"], part["end"], part["in_quotes"])
-                    numbers = np.arange(len(found.texts))
-                    texts = [without_line_end(text).decode(encoding) for text in found.texts]
-                    yield (
-                        batch.select(columns)
-                        .take(np.full(len(texts), place))
-                        .append_column("record_no", pa.array(part["records_before"] + numbers))
-                        .append_column("record", pa.array(texts, pa.string()))
-                        .append_column("closed", pa.array(numbers < len(texts) - found.unclosed))
+                    of_file = batch.select(columns).take(np.full(len(found.texts), place))
+                    yield pa.record_batch(
+                        dict(zip(columns, of_file.columns))
+                        | {"record_no": part["records_before"] + np.arange(len(found.texts))}
+                        | _parsed(found, encoding, part["header_fields"])
                     )
 
-        schema = f"{files.select(columns).schema.toDDL()}, record_no bigint, record string"
-        ranges = self._ranges(files.select(*columns, "size_bytes"))
-        records = self._spread(ranges).mapInArrow(read, f"{schema}, closed boolean")
-        fields = F.when(F.col("closed"), split_fields("record"))
-        return with_column_once(records.where("record_no > 0"), "fields", fields).drop("closed")
+        added = "record_no bigint, fields array<string>, record string"
+        ranges = self._spread(self._ranges(files.select(*columns, "size_bytes")))
+        records = ranges.mapInArrow(read, f"{files.select(columns).schema.toDDL()}, {added}")
+        return records.where("record_no > 0")
 
     def _ranges(self, files: DataFrame) -> DataFrame:
         """The byte ranges of the files, each with its `in_quotes` and `records_before`."""
@@ -160,6 +152,13 @@ class CsvFolder:
         return ranges.repartition(max(cores, math.ceil(size / BYTES_PER_RANGE)))
 
 
+def _parsed(found: Records, encoding: str, width: int) -> dict[str, pa.Array]:
+    texts = [decode(text, encoding) for text in found.texts]
+    fields = [*map(split_fields, texts[:-1]), None] if found.unclosed else [*map(split_fields, texts)]
+    broken = [text if row is None or len(row) > width else None for text, row in zip(texts, fields)]
+    return {"fields": pa.array(fields, pa.list_(pa.string())), "record": pa.array(broken, pa.string())}
+
+
 def _chain(ranges: DataFrame) -> DataFrame:
     """Settle `in_quotes` and `records_before` from the `outcomes` of each file's earlier ranges.
 

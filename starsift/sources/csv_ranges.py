@@ -11,6 +11,7 @@ from typing import BinaryIO, NamedTuple
 # A record runs up to the first line end outside quotes; an empty line is none. Only a quote at the
 # start of a field opens a quoted part.
 _RECORD = re.compile(rb'(?!\r\n)(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"?|")++\n?')
+_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)")?+([^,]*+),')
 
 _READ_AHEAD_BYTES = 4096
 
@@ -56,15 +57,24 @@ def read_records(file: BinaryIO, start: int, end: int, in_quotes: bool) -> Recor
     return Records([*texts, b"".join(last)], unclosed)
 
 
-def first_record(file: BinaryIO, size: int) -> bytes | None:
-    """The first record without its line end, closed if it was cut off; None if there is none."""
+def read_header(file: BinaryIO, size: int, encoding: str) -> list[str] | None:
+    """The fields of the first record; None if there is no record."""
     for start in range(0, size, _READ_AHEAD_BYTES):
         texts, unclosed = read_records(file, start, start + _READ_AHEAD_BYTES, in_quotes=False)
         if texts:
-            return texts[0] + b'"' if unclosed and len(texts) == 1 else without_line_end(texts[0])
+            closing = '"' if unclosed and len(texts) == 1 else ""
+            return split_fields(decode(texts[0], encoding) + closing)
     return None
 
 
-def without_line_end(record: bytes) -> bytes:
+def decode(record: bytes, encoding: str) -> str:
     """The record without its LF or CRLF. A carriage return alone is an ordinary character."""
-    return record[:-2] if record.endswith(b"\r\n") else record.removesuffix(b"\n")
+    line = record[:-2] if record.endswith(b"\r\n") else record.removesuffix(b"\n")
+    return line.decode(encoding, "replace")
+
+
+def split_fields(record: str) -> list[str]:
+    """The fields of a closed record without their quotes. Empty trailing fields count."""
+    if '"' not in record:
+        return record.split(",")
+    return [quoted.replace('""', '"') + plain for quoted, plain in _FIELD.findall(record + ",")]

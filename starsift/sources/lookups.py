@@ -1,10 +1,9 @@
 """The three lookup tables, from Parquet, from plain text files, or the built-in defaults."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.defaults.countries import COUNTRIES
@@ -14,6 +13,9 @@ from starsift.functions.text import strip
 from starsift.operators.dictionary import Dictionary
 from starsift.schemas import COUNTRY_CODE, LEXICON_ENTRY, STOP_WORD, ddl, local_rows
 
+_FIRST_FIELD = r"split_part(value, '\t', 1)"
+_SECOND_FIELD = r"split_part(value, '\t', 2)"
+
 
 @dataclass(frozen=True)
 class Lookups:
@@ -45,7 +47,7 @@ def read_countries(spark: SparkSession, location: str | None) -> DataFrame:
         return local_rows(spark, COUNTRY_CODE, COUNTRIES)
     if location.endswith(".parquet"):
         return spark.read.schema(ddl(COUNTRY_CODE)).parquet(location)
-    code, name = _fields(2)
+    code, name = strip(_FIRST_FIELD), strip(_SECOND_FIELD)
     lines = spark.read.text(location).where(name != "")
     return lines.groupBy(F.upper(code).alias("country_code")).agg(F.min(name).alias("country_name"))
 
@@ -60,12 +62,11 @@ def read_lexicon(spark: SparkSession, location: str | None) -> DataFrame:
         return local_rows(spark, LEXICON_ENTRY, LEXICON)
     if location.endswith(".parquet"):
         return spark.read.schema(ddl(LEXICON_ENTRY)).parquet(location)
-    word, valence = _fields(2)
     modifiers = local_rows(spark, LEXICON_ENTRY, MODIFIERS)
     words = (
         spark.read.text(location)
-        .groupBy(F.lower(word).alias("entry"), F.lit("word").alias("kind"))
-        .agg(F.avg(strict_double(valence)).alias("score"))
+        .groupBy(F.lower(strip(_FIRST_FIELD)).alias("entry"), F.lit("word").alias("kind"))
+        .agg(F.avg(strict_double(_SECOND_FIELD)).alias("score"))
         .where("score != 0")
     )
     return words.join(modifiers, "entry", "left_anti").union(modifiers)
@@ -78,9 +79,5 @@ def read_stop_words(spark: SparkSession, location: str | None) -> DataFrame:
         return local_rows(spark, STOP_WORD, [(word,) for word in sorted(english)])
     if location.endswith(".parquet"):
         return spark.read.schema(ddl(STOP_WORD)).parquet(location)
-    (word,) = _fields(1)
-    return spark.read.text(location).where(word != "").select(F.lower(word).alias("word")).distinct()
-
-
-def _fields(count: int) -> Sequence[Column]:
-    return [strip(F.get(F.split("value", "\t"), place)) for place in range(count)]
+    words = spark.read.text(location).select(F.lower(strip("value")).alias("word"))
+    return words.where("word != ''").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import names_where
-from starsift.functions.csv_text import place_of
+from starsift.functions.csv_text import field_values, places_in
 from starsift.operators.csv_export import header_line, record_line, with_layout
 from starsift.schemas import REVIEW
 from starsift.sources.csv_folder import CsvFolder
@@ -31,7 +31,7 @@ class ProcessedFolder:
 
         `layouts` has `file_name`, `absent_columns` and `last_line`, null for a file without rows.
         """
-        texts = rows.select("file_name", "line_no", *(F.col(c).cast("string") for c in REVIEW))
+        texts = rows.selectExpr("file_name", "line_no", *(f"string({c}) AS {c}" for c in REVIEW))
         part = F.expr(f"greatest(line_no - 1, 0) DIV {self.lines_per_part}")
         path = F.when(
             F.col("last_line") > self.lines_per_part,
@@ -68,33 +68,28 @@ class ProcessedFolder:
         if names is not None:
             parts = parts.join(names.selectExpr("file_name AS output"), "output", "left_semi")
 
-        headings = F.transform("header", lambda name: F.translate(F.lower(name), " ", "_"))
-        places = F.array(*(place_of(F.col("header"), name) for name in REVIEW))
-        place = {name: F.col("places")[number] for number, name in enumerate(REVIEW)}
-        part_no = F.regexp_extract("file_name", r"/part-([0-9]+)\.csv$", 1).try_cast("bigint")
+        headings = F.expr("transform(header, name -> replace(lower(name), ' ', '_'))")
+        part_no = F.regexp_extract("file_name", r"/part-(\d+)\.csv$", 1).try_cast("bigint")
         layout = {
-            "absent_columns": names_where({name: place[name].isNull() for name in REVIEW}),
-            "header_fields": F.array_size("header"),
+            "absent_columns": names_where({c: f"isnull(places[{n}])" for n, c in enumerate(REVIEW)}),
             "lines_before": F.coalesce(part_no, F.lit(0)) * self.lines_per_part,
         }
         files = (
             reader.with_headers(parts, F.lit(True))
-            .where(F.isnotnull("header"))
+            .where("header IS NOT NULL")
             .withColumn("header", headings)
-            .withColumn("places", places)
+            .withColumn("places", places_in("header", [[name] for name in REVIEW]))
             .withColumns(layout)
         )
-
-        fits = F.array_size("fields") <= F.col("header_fields")
-        values = [
-            F.when(fits, F.nullif(F.get("fields", place[name]), F.lit(""))).alias(name)
-            for name in REVIEW
-        ]
-        return reader.records(files, "output", "places", *layout).select(
-            F.col("output").alias("file_name"),
-            (F.col("lines_before") + F.col("record_no")).alias("line_no"),
-            "absent_columns",
-            *values,
+        return (
+            reader.records(files, "output", "places", *layout)
+            .withColumn("fields", F.expr("if(record IS NULL, fields, NULL)"))
+            .select(
+                F.expr("output AS file_name"),
+                F.expr("lines_before + record_no AS line_no"),
+                "absent_columns",
+                *field_values(REVIEW, missing=[""]),
+            )
         )
 
     def _reader(self) -> CsvFolder:

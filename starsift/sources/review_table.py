@@ -35,7 +35,7 @@ class ReviewTable:
         if month:
             # Adopted data has no month column.
             in_folder = F.isnull(_MONTH) | (F.col(_MONTH) == month)
-            rows = rows.where(in_folder & (month_of(F.col("review_date")) == month))
+            rows = rows.where(in_folder & (month_of("review_date") == month))
         return rows.select(*REVIEW)
 
     def adopt(self, location: str) -> None:
@@ -64,4 +64,4 @@ class ReviewTable:
 
 
 def _with_month(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn(_MONTH, month_of(F.col("review_date")))
+    return reviews.withColumn(_MONTH, month_of("review_date"))

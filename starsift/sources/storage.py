@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -32,7 +33,7 @@ def qualify(spark: SparkSession, location: str) -> str:
     """The location as a URI. A bare path lies on the cluster's default file system."""
     if _URI.fullmatch(location):
         return location.rstrip("/")
-    default = spark.sql("SET fs.defaultFS").first().value
+    default = _default_file_system(spark)
     if default.startswith("file:"):
         return f"file://{os.path.abspath(location)}"
     if not location.startswith("/"):
@@ -40,6 +41,12 @@ def qualify(spark: SparkSession, location: str) -> str:
     return default.rstrip("/") + location.rstrip("/")
 
 
+@lru_cache(maxsize=8)
+def _default_file_system(spark: SparkSession) -> str:
+    # Unlike `spark.conf`, the command also knows the settings in Hadoop's own files.
+    return spark.sql("SET fs.defaultFS").first().value
+
+
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a location and the path within it."""
     uri = _URI.fullmatch(location)

@@ -47,7 +47,7 @@ class DistinctReviews:
         self._table = KeyedTable(spark, location, schema, ["review"], self._newest)
 
     def start(self, records: DataFrame, progress: Progress) -> StreamingQuery:
-        review = F.unhex(digest(*map(F.col, SAME_REVIEW))).alias("review")
+        review = F.unhex(digest(*SAME_REVIEW)).alias("review")
         reviews = (
             records.where(is_complete())
             .select(review, F.struct(*self._FIRST).alias("record"), "arrived_at")
@@ -87,7 +87,7 @@ class HourlyIntake:
         is_late = F.timestamp_add("HOUR", F.lit(LATE_AFTER_HOURS), date) < arrival
         counts = (
             records.withColumn("review_date", parse_timestamp("review_date"))
-            .groupBy(hour_start(arrival).alias("hour_start"), "file_name")
+            .groupBy(hour_start("arrived_at").alias("hour_start"), "file_name")
             .agg(
                 F.count("*").alias("records"),
                 F.count_if(~is_complete()).alias("incomplete"),

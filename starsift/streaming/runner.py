@@ -39,22 +39,23 @@ def start(
     commit: Callable[[DataFrame, Transaction], object],
     stateful: bool = False,
 ) -> StreamingQuery:
-    """Pass each micro-batch's new or changed rows to `commit`.
+    """Pass each micro-batch's new or changed rows to `commit`, which returns whether it wrote any.
 
     After a stop, Spark repeats the last batch. It then comes with the same transaction, by which a
     table that has it already skips it.
     """
     spark = stream.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> object:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        commit(batch, Transaction(stream_id, str(batch_id)))
+        return commit(batch, Transaction(stream_id, str(batch_id)))
 
     def handle_with_state(batch: DataFrame, batch_id: int) -> None:
-        # The state advances only if the batch is computed, and must do so even if no table needs it.
-        batch.persist().count()
+        # Computing the batch advances the state. That must happen once, even if nothing is written.
+        batch.persist()
         try:
-            handle(batch, batch_id)
+            if not handle(batch, batch_id):
+                batch.count()
         finally:
             batch.unpersist()
 

@@ -1,12 +1,16 @@
 """Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.queries import sql
@@ -24,6 +28,24 @@ _ARROW_TYPES = {
 }
 
 
+class Stop(BaseException):
+    """Stands for the end of the process: no handler in the library catches it."""
+
+
+@contextmanager
+def stopping_after(owner: type, method: str) -> Iterator[None]:
+    """Within the block, the method does its work and then stops the job."""
+    original = getattr(owner, method)
+
+    def work_and_stop(*args, **kwargs):
+        original(*args, **kwargs)
+        raise Stop
+
+    with mock.patch.object(owner, method, work_and_stop):
+        with pytest.raises((Stop, StreamingQueryException)):
+            yield
+
+
 def frame(spark: SparkSession, schema: Schema, rows: Iterable[Mapping]) -> DataFrame:
     """Rows given as dictionaries; what they leave out is null."""
     return local_rows(spark, schema, [[row.get(name) for name in schema] for row in rows])
