@@ -33,16 +33,19 @@ class Stop(BaseException):
 
 
 @contextmanager
-def stopping_after(owner: type, method: str) -> Iterator[None]:
-    """Within the block, the method does its work and then stops the job."""
+def stopping_after(owner: type, method: str, in_stream: bool = False) -> Iterator[None]:
+    """Within the block, the method does its work and then stops the job.
+
+    A stream is stopped by an ordinary error, as the JVM would wait forever for any other.
+    """
     original = getattr(owner, method)
 
     def work_and_stop(*args, **kwargs):
         original(*args, **kwargs)
-        raise Stop
+        raise RuntimeError("stopped on purpose") if in_stream else Stop("stopped on purpose")
 
     with mock.patch.object(owner, method, work_and_stop):
-        with pytest.raises((Stop, StreamingQueryException)):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"):
             yield
 
 
