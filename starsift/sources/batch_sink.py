@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.retry import Retry
 from starsift.sources.scratch import Staged, stage
-from starsift.sources.storage import Folder
+from starsift.sources.storage import folder_at
 
 # A sink takes a file name, a batch number and a JSON array of records, and raises if it fails. It
 # runs in many tasks at once, so batches come in any order, and again if a task is repeated.
@@ -17,7 +17,7 @@ Sink = Callable[[str, int, str], None]
 
 def folder_sink(spark: SparkSession, location: str) -> Sink:
     """A sink that leaves each batch as a JSON file for another program to pick up."""
-    folder = Folder.at(spark, location)
+    folder = folder_at(spark, location)
 
     def write(file_name: str, batch_no: int, payload: str) -> None:
         with folder.create(f"{file_name}.{batch_no:09d}.json") as file:

@@ -26,7 +26,7 @@ from starsift.sources.csv_ranges import (
     split_records,
 )
 from starsift.sources.files import spread_files
-from starsift.sources.storage import Folder
+from starsift.sources.storage import folder_at
 
 BYTES_PER_RANGE = 32 << 20
 
@@ -46,7 +46,7 @@ class CsvFolder:
         bytes_per_range: int = BYTES_PER_RANGE,
     ):
         self.spark = spark
-        self.folder = Folder.at(spark, location)
+        self.folder = folder_at(spark, location)
         self.encoding = encoding
         self.recursive = recursive
         self.bytes_per_range = bytes_per_range

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.clock import file_stamp, utc_now
 from starsift.sources.scratch import Staged, write_measured
-from starsift.sources.storage import Folder
+from starsift.sources.storage import Folder, folder_at
 from starsift.sources.tables import Transaction
 
 _LATEST = "latest.json"
@@ -86,7 +86,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, location: str, job: str):
         self.spark = spark
-        self._folder = Folder(Folder.at(spark, location).child(job))
+        self._folder = Folder(folder_at(spark, location).child(job))
 
     def latest(self) -> Run | None:
         if not self._folder.exists(_LATEST):

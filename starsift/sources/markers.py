@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.operators.markers import new_markers
 from starsift.schemas import RUN_MARKER
 from starsift.sources.files import write_files
-from starsift.sources.storage import Folder
+from starsift.sources.storage import folder_at
 from starsift.sources.tables import Table
 
 
@@ -17,7 +17,7 @@ class MarkerFolder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.folder = Folder.at(spark, location)
+        self.folder = folder_at(spark, location)
         self.bundled = Table(spark, self.folder.child("_bundled"), RUN_MARKER)
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from starsift.operators.dictionary import Dictionary
 from starsift.operators.logistic import Fit
 from starsift.operators.scoring import Model, numbered_terms
 from starsift.schemas import MODEL_TERM, SAVED_MODEL, local_rows
-from starsift.sources.storage import Folder
+from starsift.sources.storage import folder_at
 from starsift.sources.tables import Table
 
 
@@ -28,7 +28,7 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.folder = Folder.at(spark, location)
+        self.folder = folder_at(spark, location)
         self.models = Table(spark, self.folder.child("models"), SAVED_MODEL)
         self.terms = Table(spark, self.folder.child("terms"), MODEL_TERM)
         self._loaded: tuple[int, Model] | None = None

@@ -13,7 +13,7 @@ from starsift.operators.csv_export import header_line, record_line, with_layout
 from starsift.schemas import REVIEW
 from starsift.sources.csv_folder import CsvFolder
 from starsift.sources.files import write_files
-from starsift.sources.storage import DRAFT_SUFFIX, Folder
+from starsift.sources.storage import DRAFT_SUFFIX, folder_at
 
 LINES_PER_PART = 200_000
 
@@ -23,7 +23,7 @@ class ProcessedFolder:
 
     def __init__(self, spark: SparkSession, location: str, lines_per_part: int = LINES_PER_PART):
         self.spark = spark
-        self.folder = Folder.at(spark, location)
+        self.folder = folder_at(spark, location)
         self.lines_per_part = lines_per_part
 
     def write(self, rows: DataFrame, layouts: DataFrame) -> None:

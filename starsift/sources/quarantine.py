@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.schemas import PROCESSED_REVIEW, Schema
 from starsift.sources.journal import Run
-from starsift.sources.storage import Folder
+from starsift.sources.storage import folder_at
 from starsift.sources.tables import Table
 
 REJECTED_FILE: Schema = {"run": "string", "file_name": "string", "reason": "string"}
@@ -25,7 +25,7 @@ class Quarantine:
     """Whole `files`, `records` that the CSV reader skips, and `rows` that the table refuses."""
 
     def __init__(self, spark: SparkSession, location: str):
-        folder = Folder.at(spark, location)
+        folder = folder_at(spark, location)
         self.files = Table(spark, folder.child("files"), REJECTED_FILE)
         self.records = Table(spark, folder.child("records"), MALFORMED_RECORD)
         self.rows = Table(spark, folder.child("rows"), INVALID_ROW)

@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starsift.sources.storage import Folder
+from starsift.sources.storage import Folder, folder_at
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,7 +38,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> Folder:
     """A folder that no other run uses."""
     root = shared_root(spark).rstrip("/")
-    return Folder.at(spark, f"{root}/starsift/{label}-{uuid.uuid4().hex}")
+    return folder_at(spark, f"{root}/starsift/{label}-{uuid.uuid4().hex}")
 
 
 def write_measured(

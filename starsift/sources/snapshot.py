@@ -17,7 +17,7 @@ from starsift.sources.markers import MarkerFolder
 from starsift.sources.models import ModelStore, latest_model
 from starsift.sources.review_table import ReviewTable
 from starsift.sources.scratch import new_folder
-from starsift.sources.storage import Folder
+from starsift.sources.storage import Folder, folder_at
 
 TABLES = {
     "raw_reviews": schemas.RAW_REVIEW,
@@ -44,7 +44,7 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = Folder.at(spark, folder)
+        self.folder = folder_at(spark, folder)
 
     def location(self, name: str) -> str:
         return self.folder.child(f"{name}.parquet")

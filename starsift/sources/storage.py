@@ -66,11 +66,6 @@ class Folder:
         self.location = location
         self._system, self._path = resolve(location)
 
-    @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "Folder":
-        """The folder that Spark would take the location for."""
-        return cls(qualify(spark, location))
-
     def child(self, name: str) -> str:
         """The location of a file or folder inside this one."""
         return f"{self.location}/{name}"
@@ -136,3 +131,8 @@ class Folder:
 
     def _info(self, name: str) -> fs.FileInfo:
         return self._system.get_file_info(f"{self._path}/{name}")
+
+
+def folder_at(spark: SparkSession, location: str) -> Folder:
+    """The folder that Spark would take the location for."""
+    return Folder(qualify(spark, location))

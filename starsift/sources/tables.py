@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starsift.errors import ConcurrentCommitError
 from starsift.schemas import Schema, ddl, local_rows
 from starsift.sources.scratch import write_measured
-from starsift.sources.storage import Folder
+from starsift.sources.storage import Folder, folder_at
 
 # Up to this many changed rows, the 8-byte hashes of their keys are broadcast, and the rows that
 # they don't touch are read without a shuffle.
@@ -62,7 +62,7 @@ class Table:
         self.spark = spark
         self.schema = schema
         self.partition_by = list(partition_by)
-        self.folder = Folder.at(spark, location)
+        self.folder = folder_at(spark, location)
         self._log = Folder(self.folder.child("_commits"))
 
     def head(self) -> Commit:
@@ -86,7 +86,7 @@ class Table:
 
     def adopt(self, location: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        self._publish(Commit(base=Segment(Folder.at(self.spark, location).location, None)))
+        self._publish(Commit(base=Segment(folder_at(self.spark, location).location, None)))
 
     def append(
         self, rows: DataFrame, transaction: Transaction | None = None, **properties: int | str

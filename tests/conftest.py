@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -13,10 +14,11 @@ from starsift.sources.lookups import Lookups
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = get_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    # Started elsewhere, the workers can't import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
