@@ -5,6 +5,7 @@ The exit status is 0 for a complete run, 1 if a job failed, and 3 if it set file
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from functools import cached_property
@@ -74,8 +75,8 @@ class Commands:
         score_requests(requests, self._locations.models, stop_words, self.options.output)
 
     def classify(self) -> None:
-        """Print the current model's verdict on the texts given here."""
-        texts = self.options.texts
+        """Print the current model's verdict on the given texts, or on the lines of stdin."""
+        texts = self.options.texts or sys.stdin.read().splitlines()
         schema = {"request_id": "bigint", "request_text": "string"}
         requests = schemas.local_rows(self.spark, schema, list(enumerate(texts)))
         model = ModelStore(self.spark, self._locations.models).current()
@@ -112,8 +113,9 @@ class Commands:
         rescore_table(self.spark, self._locations, self._lookups.lexicon)
 
     def compact(self) -> None:
-        """Merge all upserts into the table's monthly folders."""
-        ReviewTable(self.spark, self._locations.table).compact()
+        """Merge all upserts into the table, and print the folders that may then be deleted."""
+        for location in ReviewTable(self.spark, self._locations.table).compact():
+            print(location)
 
     def query(self) -> None:
         """Run a named job or report on a snapshot, and show or write its result."""
@@ -170,7 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.backfill, "records")
     add(Commands.score, "requests", "output")
     add(Commands.refresh, "requests", "output")
-    add(Commands.classify).add_argument("texts", nargs="+")
+    add(Commands.classify).add_argument("texts", nargs="*")
 
     training = add(Commands.train)
     training.add_argument("--limit", type=int, help="use only this many reviews; by default, all")

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or writes a location."""
+"""Transformations from DataFrames to DataFrames. None of them touches a deployment's data."""

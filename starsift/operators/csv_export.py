@@ -8,17 +8,20 @@ from starsift.schemas import REVIEW
 
 
 def file_layouts(rows: DataFrame) -> DataFrame:
-    """Per file: its `last_line`, and as `absent_columns` those that all of its rows lack."""
-    variants = rows.groupBy("file_name", "absent_columns").agg(F.max("line_no").alias("last_line"))
-    lacked_by_all = {name: f"every(array_contains(absent_columns, '{name}') <=> true)" for name in REVIEW}
-    return variants.groupBy("file_name").agg(
-        F.max("last_line").alias("last_line"), names_where(lacked_by_all).alias("absent_columns")
+    """Per file: its number of `records`, and as `absent_columns` those that all of them lack."""
+    lacked_by_all = {c: f"every(array_contains(absent_columns, '{c}') IS TRUE)" for c in REVIEW}
+    return rows.groupBy("file_name").agg(
+        F.count("*").alias("records"), names_where(lacked_by_all).alias("absent_columns")
     )
 
 
 def with_layout(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Give each row the `absent_columns` and `last_line` of its file."""
-    of_file = layouts.select("file_name", "absent_columns", "last_line")
+    """Give each row the `absent_columns` and `records` of its file.
+
+    Pass `layouts` as a written table. The planner then knows its size, and either broadcasts it or
+    splits the partition of a dominant file.
+    """
+    of_file = layouts.select("file_name", "absent_columns", "records")
     return rows.drop("absent_columns").join(of_file, "file_name")
 
 

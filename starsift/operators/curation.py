@@ -8,14 +8,31 @@ from starsift.functions.text import or_empty
 
 EXTRACT_ROWS = 50_000
 
+# No more rows than this, or than twice the extract, meet in the task that picks the extract.
+MAX_CANDIDATES = 1_000_000
+_DIGITS_PER_PASS = 3
+
 
 def training_extract(reviews: DataFrame, limit: int = EXTRACT_ROWS) -> DataFrame:
     """The training columns of the `limit` reviews with the least ids.
 
-    Ids are hashes, so this is a fair sample, and the same one on every run.
+    Ids are hashes, so this is a fair sample, and the same one on every run. By itself, Spark would
+    send `limit` whole reviews from every task to one. Counts by the ids' leading digits first rule
+    out the reviews that can't be among the least.
     """
-    columns = ["id", "full_review", "rating", "polarity_score", "sentiment_label"]
-    return reviews.select(columns).orderBy("id").limit(limit)
+    candidates = reviews.select("id", "full_review", "rating", "polarity_score", "sentiment_label")
+    count, digits = candidates.count(), 0
+    while count > max(MAX_CANDIDATES, 2 * limit):
+        digits += _DIGITS_PER_PASS
+        leading = F.substring("id", 1, digits)
+        bars = candidates.groupBy(leading.alias("leading")).count().orderBy("leading").take(limit)
+        count, last = 0, ""
+        for last, rows in bars:
+            count += rows
+            if count >= limit:
+                break
+        candidates = candidates.where(leading <= last)
+    return candidates.orderBy("id").limit(limit)
 
 
 def with_target(reviews: DataFrame) -> DataFrame:

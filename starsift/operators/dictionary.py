@@ -32,6 +32,11 @@ class Dictionary:
     def is_empty(self) -> bool:
         return self.local is not None and self.local.num_rows == 0
 
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, marked for a broadcast if they passed the check."""
+        return self.frame if self.local is None else self.frame.hint("broadcast")
+
     def _if_small(self, table: pa.Table) -> pa.Table | None:
         is_small = table.num_rows <= self.max_local_rows and table.nbytes <= MAX_LOCAL_BYTES
         return table if is_small else None

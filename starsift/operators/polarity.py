@@ -24,7 +24,7 @@ from starsift.functions.polarity import (
     polarity_score,
     token_value,
 )
-from starsift.functions.text import WHITE_SPACE
+from starsift.functions.text import NOT_WHITE_SPACE
 from starsift.operators.columns import with_column_once
 from starsift.operators.dictionary import Dictionary
 
@@ -57,13 +57,12 @@ def lexicon_tokens(rows: DataFrame, columns: Sequence[str], text: Column | str)
 
     Punctuation around a word is dropped, but an emoticon, which is little else, keeps it.
     """
-    split = F.posexplode(F.split(text, f"{WHITE_SPACE}+")).alias("position", "piece")
+    found = F.regexp_extract_all(text, F.lit(f"{NOT_WHITE_SPACE}{{{SHORTEST_TOKEN},}}"), 0)
     core = F.regexp_extract("piece", r"(?s)\P{Punct}.*\P{Punct}", 0)
-    written = F.when(core != "", core).otherwise(F.col("piece"))
     return (
-        rows.select(*columns, split)
-        .where(F.length("piece") >= SHORTEST_TOKEN)
-        .select(*columns, "position", written.alias("written"))
+        rows.select(*columns, F.posexplode(found).alias("position", "piece"))
+        .withColumn("core", core)
+        .selectExpr(*columns, "position", "if(core = '', piece, core) AS written")
         .withColumn("token", F.lower("written"))
     )
 

@@ -115,7 +115,7 @@ def explain(corpus: Corpus, model: Model, limit: int = EXPLAINING_TERMS) -> Data
 def vocabulary_drift(requests: Corpus, model: Model) -> DataFrame:
     """Per day of `sent_at`: how many words, and whole requests, the model knows nothing of."""
     day = F.col("sent_at").cast("date").alias("sent_day")
-    known = model.terms.frame.select("term", F.lit(True).alias("known"))
+    known = model.terms.for_join.select("term", F.lit(True).alias("known"))
     unknown_word, seen_request = F.col("unknown_word"), F.col("seen_request")
     # One grouping serves both questions: unknown words group by word, known ones by request.
     words = (

@@ -18,6 +18,10 @@ _NO_TERM = pa.nulls(1, pa.int64())
 # A batch of long texts has too many terms to repeat its keys for all of them at once.
 _OUTPUT_ROWS = 50_000
 
+# What is worth a task of its own, and roughly what Spark's smallest share of a file holds.
+_FEWEST_TEXTS_PER_TASK = 2_000
+_TEXTS_PER_SCAN_TASK = 30_000
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -52,6 +56,14 @@ class Corpus:
     def where(self, condition: Column) -> "Corpus":
         return replace(self, rows=self.rows.where(condition))
 
+    def spread(self, texts: int) -> "Corpus":
+        """Deal out about this many texts, if they are so few that their scan would leave cores idle."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, texts // _FEWEST_TEXTS_PER_TASK)
+        if tasks < 2 * (1 + texts // _TEXTS_PER_SCAN_TASK):
+            return self
+        return replace(self, rows=self.rows.repartition(tasks, *self.key))
+
 
 def term_length(term: Column | str) -> Column:
     """The number of words in a term."""

@@ -51,6 +51,17 @@ def merge_versions(rows: DataFrame, *summaries: Column) -> DataFrame:
     )
 
 
+def one_row_per_id(rows: DataFrame) -> DataFrame:
+    """Table rows reduced to each id's last, which takes the columns that it lacks from the others.
+
+    Upserting these in any order has the effect of upserting all rows in theirs.
+    """
+    absent = names_where({name: f"{name}_version IS NULL" for name in OPTIONAL_COLUMNS})
+    return merge_versions(as_changes(rows, load_no=1)).select(
+        "version.file_name", "version.line_no", absent.alias("absent_columns"), *REVIEW
+    )
+
+
 def change_report(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """What upserting the rows would do to each of their ids: insert, update or nothing."""
     merged = merge_versions(as_changes(rows, load_no=1), F.count("*").alias("versions"))

@@ -12,6 +12,7 @@ from starsift.locations import Locations
 from starsift.operators.batches import json_batches
 from starsift.operators.markers import listed_files
 from starsift.operators.table_rows import check_files, of_loaded_files, prepare_rows
+from starsift.operators.upsert import one_row_per_id
 from starsift.parallel import side_by_side
 from starsift.retry import Retry
 from starsift.sources.batch_sink import Sink, deliver
@@ -90,14 +91,21 @@ def note_load(run: Run, report: LoadReport, locations: Locations) -> None:
 
 
 def publish(
-    processed: DataFrame, sink: Sink, locations: Locations, retry: Retry = Retry()
+    processed: DataFrame,
+    sink: Sink,
+    locations: Locations,
+    retry: Retry = Retry(),
+    every_version: bool = False,
 ) -> tuple[LoadReport, DataFrame]:
     """Load into a database outside Spark: hand the valid files to the sink as JSON batches.
 
-    Returns the report and the batches. A batch that fails for good fails only its own file.
+    Returns the report and the batches. A batch that fails for good fails only its own file. As
+    batches are sent side by side, each id is sent once, in its final state; `every_version` sends
+    all rows instead, for a sink that orders them itself.
     """
     report = check_load(processed)
-    batches = json_batches(prepare_rows(of_loaded_files(processed, report.files)))
+    rows = prepare_rows(of_loaded_files(processed, report.files))
+    batches = json_batches(rows if every_version else materialize(one_row_per_id(rows), "latest"))
     with Journal(processed.sparkSession, locations.journal, "load").begin() as run:
         sent, totals = deliver(batches, sink, retry)
         if totals["failed"]:

@@ -86,7 +86,8 @@ def export_upsert_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Hand the valid processed files to a sink as JSON batches, and return the batches."""
     snapshot = Snapshot(spark, folder)
     sink = folder_sink(spark, snapshot.workspace.child("batches"))
-    _, batches = publish(snapshot.table("processed_reviews"), sink, snapshot.restore())
+    processed = snapshot.table("processed_reviews")
+    _, batches = publish(processed, sink, snapshot.restore(), every_version=True)
     return batches.drop("error")
 
 

@@ -1,7 +1,7 @@
 """A journal of a job's runs, so that a stopped run resumes at its first unfinished step."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 from functools import partial
 from typing import Any
@@ -9,10 +9,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.clock import file_stamp, utc_now
+from starsift.parallel import side_by_side
 from starsift.sources.scratch import Staged, write_measured
 from starsift.sources.storage import Folder, folder_at
 from starsift.sources.tables import Transaction
 
+# Functions, each a step under its own name, and whether or how much there is for it to do.
+Steps = Mapping[Callable[[], Any], bool | int]
+
 _LATEST = "latest.json"
 _FINISHED = "finished"
 
@@ -61,9 +65,10 @@ class Run:
             self._folder.write_json(f"{name}.json", action())
         return self._folder.read_json(f"{name}.json")
 
-    def deferred(self, action: Callable[[], Any]) -> Callable[[], Any]:
-        """The action as a step of the same name, to be done when the result is called."""
-        return partial(self.step, action.__name__, action)
+    def steps(self, steps: Steps) -> None:
+        """Do those of the independent steps that have work, side by side."""
+        due = [action for action, has_work in steps.items() if has_work]
+        side_by_side(self.spark, [partial(self.step, action.__name__, action) for action in due])
 
     def stage(
         self, name: str, build: Callable[[], DataFrame], afresh: bool = False, **totals: Column

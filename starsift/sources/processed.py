@@ -4,7 +4,7 @@ An output of ordinary size is one file. A larger one is a folder of that name wi
 each with the header, so that no task writes a whole output.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import names_where
@@ -13,7 +13,7 @@ from starsift.operators.csv_export import header_line, record_line, with_layout
 from starsift.schemas import REVIEW
 from starsift.sources.csv_folder import CsvFolder
 from starsift.sources.files import write_files
-from starsift.sources.storage import DRAFT_SUFFIX, folder_at
+from starsift.sources.storage import folder_at
 
 LINES_PER_PART = 200_000
 
@@ -29,29 +29,27 @@ class ProcessedFolder:
     def write(self, rows: DataFrame, layouts: DataFrame) -> None:
         """Write one output per row of `layouts`, with its rows in the order of `line_no`.
 
-        `layouts` has `file_name`, `absent_columns` and `last_line`, null for a file without rows.
+        `layouts` has each output's `file_name`, `absent_columns` and number of `records`.
         """
         texts = rows.selectExpr("file_name", "line_no", *(f"string({c}) AS {c}" for c in REVIEW))
         part = F.expr(f"greatest(line_no - 1, 0) DIV {self.lines_per_part}")
         path = F.when(
-            F.col("last_line") > self.lines_per_part,
+            F.col("records") > self.lines_per_part,
             F.format_string("%s/part-%09d.csv", "file_name", part),
         ).otherwise(F.col("file_name"))
-
-        records = with_layout(texts, layouts).withColumn("path", path)
-        headers = (
-            records.select("path", "absent_columns")
-            .union(layouts.where(F.isnull("last_line")).select("file_name", "absent_columns"))
-            .distinct()
+        lines = with_layout(texts, layouts).select(
+            path.alias("path"), "absent_columns", "line_no", record_line().alias("line")
         )
-        lines = (
-            records.select("path", "line_no", record_line().alias("line"))
-            .union(headers.select("path", F.lit(None), header_line()))
-            .repartition("path")
-            .sortWithinPartitions("path", F.asc_nulls_first("line_no"))
+        empty = layouts.where("records = 0").selectExpr("file_name AS path", "absent_columns")
+
+        is_first = F.row_number().over(Window.partitionBy("path").orderBy("line_no")) == 1
+        content = F.concat_ws("\n", F.when(is_first, header_line()), "line", F.lit(""))
+        pieces = (
+            lines.unionByName(empty, allowMissingColumns=True)
+            .withColumn("content", content.cast("binary"))
+            .sortWithinPartitions("path", "line_no")
         )
-        content = F.concat("line", F.lit("\n")).cast("binary")
-        write_files(lines.withColumn("content", content), self.folder)
+        write_files(pieces, self.folder)
 
     def names(self) -> DataFrame:
         """The distinct `file_name` of the outputs."""
@@ -97,6 +95,5 @@ class ProcessedFolder:
 
 
 def _parts(reader: CsvFolder) -> DataFrame:
-    """The finished files, each with the `output` that it is or belongs to."""
-    finished = reader.files().where(~F.col("file_name").endswith(DRAFT_SUFFIX))
-    return finished.withColumn("output", F.substring_index("file_name", "/", 1))
+    """The files, each with the `output` that it is or belongs to."""
+    return reader.files().withColumn("output", F.substring_index("file_name", "/", 1))

@@ -58,9 +58,10 @@ class ReviewTable:
         """Make these reviews the whole table. Until that is complete, readers see the old one."""
         return self._table.overwrite(_with_month(as_stored(reviews)))
 
-    def compact(self) -> None:
-        """Merge all upserts into the monthly folders, so that reading needs no merge."""
+    def compact(self) -> list[str]:
+        """Merge all upserts into the monthly folders, and return the folders that are now unused."""
         self._table.compact(full=True)
+        return self._table.unused_folders()
 
 
 def _with_month(reviews: DataFrame) -> DataFrame:

@@ -42,23 +42,25 @@ def new_folder(spark: SparkSession, label: str) -> Folder:
 
 
 def write_measured(
-    frame: DataFrame, location: str, partition_by: Sequence[str] = (), **totals: Column
+    frame: DataFrame,
+    location: str,
+    partition_by: Sequence[str] = (),
+    keep: Column | str = "true",
+    **totals: Column,
 ) -> dict[str, Any]:
-    """Write the rows as a new Parquet table, and compute the aggregates in the same pass."""
-    if not totals:
-        frame.write.parquet(location, partitionBy=list(partition_by))
-        return {}
+    """Write the rows to `keep` as a new Parquet table, and aggregate all rows in the same pass."""
     observation = Observation()
-    observed = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    observed.write.parquet(location, partitionBy=list(partition_by))
-    return observation.get
+    if totals:
+        frame = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    frame.where(keep).write.parquet(location, partitionBy=list(partition_by))
+    return observation.get if totals else {}
 
 
-def stage(frame: DataFrame, label: str, **totals: Column) -> Staged:
+def stage(frame: DataFrame, label: str, keep: Column | str = "true", **totals: Column) -> Staged:
     """Compute the rows once for several readers, and let the planner see their true size."""
     spark = frame.sparkSession
     location = new_folder(spark, label).location
-    measured = write_measured(frame, location, **totals)
+    measured = write_measured(frame, location, keep=keep, **totals)
     return Staged(spark.read.schema(frame.schema).parquet(location), measured)
 
 

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-DRAFT_SUFFIX = ".draft"
-
+_DRAFT = re.compile(r"\.[0-9a-f]{32}\.draft")
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BUFFER_BYTES = 64 << 10
@@ -71,9 +70,10 @@ class Folder:
         return f"{self.location}/{name}"
 
     def listing(self, recursive: bool = False) -> pa.Table:
-        """Relative names, times and sizes of the files; none if the folder doesn't exist."""
+        """Relative names, times and sizes of the finished files; none if there is no folder."""
         selector = fs.FileSelector(self._path, allow_not_found=True, recursive=recursive)
-        files = [info for info in self._system.get_file_info(selector) if info.is_file]
+        found = self._system.get_file_info(selector)
+        files = [info for info in found if info.is_file and not _DRAFT.fullmatch(info.base_name)]
         names = [info.path.removeprefix(f"{self._path}/") for info in files]
         times = [info.mtime_ns // 1000 for info in files]
         return pa.table([names, times, [info.size for info in files]], schema=_LISTING)
@@ -83,6 +83,11 @@ class Folder:
         names = self.listing()["file_name"].to_pylist()
         return sorted(name for name in names if name.endswith(suffix))
 
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders inside this one."""
+        found = self._system.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
+        return sorted(info.base_name for info in found if not info.is_file)
+
     def ensure_exists(self) -> None:
         self._system.create_dir(self._path)
 
@@ -110,7 +115,7 @@ class Folder:
 
         A repeated or speculative task writes its own draft, so attempts never mix their bytes.
         """
-        path, draft = f"{self._path}/{name}", f"{self._path}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
+        path, draft = f"{self._path}/{name}", f"{self._path}/.{uuid.uuid4().hex}.draft"
         self._system.create_dir(posixpath.dirname(path))
         with self._system.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
             yield stream

@@ -8,6 +8,7 @@ files that somebody may be reading. Each table takes one writer at a time.
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,6 +131,13 @@ class Table:
         combined = self._write(self._combine(None, head.increments[kept:]))
         self._publish(replace(head, increments=(*head.increments[:kept], combined)))
 
+    def unused_folders(self) -> list[str]:
+        """The data of earlier versions and failed writes. Delete it only while no job runs."""
+        head = self.head()
+        used = {basename(segment.location) for segment in (head.base, *head.increments) if segment}
+        written = [name for name in self.folder.subfolders() if name.startswith("data-")]
+        return [self.folder.child(name) for name in written if name not in used]
+
     def _combine(self, base: Segment | None, increments: Sequence[Segment]) -> DataFrame:
         if base and increments:
             return self._scan(base).union(self._scan(*increments))

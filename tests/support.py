@@ -1,8 +1,8 @@
 """Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -33,18 +33,23 @@ class Stop(BaseException):
 
 
 @contextmanager
-def stopping_after(owner: type, method: str, in_stream: bool = False) -> Iterator[None]:
-    """Within the block, the method does its work and then stops the job.
+def stopping_after(*methods: Callable, in_stream: bool = False) -> Iterator[None]:
+    """Within the block, each of these methods does its work and then stops the job.
 
     A stream is stopped by an ordinary error, as the JVM would wait forever for any other.
     """
-    original = getattr(owner, method)
 
-    def work_and_stop(*args, **kwargs):
-        original(*args, **kwargs)
-        raise RuntimeError("stopped on purpose") if in_stream else Stop("stopped on purpose")
+    def stopping(method: Callable) -> Callable:
+        def work_and_stop(*args, **kwargs):
+            method(*args, **kwargs)
+            raise (RuntimeError if in_stream else Stop)("stopped on purpose")
 
-    with mock.patch.object(owner, method, work_and_stop):
+        return work_and_stop
+
+    with ExitStack() as patches:
+        for method in methods:
+            name = f"{method.__module__}.{method.__qualname__}"
+            patches.enter_context(mock.patch(name, stopping(method)))
         with pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"):
             yield
 

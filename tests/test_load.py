@@ -2,6 +2,7 @@
 
 import json
 from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 from unittest import mock
 
@@ -13,11 +14,13 @@ from starsift.plans.load import load, publish
 from starsift.queries.ingestion import export_upsert_batches
 from starsift.retry import Retry
 from starsift.schemas import DATE_COLUMNS, PROCESSED_REVIEW, REVIEW, local_rows
+from starsift.sources.batch_sink import folder_sink
 from starsift.sources.quarantine import Quarantine
 from starsift.sources.review_table import ReviewTable
+from starsift.sources.snapshot import Snapshot
 from tests.awkward import write_awkward_snapshot
 from tests.exports import markers
-from tests.support import frame, stated_result, values
+from tests.support import frame, stated_result, values, write_rows
 
 NO_PAUSE = Retry(pause=0)
 
@@ -31,6 +34,10 @@ def records(spark, **ratings_by_file):
     return frame(spark, PROCESSED_REVIEW, rows)
 
 
+def with_iso_dates(row):
+    return row | {name: row[name] and row[name].isoformat() for name in DATE_COLUMNS}
+
+
 def test_only_valid_files_are_loaded_and_noted(spark, locations):
     report = load(records(spark, good=["1", "2"], bad=["3", "four"]), locations)
 
@@ -80,6 +87,20 @@ def test_a_refused_batch_fails_only_its_file(spark, locations, tmp_path):
     assert [marker["total_records"] for marker in markers(locations)] == [502]
 
 
+def test_published_batches_give_the_loaded_table_in_any_order(spark, locations, tmp_path):
+    folder = write_awkward_snapshot(tmp_path / "snapshot")
+    write_rows(folder / "stored_reviews.parquet", REVIEW, [])
+    processed = Snapshot(spark, str(folder)).table("processed_reviews")
+
+    publish(processed, folder_sink(spark, str(tmp_path / "batches")), locations)
+
+    sent = [row for path in (tmp_path / "batches").iterdir() for row in json.loads(path.read_text())]
+    loaded = stated_result("load_processed_files", folder).sort_by("id").to_pylist()
+    assert [dict.fromkeys(REVIEW) | row for row in sorted(sent, key=itemgetter("id"))] == [
+        with_iso_dates(row) for row in loaded
+    ]
+
+
 def test_positions_run_on_across_blocks_and_gaps(spark):
     lines = {"a": [-4, 1, 2, 3, 4, 50, 51, 1000], "b": [7]}
     rows = [(name, line) for name, numbers in lines.items() for line in numbers]
@@ -99,13 +120,13 @@ def test_batches_hold_the_valid_files_in_order(spark, data, tmp_path, source):
     }
 
     def as_json(row):
-        row |= {name: row[name] and row[name].isoformat() for name in DATE_COLUMNS}
+        row = with_iso_dates(row)
         return {c: row[c] for c in REVIEW if c not in absent[row["file_name"], row["line_no"]]}
 
     prepared = stated_result("prepare_table_rows", folder).to_pylist()
-    prepared.sort(key=lambda row: (row["file_name"], row["line_no"]))
+    prepared.sort(key=itemgetter("file_name", "line_no"))
     expected = []
-    for name, of_file in groupby(prepared, key=lambda row: row["file_name"]):
+    for name, of_file in groupby(prepared, key=itemgetter("file_name")):
         rows = list(of_file)
         starts = range(0, len(rows), 500) if all(row["is_valid"] for row in rows) else []
         for number, batch in enumerate((rows[start : start + 500] for start in starts), 1):

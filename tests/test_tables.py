@@ -1,5 +1,6 @@
 """Commits are atomic and repeatable, and compaction changes nothing that a reader sees."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -79,7 +80,10 @@ def test_compaction_keeps_the_totals_and_spares_a_large_base(spark, tmp_path, mo
     assert table.head().base == base and len(table.head().increments) <= 3
     table.compact(full=True)
     assert values(table.read().where("count > 1")) == expected
-    assert not table.head().increments
+    for folder in table.unused_folders():
+        shutil.rmtree(folder.removeprefix("file://"))
+    assert len(list(tmp_path.glob("data-*"))) == 1
+    assert table.read().count() == 100
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 100])

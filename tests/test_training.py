@@ -123,7 +123,7 @@ def test_without_any_data_there_is_no_model_and_no_score(spark, locations, looku
 def test_a_stopped_save_leaves_the_previous_model(spark, locations):
     store = ModelStore(spark, locations.models)
     first = store.save(fit_of(good=1.0), utc_now())
-    with stopping_after(Table, "append"):
+    with stopping_after(Table.append):
         store.save(fit_of(lost=1.0), utc_now())
     assert store.current().model_id == first
 
@@ -175,7 +175,7 @@ def test_the_chain_resumes_at_its_first_unfinished_stage(spark, locations, looku
     with mock.patch("starsift.plans.refresh.train", train_once_stopped):
         with pytest.raises(Stop):
             run()
-        with stopping_after(ModelStore, "current"):
+        with stopping_after(ModelStore.current):
             run()
         resumed, idle = run(), run()
 
