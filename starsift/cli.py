@@ -100,8 +100,9 @@ class Commands:
         """Answer requests as their Parquet files arrive, always with the newest model."""
         reader = self.spark.readStream.schema(schemas.ddl(schemas.SCORE_REQUEST))
         requests, output = reader.parquet(self.options.requests), self.options.output
-        stream = start_live_scoring(requests, self._locations, self._lookups, output, self._progress)
-        stream.awaitTermination()
+        start_live_scoring(
+            requests, self._locations, self._lookups, output, self._progress
+        ).awaitTermination()
 
     def backfill(self) -> None:
         """Rebuild the table from a Parquet table of raw records."""
@@ -181,7 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
     watching, serving = add(Commands.watch), add(Commands.serve, "requests", "output")
     watching.add_argument("--retrain", action="store_true")
     for stream in (watching, serving):
-        stream.add_argument("--every", help="such as '1 hour'; by default, end when nothing is left")
+        stream.add_argument("--every", help="such as '1 hour'; by default, run until done")
 
     querying = add(Commands.query)
     querying.add_argument("name", choices=sorted(queries.by_name()), metavar="name")

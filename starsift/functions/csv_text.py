@@ -43,7 +43,7 @@ def places_in(header: str, wanted: Iterable[Sequence[str]]) -> Column:
 
 
 def field_values(names: Iterable[str], missing: Sequence[str]) -> list[Column]:
-    """The record's `fields` at its `places` as columns of these names, with missing marks as null."""
+    """The record's `fields` at its `places` as named columns; a missing mark becomes null."""
     marks = ", ".join(f"'{mark}'" for mark in missing)
     fields = {name: f"get(fields, places[{number}])" for number, name in enumerate(names)}
-    return [F.expr(f"if({field} IN ({marks}), NULL, {field}) AS {n}") for n, field in fields.items()]
+    return [F.expr(f"if({f} IN ({marks}), NULL, {f}) AS {name}") for name, f in fields.items()]

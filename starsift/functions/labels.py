@@ -29,14 +29,16 @@ def sentiment_label(polarity: str) -> Column:
 
 def sentiment_text(label: str) -> Column:
     """'Positive' or 'Negative'; null for any other label."""
-    return F.expr(f"CASE {label} WHEN {POSITIVE} THEN 'Positive' WHEN {NEGATIVE} THEN 'Negative' END")
+    return F.expr(
+        f"CASE {label} WHEN {POSITIVE} THEN 'Positive' WHEN {NEGATIVE} THEN 'Negative' END"
+    )
 
 
 def training_target(rating: str, polarity: str) -> Column:
     """The class on which stars and polarity agree, or null if they don't.
 
-    An unrated review has rating 0 and so counts as a low rating. Spark sorts NaN above every number,
-    so it has to be ruled out.
+    An unrated review has rating 0 and so counts as a low rating. Spark sorts NaN above every
+    number, so it has to be ruled out.
     """
     return F.expr(f"""
         CASE

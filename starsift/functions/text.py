@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"(?U:[\s\x1c-\x1f])"
 NOT_WHITE_SPACE = r"(?U:[^\s\x1c-\x1f])"
 
-# The same without the plain space. Printable ASCII, nearly all of a text, fails the first, cheap test.
+# The same without the plain space. Nearly every character fails the first, cheap test.
 _OTHER_WHITE_SPACE = rf"[^ -~](?<={WHITE_SPACE})"
 
 

@@ -50,7 +50,7 @@ def id_collisions(records: DataFrame) -> DataFrame:
 
 
 def field_quality(records: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per file and parsed field: missing, unreadable and readable values, and the worst offender."""
+    """Per file and parsed field: missing, unreadable and readable values, and the top offender."""
     parsed = {
         "country": F.col("country_name"),
         "rating": first_number("rating"),

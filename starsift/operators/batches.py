@@ -20,9 +20,8 @@ def with_position(rows: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Da
     block = ["file_name", "block"]
     blocked = rows.withColumn("block", F.expr(f"line_no DIV {lines_per_block}"))
     rows_so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("block"))
-    offsets = (
-        blocked.groupBy(block).count().select(*block, (rows_so_far - F.col("count")).alias("offset"))
-    )
+    sizes = blocked.groupBy(block).count()
+    offsets = sizes.select(*block, (rows_so_far - F.col("count")).alias("offset"))
     in_block = F.row_number().over(Window.partitionBy(block).orderBy("line_no")) - 1
     return (
         blocked.join(offsets, block)

@@ -48,7 +48,8 @@ def differing_files(written: DataFrame, read_back: DataFrame) -> DataFrame:
 
     Sums of row hashes are compared, so each side shuffles one row per file and task.
     """
-    share = F.xxhash64(record_line()).cast("decimal(20)")
+    cells = [unless_absent(name, f"coalesce({name}, '')") for name in REVIEW]
+    share = F.xxhash64(*cells).cast("decimal(20)")
     return (
         written.select("file_name", share.alias("share"))
         .union(read_back.select("file_name", -share))
@@ -60,4 +61,6 @@ def differing_files(written: DataFrame, read_back: DataFrame) -> DataFrame:
 
 
 def _quoted(value: str) -> str:
-    return f"""concat_ws('', '"', replace({value}, '"', '""'), '"')"""
+    # Few values hold a quote, and `contains` finds that out several times faster than `replace`.
+    escaped = f"""if(contains({value}, '"'), replace({value}, '"', '""'), {value})"""
+    return f"""concat_ws('', '"', {escaped}, '"')"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """Each key's first row in the order. Spark applies the limit of one on both sides of the shuffle."""
+    """Each key's first row in the order. Spark applies the limit on both sides of the shuffle."""
     place = F.row_number().over(Window.partitionBy("key_hash", *key).orderBy(order))
     ranked = rows.withColumn("key_hash", F.xxhash64(*key)).withColumn("place", place)
     return ranked.where("place = 1").drop("key_hash", "place")

@@ -125,7 +125,8 @@ def _batch_idioms(tokens: Occurrences, places: np.ndarray, lexicon: pa.Table) ->
     candidates = np.flatnonzero(to_numpy(pc.is_in(tokens.values, openers))[tokens.codes])
     no_idiom = idioms.num_rows
     first = np.full(len(tokens.rows), no_idiom)
-    for length, (starts, found) in zip(IDIOM_LENGTHS, phrases(tokens, candidates, max(IDIOM_LENGTHS))):
+    by_length = phrases(tokens, candidates, max(IDIOM_LENGTHS))
+    for length, (starts, found) in zip(IDIOM_LENGTHS, by_length):
         idiom = to_numpy(pc.index_in(found.values, idioms["entry"]).fill_null(no_idiom))
         for step in range(length):
             first[starts + step] = np.minimum(first[starts + step], idiom[found.codes])

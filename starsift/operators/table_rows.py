@@ -39,7 +39,7 @@ def to_table_types(reviews: DataFrame) -> DataFrame:
 
 
 def latest_versions(reviews: DataFrame) -> DataFrame:
-    """One table row per id: of the transformed reviews that fit, that of the greatest `file_name`."""
+    """One table row per id: of the transformed reviews that fit, the one from the last file."""
     latest = keep_first(reviews.where(~exceeds_table_types()), ["id"], F.desc("file_name"))
     # Joining the texts again spares the shuffle their second copy.
     restored = latest.withColumn("full_review", full_review())
@@ -68,7 +68,7 @@ def prepare_rows(processed: DataFrame) -> DataFrame:
 
 
 def check_files(processed: DataFrame) -> DataFrame:
-    """Per file: `records`, `invalid_rows`, `first_invalid_line`, and `loaded` if none is invalid."""
+    """Per file: `records`, `invalid_rows`, `first_invalid_line`, and `loaded` if all are valid."""
     invalid_line = F.when(~is_valid_record(), F.col("line_no")).alias("invalid_line")
     return (
         processed.select("file_name", invalid_line)

@@ -57,7 +57,7 @@ class Corpus:
         return replace(self, rows=self.rows.where(condition))
 
     def spread(self, texts: int) -> "Corpus":
-        """Deal out about this many texts, if they are so few that their scan would leave cores idle."""
+        """Deal out about this many texts, if the scan of so few would leave cores idle."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(cores, texts // _FEWEST_TEXTS_PER_TASK)
         if tasks < 2 * (1 + texts // _TEXTS_PER_SCAN_TASK):

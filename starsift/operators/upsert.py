@@ -13,7 +13,12 @@ from starsift.schemas import OPTIONAL_COLUMNS, REVIEW, Schema
 
 _VERSION_TYPE = "struct<load_no: bigint, file_name: string, line_no: bigint>"
 
-# `version` is the row's version. An optional column has its own, which is null if it is absent.
+# A stored value yields to every change, but not to the absence of its column.
+_STORED = f"CAST((0, '', 0) AS {_VERSION_TYPE})"
+_ABSENT = f"CAST((-1, '', 0) AS {_VERSION_TYPE})"
+
+# `version` is the row's version, or null for `_STORED`. An optional column may have a version of
+# its own; null, the usual case, stands for the row's.
 VERSIONS: Schema = dict.fromkeys(
     ["version", *(f"{name}_version" for name in OPTIONAL_COLUMNS)], _VERSION_TYPE
 )
@@ -22,11 +27,16 @@ _VALUES = [name for name in REVIEW if name != "id"]
 _ALWAYS_SENT = [name for name in _VALUES if name not in OPTIONAL_COLUMNS]
 
 
-def as_changes(rows: DataFrame, load_no: int) -> DataFrame:
+def as_changes(rows: DataFrame, load_no: int = 1) -> DataFrame:
     """Version table rows by their load, `file_name` and `line_no`, minding `absent_columns`."""
-    version = f"CAST(({load_no}, file_name, line_no) AS {_VERSION_TYPE})"
-    of_columns = {f"{name}_version": unless_absent(name, version) for name in OPTIONAL_COLUMNS}
-    return rows.withColumns({"version": F.expr(version), **of_columns}).selectExpr(*REVIEW, *VERSIONS)
+    return rows.withColumns({name: unless_absent(name) for name in OPTIONAL_COLUMNS}).selectExpr(
+        *REVIEW,
+        f"CAST(({load_no}, file_name, line_no) AS {_VERSION_TYPE}) AS version",
+        *(
+            f"if(array_contains(absent_columns, '{name}'), {_ABSENT}, NULL) AS {name}_version"
+            for name in OPTIONAL_COLUMNS
+        ),
+    )
 
 
 def as_stored(reviews: DataFrame) -> DataFrame:
@@ -34,57 +44,54 @@ def as_stored(reviews: DataFrame) -> DataFrame:
     return reviews.withColumns(dict.fromkeys(VERSIONS, F.lit(None).cast(_VERSION_TYPE)))
 
 
-def merge_versions(rows: DataFrame, *summaries: Column) -> DataFrame:
+def merge_versions(rows: DataFrame, **summaries: Column) -> DataFrame:
     """Reduce versioned rows to one per id. `summaries` are further aggregates to add."""
-    oldest = f"if(version IS NULL, CAST((-1, '', 0) AS {_VERSION_TYPE}), NULL)"
-    aggregates = [
-        f"max_by(struct({', '.join(_ALWAYS_SENT)}), version) AS latest",
-        *(f"max_by({name}, {name}_version) AS {name}" for name in OPTIONAL_COLUMNS),
-        *(f"max({name}) AS {name}" for name in VERSIONS),
+    latest = [f"max(struct(version, {', '.join(_ALWAYS_SENT)})) AS latest"] + [
+        f"max(struct(coalesce({name}_version, version) AS version, {name} AS value)) AS {name}"
+        for name in OPTIONAL_COLUMNS
     ]
     return (
-        rows.selectExpr(*REVIEW, *(f"coalesce({name}, {oldest}) AS {name}" for name in VERSIONS))
+        rows.withColumn("version", F.expr(f"coalesce(version, {_STORED})"))
         .groupBy("id")
-        .agg(*map(F.expr, aggregates), *summaries)
-        .select("*", "latest.*")
-        .drop("latest")
+        .agg(*map(F.expr, latest), *(value.alias(name) for name, value in summaries.items()))
+        .selectExpr(
+            "id",
+            "latest.*",
+            *(f"nullif({c}.version, latest.version) AS {c}_version" for c in OPTIONAL_COLUMNS),
+            *(f"{name}.value AS {name}" for name in OPTIONAL_COLUMNS),
+            *summaries,
+        )
     )
 
 
 def one_row_per_id(rows: DataFrame) -> DataFrame:
-    """Table rows reduced to each id's last, which takes the columns that it lacks from the others.
+    """Table rows reduced to each id's last, with its number of `versions`.
 
-    Upserting these in any order has the effect of upserting all rows in theirs.
+    The row takes the columns that it lacks from the earlier ones. So upserting the result in any
+    order has the effect of upserting all rows in theirs.
     """
-    absent = names_where({name: f"{name}_version IS NULL" for name in OPTIONAL_COLUMNS})
-    return merge_versions(as_changes(rows, load_no=1)).select(
-        "version.file_name", "version.line_no", absent.alias("absent_columns"), *REVIEW
+    absent = names_where({name: f"{name}_version = {_ABSENT}" for name in OPTIONAL_COLUMNS})
+    return merge_versions(as_changes(rows), versions=F.count("*")).select(
+        "version.file_name", "version.line_no", absent.alias("absent_columns"), *REVIEW, "versions"
     )
 
 
 def change_report(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """What upserting the rows would do to each of their ids: insert, update or nothing."""
-    merged = merge_versions(as_changes(rows, load_no=1), F.count("*").alias("versions"))
-    before = stored.select("id", F.struct(_VALUES).alias("before"))
-
-    def differs(name: str) -> str:
-        version = f"{name}_version" if name in OPTIONAL_COLUMNS else "version"
-        return f"{version} IS NOT NULL AND {name} IS DISTINCT FROM before.{name}"
-
-    changed = F.array_join(names_where({name: differs(name) for name in _VALUES}), ",")
-    action = (
-        F.when(F.isnull("changed_columns"), "insert")
-        .when(F.col("changed_columns") == "", "unchanged")
-        .otherwise("update")
-    )
+    differs = {
+        name: f"NOT array_contains(absent_columns, '{name}') AND NOT {name} <=> before.{name}"
+        for name in _VALUES
+    }
+    changed = F.when(F.isnotnull("before"), F.array_join(names_where(differs), ","))
     return (
-        merged.join(before, "id", "left")
-        .withColumn("changed_columns", F.when(F.isnotnull("before"), changed))
-        .select(
+        one_row_per_id(rows)
+        .join(stored.select("id", F.struct(_VALUES).alias("before")), "id", "left")
+        .withColumn("changed_columns", changed)
+        .selectExpr(
             "id",
-            action.alias("action"),
+            "decode(changed_columns, NULL, 'insert', '', 'unchanged', 'update') AS action",
             "changed_columns",
             "versions",
-            F.col("version.file_name").alias("last_file"),
+            "file_name AS last_file",
         )
     )

@@ -9,11 +9,11 @@ from starsift.sources.scratch import materialize
 
 
 def export_csv(rows: DataFrame, location: str) -> DataFrame:
-    """Write one output per `file_name` of the all-text rows, and return the layouts of the files."""
+    """Write one output per `file_name` of the all-text rows, and return the files' layouts."""
     layouts = materialize(file_layouts(rows), "layouts")
     folder = ProcessedFolder(rows.sparkSession, location)
     folder.write(rows, layouts)
     differing = differing_files(with_layout(rows, layouts), folder.read(layouts)).first()
     if differing:
-        raise ExportMismatchError(f"{differing.file_name} in {location} doesn't read back as written")
+        raise ExportMismatchError(f"{differing.file_name} in {location} reads back differently")
     return layouts

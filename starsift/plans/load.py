@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """`files` has each file's `records`, `invalid_rows`, whether it `loaded`, and else the `reason`."""
+    """`files` has each file's counts, whether it `loaded`, and otherwise the `reason`."""
 
     files: DataFrame
     loaded_files: int
@@ -41,10 +41,11 @@ class LoadReport:
 
 
 def unloaded_records(spark: SparkSession, locations: Locations) -> DataFrame:
-    """The records of the processed files that no marker lists, such as those of runs without upload."""
+    """The records of the processed files that no marker lists, as after a run without upload."""
     folder = ProcessedFolder(spark, locations.processed)
     listed = listed_files(MarkerFolder(spark, locations.markers).read())
-    return materialize(folder.read(folder.names().join(listed, "file_name", "left_anti")), "records")
+    unlisted = folder.names().join(listed, "file_name", "left_anti")
+    return materialize(folder.read(unlisted), "records")
 
 
 def check_load(processed: DataFrame) -> LoadReport:

@@ -17,7 +17,7 @@ from starsift.sources.snapshot import Snapshot
 
 
 def transform_raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean, deduplicate, score, label and key the raw records of each file, and write the result."""
+    """Clean, deduplicate, score, label and key each file's raw records, and write the result."""
     snapshot = Snapshot(spark, folder)
     reviews = transform_reviews(
         snapshot.table("raw_reviews"), snapshot.table("country_codes"), snapshot.lexicon
@@ -27,7 +27,7 @@ def transform_raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transform_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: how many records each step of the transform drops, and the sentiments of the rest."""
+    """Per file: the records that each step of the transform drops, and the rest by sentiment."""
     snapshot = Snapshot(spark, folder)
     return counts_by_file(snapshot.table("raw_reviews"), snapshot.lexicon)
 
@@ -70,12 +70,12 @@ def assign_review_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def polarity_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record's polarity, by the rules for capitals, boosters, negation, 'but' and punctuation."""
+    """Each record's polarity, minding capitals, boosters, negation, 'but' and punctuation."""
     return _polarity(Snapshot(spark, folder), special_phrases=False)
 
 
 def polarity_special_phrases(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record's polarity, with the further rules for idioms, 'least', 'never so' and 'kind of'."""
+    """Each record's polarity, also minding idioms, 'least', 'never so' and 'kind of'."""
     return _polarity(Snapshot(spark, folder), special_phrases=True)
 
 

@@ -29,7 +29,7 @@ def curate_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_class_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """The size of each class among the curated reviews, and the weights that balance the classes."""
+    """The size of each class among the curated reviews, and the weights that balance them."""
     return class_balance(Snapshot(spark, folder).table("stored_reviews"))
 
 
@@ -71,7 +71,7 @@ def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinctive_terms_by_class(spark: SparkSession, folder: str) -> DataFrame:
-    """For each class, the hundred terms that most set its curated reviews apart from the other's."""
+    """For each class, the hundred terms that most set its curated reviews apart."""
     by_class = vocabulary.documents_by_class(_curated_corpus(Snapshot(spark, folder)))
     return vocabulary.distinctive_terms(materialize(by_class, "term-documents"))
 

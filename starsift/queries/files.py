@@ -61,7 +61,7 @@ def validate_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that the reader pads or skips. Skipped ones go to the quarantine with their text."""
+    """The records that the reader pads or skips. The text of skipped ones is quarantined."""
     locations = Snapshot(spark, folder).restore("landing_files")
     landing = LandingFolder(spark, locations.landing)
     columns = ["file_name", "record_no", "problem", "header_fields", "record_fields", "skipped"]

@@ -17,7 +17,7 @@ from starsift.sources.snapshot import Snapshot
 
 
 def country_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Positive and negative reviews per country, straight from the raw records, each review once."""
+    """Positive and negative reviews per country, from the raw records, each review once."""
     snapshot = Snapshot(spark, folder)
     reviews = transform_reviews(
         snapshot.table("raw_reviews"), snapshot.table("country_codes"), snapshot.lexicon
@@ -26,7 +26,7 @@ def country_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """The table's positive share by country and month, beside the last month's and the quarter's."""
+    """The table's positive share by country and month, with that of the months before."""
     return monthly_trend(Snapshot(spark, folder).table("stored_reviews"))
 
 
@@ -36,7 +36,7 @@ def rating_polarity_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_word_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each lexicon word occurs and how its reviews are rated, to find misleading entries."""
+    """How often each lexicon word occurs and how its reviews are rated, to find bad entries."""
     snapshot = Snapshot(spark, folder)
     reviews = snapshot.spread_table("stored_reviews", "id")
     return lexicon_usage(reviews, snapshot.table("polarity_lexicon"))

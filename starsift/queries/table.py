@@ -17,7 +17,7 @@ def backfill_review_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rescore_stored_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Rescore the table with the present lexicon; return each review's new label and its outcome."""
+    """Rescore the table with the present lexicon; return each review's new label and outcome."""
     snapshot = Snapshot(spark, folder)
     rescored = rescore_table(spark, snapshot.restore("stored_reviews"), snapshot.lexicon)
     return rescored.select("id", "polarity_score", "sentiment_label", "sentiment_text", "outcome")

@@ -27,7 +27,7 @@ def folder_sink(spark: SparkSession, location: str) -> Sink:
 
 
 def deliver(batches: DataFrame, sink: Sink, retry: Retry = Retry()) -> Staged:
-    """Hand every batch to the sink now; return the batches with their `error`, and how many `failed`.
+    """Hand every batch to the sink now; return them with their `error`, and how many `failed`.
 
     Once a batch has failed for good, its task gives up on that file and goes on with the others.
     """

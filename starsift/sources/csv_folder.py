@@ -28,10 +28,10 @@ from starsift.sources.csv_ranges import (
 from starsift.sources.files import spread_files
 from starsift.sources.storage import folder_at
 
-BYTES_PER_RANGE = 32 << 20
-
-# Less than this isn't worth a task of its own.
-_SMALLEST_TASK_BYTES = 512 << 10
+# The least and the most that a task reads, and the number of ranges that it is made up of, so that
+# the tasks come out even.
+_TASK_BYTES = (1 << 20, 64 << 20)
+_RANGES_PER_TASK = 4
 
 
 class CsvFolder:
@@ -43,7 +43,7 @@ class CsvFolder:
         location: str,
         encoding: str,
         recursive: bool = False,
-        bytes_per_range: int = BYTES_PER_RANGE,
+        bytes_per_range: int | None = None,
     ):
         self.spark = spark
         self.folder = folder_at(spark, location)
@@ -55,6 +55,15 @@ class CsvFolder:
     def _listed(self) -> pa.Table:
         return self.folder.listing(self.recursive)
 
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        return self._listed["size_bytes"].to_numpy()
+
+    @cached_property
+    def _task_bytes(self) -> int:
+        share = self._sizes.sum() / self.spark.sparkContext.defaultParallelism
+        return math.ceil(np.clip(share, *_TASK_BYTES))
+
     def files(self) -> DataFrame:
         """`file_name`, `arrived_at` and `size_bytes` of every file. No file is opened."""
         return self.spark.createDataFrame(
@@ -115,8 +124,8 @@ class CsvFolder:
 
     def _ranges(self, files: DataFrame) -> DataFrame:
         """The byte ranges of the files, each with its `in_quotes` and `records_before`."""
-        step = self.bytes_per_range
-        if self._listed["size_bytes"].to_numpy().max(initial=0) <= step:
+        step = self.bytes_per_range or max(self._task_bytes // _RANGES_PER_TASK, min(_TASK_BYTES))
+        if self._sizes.max(initial=0) <= step:
             return files.selectExpr(
                 "*", "0 AS start", "size_bytes AS end", "false AS in_quotes", "0 AS records_before"
             )
@@ -147,16 +156,19 @@ class CsvFolder:
         )
 
     def _spread(self, ranges: DataFrame) -> DataFrame:
-        size = int(self._listed["size_bytes"].to_numpy().sum())
-        cores = min(self.spark.sparkContext.defaultParallelism, 1 + size // _SMALLEST_TASK_BYTES)
-        return ranges.repartition(max(cores, math.ceil(size / BYTES_PER_RANGE)))
+        return ranges.repartition(max(math.ceil(self._sizes.sum() / self._task_bytes), 1))
 
 
 def _parsed(found: Records, encoding: str, width: int) -> dict[str, pa.Array]:
     texts = [decode(text, encoding) for text in found.texts]
-    fields = [*map(split_fields, texts[:-1]), None] if found.unclosed else [*map(split_fields, texts)]
+    fields = [split_fields(text) for text in texts]
+    if found.unclosed:
+        fields[-1] = None
     broken = [text if row is None or len(row) > width else None for text, row in zip(texts, fields)]
-    return {"fields": pa.array(fields, pa.list_(pa.string())), "record": pa.array(broken, pa.string())}
+    return {
+        "fields": pa.array(fields, pa.list_(pa.string())),
+        "record": pa.array(broken, pa.string()),
+    }
 
 
 def _chain(ranges: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ class Lookups:
         lexicon: str | None = None,
         stop_words: str | None = None,
     ) -> "Lookups":
-        """Read the tables from these locations. A name that ends in '.parquet' is taken as it is."""
+        """Read the tables from these locations. A name that doesn't end in '.parquet' is text."""
         return cls(
             read_countries(spark, countries),
             Dictionary(read_lexicon(spark, lexicon)),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import names_where
 from starsift.functions.csv_text import field_values, places_in
+from starsift.operators.columns import with_column_once
 from starsift.operators.csv_export import header_line, record_line, with_layout
 from starsift.schemas import REVIEW
 from starsift.sources.csv_folder import CsvFolder
@@ -68,15 +69,16 @@ class ProcessedFolder:
 
         headings = F.expr("transform(header, name -> replace(lower(name), ' ', '_'))")
         part_no = F.regexp_extract("file_name", r"/part-(\d+)\.csv$", 1).try_cast("bigint")
+        lacks = {name: f"places[{number}] IS NULL" for number, name in enumerate(REVIEW)}
         layout = {
-            "absent_columns": names_where({c: f"isnull(places[{n}])" for n, c in enumerate(REVIEW)}),
+            "absent_columns": names_where(lacks),
             "lines_before": F.coalesce(part_no, F.lit(0)) * self.lines_per_part,
         }
         files = (
             reader.with_headers(parts, F.lit(True))
             .where("header IS NOT NULL")
             .withColumn("header", headings)
-            .withColumn("places", places_in("header", [[name] for name in REVIEW]))
+            .transform(with_column_once, "places", places_in("header", [[c] for c in REVIEW]))
             .withColumns(layout)
         )
         return (

@@ -59,7 +59,7 @@ class ReviewTable:
         return self._table.overwrite(_with_month(as_stored(reviews)))
 
     def compact(self) -> list[str]:
-        """Merge all upserts into the monthly folders, and return the folders that are now unused."""
+        """Merge all upserts into the monthly folders, and return the folders now unused."""
         self._table.compact(full=True)
         return self._table.unused_folders()
 

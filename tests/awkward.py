@@ -155,11 +155,11 @@ MARKERS = [
     {"processed_at": "2025-05-01T00:00:00", "total_records": 1, "files": [f"x/{FIRST}", FIRST]},
     {"files": [SECOND], "total_records": 5, "processed_at": "2025-06-01T12:00:00.000001"},
     {"processed_at": "2025-06-01T12:00:00", "total_records": "4", "files": [SECOND]},
-    {"processed_at": "2025-07-01T00:00:00.5", "total_records": 0, "files": ["gone.csv", "dir/", ""]},
+    {"processed_at": "2025-07-01T00:00:00.5", "total_records": 0, "files": ["gone", "dir/", ""]},
     {"processed_at": "2025-07-01 00:00:00", "total_records": 4.0, "files": [FIRST]},
     {"processed_at": "2025-02-30T00:00:00", "total_records": 2**63, "files": [FIRST]},
     {"processed_at": 5, "total_records": -(2**63), "files": ["processed_done_20250101_000000.csv"]},
-    {"total_records": True, "files": ["processed_a_2025_000000.csv", "processed_b_20250101_000000"]},
+    {"total_records": True, "files": ["processed_a_25_000000.csv", "processed_b_20250101_000000"]},
     {"files": []},
     {"files": FIRST},
     {"files": [FIRST, 1]},
@@ -169,7 +169,14 @@ MARKERS = [
     [{"files": [FIRST]}],
     None,
 ]
-BROKEN_JSON = [None, "", '{"files": ["a"]', '{"files": ["a"]} x', "{'files': ['a']}", '{"files": ["a"]}}']
+BROKEN_JSON = [
+    None,
+    "",
+    '{"files": ["a"]',
+    '{"files": ["a"]} x',
+    '{"files": ["a"]}}',
+    "{'files': ['a']}",
+]
 
 MODEL_TERMS = {
     1: {"good": (1.0, -1.0)},
@@ -178,15 +185,20 @@ MODEL_TERMS = {
     4: {"unseen": (1.0, 1.0)},
 }
 # Model 3 is the latest: it ties with model 1 in time. Model 2 has no terms.
-MODELS = {1: (NOON, 0.0), 2: (NOON - timedelta(9), 1.0), 3: (NOON, -0.1), 4: (NOON - timedelta(5), 0.2)}
+MODELS = {
+    1: (NOON, 0.0),
+    2: (NOON - timedelta(days=9), 1.0),
+    3: (NOON, -0.1),
+    4: (NOON - timedelta(days=5), 0.2),
+}
 
 
 def write_awkward_snapshot(folder: Path) -> Path:
     """Write all tables."""
     markers = [*map(json.dumps, MARKERS), *BROKEN_JSON]
     requests = [
-        {"request_id": number - 3, "sent_at": NOON + timedelta(hours=5 * number), "request_text": text}
-        for number, text in enumerate(TEXTS)
+        {"request_id": n - 3, "sent_at": NOON + timedelta(hours=5 * n), "request_text": text}
+        for n, text in enumerate(TEXTS)
     ]
     return write_snapshot(
         folder,

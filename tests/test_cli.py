@@ -27,13 +27,15 @@ def test_from_exports_to_verdicts(spark, locations, tmp_path, capsys):
         for first, second in product(phrases, phrases)
     ]
     Path(locations.landing, "reviews.csv").write_text(HEADER + "".join(lines))
-    write_rows(tmp_path / "inbox/0.parquet", SCORE_REQUEST, [{"request_id": 7, "request_text": "Love"}])
+    request = {"request_id": 7, "request_text": "Love"}
+    write_rows(tmp_path / "inbox/0.parquet", SCORE_REQUEST, [request])
 
     assert main(["classify", root, "no model yet"]) == FAILED
     assert main(["ingest", root, "--upload"]) == INCOMPLETE
     assert main(["train", root, "--if-due"]) == COMPLETE
     assert main(["serve", root, str(tmp_path / "inbox"), answers]) == COMPLETE
-    assert values(answer_table(spark, answers).read(), "request_id", "sentiment") == [(7, "POSITIVE")]
+    served = answer_table(spark, answers).read()
+    assert values(served, "request_id", "sentiment") == [(7, "POSITIVE")]
 
     capsys.readouterr()
     main(["classify", root, "Excellent, I LOVE it!", "Broke at once. What a waste.", " "])

@@ -1,6 +1,7 @@
 """Estimates stay within their bounds of the exact answers."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,7 +65,7 @@ def test_quantiles_stand_near_their_ranks(spark, folder):
 
     found = values(estimates.approx_polarity_quantiles(spark, str(folder)))
 
-    assert [row[:2] for row in found] == [(r, p) for r in sorted(scores) for p in (5, 25, 50, 75, 95)]
+    assert [row[:2] for row in found] == list(product(sorted(scores), (5, 25, 50, 75, 95)))
     for rating, rank, reviews, polarity in found:
         places = [n for n, score in enumerate(sorted(scores[rating]), 1) if score == polarity]
         assert reviews == len(scores[rating])
@@ -75,7 +76,8 @@ def test_frequent_terms_are_found_and_rare_ones_are_not(spark, folder, term_tota
     total = term_totals.total()
     found = values(estimates.approx_top_terms(spark, str(folder)))
 
-    assert {t for t, count in term_totals.items() if count >= 0.0005 * total} <= {t for t, *_ in found}
+    frequent = {term for term, count in term_totals.items() if count >= 0.0005 * total}
+    assert frequent <= {term for term, *_ in found}
     for term, words, estimate, total_terms in found:
         assert (words, total_terms) == (len(term.split(" ")), total)
         assert term_totals[term] >= 0.0004 * total

@@ -27,9 +27,9 @@ NO_PAUSE = Retry(pause=0)
 
 def records(spark, **ratings_by_file):
     rows = [
-        {"file_name": name, "line_no": n, "absent_columns": [], "id": f"{name}{n}", "rating": rating}
+        {"file_name": name, "line_no": n, "absent_columns": [], "id": f"{name}{n}", "rating": text}
         for name, ratings in ratings_by_file.items()
-        for n, rating in enumerate(ratings, 1)
+        for n, text in enumerate(ratings, 1)
     ]
     return frame(spark, PROCESSED_REVIEW, rows)
 
@@ -94,7 +94,7 @@ def test_published_batches_give_the_loaded_table_in_any_order(spark, locations,
 
     publish(processed, folder_sink(spark, str(tmp_path / "batches")), locations)
 
-    sent = [row for path in (tmp_path / "batches").iterdir() for row in json.loads(path.read_text())]
+    sent = [row for path in tmp_path.glob("batches/*") for row in json.loads(path.read_text())]
     loaded = stated_result("load_processed_files", folder).sort_by("id").to_pylist()
     assert [dict.fromkeys(REVIEW) | row for row in sorted(sent, key=itemgetter("id"))] == [
         with_iso_dates(row) for row in loaded

@@ -1,4 +1,4 @@
-"""Processed files are plain CSV that other programs, and the library itself, read back unchanged."""
+"""Processed files are plain CSV that both the library and other programs read back unchanged."""
 
 import csv
 
@@ -16,7 +16,8 @@ TEXTS = ['back\\slash "quote"', "two\r\nlines\n", "süß 😀", "None", " ", Non
 
 def rows_of(name: str, absent: tuple[str, ...] = ()) -> list[dict]:
     fixed = {"file_name": name, "absent_columns": list(absent), "rating": "5"}
-    return [fixed | {"line_no": n, "id": f"id{n}", "review_text": t} for n, t in enumerate(TEXTS, 1)]
+    numbered = enumerate(TEXTS, 1)
+    return [fixed | {"line_no": n, "id": f"id{n}", "review_text": text} for n, text in numbered]
 
 
 def read_csv(path) -> list[dict]:

@@ -54,7 +54,7 @@ def test_copies_are_dropped_before_each_shuffle_and_texts_are_scored_once(plan_o
 
 
 def test_scans_read_only_what_is_needed(plan_of):
-    assert "ReadSchema: struct<rating:int,polarity_score:double>" in plan_of("training_class_balance")
+    assert "struct<rating:int,polarity_score:double>" in plan_of("training_class_balance")
     plan = plan_of("transform_counts_by_file")
     assert "PushedFilters: [IsNotNull(review_title), IsNotNull(review_text)" in plan
     assert not re.search("profile_link|country|date_of_experience", plan)

@@ -15,7 +15,8 @@ def classes(spark, negatives, positives):
 
 
 def sizes_found(strata, parts):
-    counted = Counter({(t, f): n for t, f, n in strata.rows.groupBy("target", "fold").count().collect()})
+    groups = strata.rows.groupBy("target", "fold").count().collect()
+    counted = Counter({(target, fold): rows for target, fold, rows in groups})
     return {target: [counted[target, part] for part in range(parts)] for target in (0, 1)}
 
 

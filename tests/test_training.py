@@ -39,7 +39,8 @@ def requests_of(spark, *texts):
 
 
 def note_load(spark, locations, *names, records=1):
-    loaded = local_rows(spark, {"path": "string", "records": "bigint"}, [(n, records) for n in names])
+    files = [(name, records) for name in names]
+    loaded = local_rows(spark, {"path": "string", "records": "bigint"}, files)
     MarkerFolder(spark, locations.markers).write(loaded, len(names), names[0], utc_now())
 
 
@@ -56,8 +57,8 @@ def test_the_job_learns_and_its_saved_model_scores_the_same(spark, data, caplog)
     assert f"{curated} kept" in caplog.text and "macro avg" in caplog.text
     model = ModelStore(spark, locations.models).current()
     assert model.model_id == report.model_id > snapshot.model.model_id
-    scores = score_reviews(review_corpus(snapshot.table("stored_reviews"), snapshot.stop_words), model)
-    reloaded = scores.join(report.held_out, "id", "left_semi")
+    corpus = review_corpus(snapshot.table("stored_reviews"), snapshot.stop_words)
+    reloaded = score_reviews(corpus, model).join(report.held_out, "id", "left_semi")
     assert values(reloaded, "id", "probability") == values(report.held_out, "id", "probability")
 
 
@@ -76,7 +77,8 @@ def test_the_chain_scores_with_a_new_model_that_agrees_with_the_old(spark, data)
     assert values(answers, "request_id") == values(before, "request_id")
     both = answers.join(before.toDF("request_id", "old", "old_confidence"), "request_id")
     assert both.where("isnull(sentiment) != isnull(old)").isEmpty()
-    assert both.where("old_confidence >= 90").selectExpr("avg(int(sentiment = old))").first()[0] >= 0.85
+    sure = both.where("old_confidence >= 90")
+    assert sure.selectExpr("avg(int(sentiment = old))").first()[0] >= 0.85
 
 
 @pytest.mark.parametrize("table_state", ["missing", "empty", "damaged", "filled"])
@@ -84,7 +86,8 @@ def test_processed_files_stand_in_only_for_an_unusable_table(
     spark, locations, lookups, caplog, table_state
 ):
     review = {"id": "a", "full_review": "from a file", "rating": "5", "polarity_score": "0.5"}
-    rows = [review | {"file_name": n, "line_no": 1, "absent_columns": []} for n in ("a.csv", "b.csv")]
+    review |= {"line_no": 1, "absent_columns": []}
+    rows = [review | {"file_name": name} for name in ("a.csv", "b.csv")]
     export_csv(frame(spark, PROCESSED_REVIEW, rows), locations.processed)
     note_load(spark, locations, "a.csv", "gone.csv")
     if table_state != "missing":
@@ -114,9 +117,9 @@ def test_the_limit_applies_before_curation(spark, locations, lookups):
 
 def test_without_any_data_there_is_no_model_and_no_score(spark, locations, lookups, tmp_path):
     assert train(spark, locations, lookups.stop_words) is None
-    output = tmp_path / "answers"
+    requests, output = requests_of(spark, "good"), tmp_path / "answers"
     with pytest.raises(ModelUnavailableError):
-        score_requests(requests_of(spark, "good"), locations.models, lookups.stop_words, str(output))
+        score_requests(requests, locations.models, lookups.stop_words, str(output))
     assert not output.exists()
 
 
