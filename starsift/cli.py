@@ -22,6 +22,7 @@ from starsift.plans.maintenance import backfill, rescore_table
 from starsift.plans.refresh import refresh
 from starsift.plans.score import score_requests
 from starsift.plans.train import retrain_if_due, train
+from starsift.plans.transform import COUNTS, transform
 from starsift.session import get_session
 from starsift.sources.batch_sink import folder_sink
 from starsift.sources.lookups import Lookups
@@ -45,7 +46,15 @@ class Commands:
 
     def ingest(self) -> bool:
         """Transform and archive new exports; with --upload, load them into the table too."""
-        return ingest(self.spark, self._locations, self._lookups, self.options.upload).complete
+        report = ingest(self.spark, self._locations, self._lookups, self.options.upload)
+        report.files.select("file_name", "outcome", *COUNTS).show(truncate=False)
+        return report.complete
+
+    def transform(self) -> bool:
+        """Write a processed file for every export, and neither load nor archive anything."""
+        files, totals = transform(self.spark, self._locations, self._lookups).files
+        files.select("file_name", "status", *COUNTS).show(truncate=False)
+        return not totals["rejected"]
 
     def load(self) -> bool:
         """Load the processed files that no marker lists into the table."""
@@ -166,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         return added
 
-    for plain in (Commands.load, Commands.rescore, Commands.compact):
+    for plain in (Commands.transform, Commands.load, Commands.rescore, Commands.compact):
         add(plain)
     add(Commands.ingest).add_argument("--upload", action="store_true", help="off by default")
     add(Commands.publish, "output")

@@ -12,21 +12,15 @@ MAX_LOCAL_BYTES = 64 << 20
 class Dictionary:
     """A lookup table, such as a lexicon or a vocabulary, together with the check of its size."""
 
-    def __init__(self, frame: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS):
+    def __init__(self, frame: DataFrame):
         self.frame = frame
-        self.max_local_rows = max_local_rows
-
-    @classmethod
-    def from_arrow(cls, spark: SparkSession, table: pa.Table) -> "Dictionary":
-        """A dictionary from rows that are already in memory."""
-        dictionary = cls(spark.createDataFrame(table))
-        dictionary.local = dictionary._if_small(table)
-        return dictionary
 
     @cached_property
     def local(self) -> pa.Table | None:
         """All rows, or None if they are too many to hand to every task."""
-        return self._if_small(self.frame.limit(self.max_local_rows + 1).toArrow())
+        table = self._first_rows(MAX_LOCAL_ROWS + 1)
+        is_small = table.num_rows <= MAX_LOCAL_ROWS and table.nbytes <= MAX_LOCAL_BYTES
+        return table if is_small else None
 
     @property
     def is_empty(self) -> bool:
@@ -37,6 +31,20 @@ class Dictionary:
         """The rows, marked for a broadcast if they passed the check."""
         return self.frame if self.local is None else self.frame.hint("broadcast")
 
-    def _if_small(self, table: pa.Table) -> pa.Table | None:
-        is_small = table.num_rows <= self.max_local_rows and table.nbytes <= MAX_LOCAL_BYTES
-        return table if is_small else None
+    def _first_rows(self, count: int) -> pa.Table:
+        return self.frame.limit(count).toArrow()
+
+
+class FittedDictionary(Dictionary):
+    """A dictionary whose rows are in memory already. They go to Spark only if they are joined."""
+
+    def __init__(self, spark: SparkSession, table: pa.Table):
+        self._spark = spark
+        self._table = table
+
+    @cached_property
+    def frame(self) -> DataFrame:
+        return self._spark.createDataFrame(self._table)
+
+    def _first_rows(self, count: int) -> pa.Table:
+        return self._table.slice(0, count)

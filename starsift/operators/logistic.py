@@ -120,7 +120,9 @@ def _conditioning_row(spark: SparkSession, training_set: TrainingSet) -> DataFra
     and triples the iterations. This row's tiny weight cancels its huge values in the loss, which is
     linear in them, but not in the variance, which is quadratic.
     """
-    values = F.array_repeat(F.lit(_CONDITIONING_VALUE), vector_width(training_set.vocabulary))
+    # Adding the id, 0, keeps the long array from being folded into every plan as a literal.
+    value = F.col("id") + _CONDITIONING_VALUE
+    values = F.array_repeat(value, vector_width(training_set.vocabulary))
     weight = training_set.rows * _ADDED_VARIANCE / _CONDITIONING_VALUE**2
     return spark.range(1, numPartitions=1).select(array_to_vector(values), F.lit(weight), F.lit(0))
 

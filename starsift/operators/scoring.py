@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import NEGATIVE, POSITIVE
 from starsift.functions.predictions import confidence, prediction, probability, sentiment
 from starsift.functions.text import has_content
-from starsift.operators.dictionary import Dictionary
+from starsift.operators.dictionary import Dictionary, FittedDictionary
 from starsift.operators.terms import Corpus, term_counts
 from starsift.operators.tfidf import features, with_term_sums
 
@@ -27,7 +27,7 @@ class Model:
     @classmethod
     def of_terms(cls, spark: SparkSession, terms: pa.Table, intercept: float) -> "Model":
         """A model that isn't saved yet, from fitted terms."""
-        return cls(0, intercept, Dictionary.from_arrow(spark, numbered_terms(terms, 0)))
+        return cls(0, intercept, FittedDictionary(spark, numbered_terms(terms, 0)))
 
 
 def numbered_terms(terms: pa.Table, model_id: int) -> pa.Table:

@@ -10,20 +10,16 @@ from starsift.operators.transform import (
     is_complete,
     parse_fields,
     score_records,
-    transform_reviews,
 )
-from starsift.sources.scratch import materialize
+from starsift.plans.transform import transform_records
 from starsift.sources.snapshot import Snapshot
 
 
 def transform_raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, deduplicate, score, label and key each file's raw records, and write the result."""
     snapshot = Snapshot(spark, folder)
-    reviews = transform_reviews(
-        snapshot.table("raw_reviews"), snapshot.table("country_codes"), snapshot.lexicon
-    )
-    # In this order, Parquet's statistics let a reader of one file skip the rows of the others.
-    return materialize(reviews.sortWithinPartitions("file_name", "row_id"), "processed")
+    output = snapshot.workspace.child("processed_reviews")
+    return transform_records(snapshot.table("raw_reviews"), snapshot.lookups, output)
 
 
 def transform_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:

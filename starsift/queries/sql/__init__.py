@@ -8,7 +8,7 @@ import re
 from importlib.resources import files
 
 _FOLDER = files(__name__)
-_REFERENCE = re.compile(r"\$([a-z_]+)(?:\((\w+)\))?")
+_PLACEHOLDER = re.compile(r"\$([a-z_]+)(?:\((\w+)\))?")
 
 
 def names() -> list[str]:
@@ -22,4 +22,4 @@ def statement(name: str, argument: str | None = None) -> str:
     file = _FOLDER / f"{name}.sql"
     text = (file if file.is_file() else _FOLDER / "parts" / file.name).read_text("utf-8")
     text = text.replace("$value", argument or "")
-    return _REFERENCE.sub(lambda found: f"({statement(*found.groups())})", text)
+    return _PLACEHOLDER.sub(lambda found: f"({statement(*found.groups())})", text)

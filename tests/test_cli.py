@@ -5,11 +5,12 @@ from pathlib import Path
 
 from starsift.cli import COMPLETE, FAILED, INCOMPLETE, main
 from starsift.plans.score import answer_table
-from starsift.schemas import SCORE_REQUEST
+from starsift.schemas import RAW_REVIEW, REVIEW, SCORE_REQUEST
 from starsift.sources.lookups import Lookups
+from starsift.sources.quarantine import Quarantine
 from starsift.sources.review_table import ReviewTable
-from tests.exports import HEADER, land
-from tests.support import assert_same_rows, stated_result, values, write_rows
+from tests.exports import HEADER, TABLE, TABLE_COLUMNS, land, names_in
+from tests.support import assert_same_rows, frame, stated_result, values, write_rows
 
 # Made-up reviews, by their stars.
 OPINIONS = {
@@ -47,6 +48,40 @@ def test_from_exports_to_verdicts(spark, locations, tmp_path, capsys):
     assert values(ReviewTable(spark, locations.table).read(), "sentiment_text") == ["Positive"] * 9
 
 
+def test_the_steps_one_by_one(spark, locations, tmp_path, capsys):
+    root, table = str(tmp_path), ReviewTable(spark, str(tmp_path / "elsewhere"))
+    elsewhere = ["--table", str(tmp_path / "elsewhere")]
+    land(locations, "day1.csv")
+
+    assert main(["transform", root]) == COMPLETE
+    assert main(["publish", root, f"{root}/batches", "--markers", f"{root}/published"]) == COMPLETE
+    assert main(["load", root, *elsewhere]) == COMPLETE
+    land(locations, "day2.csv")
+    assert main(["watch", root, *elsewhere]) == COMPLETE
+    capsys.readouterr()
+    assert main(["compact", root, *elsewhere]) == COMPLETE
+
+    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert len(names_in(f"{root}/batches")) == 1
+    assert values(table.read(), *TABLE_COLUMNS) == TABLE
+
+
+def test_a_backfill_replaces_the_table_and_sets_oversize_rows_aside(spark, locations, tmp_path):
+    table = ReviewTable(spark, locations.table)
+    table.replace(frame(spark, REVIEW, [{"id": "from before"}]))
+    review = {"file_name": "a.csv", "review_title": "Lamp", "review_text": "great"}
+    records = [
+        review | {"row_id": 1, "reviewer_name": "Ann", "rating": "5"},
+        review | {"row_id": 2, "reviewer_name": "Bo", "rating": "9" * 12},
+    ]
+    write_rows(tmp_path / "raw.parquet", RAW_REVIEW, records)
+
+    assert main(["backfill", str(tmp_path), str(tmp_path / "raw.parquet")]) == COMPLETE
+
+    assert values(table.read(), "rating", "full_review") == [(5, "Lamp great")]
+    assert values(Quarantine(spark, locations.quarantine).rows.read(), "rating") == ["9" * 12]
+
+
 def test_a_query_is_written_as_parquet(spark, data, tmp_path):
     folder, output = data / "sf0.001", str(tmp_path / "result")
     assert main(["query", "training_class_balance", str(folder), "--output", output]) == COMPLETE

@@ -9,9 +9,10 @@ from tests.awkward import write_awkward_snapshot
 from tests.support import assert_same_rows, stated_result
 
 
-def test_the_size_is_checked_before_anything_is_shipped(spark):
-    assert Dictionary(spark.range(10), max_local_rows=10).local.num_rows == 10
-    assert Dictionary(spark.range(10**12), max_local_rows=10).local is None
+def test_the_size_is_checked_before_anything_is_shipped(spark, monkeypatch):
+    monkeypatch.setattr(dictionary, "MAX_LOCAL_ROWS", 10)
+    assert Dictionary(spark.range(10)).local.num_rows == 10
+    assert Dictionary(spark.range(10**12)).local is None
 
 
 @pytest.mark.parametrize(
