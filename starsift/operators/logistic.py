@@ -25,13 +25,14 @@ MAX_ITERATIONS = 1000
 
 # Every iteration is a Spark job, so its tasks should be few and well filled.
 ROWS_PER_TASK = 200_000
+_FEWEST_ROWS_PER_TASK = 30_000
 _TASKS_PER_CORE = 4
 
 # No step of the tree that sums the gradients takes in more of them than this.
 _FAN_IN = 64
 
 # See `_conditioning_row`.
-_ADDED_VARIANCE = 1e-3
+_ADDED_VARIANCE = 3e-3
 _CONDITIONING_VALUE = 1e12
 
 
@@ -103,8 +104,10 @@ def fit_models(corpus: Corpus, training_set: TrainingSet, c_values: Sequence[flo
         "target",
     )
     examples = examples.union(_conditioning_row(spark, training_set))
+    cores_per_fit = spark.sparkContext.defaultParallelism // len(c_values)
+    tasks = max(training_set.tasks, min(cores_per_fit, training_set.rows // _FEWEST_ROWS_PER_TASK))
     # The cache keeps its lineage: partitions lost with an executor are computed again.
-    examples = examples.repartition(training_set.tasks).persist()
+    examples = examples.repartition(tasks).persist()
     try:
         examples.count()
         fits = [partial(_fit_one, examples, training_set, c_value) for c_value in c_values]
