@@ -1,28 +1,38 @@
 """Processed reviews as the records of fully quoted CSV files."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import names_where, unless_absent
+from starsift.operators.joins import per_file
 from starsift.schemas import REVIEW
+from starsift.sources.scratch import stage
+
+
+@dataclass(frozen=True)
+class Layouts:
+    """`count` files with their `file_name`, `absent_columns` and number of `records`."""
 
+    files: DataFrame
+    count: int
 
-def file_layouts(rows: DataFrame) -> DataFrame:
-    """Per file: its number of `records`, and as `absent_columns` those that all of them lack."""
+
+def file_layouts(rows: DataFrame) -> Layouts:
+    """The layouts of the rows' files. A file lacks the columns that all of its rows lack."""
     lacked_by_all = {c: f"every(array_contains(absent_columns, '{c}') IS TRUE)" for c in REVIEW}
-    return rows.groupBy("file_name").agg(
+    files = rows.groupBy("file_name").agg(
         F.count("*").alias("records"), names_where(lacked_by_all).alias("absent_columns")
     )
+    files, totals = stage(files, "layouts", count=F.count("*"))
+    return Layouts(files, **totals)
 
 
-def with_layout(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Give each row the `absent_columns` and `records` of its file.
-
-    Pass `layouts` as a written table. The planner then knows its size, and either broadcasts it or
-    splits the partition of a dominant file.
-    """
-    of_file = layouts.select("file_name", "absent_columns", "records")
-    return rows.drop("absent_columns").join(of_file, "file_name")
+def with_layout(rows: DataFrame, layouts: Layouts) -> DataFrame:
+    """Give each row the `absent_columns` and `records` of its file."""
+    files = layouts.files.select("file_name", "absent_columns", "records")
+    return rows.drop("absent_columns").join(per_file(files, layouts.count), "file_name")
 
 
 def header_line() -> Column:
@@ -35,12 +45,12 @@ def record_line() -> Column:
     return F.concat_ws(",", *(unless_absent(name, _quoted(name)) for name in REVIEW))
 
 
-def csv_lines(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def csv_lines(rows: DataFrame, layouts: Layouts) -> DataFrame:
     """The `csv_line` of every row, and each file's header as line 0."""
     records = with_layout(rows, layouts).select(
         "file_name", "line_no", record_line().alias("csv_line")
     )
-    return records.union(layouts.select("file_name", F.lit(0), header_line()))
+    return records.union(layouts.files.select("file_name", F.lit(0), header_line()))
 
 
 def differing_files(written: DataFrame, read_back: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from starsift.functions.dates import parse_timestamp, whole_seconds
 from starsift.functions.numbers import strict_double, strict_int
 from starsift.functions.text import full_review, or_empty
 from starsift.operators.dedup import keep_first
+from starsift.operators.joins import per_file
 from starsift.schemas import DATE_COLUMNS, REVIEW
 
 LARGEST_INT = 2**31 - 1
@@ -82,10 +83,6 @@ def check_files(processed: DataFrame) -> DataFrame:
     )
 
 
-def of_loaded_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows without those of files whose `loaded` is false: a file loads whole or not at all.
-
-    Pass `files` as a written table. The planner then knows its size, and either broadcasts it or
-    splits the partition of a dominant file.
-    """
-    return rows.join(files.where(~F.col("loaded")).select("file_name"), "file_name", "left_anti")
+def without_files(rows: DataFrame, failed: DataFrame, count: int) -> DataFrame:
+    """The rows without those of the `count` failed files: a file loads whole or not at all."""
+    return rows.join(per_file(failed.select("file_name"), count), "file_name", "left_anti")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import names_where, unless_absent
+from starsift.operators.joins import split_by_keys
 from starsift.schemas import OPTIONAL_COLUMNS, REVIEW, Schema
 
 _VERSION_TYPE = "struct<load_no: bigint, file_name: string, line_no: bigint>"
@@ -76,8 +77,9 @@ def one_row_per_id(rows: DataFrame) -> DataFrame:
     )
 
 
-def change_report(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """What upserting the rows would do to each of their ids: insert, update or nothing."""
+def change_report(stored: DataFrame, rows: DataFrame, count: int) -> DataFrame:
+    """What upserting the `count` rows would do to each of their ids: insert, update or nothing."""
+    touched, _ = split_by_keys(stored, rows, ["id"], count)
     differs = {
         name: f"NOT array_contains(absent_columns, '{name}') AND NOT {name} <=> before.{name}"
         for name in _VALUES
@@ -85,7 +87,7 @@ def change_report(stored: DataFrame, rows: DataFrame) -> DataFrame:
     changed = F.when(F.isnotnull("before"), F.array_join(names_where(differs), ","))
     return (
         one_row_per_id(rows)
-        .join(stored.select("id", F.struct(_VALUES).alias("before")), "id", "left")
+        .join(touched.select("id", F.struct(_VALUES).alias("before")), "id", "left")
         .withColumn("changed_columns", changed)
         .selectExpr(
             "id",

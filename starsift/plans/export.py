@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 
 from starsift.errors import ExportMismatchError
-from starsift.operators.csv_export import differing_files, file_layouts, with_layout
+from starsift.operators.csv_export import Layouts, differing_files, file_layouts, with_layout
 from starsift.sources.processed import ProcessedFolder
-from starsift.sources.scratch import materialize
 
 
-def export_csv(rows: DataFrame, location: str) -> DataFrame:
+def export_csv(rows: DataFrame, location: str) -> Layouts:
     """Write one output per `file_name` of the all-text rows, and return the files' layouts."""
-    layouts = materialize(file_layouts(rows), "layouts")
+    layouts = file_layouts(rows)
     folder = ProcessedFolder(rows.sparkSession, location)
     folder.write(rows, layouts)
-    differing = differing_files(with_layout(rows, layouts), folder.read(layouts)).first()
+    differing = differing_files(with_layout(rows, layouts), folder.read(layouts.files)).first()
     if differing:
         raise ExportMismatchError(f"{differing.file_name} in {location} reads back differently")
     return layouts

@@ -11,7 +11,7 @@ from starsift.functions.numbers import total
 from starsift.locations import Locations
 from starsift.operators.batches import json_batches
 from starsift.operators.markers import listed_files
-from starsift.operators.table_rows import check_files, of_loaded_files, prepare_rows
+from starsift.operators.table_rows import check_files, prepare_rows, without_files
 from starsift.operators.upsert import one_row_per_id
 from starsift.parallel import side_by_side
 from starsift.retry import Retry
@@ -39,6 +39,11 @@ class LoadReport:
     def complete(self) -> bool:
         return not self.failed_files
 
+    def table_rows(self, processed: DataFrame) -> DataFrame:
+        """The records of the files that load, in the table's types."""
+        failed = self.files.where("NOT loaded")
+        return prepare_rows(without_files(processed, failed, self.failed_files))
+
 
 def unloaded_records(spark: SparkSession, locations: Locations) -> DataFrame:
     """The records of the processed files that no marker lists, as after a run without upload."""
@@ -62,7 +67,7 @@ def load(processed: DataFrame, locations: Locations, retry: Retry = Retry()) ->
     Loading the same files again changes nothing, so a stopped load is simply run anew.
     """
     spark, report = processed.sparkSession, check_load(processed)
-    rows = prepare_rows(of_loaded_files(processed, report.files))
+    rows = report.table_rows(processed)
     table = ReviewTable(spark, locations.table)
     with Journal(spark, locations.journal, "load").begin() as run:
         error = retry.run(lambda: table.upsert(rows, run.run_id, run.transaction("load")), "Load")
@@ -105,7 +110,7 @@ def publish(
     all rows instead, for a sink that orders them itself.
     """
     report = check_load(processed)
-    rows = prepare_rows(of_loaded_files(processed, report.files))
+    rows = report.table_rows(processed)
     batches = json_batches(rows if every_version else materialize(one_row_per_id(rows), "latest"))
     with Journal(processed.sparkSession, locations.journal, "load").begin() as run:
         sent, totals = deliver(batches, sink, retry)

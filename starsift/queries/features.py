@@ -13,9 +13,6 @@ from starsift.operators.tfidf import features
 from starsift.plans.train import TrainingData
 from starsift.sources.scratch import materialize
 from starsift.sources.snapshot import Snapshot
-from starsift.sources.tables import Table
-
-_SPLIT = {"id": "string", "full_review": "string", "target": "int", "subset": "string"}
 
 
 def training_extract_limit(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,10 +33,10 @@ def training_class_balance(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Write the curated reviews as a training and a test set, the latter a fifth of each class."""
     snapshot = Snapshot(spark, folder)
-    subsets = Table(spark, snapshot.workspace.child("split"), _SPLIT, partition_by=["subset"])
-    curated = curate(snapshot.table("stored_reviews"), "id")
-    subsets.overwrite(stratify.stratified_split(curated, ["id"]))
-    return subsets.read().drop("full_review")
+    split = stratify.stratified_split(curate(snapshot.table("stored_reviews"), "id"), ["id"])
+    output = snapshot.workspace.child("split")
+    split.write.parquet(output, partitionBy="subset")
+    return spark.read.schema(split.schema).parquet(output).drop("full_review")
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:

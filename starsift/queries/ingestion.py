@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.batches import BATCH_SIZE
-from starsift.operators.table_rows import of_loaded_files, prepare_rows
+from starsift.operators.table_rows import prepare_rows
 from starsift.operators.upsert import change_report
 from starsift.plans.ingest import ingest
 from starsift.plans.load import check_load, load, note_load, publish
@@ -95,5 +95,5 @@ def upsert_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """What loading the processed files would do to each review. Nothing is loaded."""
     snapshot = Snapshot(spark, folder)
     processed = snapshot.table("processed_reviews")
-    rows = prepare_rows(of_loaded_files(processed, check_load(processed).files))
-    return change_report(snapshot.table("stored_reviews"), rows)
+    report, stored = check_load(processed), snapshot.table("stored_reviews")
+    return change_report(stored, report.table_rows(processed), report.total_records)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.arrays import names_where
 from starsift.functions.csv_text import field_values, places_in
 from starsift.operators.columns import with_column_once
-from starsift.operators.csv_export import header_line, record_line, with_layout
+from starsift.operators.csv_export import Layouts, header_line, record_line, with_layout
 from starsift.schemas import REVIEW
 from starsift.sources.csv_folder import CsvFolder
 from starsift.sources.files import write_files
@@ -27,11 +27,8 @@ class ProcessedFolder:
         self.folder = folder_at(spark, location)
         self.lines_per_part = lines_per_part
 
-    def write(self, rows: DataFrame, layouts: DataFrame) -> None:
-        """Write one output per row of `layouts`, with its rows in the order of `line_no`.
-
-        `layouts` has each output's `file_name`, `absent_columns` and number of `records`.
-        """
+    def write(self, rows: DataFrame, layouts: Layouts) -> None:
+        """Write one output per layout, with its rows in the order of `line_no`."""
         texts = rows.selectExpr("file_name", "line_no", *(f"string({c}) AS {c}" for c in REVIEW))
         part = F.expr(f"greatest(line_no - 1, 0) DIV {self.lines_per_part}")
         path = F.when(
@@ -41,7 +38,7 @@ class ProcessedFolder:
         lines = with_layout(texts, layouts).select(
             path.alias("path"), "absent_columns", "line_no", record_line().alias("line")
         )
-        empty = layouts.where("records = 0").selectExpr("file_name AS path", "absent_columns")
+        empty = layouts.files.where("records = 0").selectExpr("file_name AS path", "absent_columns")
 
         is_first = F.row_number().over(Window.partitionBy("path").orderBy("line_no")) == 1
         content = F.concat_ws("\n", F.when(is_first, header_line()), "line", F.lit(""))

@@ -15,14 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import ConcurrentCommitError
+from starsift.operators.joins import split_by_keys
 from starsift.schemas import Schema, ddl, local_rows
 from starsift.sources.scratch import write_measured
 from starsift.sources.storage import Folder, folder_at
 
-# Up to this many changed rows, the 8-byte hashes of their keys are broadcast, and the rows that
-# they don't touch are read without a shuffle.
-MAX_BROADCAST_KEYS = 4_000_000
-
 # A table is compacted when it has this many increments. The base is rewritten only if they amount
 # to this share of it.
 MAX_INCREMENTS = 32
@@ -194,11 +191,8 @@ class KeyedTable(Table):
     def _combine(self, base: Segment | None, increments: Sequence[Segment]) -> DataFrame:
         if not increments:
             return super()._combine(base, increments)
-        if base is None or sum(segment.rows for segment in increments) > MAX_BROADCAST_KEYS:
-            return self.merge(super()._combine(base, increments)).select(*self.schema)
-
-        stored, changes = self._scan(base), self._scan(*increments)
-        hashes = F.broadcast(changes.select(F.xxhash64(*self.key).alias("changed_hash")))
-        is_changed = F.xxhash64(*self.key) == F.col("changed_hash")
-        touched = stored.join(hashes, is_changed, "left_semi").union(changes)
-        return stored.join(hashes, is_changed, "left_anti").unionByName(self.merge(touched))
+        changes, count = self._scan(*increments), sum(segment.rows for segment in increments)
+        if base is None:
+            return self.merge(changes).select(*self.schema)
+        touched, untouched = split_by_keys(self._scan(base), changes, self.key, count)
+        return untouched.unionByName(self.merge(touched.union(changes)))

@@ -3,7 +3,7 @@
 import pytest
 
 from starsift import queries
-from starsift.operators import dictionary
+from starsift.operators import dictionary, joins
 from starsift.operators.dictionary import Dictionary
 from tests.awkward import write_awkward_snapshot
 from tests.support import assert_same_rows, stated_result
@@ -32,3 +32,12 @@ def test_joined_lookups_give_the_stated_result(spark, tmp_path, monkeypatch, nam
     monkeypatch.setattr(dictionary, "MAX_LOCAL_BYTES", 0)
     folder = write_awkward_snapshot(tmp_path)
     assert_same_rows(queries.by_name()[name](spark, str(folder)), stated_result(name, folder))
+
+
+@pytest.mark.parametrize("name", ["upsert_change_report", "union_processed_files"])
+def test_files_and_keys_beyond_their_bounds_are_not_broadcast(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FILES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.delattr(joins.F, "broadcast")
+    folder = write_awkward_snapshot(tmp_path)
+    assert_same_rows(queries.by_name()[name](spark, str(folder)), stated_result(name, folder))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.errors import STORAGE_ERRORS, ConcurrentCommitError
+from starsift.operators import joins
 from starsift.schemas import REVIEW, local_rows
 from starsift.sources import tables
 from starsift.sources.review_table import ReviewTable
@@ -88,7 +89,7 @@ def test_compaction_keeps_the_totals_and_spares_a_large_base(spark, tmp_path, mo
 
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_upserts_keep_the_columns_that_a_file_lacks(spark, tmp_path, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
     stored = [{"id": "a", "country": "Old", "rating": 1, "review_text": "old"}, {"id": "b"}]
     write_rows(tmp_path / "stored.parquet", REVIEW, stored)
     table = ReviewTable(spark, str(tmp_path / "table"))
