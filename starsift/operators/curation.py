@@ -10,7 +10,7 @@ EXTRACT_ROWS = 50_000
 
 # No more rows than this, or than twice the extract, meet in the task that picks the extract.
 MAX_CANDIDATES = 1_000_000
-_DIGITS_PER_PASS = 3
+_DIGITS_BY_PASS = range(3, 64, 3)
 
 
 def training_extract(reviews: DataFrame, limit: int = EXTRACT_ROWS) -> DataFrame:
@@ -21,9 +21,10 @@ def training_extract(reviews: DataFrame, limit: int = EXTRACT_ROWS) -> DataFrame
     out the reviews that can't be among the least.
     """
     candidates = reviews.select("id", "full_review", "rating", "polarity_score", "sentiment_label")
-    count, digits = candidates.count(), 0
-    while count > max(MAX_CANDIDATES, 2 * limit):
-        digits += _DIGITS_PER_PASS
+    count = candidates.count()
+    for digits in _DIGITS_BY_PASS:
+        if count <= max(MAX_CANDIDATES, 2 * limit):
+            break
         leading = F.substring("id", 1, digits)
         bars = candidates.groupBy(leading.alias("leading")).count().orderBy("leading").take(limit)
         count, last = 0, ""

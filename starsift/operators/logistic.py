@@ -103,11 +103,10 @@ def fit_models(corpus: Corpus, training_set: TrainingSet, c_values: Sequence[flo
         F.get(F.lit(class_weights), "target").alias("class_weight"),
         "target",
     )
-    examples = examples.union(_conditioning_row(spark, training_set))
     cores_per_fit = spark.sparkContext.defaultParallelism // len(c_values)
     tasks = max(training_set.tasks, min(cores_per_fit, training_set.rows // _FEWEST_ROWS_PER_TASK))
     # The cache keeps its lineage: partitions lost with an executor are computed again.
-    examples = examples.repartition(tasks).persist()
+    examples = examples.repartition(tasks).union(_conditioning_row(spark, training_set)).persist()
     try:
         examples.count()
         fits = [partial(_fit_one, examples, training_set, c_value) for c_value in c_values]
@@ -122,6 +121,9 @@ def _conditioning_row(spark: SparkSession, training_set: TrainingSet) -> DataFra
     MLlib always optimises on features divided by their standard deviation. That inflates rare terms
     and triples the iterations. This row's tiny weight cancels its huge values in the loss, which is
     linear in them, but not in the variance, which is quadratic.
+
+    It must be added after any shuffle, so that it is the last row of its partition. Rows that
+    followed it in a running variance would lose all precision.
     """
     # Adding the id, 0, keeps the long array from being folded into every plan as a literal.
     value = F.col("id") + _CONDITIONING_VALUE
