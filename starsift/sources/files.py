@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from starsift.sources.storage import Folder
 
 _FEWEST_FILES_PER_TASK = 256
+_MOST_FILES_PER_TASK = 4096
 
 
 def spread_files(files: DataFrame, count: int) -> DataFrame:
     """Deal out about `count` rows that each stand for a file, which costs far more than its row."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, count // _FEWEST_FILES_PER_TASK)
-    return files.repartition(tasks) if tasks > 1 else files.coalesce(1)
+    tasks = max(min(cores, count // _FEWEST_FILES_PER_TASK), 1 + count // _MOST_FILES_PER_TASK)
+    return files.repartition(tasks)
 
 
 def write_files(pieces: DataFrame, folder: Folder) -> None:

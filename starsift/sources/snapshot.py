@@ -38,6 +38,9 @@ TABLES = {
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _TEXT_BYTES_PER_TASK = 256 << 10
 
+_BYTES_PER_MICRO_BATCH = 512 << 30
+_BYTES_PER_STATE_PARTITION = 4 << 30
+
 
 class Snapshot:
     """Reads the tables `<folder>/<name>.parquet`, files or folders, with declared schemas."""
@@ -65,9 +68,15 @@ class Snapshot:
         if self.folder.is_file(f"{name}.parquet"):
             # A stream takes a folder or a pattern, but not the name of a file.
             location = self.folder.child(f"{{{name}.parquet}}")
-        rows = self.spark.readStream.schema(schemas.ddl(TABLES[name])).parquet(location)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_MICRO_BATCH)
+        rows = reader.schema(schemas.ddl(TABLES[name])).parquet(location)
         return self._spread(rows, name, key) if key else rows
 
+    def state_partitions(self, name: str) -> int:
+        """Enough partitions for the state of a stream of the table. Spark never adapts them."""
+        size, cores = self._size(name), self.spark.sparkContext.defaultParallelism
+        return max(min(cores, size // _TEXT_BYTES_PER_TASK), 1 + size // _BYTES_PER_STATE_PARTITION)
+
     @cached_property
     def lexicon(self) -> Dictionary:
         return Dictionary(self.table("polarity_lexicon"))
@@ -111,8 +120,11 @@ class Snapshot:
                 homes[name].adopt(self.location(name))
         return locations
 
+    def _size(self, name: str) -> int:
+        return self.folder.size(f"{name}.parquet")
+
     def _spread(self, rows: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
-        size = self.folder.size(f"{name}.parquet")
+        size = self._size(name)
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
         if tasks < 2 * (1 + size // _SMALLEST_SPLIT_BYTES):
             return rows

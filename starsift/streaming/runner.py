@@ -25,7 +25,7 @@ class Progress:
 
     With `every`, such as '1 hour', it looks for input at that interval until it is stopped.
     Without, it takes what is there and ends. `state_partitions` is fixed at the first start and
-    defaults to the cores of the cluster.
+    defaults to the session's shuffle partitions.
     """
 
     checkpoint: str
@@ -66,8 +66,9 @@ def start(
         .option("checkpointLocation", progress.checkpoint)
         .trigger(**trigger)
     )
-    partitions = progress.state_partitions or spark.sparkContext.defaultParallelism
-    settings = {**_LARGE_STATE, "spark.sql.shuffle.partitions": str(partitions)}
+    settings = dict(_LARGE_STATE)
+    if progress.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(progress.state_partitions)
     with _changed(spark, settings if stateful else {}):
         return writer.start()
 
