@@ -3,15 +3,30 @@
 The folder holds `documents`, `labels`, `embeddings` and `pages`, each as `<name>.parquet`.
 """
 
+import os
 from fractions import Fraction
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import exact_dedup, jaccard, mixing, top_k, warc
+from starsift.llm import (
+    exact_dedup,
+    jaccard,
+    language_model,
+    line_dedup,
+    mixing,
+    pieces,
+    suffix_dedup,
+    top_k,
+    toxicity,
+    warc,
+)
 from starsift.llm.frames import word_count
+from starsift.llm.piece_model import PieceModel
 from starsift.sources.scratch import new_folder
 
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 COPIES_BUT_FOR_SPACING = exact_dedup.CopyRule(exact_dedup.without_white_space, prefer=F.length)
 
@@ -33,6 +48,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses and keeps when every repeated string of 400 bytes is cut out."""
+    return suffix_dedup.remove_repeats(_documents(spark, folder), length=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, in up to three passes."""
     docs = _documents(spark, folder).select("doc_id", "source", word_count().alias("words"))
@@ -47,12 +73,45 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out third."""
+    score = toxicity_model(spark, folder).score().alias("score")
+    scored = _documents(spark, folder).select("doc_id", _in_fold(1, 3).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group, where a Jaccard index of 0.85 on four-word shingles links two."""
     similarity = jaccard.Similarity(width=4, threshold=Fraction(85, 100))
     return jaccard.near_copy_groups(_documents(spark, folder), similarity)
 
 
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    return encode_and_check(_documents(spark, folder))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under models that never saw the held-out seventh."""
+    docs, held_out = _documents(spark, folder), _in_fold(2, 7)
+    model = language_model.train_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that came before in the corpus, exactly or nearly."""
+    return line_dedup.remove_repeated_lines(_documents(spark, folder))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, storing a repeated payload once, and describe what reads back."""
     location = new_folder(spark, "web-archive").location
@@ -60,6 +119,32 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.describe_records(warc.read_archives(spark, location)).drop("url")
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier that the folder's labels give, but for those of the held-out third."""
+    labels = _table(spark, folder, "labels").where(~_in_fold(1, 3))
+    return toxicity.train_toxicity(_table(spark, folder, "documents"), labels)
+
+
+def encode_and_check(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Per row: `doc_id`, `n_tokens`, `token_ids` and `round_trip`.
+
+    The vocabulary is by default the one in the folder that the variable `TOKENIZER_DIR` names.
+    """
+    model = PieceModel.load(model_path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+    encoded = pieces.encode(docs.select("doc_id", "text"), model)
+    return pieces.decode(encoded, model, "decoded").select(
+        "doc_id",
+        F.zeroifnull(F.array_size("token_ids")).cast("long").alias("n_tokens"),
+        "token_ids",
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of a document's id puts it in this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
