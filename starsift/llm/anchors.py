@@ -11,21 +11,20 @@ import numpy as np
 from starsift.llm.arrays import owners, ranges, run_heads, scramble
 
 _WINDOWS_IN_CACHE = 1 << 15
-_LONGEST_RUN = 1024
 
 
 class Runs(NamedTuple):
-    """Runs of consecutive windows with one anchor. Only one that `recurs` can repeat itself."""
+    """The bytes of consecutive windows with one anchor. Only a run that `recurs` can repeat itself."""
 
     text_no: np.ndarray
     start: np.ndarray
-    windows: np.ndarray
+    end: np.ndarray
     anchor: np.ndarray
     recurs: np.ndarray
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Runs:
-    """Cut all windows of texts that are laid end to end into runs."""
+    """Cut all windows of texts that are laid end to end into runs of at most `window`."""
     count = max(len(data) - window + 1, 0)
     limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])
     heads = np.zeros(len(data) + 1, bool)
@@ -45,12 +44,13 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -
     starts = np.flatnonzero(heads[:count])
     lengths = np.diff(starts, append=count)
     texts = np.searchsorted(offsets, starts, "right") - 1
-    parts = -(-lengths // _LONGEST_RUN) * (starts < limits[texts])
-    run, skipped = owners(parts), ranges(0, parts) * _LONGEST_RUN
+    parts = -(-lengths // window) * (starts < limits[texts])
+    run, skipped = owners(parts), ranges(0, parts) * window
+    in_text = (starts - offsets[texts])[run] + skipped
     return Runs(
         texts[run],
-        (starts - offsets[texts])[run] + skipped,
-        np.minimum(lengths[run] - skipped, _LONGEST_RUN),
+        in_text,
+        in_text + np.minimum(lengths[run] - skipped, window) + window - 1,
         np.concatenate(anchors)[run].view(np.int64),
         np.concatenate(recurs)[run],
     )
@@ -63,9 +63,9 @@ def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     hashes = scramble(words << np.uint64(64 - 8 * covered))
     while covered < gram:
         step = min(covered, gram - covered)
-        longer = hashes[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, covered, 1 << 64))
+        longer = hashes[:-step] * np.uint64(0xD6E8FEB86659FD93)
         longer += hashes[step:]
-        hashes, covered = longer, covered + step
+        hashes, covered = scramble(longer), covered + step
     return hashes
 
 

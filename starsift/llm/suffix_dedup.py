@@ -6,9 +6,9 @@ pieces of text that hold some hundred suffixes each. A bucket of one piece has n
 is skipped. A task sorts its buckets one bounded block at a time, with `suffix_sort`, and marks the
 neighbours that agree on `length` bytes. The result is exact.
 
-A bucket that a popular passage overfills is not sorted as it is. Its pieces are treated as a corpus
-of their own: equal ones collapse, and the rest are bucketed again by longer grams, in the end by the
-whole passage.
+A bucket that a popular passage overfills is salted into parts, and sorting a part works as a
+combiner: it marks the repeats within the part and hands on one copy of each distinct passage. These
+are bucketed again by longer grams, in the end by the whole passage, until no bucket is overfull.
 
 Odd input: texts are UTF-8 bytes, and null is empty. One shorter than `length` stays whole, even if
 it has copies. Texts are searched whole, however long; a passage may repeat within one, overlapping
@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.llm import arrays
 from starsift.llm.anchors import anchor_runs
@@ -35,8 +36,12 @@ BUCKET_BYTES = 1 << 20
 
 _BLOCK_BYTES = 256 << 10
 _TASK_BYTES = 16 << 20
-_RUN_FIELDS = ("start", "windows", "anchor", "recurs")
-_RUNS = "array<struct<start long, windows long, anchor long, recurs boolean>>"
+_RUNS = "array<struct<start long, end long, anchor long, recurs boolean>>"
+_PIECES = "key binary, start long, bucket long, crowded boolean, content binary"
+_OUTCOME = pa.schema(
+    {"key": pa.binary(), "start": pa.int64(), "end": pa.int64()}
+    | {"anchor": pa.int64(), "recurs": pa.bool_(), "content": pa.binary()}
+)
 _SPANS = "array<struct<start long, end long>>"
 
 Batches = Iterable[pa.RecordBatch]
@@ -48,8 +53,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_bytes: int = BUCKE
     A span has the offsets `start` and `end`, from 0 and without the end. It may cut a character.
     """
     texts = docs.select("doc_id", content_key(text_bytes()).alias("key"), text_bytes().alias("content"))
-    grams = sorted({max(1, length // 4), max(1, length - 16), length})
-    spans = _merged(_repeated_spans(texts.drop("doc_id"), length, grams, bucket_bytes))
+    spans = _merged(_repeated_spans(texts.drop("doc_id"), length, max(bucket_bytes, 4 * length)))
     spans = counted(spans, "repeated-spans", F.size("spans"))
     return (
         texts.join(spans.lookup, "key", "left")
@@ -58,54 +62,47 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_bytes: int = BUCKE
     )
 
 
-def _repeated_spans(texts: DataFrame, length: int, grams: list[int], bucket_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """`key`, `start` and `end` of spans, which may overlap, in rows of `key` and `content`."""
-    gram, *longer_grams = grams
     texts = texts.where(F.length("content") >= length)
     distinct = (
-        texts.mapInArrow(partial(_find_runs, length, gram), f"key binary, end long, runs {_RUNS}")
+        texts.mapInArrow(partial(_find_runs, length), f"key binary, end long, runs {_RUNS}")
         .groupBy("key", "end")
         .agg(F.count("*").alias("copies"), F.min("runs").alias("runs"))
     )
     distinct = materialize(distinct, "anchor-runs")
-    copied = distinct.where("copies > 1").select("key", F.lit(0).alias("start"), "end")
-
-    runs = distinct.select("key", F.inline("runs")).withColumn("bytes", F.col("windows") + length - 1)
-    crowded = (F.sum("bytes") > bucket_bytes) & F.lit(bool(longer_grams))
-    buckets = (
-        runs.groupBy("anchor")
-        .agg(((F.count("*") > 1) | F.max("recurs")).alias("shared"), crowded.alias("crowded"))
-        .where("shared")
-    )
+    spans = distinct.where("copies > 1").select("key", F.lit(0).alias("start"), "end")
+
     wanted = (
-        runs.join(buckets, "anchor")
+        _bucketed(distinct.select("key", F.inline("runs")), bucket_bytes)
         .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "bytes", "anchor", "crowded")).alias("runs"))
-    )
-    pieces = (
-        texts.dropDuplicates(["key"])
-        .join(wanted, "key")
-        .mapInArrow(_cut_pieces, "key binary, start long, anchor long, crowded boolean, content binary")
+        .agg(F.collect_list(F.struct("start", "end", "bucket", "crowded")).alias("runs"))
     )
-    pieces, totals = stage(pieces, "pieces", bytes=F.sum(F.length("content")), crowded=F.max("crowded"))
-
-    spans = copied.union(
-        pieces.where("NOT crowded")
-        .repartition(text_tasks(pieces, totals["bytes"] or 0, _TASK_BYTES), "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_mark_repeats, length), "key binary, start long, end long")
-    )
-    if not totals["crowded"]:
-        return spans
-    places = pieces.where("crowded").select(
-        F.col("key").alias("owner"),
-        F.col("start").alias("offset"),
-        content_key(F.col("content")).alias("key"),
-        "content",
+    pieces = texts.dropDuplicates(["key"]).join(wanted, "key").mapInArrow(_cut_pieces, _PIECES)
+    size = F.coalesce(F.sum(F.length("content")), F.lit(0))
+    pieces, totals = stage(pieces, "pieces", bytes=size)
+
+    gram = max(1, length - 16)
+    while totals["bytes"]:
+        outcome = (
+            pieces.repartition(text_tasks(pieces, totals["bytes"], _TASK_BYTES), "bucket")
+            .sortWithinPartitions("bucket")
+            .mapInArrow(partial(_sort_blocks, length, gram), from_arrow_schema(_OUTCOME))
+        )
+        outcome, totals = stage(outcome, "sorted-buckets", bytes=size)
+        spans = spans.union(outcome.where("anchor IS NULL").select("key", "start", "end"))
+        pieces, gram = _bucketed(outcome.where("anchor IS NOT NULL"), bucket_bytes), length
+    return spans
+
+
+def _bucketed(runs: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The runs that may hold a repeat, with their `bucket` and whether it is part of a `crowded` one."""
+    parts = F.ceil(F.sum(F.col("end") - F.col("start")) / bucket_bytes).alias("parts")
+    shared = ((F.count("*") > 1) | F.max("recurs")).alias("shared")
+    part = F.pmod(F.xxhash64("key", "start"), "parts")
+    return runs.join(runs.groupBy("anchor").agg(parts, shared).where("shared"), "anchor").withColumns(
+        {"bucket": F.xxhash64("anchor", part), "crowded": F.col("parts") > 1}
     )
-    inner = _merged(_repeated_spans(places.select("key", "content"), length, longer_grams, bucket_bytes))
-    placed = places.join(inner, "key").select("owner", "offset", F.inline("spans"))
-    return spans.union(placed.selectExpr("owner", "offset + start", "offset + end"))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -122,11 +119,11 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-def _find_runs(length: int, gram: int, batches: Batches) -> Batches:
+def _find_runs(length: int, batches: Batches) -> Batches:
     for batch in arrays.sliced(batches, "content"):
         data, offsets = arrays.flat_bytes(batch["content"])
-        runs = anchor_runs(data, offsets, length, gram)
-        fields = pa.StructArray.from_arrays([getattr(runs, name) for name in _RUN_FIELDS], _RUN_FIELDS)
+        runs = anchor_runs(data, offsets, length, gram=max(1, length // 4))
+        fields = pa.StructArray.from_arrays(runs[1:], runs._fields[1:])
         by_text = arrays.offsets_of(np.bincount(runs.text_no, minlength=batch.num_rows))
         columns = [batch["key"], np.diff(offsets), arrays.lists(fields, by_text)]
         yield pa.record_batch(columns, ["key", "end", "runs"])
@@ -136,54 +133,85 @@ def _cut_pieces(batches: Batches) -> Batches:
     for batch in arrays.sliced(batches, "content"):
         data, offsets = arrays.flat_bytes(batch["content"])
         texts, runs = arrays.owners(arrays.lengths_of(batch["runs"])), batch["runs"].flatten()
-        starts = offsets[texts] + runs.field("start").to_numpy()
+        starts, ends = (offsets[texts] + runs.field(name).to_numpy() for name in ("start", "end"))
         # Neighbours overlap, and so compress well side by side.
-        order, sizes = np.argsort(starts), runs.field("bytes").to_numpy()
-        for part in arrays.stretches(sizes[order], _BLOCK_BYTES):
+        order = np.argsort(starts)
+        for part in arrays.stretches((ends - starts)[order], _BLOCK_BYTES):
             chosen = order[part]
-            columns = {name: runs.field(name).take(chosen) for name in ("start", "anchor", "crowded")}
-            content = data[arrays.ranges(starts[chosen], sizes[chosen])]
-            columns["content"] = arrays.binaries(content, arrays.offsets_of(sizes[chosen]))
+            columns = {name: runs.field(name).take(chosen) for name in ("start", "bucket", "crowded")}
+            columns["content"] = arrays.binaries(*_excerpts(data, starts[chosen], ends[chosen]))
             yield pa.record_batch({"key": batch["key"].take(texts[chosen])} | columns)
 
 
+def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    return data[arrays.ranges(starts, ends - starts)], arrays.offsets_of(ends - starts)
+
+
 def _blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Pieces that come sorted by anchor, in blocks of whole buckets."""
+    """Pieces that come sorted by bucket, in blocks of whole buckets."""
     held = []
     for batch in arrays.sliced(batches, "content", _BLOCK_BYTES):
         block = pa.concat_batches([*held, batch])
-        anchors = block["anchor"].to_numpy()
-        finished = int(np.searchsorted(anchors, anchors[-1]))
+        buckets = block["bucket"].to_numpy()
+        finished = int(np.searchsorted(buckets, buckets[-1]))
         held = [block[finished:]]
         if finished:
             yield block[:finished]
     yield from held
 
 
-def _mark_repeats(length: int, batches: Batches) -> Batches:
+def _sort_blocks(length: int, next_gram: int, batches: Batches) -> Batches:
+    """The repeated spans of each block, and the pieces, with an anchor, that it hands on."""
     for block in _blocks(batches):
         encoded = block["content"].dictionary_encode()
         kinds, (data, offsets) = encoded.indices.to_numpy(), arrays.flat_bytes(encoded.dictionary)
         windows = np.diff(offsets) - length + 1
         suffixes = arrays.ranges(offsets[:-1], windows)
-
-        repeats = np.zeros(len(data), bool)
+        crowded = np.bincount(kinds, block["crowded"].to_numpy(zero_copy_only=False)) > 0
+        repeats, goes_on = np.zeros((2, len(data)), bool)
         repeats[suffixes] = np.repeat(np.bincount(kinds) > 1, windows)
+        goes_on[suffixes] = np.repeat(crowded, windows)
+
         sorter = SuffixSorter(data, length)
         for order in sorter.buckets(suffixes):
             pairs = sorter.agreeing(order[:-1], order[1:])
             repeats[order[pairs]] = repeats[order[pairs + 1]] = True
+            if crowded.any() and len(order):
+                firsts = np.minimum.reduceat(order, np.delete(np.arange(len(order)), pairs + 1))
+                firsts = firsts[goes_on[firsts]]
+                goes_on[order], goes_on[firsts] = False, True
+
+        shifts = block["start"].to_numpy() - offsets[kinds]
+
+        def outcome(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, **piece) -> pa.RecordBatch:
+            place = [block["key"].take(rows), starts + shifts[rows], ends + shifts[rows]]
+            rest = [piece.get(name, pa.nulls(len(rows))) for name in _OUTCOME.names[len(place) :]]
+            return pa.record_batch([*place, *rest], _OUTCOME)
 
-        heads = arrays.run_heads(repeats)
-        heads[offsets[:-1]] = True
-        edges = np.append(np.flatnonzero(heads), len(data))
-        marked = np.flatnonzero(repeats[edges[:-1]])
-        by_kind = np.searchsorted(edges[marked], offsets)
+        starts, ends = _covered(repeats, offsets, length)
+        by_kind = np.searchsorted(starts, offsets)
         counts = np.diff(by_kind)[kinds]
-        rows, spans = arrays.owners(counts), marked[arrays.ranges(by_kind[kinds], counts)]
-        shift = (block["start"].to_numpy() - offsets[kinds])[rows]
-        columns = [block["key"].take(rows), edges[spans] + shift, edges[spans + 1] + shift + length - 1]
-        yield pa.record_batch(columns, ["key", "start", "end"])
+        spans = arrays.ranges(by_kind[kinds], counts)
+        yield outcome(arrays.owners(counts), starts[spans], ends[spans])
+
+        if crowded.any():
+            left, right = _covered(goes_on, offsets, length)
+            runs = anchor_runs(*_excerpts(data, left, right), length, next_gram)
+            starts, ends = left[runs.text_no] + runs.start, left[runs.text_no] + runs.end
+            rows = np.unique(kinds, return_index=True)[1][np.searchsorted(offsets, starts, "right") - 1]
+            for part in arrays.stretches(ends - starts, _BLOCK_BYTES):
+                content = arrays.binaries(*_excerpts(data, starts[part], ends[part]))
+                piece = {"anchor": runs.anchor[part], "recurs": runs.recurs[part], "content": content}
+                yield outcome(rows[part], starts[part], ends[part], **piece)
+
+
+def _covered(marked: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the bytes of each run of marked windows start and end, piece by piece."""
+    heads = arrays.run_heads(marked)
+    heads[offsets[:-1]] = True
+    edges = np.append(np.flatnonzero(heads), len(marked))
+    runs = np.flatnonzero(marked[edges[:-1]])
+    return edges[runs], edges[runs + 1] + length - 1
 
 
 def _cut_out(batches: Batches) -> Batches:

@@ -58,6 +58,7 @@ def corpus(length: int) -> list[tuple]:
     texts += [edited(prose(501, 600), seed, 2) for seed in range(6)]
     texts += [f"1{exact}é", f"2{exact}è", f"3{short}4", f"5{short}6", short, short]
     texts += [split[:5], split[5:], split, "z" * length, "y" * (length + 1), "no " * 30_000]
+    texts += [f"{prose(seed, 3)} {'again ' * (70 + seed)}" for seed in range(60)]
     texts += [f"{prose(502, 90)}|{prose(503, 40)}|{prose(502, 90)}"]
     return [*enumerate(texts), *odd_rows()]
 
