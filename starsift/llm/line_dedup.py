@@ -1,9 +1,10 @@
 """Removing lines that recur, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
-A line is normalised to its lower-case runs of letters and digits, and its SimHash has one vote per
-distinct word. Two lines are linked if their SimHashes differ in at most `max_bits` bits and their
-normalised forms reach an edit similarity of `similarity`. Of each connected group, the occurrence
-with the least document id and line number stays.
+A line is normalised to its lower-case runs of letters and digits, and each distinct word votes
+for its SimHash with its length, so the short words that all lines share count little. Two lines are
+linked if their SimHashes differ in at most `max_bits` bits and their normalised forms reach an edit
+similarity of `similarity`. Of each connected group, the occurrence with the least document id and
+line number stays.
 
 Cut into `max_bits + n` blocks, two such SimHashes agree on at least n blocks, so joining on every
 choice of n blocks finds all pairs (Manku, Jain and Das Sarma, WWW 2007). More lines get more blocks,
@@ -19,13 +20,13 @@ whatever their names.
 
 import math
 from fractions import Fraction
-from functools import partial, reduce
-from itertools import combinations
+from functools import partial
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.frames import Counted, counted, document_key, whole_text
+from starsift.llm.frames import Counted, counted, document_key, salt, whole_text
 from starsift.llm.linking import WORST_RANK, linked_groups, with_root
 
 _BITS = 64
@@ -50,6 +51,15 @@ def remove_repeated_lines(
         (WORST_RANK - F.floor(F.log2("copies"))).alias("rank"),
     )
 
+    # A bucket of two tells their distance by itself, so chance meetings go no further.
+    promising = (
+        entries.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.bit_count(F.bit_xor("traits.simhash")).alias("apart"))
+        .where(f"size > 2 OR size = 2 AND apart <= {max_bits}")
+    )
+    promising = counted(promising.select("bucket"), "promising-buckets")
+    entries = counted(entries.join(promising.lookup, "bucket", "left_semi"), "line-entries").rows
+
     def compatible(a: Column, b: Column) -> Column:
         close = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= max_bits
         gap = F.abs(a["length"] - b["length"])
@@ -90,33 +100,31 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
             F.array_distinct("words").alias("voters"),
         )
         .withColumn("word", F.explode_outer("voters"))
-        .withColumn("vote", F.xxhash64("word"))
+        .withColumns({"vote": F.xxhash64("word"), "weight": F.octet_length("word")})
     )
     # One sum counts the votes for two bits, in its lower and its upper half.
     half = _BITS // 2
     lanes = [
-        F.sum(F.shiftrightunsigned("vote", bit).bitwiseAND(1 << half | 1)).alias(f"lane_{bit}")
-        for bit in range(half)
+        F.sum(F.shiftrightunsigned("vote", bit).bitwiseAND(1 << half | 1) * F.col("weight"))
+        for bit in reversed(range(half))
     ]
-    set_bits = (
-        F.shiftleft((count * 2 > F.col("votes")).cast("long"), place)
-        for bit in range(half)
-        for place, count in (
-            (bit, F.col(f"lane_{bit}").bitwiseAND((1 << half) - 1)),
-            (bit + half, F.shiftright(f"lane_{bit}", half)),
-        )
-    )
+
+    def append_majorities(bits: Column, lane: Column) -> Column:
+        halves = lane.bitwiseAND((1 << half) - 1), F.shiftright(lane, half)
+        lower, upper = ((2 * ayes > F.col("votes")).cast("long") for ayes in halves)
+        return F.shiftleft(bits, 1).bitwiseOR(lower).bitwiseOR(F.shiftleft(upper, half))
+
     document = F.struct("unnamed", "doc_id", "text_hash").alias("document")
     return (
         votes.groupBy("unnamed", "doc_id", "text_hash", "line_no", "key", "check", "length")
-        .agg(F.count("word").alias("votes"), *lanes)
+        .agg(F.sum("weight").alias("votes"), F.array(lanes).alias("lanes"))
         .where("votes > 0")
         .select(
             F.struct(document, "line_no").alias("place"),
             "key",
             "check",
             "length",
-            reduce(lambda bits, bit: bits.bitwiseOR(bit), set_bits).alias("simhash"),
+            F.aggregate("lanes", F.lit(0).cast("long"), append_majorities).alias("simhash"),
         )
     )
 
@@ -134,10 +142,16 @@ def _block_keys(simhash: Column, max_bits: int, lines: int) -> Column:
     needed_bits = min(math.log2(lines + 1) + 2, _BITS * 2 / 3)
     agreeing = max(1, math.ceil(max_bits * needed_bits / (_BITS - needed_bits)))
     count = max_bits + agreeing
-    blocks = [sum(1 << bit for bit in range(first, _BITS, count)) for first in range(count)]
-    masks = (sum(chosen) for chosen in combinations(blocks, agreeing))
-    signed = (F.lit(mask - (mask >> _BITS - 1 << _BITS)) for mask in masks)
-    return F.array(*(F.xxhash64(mask, simhash.bitwiseAND(mask)) for mask in signed))
+    edges = [block * _BITS // count for block in range(count + 1)]
+
+    def key(choice_no: int, blocks: tuple[tuple[int, int], ...]) -> Column:
+        packed = F.lit(choice_no).cast("long")
+        for start, end in blocks:
+            block = F.shiftrightunsigned(F.shiftleft(simhash, start), _BITS - (end - start))
+            packed = F.shiftleft(packed, end - start).bitwiseOR(block)
+        return packed
+
+    return F.array(*(key(*choice) for choice in enumerate(combinations(pairwise(edges), agreeing))))
 
 
 def _allowed_edits(length_a: Column, length_b: Column, similarity: Fraction) -> Column:
@@ -177,9 +191,12 @@ def _similar(a: Column, b: Column, similarity: Fraction) -> Column:
             return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
 
         def add(total: Column, number: Column) -> Column:
-            return total + F.levenshtein(segment(a, sizes["a"], number), segment(b, sizes["b"], number))
+            both = segment(a, sizes["a"], number), segment(b, sizes["b"], number)
+            within = F.call_function("levenshtein", *both, (4 * sizes["segments"]).cast("int"))
+            # Beyond its threshold the distance is -1, which the mask turns into too much.
+            return total + within.cast("long").bitwiseAND((1 << 32) - 1)
 
-        return F.aggregate(F.sequence(F.lit(1), sizes["segments"]), F.lit(0), add)
+        return F.aggregate(F.sequence(F.lit(1), sizes["segments"]), F.lit(0).cast("long"), add)
 
     lengths = (F.length(text).cast("long").alias(name) for name, text in (("a", a), ("b", b)))
     by_segments = F.transform(F.array(F.struct(*lengths, segments.alias("segments"))), distances)[0]
@@ -191,8 +208,14 @@ def _removals(occurrences: DataFrame, lines: DataFrame, roots: Counted) -> Count
     linked = Counted(roots.rows.select(F.explode(F.array("node", "root")).alias("node")), 2 * roots.count)
     recurring = lines.where("copies = 1").join(linked.lookup, "node", "left_semi")
     recurring = with_root(recurring.unionByName(lines.where("copies > 1")), roots, "node", "root")
-    firsts = recurring.groupBy("root").agg(F.min("first").alias("kept"))
-    kept = counted(recurring.join(firsts, "root").select("key", "check", "kept"), "kept-lines")
+    recurring = recurring.withColumn("salt", salt("node"))
+    firsts = (
+        recurring.groupBy("root")
+        .agg(F.min("first").alias("kept"), F.collect_set("salt").alias("salts"))
+        .select("root", "kept", F.explode("salts").alias("salt"))
+    )
+    kept = recurring.join(firsts, ["root", "salt"]).select("key", "check", "kept")
+    kept = counted(kept, "kept-lines")
     removals = (
         occurrences.join(kept.lookup, ["key", "check"])
         .where("place != kept")

@@ -42,8 +42,12 @@ def brute_force(spark, rows, max_bits) -> tuple[Counter, int]:
     forms = sorted({normalised(line) for lines in split for line in lines} - {""})
     words = spark.createDataFrame([(w,) for w in {w for f in forms for w in f.split()}], "w string")
     hashes = dict(words.select("w", F.xxhash64("w")).collect())
-    votes = (np.array([hashes[word] for word in set(form.split())])[:, None] for form in forms)
-    simhashes = [(vote >> np.arange(64) & 1).mean(axis=0) > 0.5 for vote in votes]
+
+    def simhash(distinct: set[str]) -> np.ndarray:
+        bits = np.array([hashes[word] for word in distinct])[:, None] >> np.arange(64) & 1
+        return [len(word.encode()) for word in distinct] @ (2 * bits - 1) > 0
+
+    simhashes = [simhash(set(form.split())) for form in forms]
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(forms), 2)
