@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift import queries, schemas
 from starsift.errors import JobError
 from starsift.locations import Locations
-from starsift.operators.scoring import answer_requests, request_corpus
+from starsift.operators.dictionary import Dictionary
+from starsift.operators.scoring import answer_requests
 from starsift.plans.ingest import ingest
 from starsift.plans.load import load, publish, unloaded_records
 from starsift.plans.maintenance import backfill, rescore_table
@@ -25,7 +26,7 @@ from starsift.plans.train import retrain_if_due, train
 from starsift.plans.transform import COUNTS, transform
 from starsift.session import get_session
 from starsift.sources.batch_sink import folder_sink
-from starsift.sources.lookups import Lookups
+from starsift.sources.lookups import Lookups, read_stop_words
 from starsift.sources.models import ModelStore
 from starsift.sources.review_table import ReviewTable
 from starsift.streaming.ingest import start_ingest
@@ -70,7 +71,8 @@ class Commands:
         """Tune, evaluate and save a model."""
 
         def start() -> None:
-            train(self.spark, self._locations, self._lookups.stop_words, self.options.limit)
+            stop_words = Dictionary(read_stop_words(self.spark, self.options.stop_words))
+            train(self.spark, self._locations, stop_words, self.options.limit)
 
         if self.options.if_due:
             retrain_if_due(self.spark, self._locations, start)
@@ -80,8 +82,7 @@ class Commands:
     def score(self) -> None:
         """Answer the requests in a Parquet table with the current model."""
         requests = self._read(self.options.requests, schemas.SCORE_REQUEST)
-        stop_words = self._lookups.stop_words
-        score_requests(requests, self._locations.models, stop_words, self.options.output)
+        score_requests(requests, self._locations.models, self.options.output)
 
     def classify(self) -> None:
         """Print the current model's verdict on the given texts, or on the lines of stdin."""
@@ -89,7 +90,7 @@ class Commands:
         schema = {"request_id": "bigint", "request_text": "string"}
         requests = schemas.local_rows(self.spark, schema, list(enumerate(texts)))
         model = ModelStore(self.spark, self._locations.models).current()
-        answers = answer_requests(request_corpus(requests, self._lookups.stop_words), model)
+        answers = answer_requests(requests, model)
         for text, answer in zip(texts, sorted(answers.collect())):
             verdict = f"{answer.sentiment}\t{answer.confidence:.2f}" if answer.sentiment else "-\t-"
             print(f"{verdict}\t{text}")
@@ -109,9 +110,7 @@ class Commands:
         """Answer requests as their Parquet files arrive, always with the newest model."""
         reader = self.spark.readStream.schema(schemas.ddl(schemas.SCORE_REQUEST))
         requests, output = reader.parquet(self.options.requests), self.options.output
-        start_live_scoring(
-            requests, self._locations, self._lookups, output, self._progress
-        ).awaitTermination()
+        start_live_scoring(requests, self._locations, output, self._progress).awaitTermination()
 
     def backfill(self) -> None:
         """Rebuild the table from a Parquet table of raw records."""
@@ -120,10 +119,10 @@ class Commands:
 
     def rescore(self) -> None:
         """Recompute the polarity and labels of the whole table with the given lexicon."""
-        rescore_table(self.spark, self._locations, self._lookups.lexicon)
+        rescore_table(self.spark, self._locations, self._lookups)
 
     def compact(self) -> None:
-        """Merge all upserts into the table, and print the folders that may then be deleted."""
+        """Gather the table in one folder, and print the folders that may then be deleted."""
         for location in ReviewTable(self.spark, self._locations.table).compact():
             print(location)
 
@@ -143,7 +142,8 @@ class Commands:
     @cached_property
     def _lookups(self) -> Lookups:
         options = self.options
-        return Lookups.load(self.spark, options.countries, options.lexicon, options.stop_words)
+        tables = options.countries, options.lexicon, options.stop_words
+        return Lookups.load(self.spark, *tables, options.full_rules)
 
     @property
     def _progress(self) -> Progress:
@@ -162,6 +162,9 @@ def build_parser() -> argparse.ArgumentParser:
         deployment.add_argument(f"--{field.name}", help=f"instead of ROOT/{field.name}")
     for lookup in ("countries", "lexicon", "stop-words"):
         deployment.add_argument(f"--{lookup}", help="a Parquet table or text file, for the default")
+    deployment.add_argument(
+        "--full-rules", action="store_true", help="score idioms and special phrases too"
+    )
 
     parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")

@@ -1,155 +1,153 @@
 """The default country code table."""
 
 # ISO 3166 codes and the names under which stored reviews have these countries.
-COUNTRY_NAMES = """\
-AD Andorra
-AE United Arab Emirates
-AF Afghanistan
-AG Antigua and Barbuda
-AM Armenia
-AO Angola
-AR Argentina
-AT Austria
-AU Australia
-AZ Azerbaijan
-BA Bosnia and Herzegovina
-BB Barbados
-BD Bangladesh
-BE Belgium
-BG Bulgaria
-BH Bahrain
-BM Bermuda
-BO Bolivia
-BQ Bonaire, Saint Eustatius and Saba
-BR Brazil
-BS Bahamas
-BW Botswana
-BY Belarus
-BZ Belize
-CA Canada
-CD Congo (DRC)
-CH Switzerland
-CI Côte d'Ivoire
-CL Chile
-CM Cameroon
-CN China
-CO Colombia
-CR Costa Rica
-CV Cape Verde
-CW Curacao
-CY Cyprus
-CZ Czech Republic
-DE Germany
-DK Denmark
-DO Dominican Republic
-DZ Algeria
-EC Ecuador
-EE Estonia
-EG Egypt
-ES Spain
-ET Ethiopia
-FI Finland
-FJ Fiji
-FR France
-GB United Kingdom
-GE Georgia
-GF French Guiana
-GG Guernsey
-GH Ghana
-GI Gibraltar
-GR Greece
-GT Guatemala
-GY Guyana
-HK Hong Kong
-HN Honduras
-HR Croatia
-HU Hungary
-ID Indonesia
-IE Ireland
-IL Israel
-IM Isle of Man
-IN India
-IQ Iraq
-IR Iran
-IS Iceland
-IT Italy
-JE Jersey
-JM Jamaica
-JO Jordan
-JP Japan
-KE Kenya
-KG Kyrgyzstan
-KH Cambodia
-KR South Korea
-KW Kuwait
-KZ Kazakhstan
-LA Laos
-LB Lebanon
-LK Sri Lanka
-LT Lithuania
-LU Luxembourg
-LV Latvia
-MA Morocco
-MC Monaco
-MD Moldova
-ME Montenegro
-MG Madagascar
-MK North Macedonia
-MM Myanmar
-MN Mongolia
-MO Macau
-MQ Martinique
-MT Malta
-MU Mauritius
-MV Maldives
-MX Mexico
-MY Malaysia
-NG Nigeria
-NI Nicaragua
-NL Netherlands
-NO Norway
-NP Nepal
-NZ New Zealand
-OM Oman
-PA Panama
-PE Peru
-PG Papua New Guinea
-PH Philippines
-PK Pakistan
-PL Poland
-PR Puerto Rico
-PT Portugal
-PY Paraguay
-QA Qatar
-RO Romania
-RS Serbia
-RU Russia
-RW Rwanda
-SA Saudi Arabia
-SE Sweden
-SG Singapore
-SI Slovenia
-SK Slovakia
-SL Sierra Leone
-SO Somalia
-SR Suriname
-SV El Salvador
-TH Thailand
-TN Tunisia
-TR Turkey
-TT Trinidad and Tobago
-TW Taiwan
-TZ Tanzania
-UA Ukraine
-UG Uganda
-US United States
-UY Uruguay
-VE Venezuela
-VG British Virgin Islands
-VI U.S. Virgin Islands
-VN Vietnam
-ZA South Africa
-ZM Zambia
-"""
-
-COUNTRIES = [tuple(line.split(" ", 1)) for line in COUNTRY_NAMES.splitlines()]
+COUNTRY_NAMES = {
+    "AD": "Andorra",
+    "AE": "United Arab Emirates",
+    "AF": "Afghanistan",
+    "AG": "Antigua and Barbuda",
+    "AM": "Armenia",
+    "AO": "Angola",
+    "AR": "Argentina",
+    "AT": "Austria",
+    "AU": "Australia",
+    "AZ": "Azerbaijan",
+    "BA": "Bosnia and Herzegovina",
+    "BB": "Barbados",
+    "BD": "Bangladesh",
+    "BE": "Belgium",
+    "BG": "Bulgaria",
+    "BH": "Bahrain",
+    "BM": "Bermuda",
+    "BO": "Bolivia",
+    "BQ": "Bonaire, Saint Eustatius and Saba",
+    "BR": "Brazil",
+    "BS": "Bahamas",
+    "BW": "Botswana",
+    "BY": "Belarus",
+    "BZ": "Belize",
+    "CA": "Canada",
+    "CD": "Congo (DRC)",
+    "CH": "Switzerland",
+    "CI": "Côte d'Ivoire",
+    "CL": "Chile",
+    "CM": "Cameroon",
+    "CN": "China",
+    "CO": "Colombia",
+    "CR": "Costa Rica",
+    "CV": "Cape Verde",
+    "CW": "Curacao",
+    "CY": "Cyprus",
+    "CZ": "Czech Republic",
+    "DE": "Germany",
+    "DK": "Denmark",
+    "DO": "Dominican Republic",
+    "DZ": "Algeria",
+    "EC": "Ecuador",
+    "EE": "Estonia",
+    "EG": "Egypt",
+    "ES": "Spain",
+    "ET": "Ethiopia",
+    "FI": "Finland",
+    "FJ": "Fiji",
+    "FR": "France",
+    "GB": "United Kingdom",
+    "GE": "Georgia",
+    "GF": "French Guiana",
+    "GG": "Guernsey",
+    "GH": "Ghana",
+    "GI": "Gibraltar",
+    "GR": "Greece",
+    "GT": "Guatemala",
+    "GY": "Guyana",
+    "HK": "Hong Kong",
+    "HN": "Honduras",
+    "HR": "Croatia",
+    "HU": "Hungary",
+    "ID": "Indonesia",
+    "IE": "Ireland",
+    "IL": "Israel",
+    "IM": "Isle of Man",
+    "IN": "India",
+    "IQ": "Iraq",
+    "IR": "Iran",
+    "IS": "Iceland",
+    "IT": "Italy",
+    "JE": "Jersey",
+    "JM": "Jamaica",
+    "JO": "Jordan",
+    "JP": "Japan",
+    "KE": "Kenya",
+    "KG": "Kyrgyzstan",
+    "KH": "Cambodia",
+    "KR": "South Korea",
+    "KW": "Kuwait",
+    "KZ": "Kazakhstan",
+    "LA": "Laos",
+    "LB": "Lebanon",
+    "LK": "Sri Lanka",
+    "LT": "Lithuania",
+    "LU": "Luxembourg",
+    "LV": "Latvia",
+    "MA": "Morocco",
+    "MC": "Monaco",
+    "MD": "Moldova",
+    "ME": "Montenegro",
+    "MG": "Madagascar",
+    "MK": "North Macedonia",
+    "MM": "Myanmar",
+    "MN": "Mongolia",
+    "MO": "Macau",
+    "MQ": "Martinique",
+    "MT": "Malta",
+    "MU": "Mauritius",
+    "MV": "Maldives",
+    "MX": "Mexico",
+    "MY": "Malaysia",
+    "NG": "Nigeria",
+    "NI": "Nicaragua",
+    "NL": "Netherlands",
+    "NO": "Norway",
+    "NP": "Nepal",
+    "NZ": "New Zealand",
+    "OM": "Oman",
+    "PA": "Panama",
+    "PE": "Peru",
+    "PG": "Papua New Guinea",
+    "PH": "Philippines",
+    "PK": "Pakistan",
+    "PL": "Poland",
+    "PR": "Puerto Rico",
+    "PT": "Portugal",
+    "PY": "Paraguay",
+    "QA": "Qatar",
+    "RO": "Romania",
+    "RS": "Serbia",
+    "RU": "Russia",
+    "RW": "Rwanda",
+    "SA": "Saudi Arabia",
+    "SE": "Sweden",
+    "SG": "Singapore",
+    "SI": "Slovenia",
+    "SK": "Slovakia",
+    "SL": "Sierra Leone",
+    "SO": "Somalia",
+    "SR": "Suriname",
+    "SV": "El Salvador",
+    "TH": "Thailand",
+    "TN": "Tunisia",
+    "TR": "Turkey",
+    "TT": "Trinidad and Tobago",
+    "TW": "Taiwan",
+    "TZ": "Tanzania",
+    "UA": "Ukraine",
+    "UG": "Uganda",
+    "US": "United States",
+    "UY": "Uruguay",
+    "VE": "Venezuela",
+    "VG": "British Virgin Islands",
+    "VI": "U.S. Virgin Islands",
+    "VN": "Vietnam",
+    "ZA": "South Africa",
+    "ZM": "Zambia",
+}

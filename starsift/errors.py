@@ -27,3 +27,10 @@ class ExportMismatchError(JobError):
 
 class LoadFailedError(JobError):
     """The review table couldn't be written, however often it was tried."""
+
+
+def is_unreadable_input(error: BaseException) -> bool:
+    """Whether an error says that what was read is missing or damaged, and not that a job failed."""
+    if isinstance(error, JSONDecodeError | UnicodeDecodeError | FileNotFoundError):
+        return True
+    return "[PATH_NOT_FOUND]" in str(error) or "[FAILED_READ_FILE" in str(error)

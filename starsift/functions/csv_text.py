@@ -42,8 +42,19 @@ def places_in(header: str, wanted: Iterable[Sequence[str]]) -> Column:
     return F.expr(f"array({', '.join(map(place, wanted))})")
 
 
-def field_values(names: Iterable[str], missing: Sequence[str]) -> list[Column]:
-    """The record's `fields` at its `places` as named columns; a missing mark becomes null."""
+def column_name(heading: Column) -> Column:
+    """The column that a heading of a processed file stands for."""
+    return F.replace(F.lower(heading), F.lit(" "), F.lit("_"))
+
+
+def field_at(place: str, missing: Sequence[str]) -> str:
+    """SQL for the one of a record's `fields` at a place; a missing mark becomes null."""
     marks = ", ".join(f"'{mark}'" for mark in missing)
-    fields = {name: f"get(fields, places[{number}])" for number, name in enumerate(names)}
-    return [F.expr(f"if({f} IN ({marks}), NULL, {f}) AS {name}") for name, f in fields.items()]
+    return f"if(get(fields, {place}) IN ({marks}), NULL, get(fields, {place}))"
+
+
+def field_values(names: Iterable[str], missing: Sequence[str]) -> list[Column]:
+    """The record's `fields` at its `places` as named columns."""
+    return [
+        F.expr(f"{field_at(f'places[{n}]', missing)} AS {name}") for n, name in enumerate(names)
+    ]

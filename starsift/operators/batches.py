@@ -30,6 +30,11 @@ def with_position(rows: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Da
     )
 
 
+def with_batch_no(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Add the number, from 1, of the batch of its file that carries each row."""
+    return with_position(rows).withColumn("batch_no", F.expr(f"int(position DIV {batch_size} + 1)"))
+
+
 def json_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Cut each file's rows into batches, with the records of each as a JSON array in `payload`.
 
@@ -42,8 +47,8 @@ def json_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     rows = rows.withColumns({name: iso_seconds(name) for name in DATE_COLUMNS})
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "record")))["record"]
     return (
-        with_position(rows.select("file_name", "line_no", record.alias("record")))
-        .groupBy("file_name", F.expr(f"CAST(position DIV {batch_size} + 1 AS int) AS batch_no"))
+        with_batch_no(rows.select("file_name", "line_no", record.alias("record")), batch_size)
+        .groupBy("file_name", "batch_no")
         .agg(
             F.count("*").cast("int").alias("records"),
             F.min("line_no").alias("first_line"),

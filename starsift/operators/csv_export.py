@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import names_where, unless_absent
-from starsift.operators.joins import per_file
+from starsift.functions.csv_text import column_name
+from starsift.operators.joins import broadcast_if_few
 from starsift.schemas import REVIEW
 from starsift.sources.scratch import stage
 
+_NO_TEXTS = "CAST(array() AS array<string>)"
+
 
 @dataclass(frozen=True)
 class Layouts:
-    """`count` files with their `file_name`, `absent_columns` and number of `records`."""
+    """`count` files with their `file_name`, `absent_columns`, `extra_columns` and `records`."""
 
     files: DataFrame
     count: int
@@ -23,26 +26,39 @@ def file_layouts(rows: DataFrame) -> Layouts:
     """The layouts of the rows' files. A file lacks the columns that all of its rows lack."""
     lacked_by_all = {c: f"every(array_contains(absent_columns, '{c}') IS TRUE)" for c in REVIEW}
     files = rows.groupBy("file_name").agg(
-        F.count("*").alias("records"), names_where(lacked_by_all).alias("absent_columns")
+        F.count("*").alias("records"),
+        names_where(lacked_by_all).alias("absent_columns"),
+        F.expr(f"{_NO_TEXTS} AS extra_columns"),
     )
     files, totals = stage(files, "layouts", count=F.count("*"))
     return Layouts(files, **totals)
 
 
 def with_layout(rows: DataFrame, layouts: Layouts) -> DataFrame:
-    """Give each row the `absent_columns` and `records` of its file."""
-    files = layouts.files.select("file_name", "absent_columns", "records")
-    return rows.drop("absent_columns").join(per_file(files, layouts.count), "file_name")
+    """Give each row the `absent_columns` and `extra_columns` of its file."""
+    if "extra_values" not in rows.columns:
+        rows = rows.withColumn("extra_values", F.expr(_NO_TEXTS))
+    files = layouts.files.select("file_name", "absent_columns", "extra_columns")
+    return rows.drop("absent_columns").join(broadcast_if_few(files, layouts.count), "file_name")
 
 
 def header_line() -> Column:
-    """The header for a file without the `absent_columns`."""
-    return F.concat_ws(",", *(unless_absent(name, _quoted(f"'{name}'")) for name in REVIEW))
+    """The header for a file without the `absent_columns` and with the `extra_columns`.
+
+    An extra column that a reader would take for a review column gets the prefix 'extra_'.
+    """
+
+    def set_apart(heading: Column) -> Column:
+        return F.concat_ws("", F.when(column_name(heading).isin(*REVIEW), "extra_"), heading)
+
+    extra = F.transform(F.transform("extra_columns", set_apart), _quoted)
+    return F.concat_ws(",", *(_if_present(name, F.lit(name)) for name in REVIEW), extra)
 
 
 def record_line() -> Column:
-    """The record of an all-text row, for a file without the `absent_columns`."""
-    return F.concat_ws(",", *(unless_absent(name, _quoted(name)) for name in REVIEW))
+    """The record of an all-text row with its `extra_values`, without the `absent_columns`."""
+    extra = F.transform("extra_values", _quoted)
+    return F.concat_ws(",", *(_if_present(name, F.col(name)) for name in REVIEW), extra)
 
 
 def csv_lines(rows: DataFrame, layouts: Layouts) -> DataFrame:
@@ -70,7 +86,12 @@ def differing_files(written: DataFrame, read_back: DataFrame) -> DataFrame:
     )
 
 
-def _quoted(value: str) -> str:
+def _if_present(name: str, value: Column) -> Column:
+    return F.when(F.array_contains("absent_columns", name), None).otherwise(_quoted(value))
+
+
+def _quoted(value: Column) -> Column:
     # Few values hold a quote, and `contains` finds that out several times faster than `replace`.
-    escaped = f"""if(contains({value}, '"'), replace({value}, '"', '""'), {value})"""
-    return f"""concat_ws('', '"', {escaped}, '"')"""
+    quote = F.lit('"')
+    escaped = F.when(value.contains('"'), F.replace(value, quote, F.lit('""'))).otherwise(value)
+    return F.concat_ws("", quote, escaped, quote)

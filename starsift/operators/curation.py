@@ -13,14 +13,15 @@ MAX_CANDIDATES = 1_000_000
 _DIGITS_BY_PASS = range(3, 64, 3)
 
 
-def training_extract(reviews: DataFrame, limit: int = EXTRACT_ROWS) -> DataFrame:
+def training_extract(reviews: DataFrame, limit: int = EXTRACT_ROWS, *carry: str) -> DataFrame:
     """The training columns of the `limit` reviews with the least ids.
 
     Ids are hashes, so this is a fair sample, and the same one on every run. By itself, Spark would
     send `limit` whole reviews from every task to one. Counts by the ids' leading digits first rule
     out the reviews that can't be among the least.
     """
-    candidates = reviews.select("id", "full_review", "rating", "polarity_score", "sentiment_label")
+    columns = ("id", "full_review", "rating", "polarity_score", "sentiment_label")
+    candidates = reviews.select(*columns, *carry)
     count = candidates.count()
     for digits in _DIGITS_BY_PASS:
         if count <= max(MAX_CANDIDATES, 2 * limit):

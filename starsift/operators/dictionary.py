@@ -3,7 +3,8 @@
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 MAX_LOCAL_ROWS = 500_000
 MAX_LOCAL_BYTES = 64 << 20
@@ -18,9 +19,18 @@ class Dictionary:
     @cached_property
     def local(self) -> pa.Table | None:
         """All rows, or None if they are too many to hand to every task."""
-        table = self._first_rows(MAX_LOCAL_ROWS + 1)
-        is_small = table.num_rows <= MAX_LOCAL_ROWS and table.nbytes <= MAX_LOCAL_BYTES
-        return table if is_small else None
+        sizes = [
+            F.zeroifnull(F.octet_length(name)) if kind == "string" else F.lit(8)
+            for name, kind in self.frame.dtypes
+        ]
+        # The window sees a bounded number of rows, and lets none leave it if they are too large.
+        fits = F.sum(sum(sizes)).over(Window.partitionBy()) <= MAX_LOCAL_BYTES
+        first = self.frame.limit(MAX_LOCAL_ROWS + 1)
+        table = first.select(
+            *(F.when(fits, F.col(c)).alias(c) for c in first.columns), fits
+        ).toArrow()
+        is_small = table.num_rows <= MAX_LOCAL_ROWS and all(table[-1][:1].to_pylist())
+        return table.select(first.columns) if is_small else None
 
     @property
     def is_empty(self) -> bool:
@@ -31,9 +41,6 @@ class Dictionary:
         """The rows, marked for a broadcast if they passed the check."""
         return self.frame if self.local is None else self.frame.hint("broadcast")
 
-    def _first_rows(self, count: int) -> pa.Table:
-        return self.frame.limit(count).toArrow()
-
 
 class FittedDictionary(Dictionary):
     """A dictionary whose rows are in memory already. They go to Spark only if they are joined."""
@@ -46,5 +53,7 @@ class FittedDictionary(Dictionary):
     def frame(self) -> DataFrame:
         return self._spark.createDataFrame(self._table)
 
-    def _first_rows(self, count: int) -> pa.Table:
-        return self._table.slice(0, count)
+    @cached_property
+    def local(self) -> pa.Table | None:
+        is_small = self._table.num_rows <= MAX_LOCAL_ROWS and self._table.nbytes <= MAX_LOCAL_BYTES
+        return self._table if is_small else None

@@ -5,19 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A file's row is a name of at most 255 bytes and a few numbers; a key is sent as an 8-byte hash.
-MAX_BROADCAST_FILES = 500_000
+# A row is an id or a name of at most 255 bytes and a few numbers; a key is sent as an 8-byte hash.
+MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_KEYS = 4_000_000
 
 
-def per_file(files: DataFrame, count: int) -> DataFrame:
-    """At most `count` rows, one per file, ready to be joined to the files' records.
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """At most `count` narrow rows, such as one per file, ready to be joined to a large table.
 
-    If they are too many to broadcast, adaptive execution splits the partition of a dominant file.
+    If they are too many to broadcast, adaptive execution splits the partition of a dominant key.
     """
     if count == 0:
-        return files.limit(0)
-    return F.broadcast(files) if count <= MAX_BROADCAST_FILES else files
+        return rows.limit(0)
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
 def split_by_keys(

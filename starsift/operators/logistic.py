@@ -1,61 +1,48 @@
-"""Class-balanced, L2-penalised logistic regression on TF-IDF features, fitted by MLlib.
+"""Class-balanced, L2-penalised logistic regression on TF-IDF features, many models at once.
 
 Each fit minimises  ½ |w|² + C Σ v ln(1 + exp(-y (w·x + b))),  where v is the row's class weight.
+MLlib would scan the rows once per model and iteration. Here one scan gives every model of a grid
+search its loss and gradient, which a tree of aggregates adds up.
 """
 
+import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.stratify import CLASSES, FoldSizes
-from starsift.operators.terms import Corpus
-from starsift.operators.tfidf import sparse_vector, vector_width
-from starsift.operators.vocabulary import fit_vocabularies
-from starsift.parallel import side_by_side
+from starsift.functions.arrow_text import to_numpy
+from starsift.functions.descent import Descent, descend
+from starsift.operators.training_sets import Features, TrainingSet
+
+log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1000
 
-# Every iteration is a Spark job, so its tasks should be few and well filled.
+# A fit has converged once the gradient bounds its distance from the least objective by this share.
+CONVERGED_GAP = 1e-6
+
 ROWS_PER_TASK = 200_000
-_FEWEST_ROWS_PER_TASK = 30_000
-_TASKS_PER_CORE = 4
+_FEWEST_ROWS_PER_TASK = 3_000
 
 # No step of the tree that sums the gradients takes in more of them than this.
-_FAN_IN = 64
-
-# See `_conditioning_row`.
-_ADDED_VARIANCE = 3e-3
-_CONDITIONING_VALUE = 1e12
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Some folds of a corpus, their rows per class, and the `term` and `idf` fitted on them."""
-
-    folds: tuple[int, ...]
-    class_sizes: tuple[int, ...]
-    vocabulary: pa.Table
-
-    @property
-    def rows(self) -> int:
-        return sum(self.class_sizes)
+_FAN_IN = 16
 
-    @property
-    def tasks(self) -> int:
-        return math.ceil(self.rows / ROWS_PER_TASK)
+# Each model's weights and, last, its intercept, by the numbers of its training set and its C.
+Points = dict[tuple[int, int], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model, with `term`, `idf` and `weight`, and the figures of its fit."""
+    """A fitted model, with `term`, `idf` and `weight`, and the figures of its fit.
+
+    It predicts `correct` of its training rows right, and `correct_elsewhere` of the other rows.
+    """
 
     c_value: float
     terms: pa.Table
@@ -63,10 +50,9 @@ class Fit:
     train_rows: int
     objective: float
     iterations: int
-
-    @property
-    def converged(self) -> bool:
-        return self.iterations < MAX_ITERATIONS
+    converged: bool = True
+    correct: int = 0
+    correct_elsewhere: int = 0
 
     @property
     def penalty(self) -> float:
@@ -77,87 +63,104 @@ class Fit:
         return (self.objective - self.penalty) / self.c_value
 
 
-def training_sets(
-    corpus: Corpus, sizes: FoldSizes, fold_lists: Sequence[Sequence[int]]
-) -> list[TrainingSet]:
-    """One training set per list of folds. The corpus, with `target` and `fold`, is read once."""
-    class_sizes = [
-        tuple(sum(sizes[target][fold] for fold in folds) for target in CLASSES)
-        for folds in fold_lists
-    ]
-    vocabularies = fit_vocabularies(corpus, fold_lists, [sum(of_set) for of_set in class_sizes])
-    return list(map(TrainingSet, map(tuple, fold_lists), class_sizes, vocabularies))
-
-
-def fits_at_once(spark: SparkSession, training_set: TrainingSet) -> int:
-    """How many fits it takes to occupy the cluster. More would only compete for its memory."""
-    return math.ceil(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism / training_set.tasks)
-
-
-def fit_models(corpus: Corpus, training_set: TrainingSet, c_values: Sequence[float]) -> list[Fit]:
-    """Fit every C on a training set in which both classes occur, from features computed once."""
-    spark = corpus.rows.sparkSession
-    class_weights = [training_set.rows / (len(CLASSES) * n) for n in training_set.class_sizes]
-    examples = corpus.rows.where(F.col("fold").isin(*training_set.folds)).select(
-        sparse_vector(corpus, training_set.vocabulary).alias("features"),
-        F.get(F.lit(class_weights), "target").alias("class_weight"),
-        "target",
-    )
-    cores_per_fit = spark.sparkContext.defaultParallelism // len(c_values)
-    tasks = max(training_set.tasks, min(cores_per_fit, training_set.rows // _FEWEST_ROWS_PER_TASK))
-    # The cache keeps its lineage: partitions lost with an executor are computed again.
-    examples = examples.repartition(tasks).union(_conditioning_row(spark, training_set)).persist()
-    try:
-        examples.count()
-        fits = [partial(_fit_one, examples, training_set, c_value) for c_value in c_values]
-        return side_by_side(spark, fits, fits_at_once(spark, training_set))
-    finally:
-        examples.unpersist()
-
-
-def _conditioning_row(spark: SparkSession, training_set: TrainingSet) -> DataFrame:
-    """An example that adds the same variance to all features, and nothing else.
-
-    MLlib always optimises on features divided by their standard deviation. That inflates rare terms
-    and triples the iterations. This row's tiny weight cancels its huge values in the loss, which is
-    linear in them, but not in the variance, which is quadratic.
-
-    It must be added after any shuffle, so that it is the last row of its partition. Rows that
-    followed it in a running variance would lose all precision.
-    """
-    # Adding the id, 0, keeps the long array from being folded into every plan as a literal.
-    value = F.col("id") + _CONDITIONING_VALUE
-    values = F.array_repeat(value, vector_width(training_set.vocabulary))
-    weight = training_set.rows * _ADDED_VARIANCE / _CONDITIONING_VALUE**2
-    return spark.range(1, numPartitions=1).select(array_to_vector(values), F.lit(weight), F.lit(0))
-
-
-def _fit_one(examples: DataFrame, training_set: TrainingSet, c_value: float) -> Fit:
-    # MLlib minimises the objective divided by C and by the sum of the class weights.
-    scale, vocabulary = c_value * training_set.rows, training_set.vocabulary
-    model = LogisticRegression(
-        labelCol="target",
-        weightCol="class_weight",
-        regParam=1 / scale,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=_tolerance(scale),
-        aggregationDepth=max(2, math.ceil(math.log(training_set.tasks, _FAN_IN))),
-    ).fit(examples)
-    weights, summary = model.coefficients.toArray()[: vocabulary.num_rows], model.summary
-    return Fit(
-        c_value=float(c_value),
-        terms=vocabulary.append_column("weight", pa.array(weights)),
-        intercept=model.intercept,
-        train_rows=training_set.rows,
-        objective=summary.objectiveHistory[-1] * scale,
-        iterations=summary.totalIterations,
-    )
-
-
-def _tolerance(scale: float) -> float:
-    """The gradient's length at which a fit stops, well within 0.01% of the least objective.
-
-    The penalty bounds the remaining gap by the squared length times `scale`, C times the rows.
-    """
-    return min(max(0.03 / math.sqrt(scale), 1e-6), 1e-3)
+def fit_models(
+    texts: DataFrame, sets: Sequence[TrainingSet], c_values: Sequence[float]
+) -> list[list[Fit]]:
+    """Fit every C on every training set. Both classes must occur in each."""
+    rows, cores = max(s.rows for s in sets), texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows / ROWS_PER_TASK), min(cores, rows // _FEWEST_ROWS_PER_TASK))
+    examples = texts.select("target", "fold", "term_ids", "counts").coalesce(tasks)
+    models = product(range(len(sets)), range(len(c_values)))
+    descents = {(s, c): _begin(sets[s], c_values[c]) for s, c in models}
+    points, fits = {model: next(descent) for model, descent in descents.items()}, {}
+
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        for (s, c), sums in _summed(examples, tasks, sets, points).items():
+            point, c_value = points.pop((s, c)), float(c_values[c])
+            weights, (loss, correct, elsewhere) = point[:-1], sums[len(point) :]
+            objective = float(np.square(weights).sum() / 2 + c_value * loss)
+            gradient = np.append(weights, 0) + c_value * sums[: len(point)]
+            converged = bool(np.square(gradient).sum() / 2 <= CONVERGED_GAP * objective)
+            if converged or iteration == MAX_ITERATIONS:
+                terms = sets[s].vocabulary.append_column("weight", pa.array(weights))
+                figures = objective, iteration, converged, int(correct), int(elsewhere)
+                fits[s, c] = Fit(c_value, terms, float(point[-1]), sets[s].rows, *figures)
+            else:
+                points[s, c] = descents[s, c].send((objective, gradient))
+        if not points:
+            break
+    if not all(fit.converged for fit in fits.values()):
+        log.warning("Not all fits converged within %d iterations", MAX_ITERATIONS)
+    return [[fits[s, c] for c in range(len(c_values))] for s in range(len(sets))]
+
+
+def with_fitted_margin(
+    texts: DataFrame, by_fold: Mapping[int, tuple[TrainingSet, Fit]]
+) -> DataFrame:
+    """The rows of some folds, each with its `margin` under the fit that is given for its fold."""
+
+    @F.arrow_udf("double")
+    def margin(folds: pa.Array, term_ids: pa.Array, counts: pa.Array) -> pa.Array:
+        margins = np.zeros(len(folds))
+        for fold, (training_set, fit) in by_fold.items():
+            own = to_numpy(folds) == fold
+            features = training_set.features(term_ids.filter(own), counts.filter(own))
+            margins[own] = fit.intercept + features.times(fit.terms["weight"].to_numpy())
+        return pa.array(margins)
+
+    chosen = texts.where(F.col("fold").isin(*by_fold))
+    return chosen.withColumn("margin", margin.asNondeterministic()("fold", "term_ids", "counts"))
+
+
+def _begin(training_set: TrainingSet, c_value: float) -> Descent:
+    # Rows have length 1, so all terms together bend the loss as much as the intercept does alone.
+    bend, width = c_value * training_set.rows / 4, training_set.vocabulary.num_rows
+    return descend(np.zeros(width + 1), np.append(np.full(width, 1 + bend / 100), bend))
+
+
+def _summed(examples: DataFrame, tasks: int, sets: Sequence[TrainingSet], points: Points) -> Points:
+    """For each model: the gradient of its loss, that loss, and its two counts of right answers."""
+    used = {s: sets[s].without_terms() for s, _ in points}
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {model: np.zeros(len(point) + 3) for model, point in points.items()}
+        for batch in batches:
+            targets, folds = to_numpy(batch["target"]), to_numpy(batch["fold"])
+            for s, training_set in used.items():
+                features = training_set.features(batch["term_ids"], batch["counts"])
+                weights = np.take(training_set.class_weights, targets)
+                weights *= np.isin(folds, training_set.folds)
+                for model in (model for model in points if model[0] == s):
+                    sums[model] += _batch_sums(features, targets, weights, points[model])
+        rows = [(*model, total.tobytes()) for model, total in sums.items()]
+        yield pa.record_batch(list(zip(*rows)), ["set_no", "c_no", "sums"])
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        return parts[:1].select(["set_no", "c_no"]).append_column(
+            "sums", [[_total(parts).tobytes()]]
+        )
+
+    schema = "set_no bigint, c_no bigint, sums binary"
+    parts = examples.mapInArrow(measure, schema)
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
+        branches = parts.withColumn("branch", F.pmod(F.xxhash64("sums"), F.lit(tasks)))
+        parts = branches.groupBy("set_no", "c_no", "branch").applyInArrow(add_up, schema)
+    table = parts.toArrow()
+    set_nos, c_nos = table["set_no"].to_numpy(), table["c_no"].to_numpy()
+    return {(s, c): _total(table.filter((set_nos == s) & (c_nos == c))) for s, c in points}
+
+
+def _batch_sums(
+    features: Features, targets: np.ndarray, weights: np.ndarray, point: np.ndarray
+) -> np.ndarray:
+    margins = point[-1] + features.times(point)
+    errors = weights * ((1 + np.tanh(margins / 2)) / 2 - targets)
+    loss = (weights * np.logaddexp(0, (1 - 2 * targets) * margins)).sum()
+    correct = np.bincount(weights == 0, (margins > 0) == targets, 2)
+    return np.append(features.weighted_sum(errors), [errors.sum(), loss, *correct])
+
+
+def _total(parts: pa.Table) -> np.ndarray:
+    """Summed in a fixed order, so that a rerun gives the same last digit."""
+    return sum(map(np.frombuffer, sorted(parts["sums"].to_pylist())))

@@ -10,26 +10,27 @@ from starsift.functions.file_names import export_name, last_segment
 from starsift.functions.numbers import strict_double
 from starsift.operators.columns import with_column_once
 
-# A load with more files than this is noted in several markers of about this size.
-FILES_PER_MARKER = 10_000
+# A marker comes in pages of about this many files at most.
+FILES_PER_PAGE = 10_000
 
 # The members are read as variants, since Spark would otherwise coerce "12" to 12 and 12 to "12".
-_ENVELOPE = (
-    "marker struct<processed_at: variant, total_records: variant, files: variant>, whole boolean"
-)
+_MEMBERS = "processed_at: variant, total_records: variant, page_records: variant, files: variant"
+_ENVELOPE = f"marker struct<{_MEMBERS}>, whole boolean"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def parse_markers(markers: DataFrame) -> DataFrame:
-    """`marker_id`, `files`, `processed_at` and `total_records` of each marker.
+    """`marker_id`, `files`, `processed_at`, `total_records` and `page_records` of each marker.
 
-    A marker is readable if its `files` is a non-empty array of strings; the others get three
-    nulls. A time or total of the wrong form is null and does no further harm.
+    A marker is readable if its `files` is a non-empty array of strings; the others get nulls. A
+    time or count of the wrong form is null and does no further harm.
     """
-    # The parser tolerates cut-off and trailing text. The member after the marker is reached only
-    # if there is neither.
+    # The parser tolerates cut-off and trailing text. Only a single whole value can stand both
+    # before another member of an object and alone in an array.
+    alone = F.json_array_length(F.concat(F.lit("["), "marker_json", F.lit("]"))) == 1
     envelope = F.concat(F.lit('{"marker":'), "marker_json", F.lit(',"whole":true}'))
-    parsed = with_column_once(markers, "parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
+    members = F.when(alone, F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
+    parsed = with_column_once(markers, "parsed", members)
 
     files = _member("files", "ARRAY<STRING>")
     readable = F.col("parsed.whole") & F.forall(files, F.isnotnull)
@@ -39,7 +40,10 @@ def parse_markers(markers: DataFrame) -> DataFrame:
         "marker_id",
         F.when(readable, files).alias("files"),
         F.when(readable & is_time, time.try_cast("timestamp_ntz")).alias("processed_at"),
-        F.when(readable, _member("total_records", "BIGINT")).alias("total_records"),
+        *(
+            F.when(readable, _member(n, "BIGINT")).alias(n)
+            for n in ("total_records", "page_records")
+        ),
     )
 
 
@@ -84,7 +88,10 @@ def listed_reviews(processed: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def reconcile(markers: DataFrame, processed: DataFrame) -> DataFrame:
-    """Set each readable marker's files and total against the processed records that exist."""
+    """Set each readable marker's files and total against the processed records that exist.
+
+    The total of a page of a marker is that of its own files.
+    """
     status = (
         F.when(F.col("files_found") < F.col("files_listed"), "files_missing")
         .when(F.isnull("total_records"), "no_total")
@@ -92,9 +99,10 @@ def reconcile(markers: DataFrame, processed: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        marker_files(markers)
-        .where("readable")
-        .select("marker_id", "total_records", "file_name")
+        parse_markers(markers)
+        .withColumn("total_records", F.coalesce("page_records", "total_records"))
+        .withColumn("path", F.explode("files"))
+        .select("marker_id", "total_records", last_segment("path").alias("file_name"))
         .distinct()
         .join(processed.groupBy("file_name").count(), "file_name", "left")
         .groupBy("marker_id")
@@ -108,12 +116,21 @@ def reconcile(markers: DataFrame, processed: DataFrame) -> DataFrame:
     )
 
 
-def new_markers(loaded: DataFrame, file_count: int, time: datetime) -> DataFrame:
-    """`page` and `marker_json` of the markers for a load, from its files' `path` and `records`."""
-    page = F.pmod(F.xxhash64("path"), F.lit(1 + file_count // FILES_PER_MARKER))
+def new_marker(
+    loaded: DataFrame, file_count: int, total_records: int, run_id: str, time: datetime
+) -> DataFrame:
+    """`page` and `marker_json` of the pages of a load's marker, from `path` and `records` per file.
+
+    Every page names the run, its `total_records` and the number of `pages`.
+    """
+    pages = 1 + file_count // FILES_PER_PAGE
+    run = {"run_id": run_id, "processed_at": time.isoformat(), "total_records": total_records}
     note = F.struct(
-        F.lit(time.isoformat()).alias("processed_at"),
-        F.sum("records").alias("total_records"),
+        *(F.lit(value).alias(name) for name, value in run.items()),
+        "page",
+        F.lit(pages).alias("pages"),
+        F.sum("records").alias("page_records"),
         F.sort_array(F.collect_list("path")).alias("files"),
     )
-    return loaded.groupBy(page.alias("page")).agg(F.to_json(note).alias("marker_json"))
+    paged = loaded.withColumn("page", 1 + F.pmod(F.xxhash64("path"), F.lit(pages)))
+    return paged.groupBy("page").agg(F.to_json(note).alias("marker_json"))

@@ -2,14 +2,13 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import NEGATIVE, POSITIVE
 from starsift.functions.predictions import confidence, prediction, probability, sentiment
 from starsift.functions.text import has_content
-from starsift.operators.dictionary import Dictionary, FittedDictionary
+from starsift.operators.dictionary import Dictionary
 from starsift.operators.terms import Corpus, term_counts
 from starsift.operators.tfidf import features, with_term_sums
 
@@ -18,21 +17,12 @@ EXPLAINING_TERMS = 3
 
 @dataclass(frozen=True)
 class Model:
-    """A sentiment model. `terms` has `model_id`, `term`, `idf` and `weight`."""
+    """All that scoring takes. `terms` has `model_id`, `term`, `idf` and `weight`."""
 
     model_id: int
     intercept: float
     terms: Dictionary
-
-    @classmethod
-    def of_terms(cls, spark: SparkSession, terms: pa.Table, intercept: float) -> "Model":
-        """A model that isn't saved yet, from fitted terms."""
-        return cls(0, intercept, FittedDictionary(spark, numbered_terms(terms, 0)))
-
-
-def numbered_terms(terms: pa.Table, model_id: int) -> pa.Table:
-    """Fitted terms with the id of their model in front."""
-    return terms.add_column(0, "model_id", pa.repeat(model_id, terms.num_rows))
+    stop_words: Dictionary
 
 
 def margin(model_id: Column, intercept: Column) -> Column:
@@ -64,12 +54,12 @@ def review_corpus(reviews: DataFrame, stop_words: Dictionary) -> Corpus:
     return Corpus.of(reviews, ["id"], "full_review", stop_words)
 
 
-def answer_requests(requests: Corpus, model: Model, decimals: int | None = 2) -> DataFrame:
+def answer_requests(requests: DataFrame, model: Model, decimals: int | None = 2) -> DataFrame:
     """Add `model_id`, `sentiment` and `confidence` in percent; a blank text gets no verdict."""
     verdict = F.when(has_content("request_text"), F.col("margin"))
     percent = confidence(F.col("verdict"))
     return (
-        with_margin(requests, model)
+        with_margin(request_corpus(requests, model.stop_words), model)
         .withColumn("verdict", verdict)
         .withColumns(
             {
@@ -81,11 +71,20 @@ def answer_requests(requests: Corpus, model: Model, decimals: int | None = 2) ->
     )
 
 
-def score_reviews(reviews: Corpus, model: Model) -> DataFrame:
+def answer_counts() -> list[Column]:
+    """Aggregates of answers: `positives`, `negatives` and `unscored`."""
+    return [
+        F.count_if(F.col("sentiment") == "POSITIVE").alias("positives"),
+        F.count_if(F.col("sentiment") == "NEGATIVE").alias("negatives"),
+        F.count_if(F.isnull("sentiment")).alias("unscored"),
+    ]
+
+
+def score_reviews(reviews: DataFrame, model: Model) -> DataFrame:
     """The model's view of stored reviews, and whether it agrees with their lexicon label."""
     label = F.col("sentiment_label")
     agrees = F.when(label.isin(NEGATIVE, POSITIVE), F.col("prediction") == label)
-    return with_prediction(with_margin(reviews, model)).select(
+    return with_prediction(with_margin(review_corpus(reviews, model.stop_words), model)).select(
         "id", "model_id", "probability", "prediction", agrees.alias("agrees_with_lexicon")
     )
 

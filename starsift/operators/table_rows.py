@@ -10,7 +10,7 @@ from starsift.functions.dates import parse_timestamp, whole_seconds
 from starsift.functions.numbers import strict_double, strict_int
 from starsift.functions.text import full_review, or_empty
 from starsift.operators.dedup import keep_first
-from starsift.operators.joins import per_file
+from starsift.operators.joins import broadcast_if_few
 from starsift.schemas import DATE_COLUMNS, REVIEW
 
 LARGEST_INT = 2**31 - 1
@@ -39,14 +39,46 @@ def to_table_types(reviews: DataFrame) -> DataFrame:
     )
 
 
+def winning_records(reviews: DataFrame) -> DataFrame:
+    """For each id, of the transformed reviews that fit the table, the one from the last file."""
+    return keep_first(reviews.where(~exceeds_table_types()), ["id"], F.desc("file_name"))
+
+
 def latest_versions(reviews: DataFrame) -> DataFrame:
-    """One table row per id: of the transformed reviews that fit, the one from the last file."""
-    latest = keep_first(reviews.where(~exceeds_table_types()), ["id"], F.desc("file_name"))
+    """The `winning_records` as table rows."""
     # Joining the texts again spares the shuffle their second copy.
-    restored = latest.withColumn("full_review", full_review())
+    restored = winning_records(reviews).withColumn("full_review", full_review())
     return to_table_types(restored).select(*REVIEW)
 
 
+def scoring_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ids whose winning record or score differs between two transforms of the same records."""
+
+    def winners(reviews: DataFrame, name: str) -> DataFrame:
+        winner = F.struct("row_id", "polarity_score", "sentiment_label")
+        return winning_records(reviews).select("id", winner.alias(name))
+
+    return (
+        winners(old, "old")
+        .join(winners(new, "new"), "id", "full")
+        .where("NOT old <=> new")
+        .selectExpr(
+            "id",
+            """CASE
+                WHEN old IS NULL THEN 'added'
+                WHEN new IS NULL THEN 'removed'
+                WHEN old.sentiment_label != new.sentiment_label THEN 'relabelled'
+                WHEN old.row_id != new.row_id THEN 'replaced'
+                ELSE 'rescored'
+            END AS outcome""",
+            "old.row_id AS old_row_id",
+            "new.row_id AS new_row_id",
+            "old.polarity_score AS old_score",
+            "new.polarity_score AS new_score",
+        )
+    )
+
+
 def is_valid_record() -> Column:
     """Whether the table would take an all-text record: it has an id, and its numbers convert."""
     converts = [
@@ -69,20 +101,31 @@ def prepare_rows(processed: DataFrame) -> DataFrame:
 
 
 def check_files(processed: DataFrame) -> DataFrame:
-    """Per file: `records`, `invalid_rows`, `first_invalid_line`, and `loaded` if all are valid."""
+    """Per file: `records`, `invalid_rows`, `first_invalid_line`, `loaded`, or else the `reason`.
+
+    A file loads if all its rows are valid. A row with a `read_error` never is, as it has no id.
+    """
     invalid_line = F.when(~is_valid_record(), F.col("line_no")).alias("invalid_line")
+    error = F.col("read_error") if "read_error" in processed.columns else F.lit(None).cast("string")
+    invalid = F.format_string(
+        "invalid_rows: %d, the first in line %d", "invalid_rows", "first_invalid_line"
+    )
+    reason = F.coalesce(F.concat(F.lit("unreadable: "), "error"), invalid)
     return (
-        processed.select("file_name", invalid_line)
+        processed.select("file_name", invalid_line, error.alias("error"))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("records"),
             F.count("invalid_line").alias("invalid_rows"),
             F.min("invalid_line").alias("first_invalid_line"),
+            F.min("error").alias("error"),
         )
         .withColumn("loaded", F.col("invalid_rows") == 0)
+        .withColumn("reason", F.when(~F.col("loaded"), reason))
+        .drop("error")
     )
 
 
 def without_files(rows: DataFrame, failed: DataFrame, count: int) -> DataFrame:
     """The rows without those of the `count` failed files: a file loads whole or not at all."""
-    return rows.join(per_file(failed.select("file_name"), count), "file_name", "left_anti")
+    return rows.join(broadcast_if_few(failed.select("file_name"), count), "file_name", "left_anti")

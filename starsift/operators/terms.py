@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrow_text import LONGEST_TERM, SHORTEST_WORD, count, terms, to_numpy
+from starsift.functions.arrow_text import LONGEST_TERM, count, per_text, terms, to_numpy, words
 from starsift.operators.dictionary import Dictionary
 
-_WORD = rf"[\p{{L}}\p{{N}}_]{{{SHORTEST_WORD},}}"
+_NO_WORDS = pa.array([], pa.string())
 _NO_TERM = pa.nulls(1, pa.int64())
 
 # A batch of long texts has too many terms to repeat its keys for all of them at once.
@@ -36,22 +36,26 @@ class Corpus:
         """The corpus of a text column.
 
         A stop list of ordinary size is applied while the text is cut into words. A larger one is
-        applied beforehand, by an anti join.
+        applied to the same words beforehand, by an anti join.
         """
         key = list(key)
         if stop_words.local is not None:
-            words = stop_words.local["word"].combine_chunks()
-            return cls(rows.withColumn("text", F.col(text)), key, words)
+            listed = stop_words.local["word"].combine_chunks()
+            return cls(rows.withColumn("text", F.col(text)), key, listed)
+
+        @F.arrow_udf("array<string>")
+        def all_words(texts: pa.Array) -> pa.Array:
+            found = words(texts, _NO_WORDS)
+            return per_text(found.rows, len(texts), found.values.take(found.codes))
 
-        words = F.posexplode(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
         in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
         filtered = (
-            rows.select(*key, words.alias("position", "word"))
+            rows.select(*key, F.posexplode(all_words(text)).alias("position", "word"))
             .join(stop_words.frame, "word", "left_anti")
             .groupBy(key)
             .agg(F.array_join(in_order, " ").alias("text"))
         )
-        return cls(rows.join(filtered, key, "left"), key, pa.array([], pa.string()))
+        return cls(rows.join(filtered, key, "left"), key, _NO_WORDS)
 
     def where(self, condition: Column) -> "Corpus":
         return replace(self, rows=self.rows.where(condition))

@@ -7,7 +7,6 @@ the texts' term counts.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +22,6 @@ from starsift.functions.arrow_text import (
 from starsift.operators.dictionary import Dictionary
 from starsift.operators.terms import Corpus, term_counts
 
-# How a vector column tells its sparse values from its dense ones.
-_SPARSE = 0
-
 
 def features(corpus: Corpus, vocabulary: Dictionary) -> DataFrame:
     """Each text's key and its known terms as the array `features`, which may be empty or missing.
@@ -58,29 +54,6 @@ def features(corpus: Corpus, vocabulary: Dictionary) -> DataFrame:
     return corpus.rows.select(*corpus.key, vectorize.asNondeterministic()("text").alias("features"))
 
 
-def sparse_vector(corpus: Corpus, vocabulary: pa.Table) -> Column:
-    """The text's values as the vector that MLlib takes, indexed by the vocabulary's rows."""
-    stop_words, width = corpus.stop_words, vector_width(vocabulary)
-
-    @F.arrow_udf(VectorUDT())
-    def vectorize(texts: pa.Array) -> pa.Array:
-        cells, values = _batch_values(terms(texts, stop_words), vocabulary)
-        parts = {
-            "type": np.full(len(texts), _SPARSE, np.int8),
-            "size": np.full(len(texts), width, np.int32),
-            "indices": per_text(cells.rows, len(texts), pa.array(cells.codes, pa.int32())),
-            "values": per_text(cells.rows, len(texts), pa.array(values)),
-        }
-        return structs(**parts)
-
-    return vectorize("text")
-
-
-def vector_width(vocabulary: pa.Table) -> int:
-    """MLlib needs at least one feature, even if no term is frequent enough."""
-    return max(vocabulary.num_rows, 1)
-
-
 def with_term_sums(corpus: Corpus, model_terms: Dictionary) -> DataFrame:
     """Add `term_sums`: a map from `model_id` to the sum of TF-IDF value times weight.
 
@@ -99,33 +72,39 @@ def with_term_sums(corpus: Corpus, model_terms: Dictionary) -> DataFrame:
         )
         return corpus.rows.join(sums, corpus.key, "left")
 
-    known, stop_words = model_terms.local, corpus.stop_words
+    # Summing in the order of the terms gives the same last digit however they were stored.
+    known, stop_words = model_terms.local.sort_by("term"), corpus.stop_words
     model_ids = pc.unique(known["model_id"])
     models = [known.filter(pc.equal(known["model_id"], model_id)) for model_id in model_ids]
 
     @F.arrow_udf("array<struct<model_id: bigint, term_sum: double>>")
     def weigh(texts: pa.Array) -> pa.Array:
         found = terms(texts, stop_words)
-        sums = np.zeros((len(texts), len(models)))
-        matched = np.zeros(sums.shape, bool)
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for place, model in enumerate(models):
             cells, values = _batch_values(found, model)
-            weights = model["weight"].to_numpy()[cells.codes]
-            sums[:, place] = np.bincount(cells.rows, values * weights, len(texts))
-            matched[cells.rows, place] = True
-        rows, places = np.nonzero(matched)
-        entries = structs(model_id=model_ids.take(places), term_sum=sums[matched])
-        return per_text(rows, len(texts), entries)
+            matched = np.flatnonzero(np.bincount(cells.rows))
+            sums = np.bincount(cells.rows, values * model["weight"].to_numpy()[cells.codes])
+            parts.append((matched, np.full(len(matched), place), sums[matched]))
+        rows, places, sums = map(np.concatenate, zip(*parts))
+        order = np.argsort(rows, kind="stable")
+        entries = structs(model_id=model_ids.take(places[order]), term_sum=sums[order])
+        return per_text(rows[order], len(texts), entries)
 
     sums = F.map_from_entries(weigh.asNondeterministic()("text"))
     return corpus.rows.withColumn("term_sums", sums)
 
 
+def unit_values(cells: Counts, idf: np.ndarray) -> np.ndarray:
+    """The values of a batch's counts, whose codes are places in `idf`."""
+    raw = (1 + np.log(cells.counts)) * idf[cells.codes]
+    return raw / np.sqrt(np.bincount(cells.rows, raw * raw))[cells.rows]
+
+
 def _raw_value() -> Column:
     return (1 + F.ln("occurrences")) * F.col("idf")
 
 
 def _batch_values(found: Occurrences, vocabulary: pa.Table) -> tuple[Counts, np.ndarray]:
     cells = count(restrict(found, vocabulary["term"]))
-    raw = (1 + np.log(cells.counts)) * vocabulary["idf"].to_numpy()[cells.codes]
-    return cells, raw / np.sqrt(np.bincount(cells.rows, raw * raw))[cells.rows]
+    return cells, unit_values(cells, vocabulary["idf"].to_numpy())

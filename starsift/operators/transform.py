@@ -1,8 +1,9 @@
 """From raw export records to clean, labelled and keyed reviews.
 
 A record has `file_name`, a `row_id` that rises in file order, and the raw text fields. It may also
-have `absent_columns`, the optional fields that its file lacks. Every file is treated on its own,
-but no step groups by file alone, so the size of a file doesn't matter.
+have `absent_columns`, the optional fields that its file lacks, and `extra_values`, which are only
+carried along. Every file is treated on its own, but no step groups by file alone, so the size of a
+file doesn't matter. `special_phrases` switches the whole polarity rule set on.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -63,10 +64,12 @@ def score_records(
     return scored.withColumn("sentiment_label", sentiment_label("polarity_score"))
 
 
-def label_reviews(records: DataFrame, lexicon: Dictionary) -> DataFrame:
+def label_reviews(
+    records: DataFrame, lexicon: Dictionary, special_phrases: bool = False
+) -> DataFrame:
     """Each file's distinct, complete reviews: parsed, keyed and scored, neutral ones included."""
     distinct = keep_first(records.where(is_complete()), ["file_name", *SAME_REVIEW], "row_id")
-    return score_records(parse_fields(distinct), lexicon)
+    return score_records(parse_fields(distinct), lexicon, special_phrases)
 
 
 def one_per_id(labelled: DataFrame) -> DataFrame:
@@ -75,9 +78,11 @@ def one_per_id(labelled: DataFrame) -> DataFrame:
     return keep_first(opinions, ["file_name", "id"], "row_id")
 
 
-def transform_reviews(records: DataFrame, countries: DataFrame, lexicon: Dictionary) -> DataFrame:
+def transform_reviews(
+    records: DataFrame, countries: DataFrame, lexicon: Dictionary, special_phrases: bool = False
+) -> DataFrame:
     """The processed reviews of every file: one row per `file_name` and `id`."""
-    survivors = one_per_id(label_reviews(records, lexicon))
+    survivors = one_per_id(label_reviews(records, lexicon, special_phrases))
     # What can be derived is derived last, so that it doesn't travel through the shuffles.
     reviews = _blank_absent(resolve_countries(survivors, countries), "country").withColumns(
         {
@@ -85,11 +90,11 @@ def transform_reviews(records: DataFrame, countries: DataFrame, lexicon: Diction
             "sentiment_text": sentiment_text("sentiment_label"),
         }
     )
-    origin = [name for name in (*RECORD_KEY, "absent_columns") if name in records.columns]
-    return reviews.select(*origin, *REVIEW)
+    carried = [name for name in ("absent_columns", "extra_values") if name in records.columns]
+    return reviews.select(*RECORD_KEY, *carried, *REVIEW)
 
 
-def rescore(reviews: DataFrame, lexicon: Dictionary) -> DataFrame:
+def rescore(reviews: DataFrame, lexicon: Dictionary, special_phrases: bool = False) -> DataFrame:
     """Stored reviews with new scores and labels, and the `outcome`: kept, relabelled or removed."""
     label = sentiment_label("polarity_score")
     outcome = (
@@ -98,7 +103,7 @@ def rescore(reviews: DataFrame, lexicon: Dictionary) -> DataFrame:
         .otherwise("relabelled")
     )
     return (
-        with_polarity(reviews, ["id"], or_empty("full_review"), lexicon)
+        with_polarity(reviews, ["id"], or_empty("full_review"), lexicon, special_phrases)
         .withColumns({"outcome": outcome, "sentiment_label": label})
         .withColumn("sentiment_text", sentiment_text("sentiment_label"))
     )

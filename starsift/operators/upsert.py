@@ -12,7 +12,7 @@ from starsift.functions.arrays import names_where, unless_absent
 from starsift.operators.joins import split_by_keys
 from starsift.schemas import OPTIONAL_COLUMNS, REVIEW, Schema
 
-_VERSION_TYPE = "struct<load_no: bigint, file_name: string, line_no: bigint>"
+_VERSION_TYPE = "struct<tier: int, file_name: string, line_no: bigint>"
 
 # A stored value yields to every change, but not to the absence of its column.
 _STORED = f"CAST((0, '', 0) AS {_VERSION_TYPE})"
@@ -28,11 +28,11 @@ _VALUES = [name for name in REVIEW if name != "id"]
 _ALWAYS_SENT = [name for name in _VALUES if name not in OPTIONAL_COLUMNS]
 
 
-def as_changes(rows: DataFrame, load_no: int = 1) -> DataFrame:
-    """Version table rows by their load, `file_name` and `line_no`, minding `absent_columns`."""
+def as_changes(rows: DataFrame) -> DataFrame:
+    """Version table rows by their `file_name` and `line_no`, minding `absent_columns`."""
     return rows.withColumns({name: unless_absent(name) for name in OPTIONAL_COLUMNS}).selectExpr(
         *REVIEW,
-        f"CAST(({load_no}, file_name, line_no) AS {_VERSION_TYPE}) AS version",
+        f"CAST((1, file_name, line_no) AS {_VERSION_TYPE}) AS version",
         *(
             f"if(array_contains(absent_columns, '{name}'), {_ABSENT}, NULL) AS {name}_version"
             for name in OPTIONAL_COLUMNS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.clock import utc_now
 from starsift.functions.numbers import total
 from starsift.locations import Locations
-from starsift.operators.batches import json_batches
+from starsift.operators.batches import json_batches, with_batch_no
 from starsift.operators.markers import listed_files
 from starsift.operators.table_rows import check_files, prepare_rows, without_files
 from starsift.operators.upsert import one_row_per_id
@@ -54,11 +54,8 @@ def unloaded_records(spark: SparkSession, locations: Locations) -> DataFrame:
 
 
 def check_load(processed: DataFrame) -> LoadReport:
-    """Which files the table would take, judged by the types of their rows."""
-    reason = F.format_string(
-        "invalid_rows: %d, the first in line %d", "invalid_rows", "first_invalid_line"
-    )
-    return _report(check_files(processed).withColumn("reason", F.when(~F.col("loaded"), reason)))
+    """Which files the table would take, judged by whether they read and by their rows' types."""
+    return _report(check_files(processed))
 
 
 def load(processed: DataFrame, locations: Locations, retry: Retry = Retry()) -> LoadReport:
@@ -84,7 +81,7 @@ def note_load(run: Run, report: LoadReport, locations: Locations) -> None:
         path = F.concat(F.lit(f"{locations.processed}/"), "file_name")
         loaded = report.files.where("loaded").withColumn("path", path)
         markers = MarkerFolder(run.spark, locations.markers)
-        markers.write(loaded, report.loaded_files, run.name, utc_now())
+        markers.write(loaded, report.loaded_files, report.total_records, run.name, utc_now())
 
     def set_failures_aside() -> None:
         if not report.complete:
@@ -105,17 +102,22 @@ def publish(
 ) -> tuple[LoadReport, DataFrame]:
     """Load into a database outside Spark: hand the valid files to the sink as JSON batches.
 
-    Returns the report and the batches. A batch that fails for good fails only its own file. As
-    batches are sent side by side, each id is sent once, in its final state; `every_version` sends
-    all rows instead, for a sink that orders them itself.
+    Returns the report and the batches. As batches are sent side by side, each id is sent once, in
+    its final state, with the last file that has it; `every_version` sends each file's own rows
+    instead, for a sink that orders them itself. Either way, a file counts as loaded only if every
+    batch that carries one of its rows was taken.
     """
     report = check_load(processed)
     rows = report.table_rows(processed)
-    batches = json_batches(rows if every_version else materialize(one_row_per_id(rows), "latest"))
+    outgoing = rows if every_version else materialize(one_row_per_id(rows), "latest")
+    carried_by = ["file_name", "line_no"] if every_version else ["id"]
     with Journal(processed.sparkSession, locations.journal, "load").begin() as run:
-        sent, totals = deliver(batches, sink, retry)
+        sent, totals = deliver(json_batches(outgoing), sink, retry)
         if totals["failed"]:
-            errors = sent.groupBy("file_name").agg(F.min("error").alias("error"))
+            refused = sent.where(F.isnotnull("error")).select("file_name", "batch_no", "error")
+            lost = with_batch_no(outgoing).join(refused, ["file_name", "batch_no"])
+            stranded = rows.join(lost.select(*carried_by, "error"), carried_by)
+            errors = stranded.groupBy("file_name").agg(F.min("error").alias("error"))
             report = _after_write(report.files.join(errors, "file_name", "left"))
         note_load(run, report, locations)
     return report, sent

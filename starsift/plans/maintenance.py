@@ -1,19 +1,19 @@
 """Jobs that rewrite the whole review table. Readers see the old one until the new is complete."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.locations import Locations
-from starsift.operators.dictionary import Dictionary
-from starsift.operators.table_rows import exceeds_table_types, latest_versions
-from starsift.operators.transform import rescore, transform_reviews
+from starsift.operators.table_rows import exceeds_table_types, latest_versions, scoring_differences
+from starsift.operators.transform import rescore
 from starsift.parallel import side_by_side
 from starsift.sources.lookups import Lookups
 from starsift.sources.quarantine import Quarantine
 from starsift.sources.review_table import ReviewTable
-from starsift.sources.scratch import stage
+from starsift.sources.scratch import Staged, stage
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +24,40 @@ def backfill(records: DataFrame, locations: Locations, lookups: Lookups) -> int:
     The latest file wins for each review. A review with a number that is too large for the table is
     set aside by itself.
     """
-    spark = records.sparkSession
-    reviews, totals = stage(
-        transform_reviews(records, lookups.countries, lookups.lexicon),
-        "reviews",
-        oversize=F.count_if(exceeds_table_types()),
-    )
+    return _rebuild(_transformed(records, lookups), locations)
+
+
+def adopt_full_rules(records: DataFrame, locations: Locations, lookups: Lookups) -> DataFrame:
+    """`backfill` with the whole polarity rule set. Returns how the plain one differs."""
+    new = _transformed(records, replace(lookups, full_rules=True))
+    _rebuild(new, locations)
+    return scoring_differences(replace(lookups, full_rules=False).transform(records), new.rows)
+
+
+def rescore_table(spark: SparkSession, locations: Locations, lookups: Lookups) -> DataFrame:
+    """Score and label all stored reviews anew, and drop those that have become neutral.
+
+    Returns every review, dropped ones included, with its new values and its `outcome`. If a load is
+    committed in the meantime, it raises `ConcurrentCommitError` and leaves the table with that
+    load.
+    """
+    table = ReviewTable(spark, locations.table)
+    version = table.head()
+    counts = {o: F.count_if(F.col("outcome") == o) for o in ("kept", "relabelled", "removed")}
+    rescored = rescore(table.read_at(version), lookups.lexicon, lookups.full_rules)
+    rescored, totals = stage(rescored, "rescored", **counts)
+    table.replace(rescored.where("outcome != 'removed'"), read=version)
+    log.info("Rescored: %s", totals)
+    return rescored
+
+
+def _transformed(records: DataFrame, lookups: Lookups) -> Staged:
+    return stage(lookups.transform(records), "reviews", oversize=F.count_if(exceeds_table_types()))
+
+
+def _rebuild(transformed: Staged, locations: Locations) -> int:
+    reviews, totals = transformed
+    spark = reviews.sparkSession
 
     def replace_table() -> int:
         return ReviewTable(spark, locations.table).replace(latest_versions(reviews))
@@ -47,16 +75,3 @@ def backfill(records: DataFrame, locations: Locations, lookups: Lookups) -> int:
     table_rows, _ = side_by_side(spark, [replace_table, set_aside])
     log.info("Rebuilt the table with %d reviews; %d set aside", table_rows, totals["oversize"])
     return table_rows
-
-
-def rescore_table(spark: SparkSession, locations: Locations, lexicon: Dictionary) -> DataFrame:
-    """Score and label all stored reviews anew, and drop those that have become neutral.
-
-    Returns every review, dropped ones included, with its new values and its `outcome`.
-    """
-    table = ReviewTable(spark, locations.table)
-    counts = {o: F.count_if(F.col("outcome") == o) for o in ("kept", "relabelled", "removed")}
-    rescored, totals = stage(rescore(table.read(), lexicon), "rescored", **counts)
-    table.replace(rescored.where("outcome != 'removed'"))
-    log.info("Rescored: %s", totals)
-    return rescored

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.csv_export import csv_lines
-from starsift.operators.exports import record_counts, rejection_reason
+from starsift.operators.exports import rejection_reason, with_record_counts
 from starsift.operators.markers import listed_reviews, marker_files, reconcile
 from starsift.plans.export import export_csv
 from starsift.plans.train import existing_listed_files
@@ -34,25 +34,31 @@ def scan_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all acceptable exports as raw fields: short ones padded, long ones skipped."""
     landing = LandingFolder(spark, Snapshot(spark, folder).restore("landing_files").landing)
     records = landing.records(landing.check(landing.files()))
-    return records.where(~F.col("skipped")).select("file_name", "record_no", *RAW_FIELDS)
+    # Nothing is written down here, so the rest of a file can't be taken back once a part has
+    # failed.
+    wanted = F.when(
+        F.isnull("read_error"), ~F.col("skipped")
+    ).otherwise(F.raise_error(F.col("read_error")))
+    return records.where(wanted).select("file_name", "record_no", *RAW_FIELDS)
 
 
 def validate_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed file's status, layout and record counts. Rejected files go to the quarantine."""
     locations = Snapshot(spark, folder).restore("landing_files")
     landing = LandingFolder(spark, locations.landing)
-    checked = materialize(landing.check(landing.files()), "checked")
+    opened = materialize(landing.check(landing.files()), "opened")
+    checked = materialize(with_record_counts(opened, landing.records(opened)), "checked")
     with Journal(spark, locations.journal, "validate").begin() as run:
         Quarantine(spark, locations.quarantine).add_files(run, "read", checked, rejection_reason())
 
     details = {
         "country_source": F.col("country_source"),
         "absent_columns": F.array_join("absent_columns", ","),
-        "records_read": F.coalesce("records_read", F.lit(0)),
-        "records_skipped": F.coalesce("records_skipped", F.lit(0)),
+        "records_read": F.col("records_read"),
+        "records_skipped": F.col("records_skipped"),
     }
     is_accepted = F.col("status") == "accepted"
-    return checked.join(record_counts(landing.records(checked)), "file_name", "left").select(
+    return checked.select(
         "file_name",
         "status",
         "missing_columns",
@@ -66,10 +72,10 @@ def quarantine_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     landing = LandingFolder(spark, locations.landing)
     columns = ["file_name", "record_no", "problem", "header_fields", "record_fields", "skipped"]
     records = landing.records(landing.check(landing.files())).where(F.isnotnull("problem"))
-    malformed = materialize(records.select(*columns, "record"), "malformed")
+    malformed = materialize(records.select(*columns, "piece_no", "record"), "malformed")
     with Journal(spark, locations.journal, "validate").begin() as run:
         Quarantine(spark, locations.quarantine).add_records(run, malformed)
-    return malformed.select(columns)
+    return malformed.where("piece_no = 0").select(columns)
 
 
 def export_processed_csv(spark: SparkSession, folder: str) -> DataFrame:

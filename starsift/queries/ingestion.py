@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.batches import BATCH_SIZE
+from starsift.operators.exports import extra_fields
+from starsift.operators.joins import broadcast_if_few
 from starsift.operators.table_rows import prepare_rows
 from starsift.operators.upsert import change_report
 from starsift.plans.ingest import ingest
@@ -53,6 +55,15 @@ def transform_review_files(spark: SparkSession, folder: str) -> DataFrame:
     return transformed.reviews.select("file_name", "record_no", *REVIEW)
 
 
+def keep_extra_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the processed files, and return their fields beyond the review columns."""
+    snapshot = Snapshot(spark, folder)
+    transformed = transform(spark, snapshot.restore("landing_files"), snapshot.lookups)
+    files, totals = transformed.files
+    accepted = broadcast_if_few(files.where("status = 'accepted'"), totals["accepted"])
+    return extra_fields(transformed.reviews, accepted)
+
+
 def prepare_table_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The processed records in the table's types, each with whether the table would take it."""
     processed = Snapshot(spark, folder).table("processed_reviews")

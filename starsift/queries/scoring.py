@@ -10,7 +10,9 @@ from starsift.operators.curation import curate
 from starsift.operators.dictionary import Dictionary
 from starsift.operators.terms import Corpus
 from starsift.operators.tfidf import features
+from starsift.plans.packaging import package_models, try_models
 from starsift.plans.score import score_requests, score_table
+from starsift.sources.models import ModelStore
 from starsift.sources.scratch import stage
 from starsift.sources.snapshot import Snapshot
 
@@ -20,12 +22,8 @@ log = logging.getLogger(__name__)
 def score_review_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the scoring job: a sentiment and a confidence for each request that has a text."""
     snapshot = Snapshot(spark, folder)
-    answers = score_requests(
-        snapshot.table("score_requests"),
-        snapshot.restore("saved_models", "model_terms").models,
-        snapshot.stop_words,
-        snapshot.workspace.child("answers"),
-    )
+    models, output = snapshot.restore("saved_models").models, snapshot.workspace.child("answers")
+    answers = score_requests(snapshot.table("score_requests"), models, output)
     return answers.select("request_id", "sentiment", "confidence")
 
 
@@ -33,7 +31,17 @@ def score_stored_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Write down and return the current model's view of every stored review."""
     snapshot = Snapshot(spark, folder)
     reviews, output = _reviews(snapshot), snapshot.workspace.child("scores")
-    return score_table(reviews, snapshot.model, snapshot.stop_words, output)
+    return score_table(reviews, snapshot.model, output)
+
+
+def package_saved_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Save each model whole, stop words included, and sum up how its copy answers the requests."""
+    snapshot = Snapshot(spark, folder)
+    models, store = snapshot.table("saved_models"), ModelStore(spark, snapshot.restore().models)
+    package_models(models, snapshot.table("model_terms"), snapshot.table("stop_words"), store)
+    trials = try_models(store, snapshot.table("score_requests"))
+    packaged = F.isnotnull("term_count").alias("packaged")
+    return models.join(trials, "model_id", "left").select("model_id", packaged, *trials.columns[1:])
 
 
 def vectorize_new_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,5 +5,5 @@ WITH firsts AS (
     QUALIFY row_id = min(row_id) OVER (PARTITION BY file_name, reviewer_name, review_date, review_text)
 ),
 reviews AS (SELECT *, row_id || '/' || file_name AS doc FROM $parsed(firsts)),
-texts AS (SELECT doc, full_review AS text, false AS special FROM reviews)
+texts AS (SELECT doc, full_review AS text, special FROM reviews)
 FROM reviews JOIN $polarity(texts) USING (doc)

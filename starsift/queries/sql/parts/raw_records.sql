@@ -1 +1 @@
-SELECT *, []::VARCHAR[] AS absent_columns FROM raw_reviews
+SELECT *, []::VARCHAR[] AS absent_columns, false AS special FROM raw_reviews

@@ -9,13 +9,7 @@ SELECT file_name, record_no,
     cells[list_position(header, 'Review Text')] AS review_text,
     cells[list_position(header, 'Date of Experience')] AS date_of_experience
 FROM (
-    SELECT *, [
-        CASE WHEN field NOT IN (
-            '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
-            '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
-        ) THEN field END
-        FOR field IN fields
-    ] AS cells
+    SELECT *, [$unless_missing(field) FOR field IN fields] AS cells
     FROM $accepted_records
     WHERE len(fields) <= len(header)
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.audits import broken_rules
-from starsift.plans.maintenance import backfill, rescore_table
+from starsift.plans.maintenance import adopt_full_rules, backfill, rescore_table
 from starsift.sources.review_table import ReviewTable
 from starsift.sources.snapshot import Snapshot
 
@@ -16,10 +16,16 @@ def backfill_review_table(spark: SparkSession, folder: str) -> DataFrame:
     return ReviewTable(spark, locations.table).read()
 
 
+def adopt_full_polarity_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the table with idioms and all special rules, and return the reviews affected."""
+    snapshot = Snapshot(spark, folder)
+    return adopt_full_rules(snapshot.table("raw_reviews"), snapshot.restore(), snapshot.lookups)
+
+
 def rescore_stored_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Rescore the table with the present lexicon; return each review's new label and outcome."""
     snapshot = Snapshot(spark, folder)
-    rescored = rescore_table(spark, snapshot.restore("stored_reviews"), snapshot.lexicon)
+    rescored = rescore_table(spark, snapshot.restore("stored_reviews"), snapshot.lookups)
     return rescored.select("id", "polarity_score", "sentiment_label", "sentiment_text", "outcome")
 
 

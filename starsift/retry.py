@@ -1,4 +1,4 @@
-"""Trying a write again."""
+"""Trying a read or a write again."""
 
 import logging
 import time
@@ -15,7 +15,9 @@ class Retry:
     attempts: int = 3
     pause: float = 3.0
 
-    def run(self, action: Callable[[], object], what: str) -> str | None:
+    def run(
+        self, action: Callable[[], object], what: str, expected: type[Exception] = Exception
+    ) -> str | None:
         """Try until the action succeeds. Return None then, or else the last error as text."""
         problem = None
         for attempt in range(1, self.attempts + 1):
@@ -23,7 +25,7 @@ class Retry:
                 time.sleep(self.pause)
             try:
                 action()
-            except Exception as error:
+            except expected as error:
                 problem = f"{type(error).__name__}: {error}"
                 log.warning("%s, attempt %d of %d: %s", what, attempt, self.attempts, problem)
             else:

@@ -2,194 +2,229 @@
 
 Spark's CSV reader aligns all files of a scan by position, doesn't number records, and gives a file
 with quoted line breaks to a single task. Here a large file is cut into byte ranges instead. A first
-pass counts each range's records for both states in which it could begin, a window over these
-summaries settles the true states and record numbers, and a second pass reads the records. The
-records themselves are never shuffled.
+pass outlines each range for both states in which it could begin, a window over the outlines settles
+where records begin and what their numbers are, and a second pass reads them. The records themselves
+are never shuffled, and no task reads an unbounded amount.
 """
 
 import math
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import Any, BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from starsift.sources.csv_ranges import (
-    Records,
-    decode,
-    read_header,
-    read_lines,
-    read_records,
-    split_fields,
-    split_records,
-)
-from starsift.sources.files import spread_files
-from starsift.sources.storage import folder_at
+from starsift.retry import Retry
+from starsift.sources.csv_ranges import Outline, outline, parse, read_header
+from starsift.sources.files import Listing, spread_files
+from starsift.sources.storage import Folder
+
+# A longer record is no review. It is handed on as text, in pieces of this size.
+LONGEST_RECORD_BYTES = 64 << 20
+READ_RETRY = Retry(pause=0.2)
 
 # The least and the most that a task reads, and the number of ranges that it is made up of, so that
 # the tasks come out even.
 _TASK_BYTES = (1 << 20, 64 << 20)
-_RANGES_PER_TASK = 4
+_RANGES_PER_TASK = 8
+
+_HEADER = pa.struct({"header": pa.list_(pa.string()), "read_error": pa.string()})
+_OUTLINE = pa.struct(dict.fromkeys(Outline._fields, pa.int64()))
+_OUTLINES = pa.struct({"outlines": pa.list_(_OUTLINE), "read_error": pa.string()})
+_RECORD = pa.schema(
+    {"record_no": pa.int64(), "fields": pa.list_(pa.string()), "record": pa.string()}
+    | {"read_error": pa.string()}
+)
 
 
 class CsvFolder:
-    """The files of a folder as they were when it was first listed."""
+    """The listed files of a folder."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        encoding: str,
-        recursive: bool = False,
-        bytes_per_range: int | None = None,
+        self, folder: Folder, listing: Listing, encoding: str, bytes_per_range: int | None = None
     ):
-        self.spark = spark
-        self.folder = folder_at(spark, location)
+        self.spark: SparkSession = listing.files.sparkSession
+        self.folder = folder
+        self.listing = listing
         self.encoding = encoding
-        self.recursive = recursive
-        self.bytes_per_range = bytes_per_range
-
-    @cached_property
-    def _listed(self) -> pa.Table:
-        return self.folder.listing(self.recursive)
-
-    @cached_property
-    def _sizes(self) -> np.ndarray:
-        return self._listed["size_bytes"].to_numpy()
-
-    @cached_property
-    def _task_bytes(self) -> int:
-        share = self._sizes.sum() / self.spark.sparkContext.defaultParallelism
-        return math.ceil(np.clip(share, *_TASK_BYTES))
-
-    def files(self) -> DataFrame:
-        """`file_name`, `arrived_at` and `size_bytes` of every file. No file is opened."""
-        return self.spark.createDataFrame(
-            self._listed, "file_name string, arrived_at timestamp_ntz, size_bytes bigint"
-        )
+        share = listing.total_bytes / self.spark.sparkContext.defaultParallelism
+        self._task_bytes = math.ceil(np.clip(share, *_TASK_BYTES))
+        self._step = bytes_per_range or max(self._task_bytes // _RANGES_PER_TASK, min(_TASK_BYTES))
 
     def with_headers(self, files: DataFrame, wanted: Column) -> DataFrame:
         """Open the wanted files and add `header` and its size `header_fields`, or a `read_error`.
 
         All three are null for a file without records.
         """
-        folder, encoding = self.folder, self.encoding
+        folder = self.folder
+        read = partial(read_header, encoding=self.encoding, longest=LONGEST_RECORD_BYTES)
 
-        def read(name: str | None, size: int) -> dict:
-            if name is None:
-                return {}
-            try:
-                with folder.open(name) as file:
-                    return {"header": read_header(file, size, encoding)}
-            except OSError as error:
-                return {"read_error": str(error)}
-
-        @F.arrow_udf("struct<header: array<string>, read_error: string>")
-        def peek(names: pa.Array, sizes: pa.Array) -> pa.Array:
-            kind = pa.struct({"header": pa.list_(pa.string()), "read_error": pa.string()})
-            return pa.array(map(read, names.to_pylist(), sizes.to_pylist()), kind)
-
-        first = peek.asNondeterministic()(F.when(wanted, F.col("file_name")), "size_bytes")
-        opened = spread_files(files, self._listed.num_rows).withColumn("first", first)
+        @F.arrow_udf(from_arrow_type(_HEADER))
+        def peek(names: pa.Array) -> pa.Array:
+            return pa.array(
+                [name and _tried(folder, name, read) for name in names.to_pylist()], _HEADER
+            )
+
+        first = peek.asNondeterministic()(F.when(wanted, F.col("file_name")))
+        opened = spread_files(files, self.listing.count).withColumn("first", first)
         return opened.selectExpr(*files.columns, "first.*", "array_size(header) AS header_fields")
 
     def records(self, files: DataFrame, *carry: str) -> DataFrame:
         """The records after the headers: `file_name`, `header_fields`, `record_no` and `fields`.
 
-        `record_no` counts from 1, and `fields` is null if the record ends inside a quote. Such a
-        record, and one with more fields than the header, also has its text as `record`. `carry`
-        names further columns of `files` to repeat in their records.
+        `record_no` counts from 1. `fields` is null if the record ends inside a quote or is
+        `too_long`. Such a record, and one with more fields than the header, also has its text as
+        `record`, which a long one continues in rows with a `piece_no` above 0. A part of a file
+        that can't be read gives a row with a `read_error`. `carry` names further columns of `files`
+        to repeat in their records.
         """
         folder, encoding = self.folder, self.encoding
-        columns = ["file_name", "header_fields", *carry]
+        repeated = ["file_name", "header_fields", *carry, "piece_no", "too_long"]
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for place, part in enumerate(batch.to_pylist()):
-                    with folder.open(part["file_name"]) as file:
-                        found = read_records(file, part["start"], part["end"], part["in_quotes"])
-                    of_file = batch.select(columns).take(np.full(len(found.texts), place))
+                for place, span in enumerate(batch.drop_columns(list(carry)).to_pylist()):
+                    found = _read_span(folder, span, encoding)
+                    of_span = batch.select(repeated).take(np.full(found.num_rows, place))
                     yield pa.record_batch(
-                        dict(zip(columns, of_file.columns))
-                        | {"record_no": part["records_before"] + np.arange(len(found.texts))}
-                        | _parsed(found, encoding, part["header_fields"])
+                        [*of_span.columns, *found.columns], repeated + _RECORD.names
                     )
 
-        added = "record_no bigint, fields array<string>, record string"
-        ranges = self._spread(self._ranges(files.select(*columns, "size_bytes")))
-        records = ranges.mapInArrow(read, f"{files.select(columns).schema.toDDL()}, {added}")
-        return records.where("record_no > 0")
-
-    def _ranges(self, files: DataFrame) -> DataFrame:
-        """The byte ranges of the files, each with its `in_quotes` and `records_before`."""
-        step = self.bytes_per_range or max(self._task_bytes // _RANGES_PER_TASK, min(_TASK_BYTES))
-        if self._sizes.max(initial=0) <= step:
-            return files.selectExpr(
-                "*", "0 AS start", "size_bytes AS end", "false AS in_quotes", "0 AS records_before"
+        needed = files.select("file_name", "header_fields", *carry, "size_bytes")
+        spans = self._spread(self._spans(needed))
+        schema = f"{spans.select(repeated).schema.toDDL()}, {from_arrow_schema(_RECORD).toDDL()}"
+        return spans.mapInArrow(read, schema).where("record_no > 0 OR read_error IS NOT NULL")
+
+    def _spans(self, files: DataFrame) -> DataFrame:
+        """The spans of bytes that hold whole records from `first_no` on, or one that `is_piece`."""
+        if self.listing.largest_bytes <= self._step:
+            whole = _span(F.lit(0), F.col("size_bytes"), F.lit(0))
+            return files.select(
+                "*", F.lit(None).cast("string").alias("read_error"), F.inline(F.array(whole))
             )
-        starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes"), F.lit(step)))
-        ranges = files.withColumn("start", starts).withColumn("end", F.col("start") + step)
-        return _chain(self._with_outcomes(self._spread(ranges)))
 
-    def _with_outcomes(self, ranges: DataFrame) -> DataFrame:
-        """Add `outcomes`: the records begun and the final state, if the first state is 0 or 1."""
-        folder = self.folder
+        starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes"), F.lit(self._step)))
+        ranges = _chain(self._with_outlines(self._spread(files.withColumn("range_start", starts))))
+        last, following = F.col("last"), F.coalesce("following", "size_bytes")
+        overlong = following - last > LONGEST_RECORD_BYTES
 
-        def summarise(name: str, start: int, end: int) -> list[tuple[int, int]]:
-            with folder.open(name) as file:
-                lines = read_lines(file, start, end)
-            readings = enumerate(split_records(lines, in_quotes) for in_quotes in (False, True))
-            return [(len(texts) - state, int(unclosed)) for state, (texts, unclosed) in readings]
-
-        @F.arrow_udf("array<struct<records: bigint, state: int>>")
-        def outcomes(names: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-            parts = zip(names.to_pylist(), starts.to_pylist(), ends.to_pylist())
-            kind = pa.list_(pa.struct({"records": pa.int64(), "state": pa.int32()}))
-            return pa.array([name and summarise(name, *span) for name, *span in parts], kind)
-
-        # Nothing depends on the last range of a file, so a small file is still read only once.
-        unless_last = F.when(F.col("end") <= F.col("size_bytes"), F.col("file_name"))
-        return ranges.withColumn(
-            "outcomes", outcomes.asNondeterministic()(unless_last, "start", "end")
+        def piece(start: Column, number: Column) -> Column:
+            end = F.least(start + LONGEST_RECORD_BYTES, following)
+            closed = F.isnotnull("following") | (F.col("final_state") == 0)
+            return _span(start, end, F.expr("records_before + records - 1"), number, closed)
+
+        whole = _span(
+            F.col("first"), F.when(overlong, last).otherwise(following), F.col("records_before")
         )
+        pieces = F.transform(F.sequence(last, following - 1, F.lit(LONGEST_RECORD_BYTES)), piece)
+        spans = F.when(overlong, F.array_append(pieces, whole)).otherwise(F.array(whole))
+        begun = ranges.where("first IS NOT NULL OR read_error IS NOT NULL")
+        return begun.select(*files.columns, "read_error", F.inline(spans))
+
+    def _with_outlines(self, ranges: DataFrame) -> DataFrame:
+        """Add the two `outlines` of each range, or a `read_error`."""
+        folder, step = self.folder, self._step
+
+        def of_range(name: str, start: int, size: int) -> tuple[list[Outline] | None, str | None]:
+            # A file of one range is a single span, and so is still read only once.
+            if size < step:
+                return [Outline(0, 0, 0, 0)] * 2, None
+            return _tried(folder, name, partial(outline, start=start, end=min(start + step, size)))
+
+        @F.arrow_udf(from_arrow_type(_OUTLINES))
+        def outlines(names: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
+            return pa.array(
+                map(of_range, *(c.to_pylist() for c in (names, starts, sizes))), _OUTLINES
+            )
+
+        found = outlines.asNondeterministic()("file_name", "range_start", "size_bytes")
+        return ranges.withColumn("found", found).select(*ranges.columns, "found.*")
 
     def _spread(self, ranges: DataFrame) -> DataFrame:
-        return ranges.repartition(max(math.ceil(self._sizes.sum() / self._task_bytes), 1))
-
-
-def _parsed(found: Records, encoding: str, width: int) -> dict[str, pa.Array]:
-    texts = [decode(text, encoding) for text in found.texts]
-    fields = [split_fields(text) for text in texts]
-    if found.unclosed:
-        fields[-1] = None
-    broken = [text if row is None or len(row) > width else None for text, row in zip(texts, fields)]
-    return {
-        "fields": pa.array(fields, pa.list_(pa.string())),
-        "record": pa.array(broken, pa.string()),
+        return ranges.repartition(max(math.ceil(self.listing.total_bytes / self._task_bytes), 1))
+
+
+def _tried(folder: Folder, name: str, read: Callable[[BinaryIO], Any]) -> tuple[Any, str | None]:
+    """What reading a file gives, or else the error of the last attempt."""
+    results = [None]
+
+    def attempt() -> None:
+        with folder.open(name) as file:
+            results.append(read(file))
+
+    error = READ_RETRY.run(attempt, f"Reading {name}", OSError)
+    return results[-1], error
+
+
+def _span(
+    start: Column,
+    end: Column,
+    first_no: Column,
+    piece_no: Column | None = None,
+    too_long: Column | bool = False,
+) -> Column:
+    numbers = {
+        "start": start,
+        "end": end,
+        "first_no": first_no,
+        "piece_no": F.lit(0) if piece_no is None else piece_no,
     }
+    return F.struct(
+        *(number.cast("bigint").alias(name) for name, number in numbers.items()),
+        F.lit(piece_no is not None).alias("is_piece"),
+        F.lit(too_long).alias("too_long"),
+    )
+
+
+def _read_span(folder: Folder, span: dict[str, Any], encoding: str) -> pa.RecordBatch:
+    def read(file: BinaryIO) -> bytes:
+        file.seek(span["start"])
+        data = file.read(span["end"] - span["start"])
+        if len(data) < span["end"] - span["start"]:
+            raise OSError("The file is shorter than it was when it was listed")
+        return data
+
+    if not (error := span["read_error"]):
+        data, error = _tried(folder, span["file_name"], read)
+    if error:
+        return pa.RecordBatch.from_pylist([{"read_error": error}], _RECORD)
+    if span["is_piece"]:
+        piece = {"record_no": span["first_no"], "record": data.decode(encoding, "replace")}
+        return pa.RecordBatch.from_pylist([piece], _RECORD)
+    fields, malformed = parse(data, encoding, span["header_fields"])
+    numbers = span["first_no"] + np.arange(len(fields))
+    return pa.record_batch(
+        [numbers, fields, malformed, pa.nulls(len(fields), pa.string())], _RECORD
+    )
 
 
 def _chain(ranges: DataFrame) -> DataFrame:
-    """Settle `in_quotes` and `records_before` from the `outcomes` of each file's earlier ranges.
+    """Pick each range's true outline, and add `records_before` and the `following` one's offset.
 
     A range keeps the state, flips it, or ends in one state however it began. So the state is that
     after the last range of the third kind, flipped once for each later range of the second.
     """
-    in_order = Window.partitionBy("file_name").orderBy("start")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    of_file = Window.partitionBy("file_name")
+    earlier = of_file.orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    backwards = of_file.orderBy(F.desc("range_start"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
 
     def so_far(aggregate: Column) -> Column:
         return F.coalesce(aggregate.over(earlier), F.lit(0))
 
-    outcomes, flips, state = F.col("outcomes"), F.col("flips"), F.col("state")
-    from_outside, from_inside = outcomes[0]["state"], outcomes[1]["state"]
+    outlines, flips = F.col("outlines"), F.col("flips")
+    from_outside, from_inside = outlines[0]["state"], outlines[1]["state"]
     settled = F.when(from_outside == from_inside, from_outside + flips)
+    state = (so_far(F.last(settled, ignorenulls=True)) + flips) % 2
     return (
         ranges.withColumn("flips", so_far(F.count_if(from_outside > from_inside)))
-        .withColumn("state", ((so_far(F.last(settled, ignorenulls=True)) + flips) % 2).cast("int"))
-        .withColumn("records_before", so_far(F.sum(outcomes[state]["records"])))
-        .withColumn("in_quotes", state == 1)
-        .drop("outcomes", "flips", "state")
+        .withColumn("outline", outlines[state.cast("int")])
+        .select(*ranges.columns, "outline.*")
+        .withColumn("records_before", so_far(F.sum("records")))
+        .withColumn("following", F.min("first").over(later))
+        .withColumn("final_state", F.first("state").over(backwards))
     )

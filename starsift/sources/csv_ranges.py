@@ -1,80 +1,141 @@
-"""The CSV records in a byte range of a file, found inside a task.
+"""The CSV records in a range of bytes, found with NumPy over the whole range inside a task.
 
-A range owns the lines and the records that begin in it. A line begins either outside quotes, and
-then begins a record, or inside a quoted field. That one bit is all that a task needs to know about
-the bytes before its range.
+A record runs up to the first line end outside quotes; an empty line is none. Only a quote at the
+start of a field opens a quoted part. So an even run of quotes leaves the state as it is, an odd one
+after a comma or line feed flips it, and any other odd one ends outside. Whether a range begins
+inside quotes is all that a task needs to know about the bytes before it.
 """
 
-import re
 from typing import BinaryIO, NamedTuple
 
-# A record runs up to the first line end outside quotes; an empty line is none. Only a quote at the
-# start of a field opens a quoted part.
-_RECORD = re.compile(rb'(?!\r\n)(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"?|")++\n?')
-_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)")?+([^,]*+),')
+import numpy as np
+import pyarrow as pa
 
-_READ_AHEAD_BYTES = 4096
+_QUOTE, _COMMA, _CR, _LF = b'",\r\n'
+_READ_AHEAD_BYTES = 1024
 
 
-class Records(NamedTuple):
-    """Records with their line ends. If `unclosed`, a quote is still open at the end."""
+class Outline(NamedTuple):
+    """The records that begin in a range, where its first and last do, and its final quote state."""
 
-    texts: list[bytes]
-    unclosed: bool
+    records: int
+    first: int | None
+    last: int | None
+    state: int
 
 
-def read_lines(file: BinaryIO, start: int, end: int) -> bytes:
-    """The whole lines that begin in the range. The file is left at the line after them."""
+class _QuoteRuns:
+    """The maximal runs of quotes in some bytes, of which the very first is only context."""
+
+    def __init__(self, data: np.ndarray):
+        quotes = np.flatnonzero(data == _QUOTE)
+        firsts = np.flatnonzero(np.diff(quotes, prepend=-1) > 1)
+        self.starts, self.lengths = quotes[firsts], np.diff(firsts, append=len(quotes))
+        before = data[self.starts - 1]
+        self.lead_field = (before == _COMMA) | (before == _LF)
+
+    def states(self, in_quotes: bool) -> np.ndarray:
+        """Whether the bytes before each run, and those after the last, lie inside quotes."""
+        odd = self.lengths % 2 == 1
+        flips = np.cumsum(odd & self.lead_field) + in_quotes
+        at_last_reset = np.maximum.accumulate(flips * (odd & ~self.lead_field))
+        return np.append(in_quotes, (flips - at_last_reset) % 2 == 1)
+
+    def outside(self, places: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """Those of the sorted places that lie outside quotes."""
+        between = np.diff(np.searchsorted(places, self.starts), prepend=0, append=len(places))
+        return places[np.repeat(~states, between)]
+
+
+def outline(file: BinaryIO, start: int, end: int) -> list[Outline]:
+    """The outline of a range of a file if it begins outside quotes, and if it begins inside.
+
+    A run of quotes counts wholly in the range in which it begins.
+    """
     file.seek(max(start - 1, 0))
-    if start:
-        file.readline()
-    if file.tell() >= end:
-        return b""
-    return file.read(end - 1 - file.tell()) + file.readline()
-
-
-def split_records(lines: bytes, in_quotes: bool) -> Records:
-    """Cut lines into records. With `in_quotes`, the first text is the end of an earlier record."""
-    texts = _RECORD.findall(b'"' + lines if in_quotes else lines)
-    unclosed = bool(texts) and _RECORD.fullmatch(texts[-1] + b"\n\n") is not None
-    if in_quotes:
-        texts[0] = texts[0][1:]
-    return Records(texts, unclosed)
-
-
-def read_records(file: BinaryIO, start: int, end: int, in_quotes: bool) -> Records:
-    """The records that begin in the range, the last one followed to its end."""
-    texts, unclosed = split_records(read_lines(file, start, end), in_quotes)
-    texts = texts[in_quotes:]
-    if not texts:
-        return Records([], False)
-
-    last = [texts.pop()]
-    while unclosed and (lines := file.read(_READ_AHEAD_BYTES) + file.readline()):
-        following = split_records(lines, in_quotes=True)
-        last.append(following.texts[0])
-        unclosed = following.unclosed and len(following.texts) == 1
-    return Records([*texts, b"".join(last)], unclosed)
-
-
-def read_header(file: BinaryIO, size: int, encoding: str) -> list[str] | None:
-    """The fields of the first record; None if there is no record."""
-    for start in range(0, size, _READ_AHEAD_BYTES):
-        texts, unclosed = read_records(file, start, start + _READ_AHEAD_BYTES, in_quotes=False)
-        if texts:
-            closing = '"' if unclosed and len(texts) == 1 else ""
-            return split_fields(decode(texts[0], encoding) + closing)
-    return None
-
-
-def decode(record: bytes, encoding: str) -> str:
-    """The record without its LF or CRLF. A carriage return alone is an ordinary character."""
-    line = record[:-2] if record.endswith(b"\r\n") else record.removesuffix(b"\n")
-    return line.decode(encoding, "replace")
-
-
-def split_fields(record: str) -> list[str]:
-    """The fields of a closed record without their quotes. Empty trailing fields count."""
-    if '"' not in record:
-        return record.split(",")
-    return [quoted.replace('""', '"') + plain for quoted, plain in _FIELD.findall(record + ",")]
+    read = (file.read(1) if start else b"\n") + file.read(end - start + 1)
+    data = np.frombuffer(read.ljust(end - start + 2), np.uint8)
+    runs = _QuoteRuns(data[:-1])
+    if len(runs.starts) and read.endswith(b'""'):
+        file.seek(end)
+        runs.lengths[-1] += _leading_quotes(file)
+
+    feeds = np.flatnonzero(data[:-2] == _LF)
+    empty = (data[feeds + 1] == _LF) | ((data[feeds + 1] == _CR) & (data[feeds + 2] == _LF))
+    outlines = []
+    for states in map(runs.states, (False, True)):
+        begins = start + runs.outside(feeds[~empty], states)
+        first, last = begins[[0, -1]].tolist() if len(begins) else (None, None)
+        outlines.append(Outline(len(begins), first, last, int(states[-1])))
+    return outlines
+
+
+def parse(records: bytes, encoding: str, width: int) -> tuple[pa.Array, pa.Array]:
+    """The fields of whole records without their quotes, and the texts of the malformed ones.
+
+    A record that ends inside a quote has null for its fields. That one and those with more than
+    `width` fields are malformed. A carriage return without a line feed is an ordinary character.
+    """
+    utf8 = records.decode(encoding, "replace").encode()
+    data = np.frombuffer(b"\n" + utf8 + b"\n", np.uint8)
+    runs = _QuoteRuns(data)
+    states = runs.states(False)
+    separators = np.flatnonzero((data[:-1] == _COMMA) | (data[:-1] == _LF))
+    separators = np.append(runs.outside(separators, states), len(data) - 1)
+
+    line_ends = np.flatnonzero(data[separators] == _LF)
+    feeds = separators[line_ends]
+    has_return = (data[feeds[1:] - 1] == _CR) & (feeds[1:] < len(data) - 1)
+    starts, ends = feeds[:-1] + 1, feeds[1:] - has_return
+
+    # Of the quotes in a run, the opening and the closing one go, and one of each pair in between.
+    surplus = np.where(
+        states[:-1], (runs.lengths + 1) // 2, runs.lead_field * (runs.lengths // 2 + 1)
+    )
+    quotes = (
+        np.repeat(runs.starts - np.cumsum(surplus) + surplus, surplus) + np.arange(surplus.sum())
+    )
+    kept, offsets = np.ones(len(data), bool), separators - np.arange(len(separators))
+    kept[separators] = False
+    for dropped in (quotes, ends[has_return]):
+        kept[dropped] = False
+        offsets -= np.searchsorted(dropped, separators)
+    by_line = pa.ListArray.from_arrays(line_ends.astype(np.int32), _strings(data[kept], offsets))
+
+    lines = np.flatnonzero(ends > starts)
+    unclosed = states[-1] & (lines == len(starts) - 1)
+    sound = ~unclosed & (np.diff(line_ends)[lines] <= width)
+    texts_and_ends = _strings(data, np.column_stack([starts, ends]).ravel())
+    return (
+        by_line.take(pa.array(lines, mask=unclosed)),
+        texts_and_ends.take(pa.array(2 * lines, mask=sound)),
+    )
+
+
+def read_header(file: BinaryIO, encoding: str, longest: int) -> list[str] | None:
+    """The fields of the first record, closed if it ends inside a quote; None if there is none."""
+    head = b""
+    while len(head) <= longest:
+        more = file.read(max(len(head), _READ_AHEAD_BYTES))
+        head += more
+        fields, _ = parse(head, encoding, width=0)
+        if len(fields) > 1 or (len(fields) and not more):
+            return fields[0].as_py() or parse(head + b'"', encoding, width=0)[0][0].as_py()
+        if not more:
+            return None
+    raise OSError(f"The header is longer than {longest} bytes")
+
+
+def _leading_quotes(file: BinaryIO) -> int:
+    count = 0
+    while block := file.read(_READ_AHEAD_BYTES):
+        rest = block.lstrip(b'"')
+        count += len(block) - len(rest)
+        if rest:
+            break
+    return count
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)
+    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)

@@ -1,21 +1,54 @@
-"""Writing and moving individually named files, from the tasks that hold their rows.
+"""Listing, writing and moving individually named files, inside tasks.
 
 Every operation may be repeated: a task that runs again leaves the same files behind.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.functions.numbers import total
+from starsift.sources.scratch import stage
 from starsift.sources.storage import Folder
 
 _FEWEST_FILES_PER_TASK = 256
 _MOST_FILES_PER_TASK = 4096
 
 
+@dataclass(frozen=True)
+class Listing:
+    """Rows with `file_name` and `size_bytes`, written down so that they no longer change."""
+
+    files: DataFrame
+    count: int
+    total_bytes: int
+    largest_bytes: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "Listing":
+        sizes = {
+            "total_bytes": total("size_bytes"), "largest_bytes": F.zeroifnull(F.max("size_bytes"))
+        }
+        rows, totals = stage(files, "listing", count=F.count("*"), **sizes)
+        return cls(rows, **totals)
+
+
+def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """`file_name`, `arrived_at` and `size_bytes` of the files, listed whenever it is computed."""
+    schema = "file_name string, arrived_at timestamp_ntz, size_bytes bigint"
+    return _in_a_task(spark, folder.listing, schema)
+
+
+def list_names(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The `file_name` of the files and folders, listed when the result is computed."""
+    return _in_a_task(spark, lambda: pa.table({"file_name": folder.names()}), "file_name string")
+
+
 def spread_files(files: DataFrame, count: int) -> DataFrame:
     """Deal out about `count` rows that each stand for a file, which costs far more than its row."""
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -24,20 +57,27 @@ def spread_files(files: DataFrame, count: int) -> DataFrame:
 
 
 def write_files(pieces: DataFrame, folder: Folder) -> None:
-    """Write one file per `path` from the binary `content` of its rows.
+    """Write the files of `written_files` now."""
+    written_files(pieces, folder).write.format("noop").mode("append").save()
+
+
+def written_files(pieces: DataFrame, folder: Folder) -> DataFrame:
+    """Each `path` with its `size_bytes` and `pieces`, after writing it from its rows' `content`.
 
-    The rows of a file must follow each other in one partition.
+    The files are written when the result is computed. The rows of a file must follow each other in
+    one partition.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows, written = (row for batch in batches for row in zip(*batch.to_pydict().values())), []
         for path, of_file in groupby(rows, key=itemgetter(0)):
             with folder.create(path) as file:
-                file.writelines(content for _, content in of_file)
-        return iter(())
+                sizes = [file.write(content) for _, content in of_file]
+            written.append({"path": path, "size_bytes": sum(sizes), "pieces": len(sizes)})
+        yield from pa.Table.from_pylist(written).to_batches()
 
-    written = pieces.select("path", "content").mapInArrow(write, "nothing int")
-    written.write.format("noop").mode("append").save()
+    schema = "path string, size_bytes bigint, pieces bigint"
+    return pieces.select("path", "content").mapInArrow(write, schema)
 
 
 def move_files(moves: DataFrame, source: Folder, target: Folder) -> DataFrame:
@@ -60,3 +100,11 @@ def move_files(moves: DataFrame, source: Folder, target: Folder) -> DataFrame:
             yield batch.select(["file_name"]).append_column("error", errors)
 
     return moves.select("file_name", "new_name").mapInArrow(move, "file_name string, error string")
+
+
+def _in_a_task(spark: SparkSession, make: Callable[[], pa.Table], schema: str) -> DataFrame:
+    def run(once: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in once:
+            yield from make().to_batches(_MOST_FILES_PER_TASK)
+
+    return spark.range(1, numPartitions=1).mapInArrow(run, schema)

@@ -1,29 +1,37 @@
 """The three lookup tables, from Parquet, from plain text files, or the built-in defaults."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.defaults.countries import COUNTRIES
+from starsift.defaults.countries import COUNTRY_NAMES
 from starsift.defaults.lexicon import LEXICON, MODIFIERS
 from starsift.functions.numbers import strict_double
-from starsift.functions.text import strip
+from starsift.functions.text import clean_text, strip
 from starsift.operators.dictionary import Dictionary
+from starsift.operators.transform import transform_reviews
 from starsift.schemas import COUNTRY_CODE, LEXICON_ENTRY, STOP_WORD, ddl, local_rows
 
+log = logging.getLogger(__name__)
+
 _FIRST_FIELD = r"split_part(value, '\t', 1)"
 _SECOND_FIELD = r"split_part(value, '\t', 2)"
 
 
 @dataclass(frozen=True)
 class Lookups:
-    """What the jobs look values up in."""
+    """What the jobs look values up in.
+
+    With `full_rules`, polarity also minds the lexicon's idioms, 'least', 'never so' and 'kind of'.
+    """
 
     countries: DataFrame
     lexicon: Dictionary
     stop_words: Dictionary
+    full_rules: bool = False
 
     @classmethod
     def load(
@@ -32,19 +40,25 @@ class Lookups:
         countries: str | None = None,
         lexicon: str | None = None,
         stop_words: str | None = None,
+        full_rules: bool = False,
     ) -> "Lookups":
         """Read the tables from these locations. A name that doesn't end in '.parquet' is text."""
         return cls(
             read_countries(spark, countries),
             Dictionary(read_lexicon(spark, lexicon)),
             Dictionary(read_stop_words(spark, stop_words)),
+            full_rules,
         )
 
+    def transform(self, records: DataFrame) -> DataFrame:
+        """The processed reviews that raw records give with these lookups."""
+        return transform_reviews(records, self.countries, self.lexicon, self.full_rules)
+
 
 def read_countries(spark: SparkSession, location: str | None) -> DataFrame:
     """The code table. A line of text has a code, a tab and a name."""
     if location is None:
-        return local_rows(spark, COUNTRY_CODE, COUNTRIES)
+        return local_rows(spark, COUNTRY_CODE, list(COUNTRY_NAMES.items()))
     if location.endswith(".parquet"):
         return spark.read.schema(ddl(COUNTRY_CODE)).parquet(location)
     code, name = strip(_FIRST_FIELD), strip(_SECOND_FIELD)
@@ -55,17 +69,23 @@ def read_countries(spark: SparkSession, location: str | None) -> DataFrame:
 def read_lexicon(spark: SparkSession, location: str | None) -> DataFrame:
     """The polarity lexicon. A line of text has a word, a tab, its valence and perhaps more fields.
 
-    Published lexicon files of that form list no boosters and negations, so the built-in ones are
-    added. A word that is listed twice gets the mean of its valences.
+    An entry of several words is an idiom. Published lexicon files of that form list no boosters and
+    negations, so the built-in ones are added. What is listed twice gets the mean of its valences.
     """
     if location is None:
+        log.warning(
+            "No lexicon was given. The built-in one has only %d entries, and reviews without any "
+            "of them are dropped as neutral.",
+            len(LEXICON),
+        )
         return local_rows(spark, LEXICON_ENTRY, LEXICON)
     if location.endswith(".parquet"):
         return spark.read.schema(ddl(LEXICON_ENTRY)).parquet(location)
     modifiers = local_rows(spark, LEXICON_ENTRY, MODIFIERS)
     words = (
         spark.read.text(location)
-        .groupBy(F.lower(strip(_FIRST_FIELD)).alias("entry"), F.lit("word").alias("kind"))
+        .withColumn("entry", F.lower(clean_text(_FIRST_FIELD)))
+        .groupBy("entry", F.expr("if(contains(entry, ' '), 'idiom', 'word') AS kind"))
         .agg(F.avg(strict_double(_SECOND_FIELD)).alias("score"))
         .where("score != 0")
     )

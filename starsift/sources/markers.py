@@ -1,11 +1,11 @@
-"""The folder of run markers: one JSON file per load, and older markers bundled as a table."""
+"""The folder of run markers: pages of JSON for each load, and older markers bundled as a table."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.markers import new_markers
+from starsift.operators.markers import new_marker
 from starsift.schemas import RUN_MARKER
 from starsift.sources.files import write_files
 from starsift.sources.storage import folder_at
@@ -22,17 +22,19 @@ class MarkerFolder:
 
     def read(self) -> DataFrame:
         """`marker_id` and `marker_json` of every marker. A file's id derives from its name."""
-        if not self.folder.names(".json"):
+        if not self.folder.exists(""):
             return self.bundled.read()
         files = self.spark.read.text(self.folder.location, wholetext=True, pathGlobFilter="*.json")
         marker_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_name"), 1)
         return self.bundled.read().union(files.select(marker_id, "value"))
 
-    def write(self, loaded: DataFrame, file_count: int, name: str, time: datetime) -> None:
+    def write(
+        self, loaded: DataFrame, file_count: int, records: int, name: str, time: datetime
+    ) -> None:
         """Note a load by the `path` and `records` of its files. Nothing is noted without files."""
         if not file_count:
             return
-        markers = new_markers(loaded, file_count, time).select(
+        markers = new_marker(loaded, file_count, records, name, time).select(
             F.format_string("%s-%d.json", F.lit(name), "page").alias("path"),
             F.col("marker_json").cast("binary").alias("content"),
         )

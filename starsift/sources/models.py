@@ -1,66 +1,92 @@
-"""Saved sentiment models: a table of models and a table of their terms."""
+"""Saved sentiment models. Each is one folder with its own values, its terms and its stop words."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import STORAGE_ERRORS, ModelUnavailableError
 from starsift.operators.dictionary import Dictionary
 from starsift.operators.logistic import Fit
-from starsift.operators.scoring import Model, numbered_terms
-from starsift.schemas import MODEL_TERM, SAVED_MODEL, local_rows
-from starsift.sources.storage import folder_at
+from starsift.operators.scoring import Model
+from starsift.parallel import side_by_side
+from starsift.schemas import MODEL_TERM, SAVED_MODEL, STOP_WORD, Schema, local_rows
 from starsift.sources.tables import Table
 
+# A row holds a model's values, one of its terms or one of its stop words. Models that were adopted
+# from separate tables have no `package`, and neither have the stop words that came with them.
+_PACKAGE: Schema = {"package": "bigint", **SAVED_MODEL, **MODEL_TERM, **STOP_WORD}
 
-def latest_model(models: DataFrame, terms: DataFrame) -> Model:
-    """The model that was saved last, whether or not it has terms."""
+
+def newest(models: DataFrame) -> Row:
+    """The row of the model that was saved last, whether or not it has terms."""
     latest = models.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
     if latest is None:
         raise ModelUnavailableError("No model has been saved")
-    own_terms = terms.where(F.col("model_id") == latest.model_id)
-    return Model(latest.model_id, latest.intercept, Dictionary(own_terms))
+    return latest
 
 
 class ModelStore:
-    """Every model ever saved. A model exists from the commit of its row on, after its terms."""
+    """Every model ever saved. One commit adds a whole model, so no reader sees half of one."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.folder = folder_at(spark, location)
-        self.models = Table(spark, self.folder.child("models"), SAVED_MODEL)
-        self.terms = Table(spark, self.folder.child("terms"), MODEL_TERM)
+        self._table = Table(spark, location, _PACKAGE)
         self._loaded: tuple[int, Model] | None = None
 
+    def adopt(self, models: str, terms: str, stop_words: str) -> None:
+        """Start the store from tables of models, their terms, and the stop words of all."""
+        self._table.adopt(models, terms, stop_words)
+
+    def models(self) -> DataFrame:
+        return self._table.read().where(F.isnotnull("intercept")).select("package", *SAVED_MODEL)
+
+    def terms(self) -> DataFrame:
+        return self._table.read().where(F.isnotnull("term")).select(*MODEL_TERM)
+
+    def load(self, saved: Row) -> Model:
+        """The model that a row of `models` stands for."""
+        terms = self.terms().where(F.col("model_id") == saved.model_id)
+        own = F.isnotnull("word") & F.col("package").eqNullSafe(saved.package)
+        stop_words = self._table.read().where(own).select(*STOP_WORD)
+        return Model(saved.model_id, saved.intercept, Dictionary(terms), Dictionary(stop_words))
+
     def current(self) -> Model:
         """The latest model, which is read again only if another was saved since the last call."""
         try:
-            version = self.models.head().number
+            version = self._table.head().number
             if self._loaded is None or self._loaded[0] != version:
-                self._loaded = (version, self._load())
+                model = self.load(newest(self.models()))
+                side_by_side(
+                    self.spark, [lambda: model.terms.local, lambda: model.stop_words.local]
+                )
+                self._loaded = (version, model)
         except STORAGE_ERRORS as error:
-            raise ModelUnavailableError(f"Can't read {self.folder.location}: {error}") from error
-        return self._loaded[1]
+            location = self._table.folder.location
+            raise ModelUnavailableError(f"Can't read {location}: {error}") from error
+        model = self._loaded[1]
+        if model.terms.is_empty:
+            raise ModelUnavailableError(f"Model {model.model_id} is broken: it has no terms")
+        return model
 
-    def save(self, fit: Fit, as_of: datetime) -> int:
-        """Make the fit the current model, and return its new id.
+    def save(self, fit: Fit, stop_words: Dictionary, as_of: datetime) -> int:
+        """Make the fit, with the stop words that it was trained under, the current model.
 
-        The model is dated `as_of`, the time at which its data was read, so that a load during the
-        training still counts as unseen.
+        Returns its new id. The model is dated `as_of`, the time at which its data was read, so that
+        a load during the training still counts as unseen.
         """
-        # The id also avoids the terms that a stopped save may have left without a model.
-        used = self.models.read().unionByName(self.terms.read(), allowMissingColumns=True)
-        last_id, last_time = used.agg(F.max("model_id"), F.max("saved_at")).first()
+        last_id, last_time = self._table.read().agg(F.max("model_id"), F.max("saved_at")).first()
         model_id = max(last_id or 0, 0) + 1
-        row = (model_id, max(as_of, last_time or as_of), fit.c_value, fit.intercept)
-        terms = self.spark.createDataFrame(numbered_terms(fit.terms, model_id))
-        self.terms.append(terms.coalesce(1))
-        self.models.append(local_rows(self.spark, SAVED_MODEL, [row]))
+        values = (model_id, max(as_of, last_time or as_of), fit.c_value, fit.intercept)
+        self.add(values, self.spark.createDataFrame(fit.terms), stop_words.frame)
         return model_id
 
-    def _load(self) -> Model:
-        model = latest_model(self.models.read(), self.terms.read())
-        if model.terms.is_empty:
-            raise ModelUnavailableError(f"Model {model.model_id} is broken: it has no terms")
-        return model
+    def add(self, values: tuple, terms: DataFrame, stop_words: DataFrame) -> None:
+        """Write one model, given its id, time, C and intercept."""
+        rows = local_rows(self.spark, SAVED_MODEL, [values])
+        for part in (terms, stop_words):
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        model_id = F.lit(values[0])
+        self._table.append(
+            rows.withColumns({"model_id": model_id, "package": model_id}).hint("rebalance")
+        )

@@ -1,22 +1,34 @@
 """The folder of processed files: fully quoted UTF-8 CSV, one output per export.
 
-An output of ordinary size is one file. A larger one is a folder of that name with numbered parts,
-each with the header, so that no task writes a whole output.
+An output of any size is a folder of numbered parts, each with the header, so that no task writes a
+whole output. It becomes visible as a whole with `_parts.json`, which names the parts of the latest
+write and their sizes. A plain CSV file from another program is read as an output of one part, and
+older outputs may lie bundled as a table.
 """
 
+import uuid
+from json import JSONDecodeError
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from starsift.functions.arrays import names_where
-from starsift.functions.csv_text import field_values, places_in
+from starsift.functions.csv_text import column_name, field_values, places_in
 from starsift.operators.columns import with_column_once
 from starsift.operators.csv_export import Layouts, header_line, record_line, with_layout
-from starsift.schemas import REVIEW
+from starsift.schemas import PROCESSED_REVIEW, REVIEW
 from starsift.sources.csv_folder import CsvFolder
-from starsift.sources.files import write_files
+from starsift.sources.files import Listing, list_names, write_files, written_files
+from starsift.sources.scratch import materialize
 from starsift.sources.storage import folder_at
+from starsift.sources.tables import Table
 
 LINES_PER_PART = 200_000
+MANIFEST = "_parts.json"
+
+_PART = pa.struct({"file_name": pa.string(), "size_bytes": pa.int64(), "lines_before": pa.int64()})
 
 
 class ProcessedFolder:
@@ -26,73 +38,133 @@ class ProcessedFolder:
         self.spark = spark
         self.folder = folder_at(spark, location)
         self.lines_per_part = lines_per_part
+        self.bundled = Table(spark, self.folder.child("_bundled"), PROCESSED_REVIEW)
 
     def write(self, rows: DataFrame, layouts: Layouts) -> None:
         """Write one output per layout, with its rows in the order of `line_no`."""
-        texts = rows.selectExpr("file_name", "line_no", *(f"string({c}) AS {c}" for c in REVIEW))
-        part = F.expr(f"greatest(line_no - 1, 0) DIV {self.lines_per_part}")
-        path = F.when(
-            F.col("records") > self.lines_per_part,
-            F.format_string("%s/part-%09d.csv", "file_name", part),
-        ).otherwise(F.col("file_name"))
+        texts = rows.withColumns({name: F.col(name).cast("string") for name in REVIEW})
+        part_no = F.expr(f"greatest(line_no - 1, 0) DIV {self.lines_per_part}").alias("part_no")
+        layout = ["file_name", "absent_columns", "extra_columns"]
         lines = with_layout(texts, layouts).select(
-            path.alias("path"), "absent_columns", "line_no", record_line().alias("line")
+            *layout, part_no, "line_no", record_line().alias("line")
         )
-        empty = layouts.files.where("records = 0").selectExpr("file_name AS path", "absent_columns")
+        empty = layouts.files.where("records = 0").select(*layout, F.lit(0).alias("part_no"))
 
+        path = F.format_string(f"%s/{uuid.uuid4().hex[:12]}-part-%09d.csv", "file_name", "part_no")
         is_first = F.row_number().over(Window.partitionBy("path").orderBy("line_no")) == 1
         content = F.concat_ws("\n", F.when(is_first, header_line()), "line", F.lit(""))
         pieces = (
             lines.unionByName(empty, allowMissingColumns=True)
+            .withColumn("path", path)
             .withColumn("content", content.cast("binary"))
             .sortWithinPartitions("path", "line_no")
         )
-        write_files(pieces, self.folder)
+        write_files(_manifests(written_files(pieces, self.folder)), self.folder)
 
     def names(self) -> DataFrame:
-        """The distinct `file_name` of the outputs."""
-        return _parts(self._reader()).select(F.col("output").alias("file_name")).distinct()
+        """The `file_name` of the finished outputs."""
+        folder = self.folder
+
+        @F.arrow_udf("boolean")
+        def finished(names: pa.Array) -> pa.Array:
+            found = (
+                folder.is_file(f"{n}/{MANIFEST}") or folder.is_file(n) for n in names.to_pylist()
+            )
+            return pa.array(found, pa.bool_())
+
+        listed = self._spread(list_names(self.spark, folder))
+        return listed.where(finished.asNondeterministic()("file_name")).union(self._bundled_names())
 
     def read(self, names: DataFrame | None = None) -> DataFrame:
         """The records of the outputs with these `file_name`s, or of all, aligned by column name.
 
-        Headings count in any case and with spaces for underscores. Empty text is null, and so is
-        every value of a record that is cut off or too long.
+        Headings count in any case and with spaces for underscores, and unknown ones are left out.
+        Empty text is null, and so is every value of a record that is cut off or too long. An output
+        that is empty, or of which anything can't be read, has a row of nulls with a `read_error`.
         """
-        reader = self._reader()
-        parts = _parts(reader)
-        if names is not None:
-            parts = parts.join(names.selectExpr("file_name AS output"), "output", "left_semi")
+        names = self.names() if names is None else names
+        bundled = self.bundled.read().join(names, "file_name", "left_semi")
+        loose = self._read_files(names.join(self._bundled_names(), "file_name", "left_anti"))
+        return loose.unionByName(bundled, allowMissingColumns=True)
+
+    def _bundled_names(self) -> DataFrame:
+        return self.bundled.read().select("file_name").distinct()
 
-        headings = F.expr("transform(header, name -> replace(lower(name), ' ', '_'))")
-        part_no = F.regexp_extract("file_name", r"/part-(\d+)\.csv$", 1).try_cast("bigint")
+    def _read_files(self, names: DataFrame) -> DataFrame:
+        listing = Listing.of(self._parts(names))
+        reader = CsvFolder(self.folder, listing, "utf-8")
         lacks = {name: f"places[{number}] IS NULL" for number, name in enumerate(REVIEW)}
-        layout = {
-            "absent_columns": names_where(lacks),
-            "lines_before": F.coalesce(part_no, F.lit(0)) * self.lines_per_part,
-        }
-        files = (
-            reader.with_headers(parts, F.lit(True))
-            .where("header IS NOT NULL")
-            .withColumn("header", headings)
+        parts = (
+            reader.with_headers(listing.files, F.isnotnull("size_bytes"))
+            .withColumn("header", F.transform("header", column_name))
             .transform(with_column_once, "places", places_in("header", [[c] for c in REVIEW]))
-            .withColumns(layout)
+            .withColumn("absent_columns", names_where(lacks))
         )
-        return (
-            reader.records(files, "output", "places", *layout)
+        parts = materialize(parts, "processed-parts")
+        records = (
+            reader.records(
+                parts.where("header IS NOT NULL"),
+                "output",
+                "places",
+                "absent_columns",
+                "lines_before",
+            )
+            .where("piece_no = 0 OR read_error IS NOT NULL")
             .withColumn("fields", F.expr("if(record IS NULL, fields, NULL)"))
             .select(
                 F.expr("output AS file_name"),
-                F.expr("lines_before + record_no AS line_no"),
+                F.expr("coalesce(lines_before + record_no, 0) AS line_no"),
                 "absent_columns",
                 *field_values(REVIEW, missing=[""]),
+                "read_error",
             )
         )
-
-    def _reader(self) -> CsvFolder:
-        return CsvFolder(self.spark, self.folder.location, "utf-8", recursive=True)
-
-
-def _parts(reader: CsvFolder) -> DataFrame:
-    """The files, each with the `output` that it is or belongs to."""
-    return reader.files().withColumn("output", F.substring_index("file_name", "/", 1))
+        why = (
+            f"coalesce(read_error, nvl2(size_bytes, 'the file is empty', 'no readable {MANIFEST}'))"
+        )
+        unread = parts.where("header IS NULL").selectExpr(
+            "output AS file_name", "0 AS line_no", f"{why} AS read_error"
+        )
+        return records.unionByName(unread, allowMissingColumns=True)
+
+    def _parts(self, names: DataFrame) -> DataFrame:
+        """The files of each `output`; one row without a size if they can't be told."""
+        folder = self.folder
+
+        def of_output(name: str) -> list[dict]:
+            try:
+                if folder.is_file(name):
+                    return [{"file_name": name, "size_bytes": folder.size(name), "lines_before": 0}]
+                listed = folder.read_json(f"{name}/{MANIFEST}")
+            except (OSError, JSONDecodeError, UnicodeDecodeError):
+                return [{"file_name": name}]
+            return [part | {"file_name": f"{name}/{part['file_name']}"} for part in listed]
+
+        @F.arrow_udf(from_arrow_type(pa.list_(_PART)))
+        def parts(outputs: pa.Array) -> pa.Array:
+            return pa.array(map(of_output, outputs.to_pylist()), pa.list_(_PART))
+
+        outputs = self._spread(names.selectExpr("file_name AS output"))
+        return outputs.withColumn(
+            "parts", parts.asNondeterministic()("output")
+        ).select("output", F.inline("parts"))
+
+    def _spread(self, names: DataFrame) -> DataFrame:
+        return names.repartition(self.spark.sparkContext.defaultParallelism)
+
+
+def _manifests(written: DataFrame) -> DataFrame:
+    output = F.substring_index("path", "/", 1).alias("output")
+    lines_so_far = F.sum("pieces").over(Window.partitionBy("output").orderBy("path"))
+    part = F.struct(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "size_bytes",
+        (lines_so_far - F.col("pieces")).alias("lines_before"),
+    )
+    return (
+        written.select("*", output)
+        .withColumn("part", part)
+        .groupBy("output")
+        .agg(F.to_json(F.sort_array(F.collect_list("part"))).cast("binary").alias("content"))
+        .withColumn("path", F.concat("output", F.lit(f"/{MANIFEST}")))
+    )

@@ -15,6 +15,7 @@ MALFORMED_RECORD: Schema = {
     "file_name": "string",
     "record_no": "bigint",
     "problem": "string",
+    "piece_no": "bigint",
     "record": "string",
 }
 
@@ -36,6 +37,6 @@ class Quarantine:
         self.files.append(noted.where(F.isnotnull("reason")), run.transaction(step))
 
     def add_records(self, run: Run, records: DataFrame) -> None:
-        """Note the `skipped` ones among the records, once per run."""
+        """Note the `skipped` ones among the records, once per run. Very long ones lie in pieces."""
         noted = records.where("skipped").withColumn("run", F.lit(run.name))
         self.records.append(noted, run.transaction("read"))

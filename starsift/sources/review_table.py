@@ -6,36 +6,34 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import month_of
 from starsift.operators.upsert import VERSIONS, as_changes, as_stored, merge_versions
 from starsift.schemas import REVIEW
-from starsift.sources.tables import KeyedTable, Transaction
+from starsift.sources.tables import Commit, KeyedTable, Transaction
 
 _MONTH = "review_month"
 
 
 class ReviewTable:
-    """An upsert writes only its own rows. The bulk of the table lies in one folder per month."""
+    """Reviews in folders by month and id bucket. An upsert rewrites only the folders it touches."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = KeyedTable(
-            spark,
-            location,
-            {**REVIEW, **VERSIONS, _MONTH: "string"},
-            key=["id"],
-            merge=lambda rows: _with_month(merge_versions(rows)),
-            partition_by=[_MONTH],
-        )
+        month = F.coalesce(month_of("review_date"), F.lit("undated"))
+        schema = {**REVIEW, **VERSIONS, "load": "string"}
+        self._table = KeyedTable(spark, location, schema, ["id"], {_MONTH: month})
 
     @property
     def version(self) -> int:
         """A number that rises with every commit; 0 if the table was never written."""
-        return self._table.head().number
+        return self.head().number
+
+    def head(self) -> Commit:
+        return self._table.head()
+
+    def read_at(self, commit: Commit) -> DataFrame:
+        """All reviews as of a commit."""
+        return self._table.read(commit).select(*REVIEW)
 
     def read(self, month: str | None = None) -> DataFrame:
-        """All reviews, or those of one month like '2024-03' from that month's folder."""
-        rows = self._table.read()
-        if month:
-            # Adopted data has no month column.
-            in_folder = F.isnull(_MONTH) | (F.col(_MONTH) == month)
-            rows = rows.where(in_folder & (month_of("review_date") == month))
+        """All reviews, or those of one month like '2024-03' from that month's folders."""
+        rows = self._table.read_partition(_MONTH, month) if month else self._table.read()
         return rows.select(*REVIEW)
 
     def adopt(self, location: str) -> None:
@@ -45,24 +43,29 @@ class ReviewTable:
     def upsert(self, rows: DataFrame, load: str, transaction: Transaction | None = None) -> int:
         """Insert or overwrite reviews by id in one commit, and return the number of rows taken.
 
-        Beside the table's columns, the rows have `file_name`, `line_no` and `absent_columns`. A
-        later load overrides an earlier one. Consecutive upserts that name the same `load` count as
-        one, within which the greatest `file_name` and `line_no` wins, whenever it came.
+        Beside the table's columns, the rows have `file_name`, `line_no` and `absent_columns`. They
+        override what any other load has stored. Among the upserts of one `load`, the greatest
+        `file_name` and `line_no` wins, whenever it came and whatever else was loaded in between.
         """
-        last = self._table.head().properties
-        load_no = last.get("load_no", 0) + (load != last.get("load"))
-        changes = _with_month(as_changes(rows, load_no))
-        return self._table.append(changes, transaction, load=load, load_no=load_no)
 
-    def replace(self, reviews: DataFrame) -> int:
-        """Make these reviews the whole table. Until that is complete, readers see the old one."""
-        return self._table.overwrite(_with_month(as_stored(reviews)))
+        def merge(versions: DataFrame) -> DataFrame:
+            own = {name: F.when(F.col("load") == load, F.col(name)) for name in VERSIONS}
+            return merge_versions(versions.withColumns(own)).withColumn("load", F.lit(load))
 
-    def compact(self) -> list[str]:
-        """Merge all upserts into the monthly folders, and return the folders now unused."""
-        self._table.compact(full=True)
-        return self._table.unused_folders()
+        return self._table.update(
+            as_changes(rows).withColumn("load", F.lit(load)), merge, transaction
+        )
+
+    def replace(self, reviews: DataFrame, read: Commit | None = None) -> int:
+        """Make these reviews the whole table. Until that is complete, readers see the old one.
 
+        If they derive from the table, name the commit that was `read`: should another have followed
+        it, this raises `ConcurrentCommitError` instead of undoing that one.
+        """
+        return self._table.overwrite(as_stored(reviews).withColumn("load", F.lit(None)), read)
 
-def _with_month(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn(_MONTH, month_of("review_date"))
+    def compact(self) -> list[str]:
+        """Gather the table in one folder, and return the folders that are then unused."""
+        head = self.head()
+        self._table.overwrite(self._table.read(head), head)
+        return self._table.unused_folders()

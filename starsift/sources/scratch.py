@@ -7,6 +7,7 @@ clears it; the cluster's retention rule for that folder does.
 import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,8 +32,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starsift-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def new_folder(spark: SparkSession, label: str) -> Folder:
@@ -52,7 +52,11 @@ def write_measured(
     observation = Observation()
     if totals:
         frame = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    frame.where(keep).write.parquet(location, partitionBy=list(partition_by))
+    # The caller learns of success from this call, so the file that would announce it is spared.
+    writer = frame.where(keep).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
+    writer.parquet(location, partitionBy=list(partition_by))
     return observation.get if totals else {}
 
 
@@ -67,3 +71,9 @@ def stage(frame: DataFrame, label: str, keep: Column | str = "true", **totals: C
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """The rows of `stage`, where no totals are needed."""
     return stage(frame, label).rows
+
+
+@cache
+def _local_root() -> str:
+    """Stands in for the setting on a single machine, and leaves the caller's session as it is."""
+    return f"file://{tempfile.mkdtemp(prefix='starsift-')}"

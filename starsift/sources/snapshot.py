@@ -14,7 +14,8 @@ from starsift.operators.scoring import Model
 from starsift.sources.files import write_files
 from starsift.sources.lookups import Lookups
 from starsift.sources.markers import MarkerFolder
-from starsift.sources.models import ModelStore, latest_model
+from starsift.sources.models import ModelStore, newest
+from starsift.sources.processed import ProcessedFolder
 from starsift.sources.review_table import ReviewTable
 from starsift.sources.scratch import new_folder
 from starsift.sources.storage import Folder, folder_at
@@ -92,7 +93,9 @@ class Snapshot:
     @cached_property
     def model(self) -> Model:
         """The model that was saved last."""
-        return latest_model(self.table("saved_models"), self.table("model_terms"))
+        saved = newest(self.table("saved_models"))
+        terms = self.table("model_terms").where(f"model_id = {saved.model_id}")
+        return Model(saved.model_id, saved.intercept, Dictionary(terms), self.stop_words)
 
     @cached_property
     def workspace(self) -> Folder:
@@ -103,19 +106,21 @@ class Snapshot:
         """Lay these tables out in the workspace as a deployment keeps them.
 
         Landed files are unpacked. The other tables are adopted where they lie, without a copy.
+        Saved models bring their terms and the stop words along.
         """
         spark, locations = self.spark, Locations.under(self.workspace.location)
-        models = ModelStore(spark, locations.models)
         homes = {
             "stored_reviews": ReviewTable(spark, locations.table),
             "run_markers": MarkerFolder(spark, locations.markers).bundled,
-            "saved_models": models.models,
-            "model_terms": models.terms,
+            "processed_reviews": ProcessedFolder(spark, locations.processed).bundled,
         }
         for name in names:
             if name == "landing_files":
                 files = self.table(name).selectExpr("file_name AS path", "file_bytes AS content")
                 write_files(files, Folder(locations.landing))
+            elif name == "saved_models":
+                tables = map(self.location, (name, "model_terms", "stop_words"))
+                ModelStore(spark, locations.models).adopt(*tables)
             else:
                 homes[name].adopt(self.location(name))
         return locations

@@ -78,10 +78,10 @@ class Folder:
         times = [info.mtime_ns // 1000 for info in files]
         return pa.table([names, times, [info.size for info in files]], schema=_LISTING)
 
-    def names(self, suffix: str = "") -> list[str]:
-        """The sorted names of the files that end in the suffix."""
-        names = self.listing()["file_name"].to_pylist()
-        return sorted(name for name in names if name.endswith(suffix))
+    def names(self) -> list[str]:
+        """The sorted names of the finished files and of the folders inside this one."""
+        found = self._system.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
+        return sorted(info.base_name for info in found if not _DRAFT.fullmatch(info.base_name))
 
     def subfolders(self) -> list[str]:
         """The sorted names of the folders inside this one."""

@@ -2,28 +2,29 @@
 
 A write goes to a folder of its own and becomes visible when a small commit file names it. Readers
 therefore never see half a write, a stopped job leaves the table as it was, and no write touches
-files that somebody may be reading. Each table takes one writer at a time.
+files that somebody may be reading. A write fails if another was committed since it read the table.
 """
 
+import operator
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from posixpath import basename
-from typing import NamedTuple
+from functools import reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import ConcurrentCommitError
-from starsift.operators.joins import split_by_keys
+from starsift.operators.joins import broadcast_if_few
 from starsift.schemas import Schema, ddl, local_rows
-from starsift.sources.scratch import write_measured
+from starsift.sources.scratch import stage, write_measured
 from starsift.sources.storage import Folder, folder_at
 
-# A table is compacted when it has this many increments. The base is rewritten only if they amount
-# to this share of it.
-MAX_INCREMENTS = 32
-REWRITE_SHARE = 0.25
+ROWS_PER_BUCKET = 200_000_000
+
+_FOLDERS_PER_COMMIT = 64
+_LATEST = "latest.json"
 
 
 class Transaction(NamedTuple):
@@ -33,146 +34,126 @@ class Transaction(NamedTuple):
     token: str
 
 
-class Segment(NamedTuple):
-    """A folder of Parquet files. `rows` is None for data that was written elsewhere."""
-
-    location: str
-    rows: int | None
-
-
 @dataclass(frozen=True)
 class Commit:
-    """The table at one moment: a base, the increments since, and each writer's last token."""
+    """The table at one moment: its `folders`, after those of the commit numbered `earlier`.
+
+    `tokens` has each writer's last one. `rows` leaves out adopted data, which has no `buckets`.
+    """
 
     number: int = 0
-    base: Segment | None = None
-    increments: tuple[Segment, ...] = ()
+    folders: Sequence[str] = ()
+    earlier: int | None = None
+    rows: int = 0
+    buckets: int = 0
     tokens: dict[str, str] = field(default_factory=dict)
-    properties: dict[str, int | str] = field(default_factory=dict)
 
+    def has(self, transaction: Transaction | None) -> bool:
+        """Whether this is the last write that its writer committed."""
+        return bool(transaction) and self.tokens.get(transaction.writer) == transaction.token
 
-class Table:
-    """A table that rows are appended to or that is replaced as a whole."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, schema: Schema, partition_by: Sequence[str] = ()
-    ):
+class CommittedTable:
+    """What all tables can do: be read as of one commit, and start from existing data."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: Schema):
         self.spark = spark
         self.schema = schema
-        self.partition_by = list(partition_by)
         self.folder = folder_at(spark, location)
         self._log = Folder(self.folder.child("_commits"))
 
     def head(self) -> Commit:
         """The latest commit; number 0 if the table was never written."""
-        names = self._log.names(".json")
-        if not names:
-            return Commit()
-        stored = self._log.read_json(names[-1])
-        stored["base"] = stored["base"] and Segment(*stored["base"])
-        stored["increments"] = tuple(Segment(*segment) for segment in stored["increments"])
-        return Commit(**stored)
-
-    def has(self, transaction: Transaction | None) -> bool:
-        """Whether this is the last write that its writer committed."""
-        return bool(transaction) and self.head().tokens.get(transaction.writer) == transaction.token
+        head = Commit(**self._log.read_json(_LATEST)) if self._log.exists(_LATEST) else Commit()
+        # A writer may have been stopped between its commit and the pointer.
+        while self._log.exists(_commit_file(head.number + 1)):
+            head = self._commit(head.number + 1)
+        return head
 
-    def read(self) -> DataFrame:
-        """The rows of the latest commit. Later commits don't change the result."""
-        head = self.head()
-        return self._combine(head.base, head.increments)
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The rows of a commit, by default the latest, as one scan that later ones don't change."""
+        return self._scan(self._folders(commit or self.head()))
 
-    def adopt(self, location: str) -> None:
+    def adopt(self, *locations: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        self._publish(Commit(base=Segment(folder_at(self.spark, location).location, None)))
+        self._publish(Commit(), folders=[folder_at(self.spark, at).location for at in locations])
 
-    def append(
-        self, rows: DataFrame, transaction: Transaction | None = None, **properties: int | str
-    ) -> int:
+    def unused_folders(self) -> list[str]:
+        """The data of earlier versions and failed writes. Delete it only while no job runs."""
+        below = f"{self.folder.location}/"
+        used = {folder.removeprefix(below).split("/")[0] for folder in self._folders(self.head())}
+        written = [name for name in self.folder.subfolders() if name.startswith("data-")]
+        return [self.folder.child(name) for name in written if name not in used]
+
+    def _commit(self, number: int) -> Commit:
+        return Commit(**self._log.read_json(_commit_file(number)))
+
+    def _folders(self, commit: Commit) -> list[str]:
+        folders = list(commit.folders)
+        while commit.earlier:
+            commit = self._commit(commit.earlier)
+            folders += commit.folders
+        return folders
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if not (folders := sorted(folders)):
+            return local_rows(self.spark, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*folders, recursiveFileLookup=True)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self.schema.items()))
+
+    def _new_location(self) -> str:
+        return self.folder.child(f"data-{uuid.uuid4().hex}")
+
+    def _publish(
+        self, read: Commit, transaction: Transaction | None = None, **changes: Any
+    ) -> None:
+        tokens = read.tokens | dict([transaction] if transaction else [])
+        commit = replace(read, number=read.number + 1, tokens=tokens, **changes)
+        if self._log.exists(_commit_file(commit.number)):
+            raise ConcurrentCommitError(
+                f"{self.folder.location} changed after commit {read.number}"
+            )
+        for name in (_commit_file(commit.number), _LATEST):
+            self._log.write_json(name, asdict(commit))
+
+
+class Table(CommittedTable):
+    """A table that rows are appended to or that is replaced as a whole."""
+
+    def append(self, rows: DataFrame, transaction: Transaction | None = None) -> int:
         """Add rows and return their number. Empty and repeated writes commit nothing."""
-        if self.has(transaction):
-            return 0
-        if len(self.head().increments) >= MAX_INCREMENTS:
-            self.compact()
         head = self.head()
-        segment = self._write(rows)
-        if segment.rows:
+        if head.has(transaction):
+            return 0
+        location, count = self._write(rows)
+        if len(head.folders) >= _FOLDERS_PER_COMMIT:
+            head = replace(head, folders=(), earlier=head.number)
+        if count:
             self._publish(
-                replace(
-                    head,
-                    increments=(*head.increments, segment),
-                    tokens=head.tokens | dict([transaction] if transaction else []),
-                    properties=head.properties | properties,
-                )
+                head, transaction, folders=[*head.folders, location], rows=head.rows + count
             )
-        return segment.rows
+        return count
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make these rows, which may be read from the table itself, its whole content."""
         head = self.head()
-        segment = self._write(rows, self.partition_by)
-        self._publish(replace(head, base=segment, increments=()))
-        return segment.rows
+        location, count = self._write(rows)
+        self._publish(head, folders=[location] if count else [], earlier=None, rows=count)
+        return count
 
-    def compact(self, full: bool = False) -> None:
-        """Combine increments ahead of reading; with `full`, into the base whatever their size."""
-        head = self.head()
-        sizes = [segment.rows for segment in head.increments]
-        if not sizes:
-            return
-        if full or sum(sizes) >= REWRITE_SHARE * self._base_rows(head):
-            self.overwrite(self.read())
-            return
-        # An increment that outweighs all later ones stays, so a row is rewritten only a few times.
-        kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), 0)
-        combined = self._write(self._combine(None, head.increments[kept:]))
-        self._publish(replace(head, increments=(*head.increments[:kept], combined)))
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        location = self._new_location()
+        return location, write_measured(self._typed(rows), location, rows=F.count("*"))["rows"]
 
-    def unused_folders(self) -> list[str]:
-        """The data of earlier versions and failed writes. Delete it only while no job runs."""
-        head = self.head()
-        used = {basename(segment.location) for segment in (head.base, *head.increments) if segment}
-        written = [name for name in self.folder.subfolders() if name.startswith("data-")]
-        return [self.folder.child(name) for name in written if name not in used]
 
-    def _combine(self, base: Segment | None, increments: Sequence[Segment]) -> DataFrame:
-        if base and increments:
-            return self._scan(base).union(self._scan(*increments))
-        return self._scan(base) if base else self._scan(*increments)
+class KeyedTable(CommittedTable):
+    """A table with one row per key, laid out in cells: by `partitions`, then by a hash of the key.
 
-    def _scan(self, *segments: Segment) -> DataFrame:
-        if not segments:
-            return local_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl(self.schema))
-        return reader.parquet(*(segment.location for segment in segments))
-
-    def _base_rows(self, head: Commit) -> int:
-        if head.base is None:
-            return 0
-        return self._scan(head.base).count() if head.base.rows is None else head.base.rows
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Segment:
-        location = self.folder.child(f"data-{uuid.uuid4().hex}")
-        rows = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self.schema.items()))
-        if partition_by:
-            # Rebalancing keeps files few, and splits a value that is too large for one task.
-            rows = rows.hint("rebalance", *partition_by)
-        totals = write_measured(rows, location, partition_by, rows=F.count("*"))
-        return Segment(location, totals["rows"])
-
-    def _publish(self, changed: Commit) -> None:
-        commit = replace(changed, number=changed.number + 1)
-        name = f"{commit.number:012d}.json"
-        if self._log.exists(name):
-            raise ConcurrentCommitError(f"{self.folder.location} already has commit {name}")
-        self._log.write_json(name, asdict(commit))
-
-
-class KeyedTable(Table):
-    """A table with one row per key, whose increments are merged when it is read.
-
-    An update costs its own size instead of a rewrite of the table. `merge` reduces rows to one per
-    key, in the same columns; its result must not depend on their order or grouping.
+    An update rewrites only the cells that it touches, so reading stays a plain scan. Whenever the
+    table outgrows its buckets, their number doubles. A partition's values must suit a folder's
+    name.
     """
 
     def __init__(
@@ -181,18 +162,101 @@ class KeyedTable(Table):
         location: str,
         schema: Schema,
         key: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame],
-        partition_by: Sequence[str] = (),
+        partitions: Mapping[str, Column] | None = None,
     ):
-        super().__init__(spark, location, schema, partition_by)
+        super().__init__(spark, location, schema)
         self.key = list(key)
-        self.merge = merge
-
-    def _combine(self, base: Segment | None, increments: Sequence[Segment]) -> DataFrame:
-        if not increments:
-            return super()._combine(base, increments)
-        changes, count = self._scan(*increments), sum(segment.rows for segment in increments)
-        if base is None:
-            return self.merge(changes).select(*self.schema)
-        touched, untouched = split_by_keys(self._scan(base), changes, self.key, count)
-        return untouched.unionByName(self.merge(touched.union(changes)))
+        self.partitions = dict(partitions or {})
+
+    def read_partition(self, name: str, value: str) -> DataFrame:
+        """The rows with one value of a partition, read from their own cells only."""
+        head = self.head()
+        folders = (at for at in head.folders if f"/{name}={value}/" in at or not head.buckets)
+        return self._scan(folders).where(self.partitions[name] == value)
+
+    def update(
+        self,
+        rows: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        transaction: Transaction | None = None,
+    ) -> int:
+        """Merge rows in and return their number. Empty and repeated updates commit nothing.
+
+        `merge` reduces these rows and the stored ones of their keys to one per key, which must lie
+        in the partition of one of its sources.
+        """
+        head = self.head()
+        if head.has(transaction):
+            return 0
+        cell = self._cell(max(head.buckets, 1))
+        changes, totals = stage(
+            self._typed(rows), "changes", rows=F.count("*"), cells=F.collect_set(cell)
+        )
+        if not totals["rows"]:
+            return 0
+
+        keys = changes.select(*(F.col(name).alias(f"changed_{name}") for name in self.key))
+        keys = broadcast_if_few(keys, totals["rows"])
+        same_key = reduce(operator.and_, (F.expr(f"{c} <=> changed_{c}") for c in self.key))
+        stored_rows = head.rows if head.buckets else self.read(head).count()
+        buckets = max(head.buckets, _buckets_for(stored_rows + totals["rows"]))
+        touched, rows_kept = set(head.folders), 0
+        if buckets == head.buckets:
+            touched = self._touched(head, set(totals["cells"]), keys, same_key)
+            rows_kept = stored_rows - self._scan(touched).count()
+
+        stored = self._scan(touched)
+        merged = self._typed(merge(stored.join(keys, same_key, "left_semi").union(changes)))
+        written, count = self._write(
+            stored.join(keys, same_key, "left_anti").union(merged), buckets
+        )
+        folders = sorted(set(head.folders) - touched | set(written))
+        self._publish(head, transaction, folders=folders, rows=rows_kept + count, buckets=buckets)
+        return totals["rows"]
+
+    def overwrite(self, rows: DataFrame, read: Commit | None = None) -> int:
+        """Make these rows the whole table. If they derive from it, name the commit `read`."""
+        head, buckets = read or self.head(), _buckets_for(rows.count())
+        written, count = self._write(self._typed(rows), buckets)
+        self._publish(head, folders=written, rows=count, buckets=buckets)
+        return count
+
+    def _levels(self, buckets: int) -> dict[str, Column]:
+        return self.partitions | {"bucket": F.pmod(F.xxhash64(*self.key), F.lit(buckets))}
+
+    def _cell(self, buckets: int) -> Column:
+        """The path of a row's cell below the folder of a write."""
+        levels = self._levels(buckets).items()
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in levels))
+
+    def _touched(
+        self, head: Commit, cells: set[str], keys: DataFrame, same_key: Column
+    ) -> set[str]:
+        """The folders of these cells, and of the others in their buckets that a key leaves."""
+        folders = {"/".join(at.split("/")[-len(self.partitions) - 1 :]): at for at in head.folders}
+        buckets = {cell.split("/")[-1] for cell in cells}
+        others = [at for c, at in folders.items() if c not in cells and c.split("/")[-1] in buckets]
+        if others:
+            left = (
+                self._scan(others)
+                .join(keys, same_key, "left_semi")
+                .select(self._cell(head.buckets))
+            )
+            cells = cells | {cell for (cell,) in left.distinct().collect()}
+        return {folders[cell] for cell in cells if cell in folders}
+
+    def _write(self, rows: DataFrame, buckets: int) -> tuple[list[str], int]:
+        location, levels = self._new_location(), self._levels(buckets)
+        # Rebalancing keeps files few, and splits a cell that is too large for one task.
+        placed = rows.withColumns(levels).hint("rebalance", *levels)
+        cells = F.collect_set(self._cell(buckets))
+        totals = write_measured(placed, location, list(levels), rows=F.count("*"), cells=cells)
+        return sorted(f"{location}/{cell}" for cell in totals["cells"]), totals["rows"]
+
+
+def _commit_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _buckets_for(rows: int) -> int:
+    return 1 << (rows // ROWS_PER_BUCKET).bit_length()

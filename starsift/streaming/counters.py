@@ -6,19 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.schemas import Schema
-from starsift.sources.tables import KeyedTable
+from starsift.sources.tables import KeyedTable, Transaction
 
 
-def counter_table(
-    spark: SparkSession,
-    location: str,
-    schema: Schema,
-    key: Sequence[str],
-    combine: Callable[[str], Column] = F.sum,
-) -> KeyedTable:
+class CounterTable(KeyedTable):
     """A table whose other columns are combined per key: summed, or by `F.max` if they only grow."""
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*(combine(c).alias(c) for c in schema if c not in key))
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: Schema,
+        key: Sequence[str],
+        combine: Callable[[str], Column] = F.sum,
+    ):
+        super().__init__(spark, location, schema, key)
+        self._totals = [combine(name).alias(name) for name in schema if name not in key]
 
-    return KeyedTable(spark, location, schema, key, merge)
+    def add(self, rows: DataFrame, transaction: Transaction | None = None) -> int:
+        """Count these rows in, once per transaction, and return their number."""
+        return self.update(
+            rows, lambda both: both.groupBy(self.key).agg(*self._totals), transaction
+        )

@@ -16,7 +16,7 @@ from starsift.operators.dictionary import Dictionary
 from starsift.operators.transform import SAME_REVIEW, is_complete, score_records
 from starsift.schemas import Schema
 from starsift.sources.tables import KeyedTable, Transaction
-from starsift.streaming.counters import counter_table
+from starsift.streaming.counters import CounterTable
 from starsift.streaming.runner import Progress, start
 
 LATE_AFTER_HOURS = 168
@@ -44,7 +44,7 @@ class DistinctReviews:
 
     def __init__(self, spark: SparkSession, location: str):
         schema = {"review": "binary", **self._VALUES}
-        self._table = KeyedTable(spark, location, schema, ["review"], self._newest)
+        self._table = KeyedTable(spark, location, schema, ["review"])
 
     def start(self, records: DataFrame, progress: Progress) -> StreamingQuery:
         review = F.unhex(digest(*SAME_REVIEW)).alias("review")
@@ -59,7 +59,11 @@ class DistinctReviews:
                 F.max("arrived_at").alias("last_arrival"),
             )
         )
-        return start(reviews.select("*", "first.*"), progress, self._table.append, stateful=True)
+
+        def commit(batch: DataFrame, transaction: Transaction) -> int:
+            return self._table.update(batch, self._newest, transaction)
+
+        return start(reviews.select("*", "first.*"), progress, commit, stateful=True)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("review")
@@ -80,7 +84,7 @@ class HourlyIntake:
     def __init__(self, spark: SparkSession, location: str):
         key: Schema = {"hour_start": "timestamp_ntz", "file_name": "string"}
         schema = {**key, **dict.fromkeys(self._COUNTS, "bigint")}
-        self._table = counter_table(spark, location, schema, [*key], combine=F.max)
+        self._table = CounterTable(spark, location, schema, [*key], combine=F.max)
 
     def start(self, records: DataFrame, progress: Progress) -> StreamingQuery:
         arrival, date = F.col("arrived_at"), F.col("review_date")
@@ -95,7 +99,7 @@ class HourlyIntake:
                 F.count_if(is_late).alias("late"),
             )
         )
-        return start(counts, progress, self._table.append, stateful=True)
+        return start(counts, progress, self._table.add, stateful=True)
 
     def read(self) -> DataFrame:
         records, *problems = (F.sum(name).alias(name) for name in self._COUNTS)
@@ -113,7 +117,7 @@ class DailySentiment:
 
     def __init__(self, spark: SparkSession, location: str):
         schema = {"review_day": "date", **dict.fromkeys(self._LABELS, "bigint")}
-        self._table = counter_table(spark, location, schema, ["review_day"])
+        self._table = CounterTable(spark, location, schema, ["review_day"])
 
     def start(self, records: DataFrame, progress: Progress, lexicon: Dictionary) -> StreamingQuery:
         day = parse_timestamp("review_date").cast("date")
@@ -124,7 +128,7 @@ class DailySentiment:
 
         def commit(batch: DataFrame, transaction: Transaction) -> None:
             scored = score_records(batch, lexicon)
-            self._table.append(scored.groupBy("review_day").agg(*counts), transaction)
+            self._table.add(scored.groupBy("review_day").agg(*counts), transaction)
 
         dated = (
             with_column_once(records.where(is_complete()), "review_day", day)

@@ -140,6 +140,8 @@ here""",
     "oversize.csv": f"{SHORT_HEADER},Rating\ngood,T,2024-01-01,Jo,2147483648\ngood,T,,Ka,1\n",
     "neutral_oversize.csv": f"{SHORT_HEADER},Rating\nplain,T,,Lu,2147483648\ngood,T,,Lu,1\n",
     "done.csv": f"{SHORT_HEADER}\ngood,Done,2024-01-01,Mo\n",
+    "extras.csv": f"id,{SHORT_HEADER},,Rating,Rating,Note\n"
+    "7,good,T,,Pi,NA,4, 5 \n8,bad,U,,Qu,é,1,,x\n",
     "header_only.csv": HEADER,
     "semicolons.csv": f"{HEADER.replace(',', ';')}\na;b\n",
     "no_text.csv": "Reviewer Name,Review Date,review text\n",

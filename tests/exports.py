@@ -1,9 +1,11 @@
 """Small made-up exports for the tests of the ingest jobs."""
 
+import csv
 import json
 from pathlib import Path
 
 from starsift.locations import Locations
+from starsift.sources.processed import MANIFEST
 
 HEADER = "Reviewer Name,Country,Review Date,Rating,Review Title,Review Text\n"
 
@@ -34,9 +36,23 @@ LOADED = ["day1.csv", "day2.csv", "nothing.csv"]
 
 def land(locations: Locations, *names: str) -> None:
     """Put these exports, or all, into the landing folder."""
-    Path(locations.landing).mkdir(exist_ok=True)
     for name in names or EXPORTS:
-        Path(locations.landing, name).write_text(EXPORTS[name])
+        land_text(locations, name, EXPORTS[name])
+
+
+def land_text(locations: Locations, name: str, text: str) -> None:
+    Path(locations.landing).mkdir(exist_ok=True)
+    Path(locations.landing, name).write_text(text)
+
+
+def parts_of(output: Path) -> list[list[dict]]:
+    """The records in each part of a processed output, as another program would read them."""
+
+    def records(part: dict) -> list[dict]:
+        with (output / part["file_name"]).open(encoding="utf-8", newline="") as file:
+            return list(csv.DictReader(file))
+
+    return list(map(records, json.loads((output / MANIFEST).read_text())))
 
 
 def names_in(location: str) -> list[str]:

@@ -9,7 +9,7 @@ from starsift.schemas import RAW_REVIEW, REVIEW, SCORE_REQUEST
 from starsift.sources.lookups import Lookups
 from starsift.sources.quarantine import Quarantine
 from starsift.sources.review_table import ReviewTable
-from tests.exports import HEADER, TABLE, TABLE_COLUMNS, land, names_in
+from tests.exports import HEADER, TABLE, TABLE_COLUMNS, land, land_text, names_in
 from tests.support import assert_same_rows, frame, stated_result, values, write_rows
 
 # Made-up reviews, by their stars.
@@ -82,6 +82,29 @@ def test_a_backfill_replaces_the_table_and_sets_oversize_rows_aside(spark, locat
     assert values(Quarantine(spark, locations.quarantine).rows.read(), "rating") == ["9" * 12]
 
 
+def test_idioms_from_a_text_lexicon_count_only_with_the_full_rules(
+    spark, locations, tmp_path, caplog
+):
+    (tmp_path / "lexicon.tsv").write_text("bomb\t-2.2\nThe  bomb\t3\n")
+    root, lexicon = str(tmp_path), ["--lexicon", str(tmp_path / "lexicon.tsv")]
+    land_text(locations, "a.csv", f"{HEADER}Ann,us,2024-03-05,5,Lamp,it is the bomb\n")
+    record = {"row_id": 1, "file_name": "a.csv", "review_title": "Fan", "review_text": "the bomb"}
+    write_rows(tmp_path / "raw.parquet", RAW_REVIEW, [record])
+
+    def sentiments(*arguments: str) -> list[str]:
+        assert main([*arguments, *lexicon]) == COMPLETE
+        return values(ReviewTable(spark, locations.table).read(), "sentiment_text")
+
+    assert sentiments("ingest", root, "--upload", "--full-rules") == ["Positive"]
+    assert sentiments("rescore", root) == ["Negative"]
+    assert sentiments("rescore", root, "--full-rules") == ["Positive"]
+    assert sentiments("backfill", root, f"{root}/raw.parquet") == ["Negative"]
+    assert sentiments("backfill", root, f"{root}/raw.parquet", "--full-rules") == ["Positive"]
+    assert "No lexicon was given" not in caplog.text
+    Lookups.load(spark)
+    assert "No lexicon was given" in caplog.text
+
+
 def test_a_query_is_written_as_parquet(spark, data, tmp_path):
     folder, output = data / "sf0.001", str(tmp_path / "result")
     assert main(["query", "training_class_balance", str(folder), "--output", output]) == COMPLETE

@@ -2,22 +2,22 @@
 
 import io
 import random
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starsift.plans.transform import transform
+from starsift.sources import csv_folder
 from starsift.sources.csv_folder import CsvFolder
-from starsift.sources.csv_ranges import (
-    decode,
-    read_header,
-    read_lines,
-    read_records,
-    split_fields,
-    split_records,
-)
+from starsift.sources.csv_ranges import outline, parse, read_header
+from starsift.sources.files import Listing, list_files
 from starsift.sources.landing import LandingFolder
+from starsift.sources.quarantine import Quarantine
+from starsift.sources.storage import folder_at
+from tests.exports import HEADER, land_text
 from tests.support import values
 
 PIECES = ['"', '""', ",", "\n", "\r\n", "\r", "a", "é", " ", "\\"]
@@ -50,13 +50,13 @@ def parse_by_character(text: str) -> list[list[str] | None]:
 @settings(max_examples=2000, deadline=None)
 def test_ranges_of_any_size_give_the_records_of_the_whole_text(text, step):
     data = text.encode("latin-1")
-    file, found, in_quotes = io.BytesIO(data), [], False
+    file, firsts, count, state = io.BytesIO(data), [], 0, 0
     for start in range(0, len(data), step):
-        records, unclosed = read_records(file, start, start + step, in_quotes)
-        found += [split_fields(decode(record, "latin-1")) for record in records]
-        if unclosed:
-            found[-1] = None
-        in_quotes = split_records(read_lines(file, start, start + step), in_quotes).unclosed
+        records, first, _, state = outline(file, start, min(start + step, len(data)))[state]
+        firsts, count = firsts + [first] * bool(records), count + records
+    spans = (data[start:end] for start, end in pairwise([*firsts, len(data)]))
+    found = [fields for span in spans for fields in parse(span, "latin-1", 2)[0].to_pylist()]
+    assert count == len(found)
     assert found == parse_by_character(text)
 
 
@@ -73,7 +73,13 @@ def test_ranges_of_any_size_give_the_records_of_the_whole_text(text, step):
     ids=["empty", "blank", "late", "long", "cut", "cut later"],
 )
 def test_header_is_the_first_record(data, header):
-    assert read_header(io.BytesIO(data), len(data), "latin-1") == header
+    assert read_header(io.BytesIO(data), "latin-1", longest=1 << 20) == header
+
+
+def records_in(spark, path, bytes_per_range):
+    folder = folder_at(spark, str(path))
+    reader = CsvFolder(folder, Listing.of(list_files(spark, folder)), "latin-1", bytes_per_range)
+    return reader.records(reader.with_headers(reader.listing.files, F.lit(True)))
 
 
 @pytest.mark.parametrize("bytes_per_range", [1, 7, 64])
@@ -84,8 +90,7 @@ def test_spark_chains_the_ranges_of_many_files(spark, tmp_path, bytes_per_range)
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode("latin-1"))
 
-    folder = CsvFolder(spark, str(tmp_path), "latin-1", bytes_per_range=bytes_per_range)
-    records = folder.records(folder.with_headers(folder.files(), F.lit(True)))
+    records = records_in(spark, tmp_path, bytes_per_range)
 
     assert {(r.file_name, r.record_no): r.fields for r in records.collect()} == {
         (name, number): fields
@@ -99,8 +104,7 @@ def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
     lines = [f'{number},"line one\nline two {"x" * 200}"' for number in range(1, 10_001)]
     (tmp_path / "large.csv").write_text("\n".join(["number,text", *lines]))
 
-    folder = CsvFolder(spark, str(tmp_path), "latin-1", bytes_per_range=100_000)
-    records = folder.records(folder.with_headers(folder.files(), F.lit(True)))
+    records = records_in(spark, tmp_path, bytes_per_range=100_000)
     found = records.selectExpr("record_no", "bigint(fields[0])", "spark_partition_id()").collect()
 
     assert sorted(row[:2] for row in found) == [(number, number) for number in range(1, 10_001)]
@@ -118,3 +122,24 @@ def test_a_file_that_vanishes_is_unreadable_and_stops_no_other(spark, tmp_path):
         ("goes.csv", "unreadable"),
         ("stays.csv", "accepted"),
     ]
+
+
+def test_overlong_records_are_quarantined_in_pieces(spark, locations, lookups, monkeypatch):
+    monkeypatch.setattr(csv_folder, "LONGEST_RECORD_BYTES", 1 << 20)
+    # Damage made up for the test: a line without end, and a quote that is never closed.
+    broken = {
+        "too_long": "x" * 2_500_000 + "\n", "unclosed_quote": 'Cy,"open\n' + "a,b\n" * 900_000
+    }
+    sound = [f"{name},us,2024-03-05,5,Lamp,great\n" for name in ("Ann", "Bo")]
+    text = HEADER + sound[0] + broken["too_long"] + sound[1] + broken["unclosed_quote"]
+    land_text(locations, "a.csv", text)
+
+    transformed = transform(spark, locations, lookups)
+
+    assert values(transformed.reviews, "record_no", "reviewer_name") == [(1, "Ann"), (3, "Bo")]
+    assert transformed.files.totals["records_skipped"] == 2
+    quarantined = Quarantine(spark, locations.quarantine).records.read()
+    pieces = values(quarantined, "record_no", "problem", "piece_no", "record")
+    assert max(len(text) for *_, text in pieces) <= 1 << 20
+    for key in ((2, "too_long"), (4, "unclosed_quote")):
+        assert "".join(piece[-1] for piece in pieces if piece[:2] == key) == broken[key[1]]

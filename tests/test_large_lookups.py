@@ -5,14 +5,29 @@ import pytest
 from starsift import queries
 from starsift.operators import dictionary, joins
 from starsift.operators.dictionary import Dictionary
+from starsift.operators.terms import Corpus, term_counts
 from tests.awkward import write_awkward_snapshot
-from tests.support import assert_same_rows, stated_result
+from tests.support import assert_same_rows, stated_result, values
 
 
 def test_the_size_is_checked_before_anything_is_shipped(spark, monkeypatch):
     monkeypatch.setattr(dictionary, "MAX_LOCAL_ROWS", 10)
     assert Dictionary(spark.range(10)).local.num_rows == 10
     assert Dictionary(spark.range(10**12)).local is None
+    assert Dictionary(spark.range(3).selectExpr("repeat('x', 30000000 + id) AS word")).local is None
+
+
+def test_the_size_of_the_stop_list_does_not_decide_what_a_letter_is(spark, monkeypatch):
+    text = "the \U00031350\U00031351 old \U0001e290\U0001e291 İstanbul ΟΔΟΣ"
+    texts = spark.createDataFrame([(1, text)], "id long, review string")
+
+    def terms() -> list[str]:
+        stop_words = Dictionary(spark.sql("SELECT 'the' AS word"))
+        return values(term_counts(Corpus.of(texts, ["id"], "review", stop_words)), "term")
+
+    shipped = terms()
+    monkeypatch.setattr(dictionary, "MAX_LOCAL_ROWS", 0)
+    assert terms() == shipped and len(shipped) == 12
 
 
 @pytest.mark.parametrize(
@@ -36,7 +51,7 @@ def test_joined_lookups_give_the_stated_result(spark, tmp_path, monkeypatch, nam
 
 @pytest.mark.parametrize("name", ["upsert_change_report", "union_processed_files"])
 def test_files_and_keys_beyond_their_bounds_are_not_broadcast(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_FILES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.delattr(joins.F, "broadcast")
     folder = write_awkward_snapshot(tmp_path)

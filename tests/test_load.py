@@ -9,12 +9,14 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
+from starsift.operators import markers as marker_rules
 from starsift.operators.batches import with_position
 from starsift.plans.load import load, publish
 from starsift.queries.ingestion import export_upsert_batches
 from starsift.retry import Retry
-from starsift.schemas import DATE_COLUMNS, PROCESSED_REVIEW, REVIEW, local_rows
+from starsift.schemas import DATE_COLUMNS, PROCESSED_REVIEW, REVIEW, RUN_MARKER, local_rows
 from starsift.sources.batch_sink import folder_sink
+from starsift.sources.markers import MarkerFolder
 from starsift.sources.quarantine import Quarantine
 from starsift.sources.review_table import ReviewTable
 from starsift.sources.snapshot import Snapshot
@@ -87,6 +89,48 @@ def test_a_refused_batch_fails_only_its_file(spark, locations, tmp_path):
     assert [marker["total_records"] for marker in markers(locations)] == [502]
 
 
+@pytest.mark.parametrize(("every_version", "loaded"), [(False, ["c"]), (True, ["a", "c"])])
+def test_a_file_is_noted_only_if_all_its_ids_were_delivered(
+    spark, locations, every_version, loaded
+):
+    def sink(file_name, *_):
+        if file_name == "b":
+            raise ConnectionError("no answer")
+
+    processed = records(spark, a=["1"], b=["2"], c=["3"]).replace("b1", "a1", "id")
+    report, _ = publish(processed, sink, locations, NO_PAUSE, every_version)
+
+    assert values(report.files.where("loaded"), "file_name") == loaded
+    assert markers(locations)[0]["files"] == [f"{locations.processed}/{name}" for name in loaded]
+
+
+@pytest.mark.parametrize("files_per_page", [100, 1000])
+def test_every_page_of_a_marker_describes_the_whole_run(
+    spark, locations, monkeypatch, files_per_page
+):
+    monkeypatch.setattr(marker_rules, "FILES_PER_PAGE", files_per_page)
+    processed = records(spark, **{f"file{number}": ["1", "2"] for number in range(250)})
+    load(processed, locations)
+
+    pages = markers(locations)
+    assert (len(pages) > 1) == (files_per_page < 250)
+    assert [page["page"] for page in pages] == list(range(1, len(pages) + 1))
+    assert {(p["run_id"], p["total_records"], p["pages"]) for p in pages} == {
+        (pages[0]["run_id"], 500, len(pages))
+    }
+    assert sum(len(page["files"]) for page in pages) == 250
+    reconciled = marker_rules.reconcile(MarkerFolder(spark, locations.markers).read(), processed)
+    assert set(values(reconciled, "status")) == {"ok"}
+
+
+def test_trailing_text_makes_a_marker_unreadable(spark):
+    # Broken markers, made up for the test.
+    endings = [" \n", ',"x":1', ',"whole":true}', "]", "}", ",", " {}", ',{"files":["b"]}']
+    texts = [(number, '{"files":["a"]}' + ending) for number, ending in enumerate(endings)]
+    files = marker_rules.marker_files(local_rows(spark, RUN_MARKER, texts))
+    assert values(files.where("readable"), "marker_id") == [0]
+
+
 def test_published_batches_give_the_loaded_table_in_any_order(spark, locations, tmp_path):
     folder = write_awkward_snapshot(tmp_path / "snapshot")
     write_rows(folder / "stored_reviews.parquet", REVIEW, [])

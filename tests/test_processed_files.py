@@ -1,15 +1,19 @@
 """Processed files are plain CSV that both the library and other programs read back unchanged."""
 
-import csv
+from unittest import mock
 
 import pytest
 
 from starsift.errors import ExportMismatchError
 from starsift.operators.csv_export import file_layouts
 from starsift.plans.export import export_csv
+from starsift.plans.load import load, unloaded_records
+from starsift.plans.transform import transform
 from starsift.schemas import PROCESSED_REVIEW, REVIEW
-from starsift.sources.processed import ProcessedFolder
-from tests.support import assert_same_rows, frame, values
+from starsift.sources.processed import MANIFEST, ProcessedFolder
+from starsift.sources.review_table import ReviewTable
+from tests.exports import land_text, markers, parts_of
+from tests.support import Stop, assert_same_rows, frame, values
 
 TEXTS = ['back\\slash "quote"', "two\r\nlines\n", "süß 😀", "None", " ", None, ",", "\r"]
 
@@ -20,30 +24,82 @@ def rows_of(name: str, absent: tuple[str, ...] = ()) -> list[dict]:
     return [fixed | {"line_no": n, "id": f"id{n}", "review_text": text} for n, text in numbered]
 
 
-def read_csv(path) -> list[dict]:
-    with path.open(encoding="utf-8", newline="") as file:
-        return list(csv.DictReader(file))
-
-
-def test_an_output_is_one_quoted_file_in_line_order(spark, tmp_path):
+def test_an_output_is_a_folder_of_quoted_parts_in_line_order(spark, tmp_path):
     export_csv(frame(spark, PROCESSED_REVIEW, rows_of("a.csv", ("country",))[::-1]), str(tmp_path))
 
-    records = read_csv(tmp_path / "a.csv")
+    (records,) = parts_of(tmp_path / "a.csv")
     assert [path.name for path in tmp_path.iterdir()] == ["a.csv"]
     assert list(records[0]) == [name for name in REVIEW if name != "country"]
     assert [record["review_text"] for record in records] == [text or "" for text in TEXTS]
 
 
-def test_a_large_output_is_a_folder_of_parts_that_reads_back_whole(spark, tmp_path):
+def test_outputs_of_any_size_have_one_layout_and_read_back_whole(spark, tmp_path):
     rows = frame(spark, PROCESSED_REVIEW, rows_of("large.csv") + rows_of("small.csv")[:3])
     folder = ProcessedFolder(spark, str(tmp_path), lines_per_part=3)
     for _ in range(2):
         folder.write(rows, file_layouts(rows))
 
-    assert [len(read_csv(part)) for part in sorted((tmp_path / "large.csv").iterdir())] == [3, 3, 2]
-    assert len(read_csv(tmp_path / "small.csv")) == 3
+    assert [len(part) for part in parts_of(tmp_path / "large.csv")] == [3, 3, 2]
+    assert [len(part) for part in parts_of(tmp_path / "small.csv")] == [3]
     assert values(folder.names(), "file_name") == ["large.csv", "small.csv"]
-    assert_same_rows(folder.read().drop("absent_columns"), rows.drop("absent_columns"))
+    assert_same_rows(
+        folder.read().drop("absent_columns", "read_error"), rows.drop("absent_columns")
+    )
+
+
+def test_a_shorter_rewrite_appears_whole_or_not_at_all(spark, tmp_path):
+    longer = frame(spark, PROCESSED_REVIEW, rows_of("a.csv"))
+    shorter = frame(spark, PROCESSED_REVIEW, rows_of("a.csv")[1:5] + rows_of("b.csv")[:1])
+    folder = ProcessedFolder(spark, str(tmp_path), lines_per_part=3)
+    folder.write(longer, file_layouts(longer))
+
+    def stop_after_the_parts(manifests, _):
+        manifests.collect()
+        raise Stop
+
+    with mock.patch("starsift.sources.processed.write_files", stop_after_the_parts):
+        with pytest.raises(Stop):
+            folder.write(shorter, file_layouts(shorter))
+    assert values(folder.read(), "file_name", "id") == values(longer, "file_name", "id")
+
+    folder.write(shorter, file_layouts(shorter))
+    rewritten = folder.read().where("file_name = 'a.csv'")
+    assert values(rewritten, "line_no", "id") == [(n, f"id{n + 1}") for n in range(1, 5)]
+
+
+def test_empty_and_damaged_outputs_fail_and_leave_the_run_incomplete(spark, locations, tmp_path):
+    names = ("sound.csv", "cut.csv", "lost.csv", "unlisted.csv")
+    rows = [row for name in names for row in rows_of(name)]
+    export_csv(frame(spark, PROCESSED_REVIEW, rows), locations.processed)
+    # Damage made up for the test.
+    (cut,), (lost,) = (tmp_path.glob(f"processed/{name}/*.csv") for name in names[1:3])
+    cut.write_bytes(cut.read_bytes().splitlines(keepends=True)[0])
+    lost.unlink()
+    (tmp_path / "processed/unlisted.csv" / MANIFEST).write_text("[{")
+    (tmp_path / "processed/empty.csv").touch()
+
+    report = load(unloaded_records(spark, locations), locations)
+
+    assert (report.loaded_files, report.failed_files, report.complete) == (1, 4, False)
+    reasons = values(report.files.where("NOT loaded"), "reason")
+    assert all(reason.startswith("unreadable") for reason in reasons)
+    assert markers(locations)[0]["files"] == [f"{locations.processed}/sound.csv"]
+
+
+def test_extra_columns_reach_the_processed_file_but_not_the_table(
+    spark, locations, lookups, tmp_path
+):
+    header = "Reviewer Name,rating,Review Date,Review Title,id,Review Text,Shop"
+    land_text(locations, "a.csv", f'{header}\nAnn,many,2024-03-05,Lamp,7,great," say ""hi"""\n')
+    transform(spark, locations, lookups)
+
+    ((record,),) = parts_of(next(tmp_path.glob("processed/*")))
+    assert (record["extra_rating"], record["Shop"], len(record["id"])) == ("many", ' say "hi"', 64)
+    assert load(unloaded_records(spark, locations), locations).complete
+    assert (
+        values(ReviewTable(spark, locations.table).read(), "rating", "review_text")
+        == [(None, "great")]
+    )
 
 
 def test_files_with_differing_columns_are_combined_by_name(spark, tmp_path):

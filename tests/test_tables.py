@@ -1,18 +1,22 @@
-"""Commits are atomic and repeatable, and compaction changes nothing that a reader sees."""
+"""Commits are atomic and repeatable, and an upsert rewrites only what it touches."""
 
 import shutil
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.errors import STORAGE_ERRORS, ConcurrentCommitError
 from starsift.operators import joins
+from starsift.operators.transform import rescore
+from starsift.plans import maintenance
 from starsift.schemas import REVIEW, local_rows
 from starsift.sources import tables
 from starsift.sources.review_table import ReviewTable
+from starsift.sources.storage import Folder
 from starsift.sources.tables import Table, Transaction
-from starsift.streaming.counters import counter_table
+from starsift.streaming.counters import CounterTable
 from tests.support import frame, values, write_rows
 
 COUNTS = {"name": "string", "count": "bigint"}
@@ -68,28 +72,41 @@ def test_a_table_in_use_cannot_be_started_anew(spark, tmp_path):
         table.adopt(str(tmp_path / "other"))
 
 
-def test_compaction_keeps_the_totals_and_spares_a_large_base(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_INCREMENTS", 3)
-    table = counter_table(spark, str(tmp_path), COUNTS, ["name"])
-    table.overwrite(counts(spark, **{f"n{number}": 1 for number in range(100)}))
-    base = table.head().base
-    for number in range(6):
-        table.append(counts(spark, n0=1, **{f"n{number + 1}": 10}))
+def test_the_head_is_found_without_listing_even_if_its_pointer_lags(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLDERS_PER_COMMIT", 2)
+    for listing in ("listing", "names", "subfolders"):
+        monkeypatch.delattr(Folder, listing)
+    table = Table(spark, str(tmp_path), COUNTS)
+    for number in range(5):
+        table.append(counts(spark, a=number))
+    shutil.copy(tmp_path / "_commits/000000000004.json", tmp_path / "_commits/latest.json")
 
-    expected = [("n0", 7), *((f"n{number}", 11) for number in range(1, 7))]
-    assert values(table.read().where("count > 1")) == expected
-    assert table.head().base == base and len(table.head().increments) <= 3
-    table.compact(full=True)
-    assert values(table.read().where("count > 1")) == expected
+    assert (table.head().number, len(table.head().folders)) == (5, 1)
+    assert values(table.read(), "count") == [0, 1, 2, 3, 4]
+
+
+def test_updates_keep_the_totals_and_spare_the_other_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 16)
+    table = CounterTable(spark, str(tmp_path), COUNTS, ["name"])
+    table.add(counts(spark, n0=1))
+    table.add(counts(spark, **{f"n{number}": 1 for number in range(1, 100)}))
+    for number in range(3):
+        before = table.head().folders
+        table.add(counts(spark, n0=1, **{f"n{number + 1}": 10}))
+        assert len(before) == 8 and 1 <= len(set(before) - set(table.head().folders)) <= 2
+
+    expected = [("n0", 4), *((f"n{number}", 11) for number in range(1, 4))]
     for folder in table.unused_folders():
         shutil.rmtree(folder.removeprefix("file://"))
-    assert len(list(tmp_path.glob("data-*"))) == 1
-    assert table.read().count() == 100
+    assert values(table.read().where("count > 1")) == expected
+    assert table.read().count() == table.head().rows == 100
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_upserts_keep_the_columns_that_a_file_lacks(spark, tmp_path, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+def test_upserts_keep_the_columns_that_a_file_lacks_and_leave_a_plain_scan(
+    spark, tmp_path, monkeypatch, capsys, broadcast_keys
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_keys)
     stored = [{"id": "a", "country": "Old", "rating": 1, "review_text": "old"}, {"id": "b"}]
     write_rows(tmp_path / "stored.parquet", REVIEW, stored)
     table = ReviewTable(spark, str(tmp_path / "table"))
@@ -102,6 +119,9 @@ def test_upserts_keep_the_columns_that_a_file_lacks(spark, tmp_path, monkeypatch
         ("a", "Old", 3, "newest"),
         ("b", None, None, None),
     ]
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
 def test_versions_outlast_compaction_and_a_later_load_overrides_them(spark, tmp_path):
@@ -112,6 +132,22 @@ def test_versions_outlast_compaction_and_a_later_load_overrides_them(spark, tmp_
     assert values(table.read(), "review_text") == ["greater name"]
     table.upsert(change(spark, "0.csv", review_text="later load"), "second")
     assert values(table.read(), "review_text") == ["later load"]
+    table.upsert(change(spark, "3.csv", review_text="first load goes on"), "first")
+    assert values(table.read(), "review_text") == ["first load goes on"]
+
+
+def test_a_rescore_does_not_undo_a_load_that_commits_meanwhile(spark, locations, lookups):
+    table = ReviewTable(spark, locations.table)
+    table.replace(frame(spark, REVIEW, [{"id": "old", "full_review": "great"}]))
+
+    def load_and_rescore(*arguments):
+        table.upsert(change(spark, "1.csv", full_review="awful"), "load")
+        return rescore(*arguments)
+
+    with mock.patch.object(maintenance, "rescore", load_and_rescore):
+        with pytest.raises(ConcurrentCommitError):
+            maintenance.rescore_table(spark, locations, lookups)
+    assert values(table.read(), "id") == ["a", "old"]
 
 
 def test_a_month_is_read_from_its_own_folder(spark, tmp_path):
@@ -120,9 +156,11 @@ def test_a_month_is_read_from_its_own_folder(spark, tmp_path):
     table.replace(frame(spark, REVIEW, [{"id": i, "review_date": d} for i, d in dates.items()]))
     table.upsert(change(spark, "1.csv", review_date=APRIL), "load")
     assert values(table.read("2024-03"), "id") == ["b"]
+    assert len(list(tmp_path.glob("*/review_month=undated"))) == 1
 
-    table.compact()
     # March is damaged on purpose: reading April must not touch it.
-    for file in tmp_path.glob("*/review_month=2024-03/*.parquet"):
+    march = list(tmp_path.glob("*/review_month=2024-03/*/*.parquet"))
+    assert march
+    for file in march:
         file.write_bytes(b"not parquet")
     assert values(table.read("2024-04"), "id") == ["a", "c"]

@@ -7,18 +7,18 @@ from unittest import mock
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from starsift.clock import utc_now
-from starsift.errors import ModelUnavailableError
+from starsift.errors import STORAGE_ERRORS, ModelUnavailableError
+from starsift.operators.dictionary import Dictionary
 from starsift.operators.logistic import Fit
-from starsift.operators.scoring import review_corpus, score_reviews
+from starsift.operators.scoring import score_reviews
 from starsift.plans.export import export_csv
 from starsift.plans.refresh import refresh
 from starsift.plans.score import score_requests
 from starsift.plans.train import retrain_if_due, train
 from starsift.queries import training
-from starsift.schemas import PROCESSED_REVIEW, REVIEW, SCORE_REQUEST, local_rows
+from starsift.schemas import PROCESSED_REVIEW, REVIEW, SCORE_REQUEST, STOP_WORD, local_rows
 from starsift.sources.markers import MarkerFolder
 from starsift.sources.models import ModelStore
 from starsift.sources.review_table import ReviewTable
@@ -28,9 +28,11 @@ from tests.exports import land, markers
 from tests.support import Stop, frame, stated_result, stopping_after, values
 
 
-def fit_of(**weights: float) -> Fit:
+def save(store: ModelStore, as_of=None, stop_words=(), **weights: float) -> int:
     terms = {"term": list(weights), "idf": [1.0] * len(weights), "weight": list(weights.values())}
-    return Fit(1.0, pa.table(terms), intercept=0.0, train_rows=2, objective=1.0, iterations=1)
+    fit = Fit(1.0, pa.table(terms), intercept=0.0, train_rows=2, objective=1.0, iterations=1)
+    words = local_rows(store.spark, STOP_WORD, [(word,) for word in stop_words])
+    return store.save(fit, Dictionary(words), as_of or utc_now())
 
 
 def requests_of(spark, *texts):
@@ -41,13 +43,15 @@ def requests_of(spark, *texts):
 def note_load(spark, locations, *names, records=1):
     files = [(name, records) for name in names]
     loaded = local_rows(spark, {"path": "string", "records": "bigint"}, files)
-    MarkerFolder(spark, locations.markers).write(loaded, len(names), names[0], utc_now())
+    MarkerFolder(spark, locations.markers).write(
+        loaded, len(names), records * len(names), names[0], utc_now()
+    )
 
 
 def test_the_job_learns_and_its_saved_model_scores_the_same(spark, data, caplog):
     caplog.set_level(logging.INFO, "starsift")
     snapshot = Snapshot(spark, str(data / "sf0.01"))
-    locations = snapshot.restore("stored_reviews", "saved_models", "model_terms")
+    locations = snapshot.restore("stored_reviews", "saved_models")
     curated = stated_result("curate_training_set", data / "sf0.01").num_rows
 
     report = train(spark, locations, snapshot.stop_words)
@@ -57,8 +61,8 @@ def test_the_job_learns_and_its_saved_model_scores_the_same(spark, data, caplog)
     assert f"{curated} kept" in caplog.text and "macro avg" in caplog.text
     model = ModelStore(spark, locations.models).current()
     assert model.model_id == report.model_id > snapshot.model.model_id
-    corpus = review_corpus(snapshot.table("stored_reviews"), snapshot.stop_words)
-    reloaded = score_reviews(corpus, model).join(report.held_out, "id", "left_semi")
+    reloaded = score_reviews(snapshot.table("stored_reviews"), model)
+    reloaded = reloaded.join(report.held_out, "id", "left_semi")
     assert values(reloaded, "id", "probability") == values(report.held_out, "id", "probability")
 
 
@@ -66,6 +70,17 @@ def test_training_from_processed_files_learns(spark, data):
     held_out = training.train_from_processed_files(spark, str(data / "sf0.01"))
     assert held_out.selectExpr("avg(int(prediction = target))").first()[0] >= 0.75
 
+    listed = spark.createDataFrame(stated_result("union_processed_files", data / "sf0.01"))
+    classes = {
+        1: "rating >= 4 AND polarity_score > 0.1", 0: "rating <= 2 AND polarity_score < -0.1"
+    }
+    for target, condition in classes.items():
+        kept = values(listed.where(condition), "file_name", "line_no")
+        held = values(held_out.where(f"target = {target}"), "file_name", "line_no")
+        assert len(set(held) & set(kept)) == len(held) and abs(len(held) - len(kept) / 5) < 1
+    (best_c,) = set(values(held_out, "best_c"))
+    assert best_c in (0.01, 0.1, 0.5, 1, 5)
+
 
 def test_the_chain_scores_with_a_new_model_that_agrees_with_the_old(spark, data):
     folder = data / "sf0.01"
@@ -106,6 +121,33 @@ def test_processed_files_stand_in_only_for_an_unusable_table(
     assert ("gone.csv" in caplog.text) == (table_state != "filled")
 
 
+def test_a_scratch_folder_that_fails_is_no_reason_to_fall_back(spark, locations, lookups, tmp_path):
+    ReviewTable(spark, locations.table).replace(frame(spark, REVIEW, [{"id": "a"}]))
+    (tmp_path / "blocked").write_text("a file where the folder should be")
+    with (
+        mock.patch("starsift.sources.scratch.shared_root", lambda _: str(tmp_path / "blocked")),
+        mock.patch("starsift.plans.train.ProcessedFolder") as processed,
+        pytest.raises(STORAGE_ERRORS),
+    ):
+        train(spark, locations, lookups.stop_words)
+    assert not processed.called
+
+
+def test_the_limit_holds_for_processed_files_too(spark, data, lookups):
+    locations = Snapshot(spark, str(data / "sf0.01")).restore("processed_reviews", "run_markers")
+    with mock.patch("starsift.plans.train.train_on") as train_on:
+        train(spark, locations, lookups.stop_words, limit=50)
+    assert train_on.call_args.args[0].rows_loaded == 50
+
+
+def test_each_model_scores_with_its_own_stop_words(spark, locations, tmp_path):
+    store, requests = ModelStore(spark, locations.models), requests_of(spark, "very truly good")
+    for stop_words, sentiment in ((["truly"], "POSITIVE"), ([], "NEGATIVE")):
+        save(store, stop_words=stop_words, **{"very good": 1.0})
+        answers = score_requests(requests, locations.models, str(tmp_path / "answers"))
+        assert values(answers, "sentiment") == [sentiment]
+
+
 def test_the_limit_applies_before_curation(spark, locations, lookups):
     reviews = [{"id": i, "rating": r, "polarity_score": 0.5} for i, r in zip("cba", (5, 5, 3))]
     ReviewTable(spark, locations.table).replace(frame(spark, REVIEW, reviews))
@@ -119,32 +161,32 @@ def test_without_any_data_there_is_no_model_and_no_score(spark, locations, looku
     assert train(spark, locations, lookups.stop_words) is None
     requests, output = requests_of(spark, "good"), tmp_path / "answers"
     with pytest.raises(ModelUnavailableError):
-        score_requests(requests, locations.models, lookups.stop_words, str(output))
+        score_requests(requests, locations.models, str(output))
     assert not output.exists()
 
 
 def test_a_stopped_save_leaves_the_previous_model(spark, locations):
     store = ModelStore(spark, locations.models)
-    first = store.save(fit_of(good=1.0), utc_now())
-    with stopping_after(Table.append):
-        store.save(fit_of(lost=1.0), utc_now())
+    first = save(store, good=1.0)
+    with stopping_after(Table._write):
+        save(store, lost=1.0)
     assert store.current().model_id == first
 
-    store.save(fit_of(fresh=1.0), as_of=datetime(2000, 1, 1))
+    save(store, as_of=datetime(2000, 1, 1), fresh=1.0)
     assert values(store.current().terms.frame, "term") == ["fresh"]
 
 
 def test_a_broken_latest_model_is_refused(spark, locations):
     store = ModelStore(spark, locations.models)
-    store.save(fit_of(good=1.0), utc_now())
-    store.models.append(store.models.read().withColumn("model_id", F.lit(9)))
+    save(store, good=1.0)
+    store.add((9, utc_now(), 1.0, 0.0), store.terms().limit(0), local_rows(spark, STOP_WORD))
     with pytest.raises(ModelUnavailableError, match="no terms"):
         store.current()
 
     for file in Path(locations.models).rglob("*.parquet"):
         file.write_bytes(b"damaged for the test")
     with pytest.raises(ModelUnavailableError, match="Can't read"):
-        store.current()
+        ModelStore(spark, locations.models).current()
 
 
 def test_waiting_loads_start_one_training(spark, locations):
@@ -156,7 +198,7 @@ def test_waiting_loads_start_one_training(spark, locations):
     note_load(spark, locations, "a.csv")
     note_load(spark, locations, "b.csv")
     retrain_if_due(spark, locations, start)
-    ModelStore(spark, locations.models).save(fit_of(good=1.0), utc_now())
+    save(ModelStore(spark, locations.models), good=1.0)
     retrain_if_due(spark, locations, start)
     assert start.call_count == 1
 
@@ -170,7 +212,7 @@ def test_the_chain_resumes_at_its_first_unfinished_stage(spark, locations, looku
         attempts.append(len(markers(locations)))
         if len(attempts) == 1:
             raise Stop
-        return mock.Mock(model_id=store.save(fit_of(good=1.0), utc_now()))
+        return mock.Mock(model_id=save(store, good=1.0))
 
     def run():
         return refresh(requests, locations, lookups, str(tmp_path / "answers"))
