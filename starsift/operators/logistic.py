@@ -24,8 +24,10 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1000
 
-# A fit has converged once the gradient bounds its distance from the least objective by this share.
-CONVERGED_GAP = 1e-6
+# The penalty puts the best weights within the gradient's length of the present ones. A fit has
+# converged once that is this share of their own length, or nothing to speak of.
+_RELATIVE_ERROR = 5e-3
+_ABSOLUTE_ERROR = 1e-6
 
 ROWS_PER_TASK = 200_000
 _FEWEST_ROWS_PER_TASK = 3_000
@@ -80,7 +82,8 @@ def fit_models(
             weights, (loss, correct, elsewhere) = point[:-1], sums[len(point) :]
             objective = float(np.square(weights).sum() / 2 + c_value * loss)
             gradient = np.append(weights, 0) + c_value * sums[: len(point)]
-            converged = bool(np.square(gradient).sum() / 2 <= CONVERGED_GAP * objective)
+            error, length = (math.sqrt(np.square(vector).sum()) for vector in (gradient, weights))
+            converged = error <= _RELATIVE_ERROR * length + _ABSOLUTE_ERROR
             if converged or iteration == MAX_ITERATIONS:
                 terms = sets[s].vocabulary.append_column("weight", pa.array(weights))
                 figures = objective, iteration, converged, int(correct), int(elsewhere)
