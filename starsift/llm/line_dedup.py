@@ -30,6 +30,8 @@ from starsift.llm.frames import Counted, counted, document_key, salt, whole_text
 from starsift.llm.linking import WORST_RANK, linked_groups, with_root
 
 _BITS = 64
+# The votes of such a line fit 15 bits, even where lower case takes more bytes.
+_SHORT_LINE_BYTES = 1 << 14
 
 
 def remove_repeated_lines(
@@ -86,10 +88,18 @@ def remove_repeated_lines(
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
     """Per line with words: `place`, a 128-bit hash as `key` and `check`, `length` and `simhash`."""
+    rows = docs.select(document_key().alias("document"), "text")
+    is_short = F.octet_length("line") <= _SHORT_LINE_BYTES
+    short = _numbered_lines(rows).where(is_short)
+    long = _numbered_lines(rows.where(F.octet_length("text") > _SHORT_LINE_BYTES)).where(~is_short)
+    return _fingerprinted(short, counter_bits=16).union(_fingerprinted(long, counter_bits=32))
+
+
+def _fingerprinted(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """One sum counts the votes for as many bits as it has room for counters."""
     normalised = F.col("normalised")
     votes = (
-        _numbered_lines(docs.select(document_key().alias("document"), "text"))
-        .withColumn("words", _words(F.col("line")))
+        lines.withColumn("words", _words(F.col("line")))
         .withColumn("normalised", F.array_join("words", " "))
         .select(
             "document.*",
@@ -102,29 +112,29 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
         .withColumn("word", F.explode_outer("voters"))
         .withColumns({"vote": F.xxhash64("word"), "weight": F.octet_length("word")})
     )
-    # One sum counts the votes for two bits, in its lower and its upper half.
-    half = _BITS // 2
-    lanes = [
-        F.sum(F.shiftrightunsigned("vote", bit).bitwiseAND(1 << half | 1) * F.col("weight"))
-        for bit in reversed(range(half))
+    ones = F.lit(sum(1 << place for place in range(0, _BITS, counter_bits)))
+    tallies = [
+        F.sum(F.shiftrightunsigned("vote", bit).bitwiseAND(ones) * F.col("weight"))
+        for bit in reversed(range(counter_bits))
     ]
+    # With this head start, a counter reaches its second highest bit exactly if it has a majority.
+    head_start = ((1 << counter_bits - 2) - 1 - F.shiftright(F.sum("weight"), 1)) * ones
 
-    def append_majorities(bits: Column, lane: Column) -> Column:
-        halves = lane.bitwiseAND((1 << half) - 1), F.shiftright(lane, half)
-        lower, upper = ((2 * ayes > F.col("votes")).cast("long") for ayes in halves)
-        return F.shiftleft(bits, 1).bitwiseOR(lower).bitwiseOR(F.shiftleft(upper, half))
+    def append_majorities(bits: Column, tally: Column) -> Column:
+        majorities = F.shiftright(tally + F.col("head_start"), counter_bits - 2).bitwiseAND(ones)
+        return F.shiftleft(bits, 1).bitwiseOR(majorities)
 
     document = F.struct("unnamed", "doc_id", "text_hash").alias("document")
     return (
         votes.groupBy("unnamed", "doc_id", "text_hash", "line_no", "key", "check", "length")
-        .agg(F.sum("weight").alias("votes"), F.array(lanes).alias("lanes"))
-        .where("votes > 0")
+        .agg(head_start.alias("head_start"), F.array(tallies).alias("tallies"))
+        .where(F.isnotnull("head_start"))
         .select(
             F.struct(document, "line_no").alias("place"),
             "key",
             "check",
             "length",
-            F.aggregate("lanes", F.lit(0).cast("long"), append_majorities).alias("simhash"),
+            F.aggregate("tallies", F.lit(0).cast("long"), append_majorities).alias("simhash"),
         )
     )
 
