@@ -7,15 +7,15 @@ similarity of `similarity`. Of each connected group, the occurrence with the lea
 line number stays.
 
 Cut into `max_bits + n` blocks, two such SimHashes agree on at least n blocks, so joining on every
-choice of n blocks finds all pairs (Manku, Jain and Das Sarma, WWW 2007). More lines get more blocks,
-which keeps chance meetings rare and leaves the result as it is. Equal lines are one node, and
-`linking` keeps a large group of variants from being compared pair by pair.
-
-Odd input: lines end at a line feed. A line without letters or digits always stays. A null text stays
-null, and like an empty one has no lines. Lines are compared whole, however long. A null id loses to
-any other, and rows that share an id are ordered by a hash of their text. Repeated rows are the same
-document, and each gets its result. An empty table gives an empty result. Other columns are ignored,
-whatever their names.
+choice of n blocks finds all pairs (Manku, Jain and Das Sarma, WWW 2007). More lines get more
+blocks, which keeps chance meetings rare and leaves the result as it is. Equal lines are one node,
+and `linking` keeps a large group of variants from being compared pair by pair.
+
+Odd input: lines end at a line feed. A line without letters or digits always stays. A null text
+stays null, and like an empty one has no lines. Lines are compared whole, however long. A null id
+loses to any other, and rows that share an id are ordered by a hash of their text. Repeated rows are
+the same document, and each gets its result. An empty table gives an empty result. Other columns are
+ignored, whatever their names.
 """
 
 import math
@@ -28,17 +28,16 @@ from pyspark.sql import functions as F
 
 from starsift.llm.frames import Counted, counted, document_key, salt, whole_text
 from starsift.llm.linking import WORST_RANK, linked_groups, with_root
+from starsift.sources.scratch import materialize, stage
 
 _BITS = 64
-# The votes of such a line fit 15 bits, even where lower case takes more bytes.
-_SHORT_LINE_BYTES = 1 << 14
 
 
 def remove_repeated_lines(
     docs: DataFrame, max_bits: int = 3, similarity: Fraction = Fraction(9, 10)
 ) -> DataFrame:
     """Per row: `doc_id`, the remaining `text`, `n_lines`, and `removed_lines` numbered from 0."""
-    occurrences = counted(fingerprint_lines(docs), "line-fingerprints").rows
+    occurrences = fingerprint_lines(docs)
     distinct = (
         occurrences.groupBy("key", "check", "length", "simhash")
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
@@ -60,7 +59,7 @@ def remove_repeated_lines(
         .where(f"size > 2 OR size = 2 AND apart <= {max_bits}")
     )
     promising = counted(promising.select("bucket"), "promising-buckets")
-    entries = counted(entries.join(promising.lookup, "bucket", "left_semi"), "line-entries").rows
+    entries = materialize(entries.join(promising.lookup, "bucket", "left_semi"), "line-entries")
 
     def compatible(a: Column, b: Column) -> Column:
         close = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= max_bits
@@ -71,14 +70,14 @@ def remove_repeated_lines(
     removals = _removals(occurrences, lines.rows, roots)
 
     parts = F.when(whole_text() != "", F.split(whole_text(), "\n")).otherwise(F.array())
-    rows = docs.select("doc_id", document_key().alias("document"), "text")
     numbers = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "removed_lines")
     remaining = F.array_join(F.transform(numbers, lambda number: F.col("parts")[number]), "\n")
     return (
-        rows.join(removals.lookup, "document", "left")
+        _keyed(docs)
+        .join(removals.lookup, "document", "left")
         .withColumn("parts", parts)
         .select(
-            "doc_id",
+            "document.doc_id",
             F.when(F.isnull("removed_lines"), F.col("text")).otherwise(remaining).alias("text"),
             F.size("parts").alias("n_lines"),
             F.coalesce("removed_lines", F.array()).alias("removed_lines"),
@@ -87,12 +86,17 @@ def remove_repeated_lines(
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """Per line with words: `place`, a 128-bit hash as `key` and `check`, `length` and `simhash`."""
-    rows = docs.select(document_key().alias("document"), "text")
-    is_short = F.octet_length("line") <= _SHORT_LINE_BYTES
-    short = _numbered_lines(rows).where(is_short)
-    long = _numbered_lines(rows.where(F.octet_length("text") > _SHORT_LINE_BYTES)).where(~is_short)
-    return _fingerprinted(short, counter_bits=16).union(_fingerprinted(long, counter_bits=32))
+    """Per line with words: `place`, a 128-bit hash as `key` and `check`, `length` and `simhash`.
+
+    Narrow counters do for nearly all lines. The few whose votes overflow them are counted again.
+    """
+    quick = _fingerprinted(_numbered_lines(_keyed(docs)), counter_bits=16)
+    quick, totals = stage(quick, "line-fingerprints", overflows=F.count_if(F.isnull("simhash")))
+    if not totals["overflows"]:
+        return quick
+    places = Counted(quick.where("simhash IS NULL").select("place.*"), totals["overflows"])
+    recounted = _fingerprinted(_lines_at(docs, places), counter_bits=32)
+    return quick.where("simhash IS NOT NULL").union(materialize(recounted, "line-fingerprints"))
 
 
 def _fingerprinted(lines: DataFrame, counter_bits: int) -> DataFrame:
@@ -110,15 +114,17 @@ def _fingerprinted(lines: DataFrame, counter_bits: int) -> DataFrame:
             F.array_distinct("words").alias("voters"),
         )
         .withColumn("word", F.explode_outer("voters"))
+        .where(F.isnotnull("word"))
         .withColumns({"vote": F.xxhash64("word"), "weight": F.octet_length("word")})
     )
     ones = F.lit(sum(1 << place for place in range(0, _BITS, counter_bits)))
     tallies = [
-        F.sum(F.shiftrightunsigned("vote", bit).bitwiseAND(ones) * F.col("weight"))
+        F.try_sum(F.shiftrightunsigned("vote", bit).bitwiseAND(ones) * F.col("weight"))
         for bit in reversed(range(counter_bits))
     ]
     # With this head start, a counter reaches its second highest bit exactly if it has a majority.
     head_start = ((1 << counter_bits - 2) - 1 - F.shiftright(F.sum("weight"), 1)) * ones
+    fits = F.sum("weight") < 1 << counter_bits - 1
 
     def append_majorities(bits: Column, tally: Column) -> Column:
         majorities = F.shiftright(tally + F.col("head_start"), counter_bits - 2).bitwiseAND(ones)
@@ -127,8 +133,7 @@ def _fingerprinted(lines: DataFrame, counter_bits: int) -> DataFrame:
     document = F.struct("unnamed", "doc_id", "text_hash").alias("document")
     return (
         votes.groupBy("unnamed", "doc_id", "text_hash", "line_no", "key", "check", "length")
-        .agg(head_start.alias("head_start"), F.array(tallies).alias("tallies"))
-        .where(F.isnotnull("head_start"))
+        .agg(F.when(fits, head_start).alias("head_start"), F.array(tallies).alias("tallies"))
         .select(
             F.struct(document, "line_no").alias("place"),
             "key",
@@ -139,8 +144,20 @@ def _fingerprinted(lines: DataFrame, counter_bits: int) -> DataFrame:
     )
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("document"), "text")
+
+
+def _lines_at(docs: DataFrame, places: Counted) -> DataFrame:
+    """Add the `line` to rows of `document` and `line_no`, once however often a document comes."""
+    lines = _numbered_lines(_keyed(docs).join(places.lookup, "document", "left_semi"))
+    return lines.join(places.lookup, ["document", "line_no"]).distinct()
+
+
 def _numbered_lines(rows: DataFrame) -> DataFrame:
-    return rows.select("document", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
+    return rows.select(
+        "document", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
+    )
 
 
 def _words(line: Column) -> Column:
@@ -166,22 +183,18 @@ def _block_keys(simhash: Column, max_bits: int, lines: int) -> Column:
 
 def _allowed_edits(length_a: Column, length_b: Column, similarity: Fraction) -> Column:
     share = 1 - similarity
-    return F.floor(F.greatest(length_a, length_b).cast("long") * share.numerator / share.denominator)
+    return F.floor(
+        F.greatest(length_a, length_b).cast("long") * share.numerator / share.denominator
+    )
 
 
 def _verified(docs: DataFrame, lines: DataFrame, similarity: Fraction, pairs: Counted) -> DataFrame:
-    """Read the paired lines again, and keep the pairs that few enough edits turn into each other."""
+    """Read the paired lines again, and keep the pairs that are few enough edits apart."""
     paired = pairs.rows.select(F.explode(F.array("a", "b")).alias("node"))
     places = lines.join(Counted(paired, 2 * pairs.count).lookup, "node", "left_semi")
-    places = counted(places.select("node", "first.*"), "paired-lines").lookup
-    rows = docs.select(document_key().alias("document"), "text")
-    forms = (
-        _numbered_lines(rows.join(places, "document", "left_semi"))
-        .join(places, ["document", "line_no"])
-        .select("node", F.array_join(_words(F.col("line")), " ").alias("form"))
-        .distinct()
-    )
-    forms = counted(forms, "paired-forms").rows
+    found = _lines_at(docs, counted(places.select("node", "first.*"), "paired-lines"))
+    form = F.array_join(_words(F.col("line")), " ").alias("form")
+    forms = materialize(found.select("node", form), "paired-forms")
     both = pairs.rows.join(forms.toDF("a", "of_a"), "a").join(forms.toDF("b", "of_b"), "b")
     return both.where(_similar(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b")
 
@@ -215,7 +228,9 @@ def _similar(a: Column, b: Column, similarity: Fraction) -> Column:
 
 def _removals(occurrences: DataFrame, lines: DataFrame, roots: Counted) -> Counted:
     """`document` and `removed_lines`, for the documents that lose any."""
-    linked = Counted(roots.rows.select(F.explode(F.array("node", "root")).alias("node")), 2 * roots.count)
+    linked = Counted(
+        roots.rows.select(F.explode(F.array("node", "root")).alias("node")), 2 * roots.count
+    )
     recurring = lines.where("copies = 1").join(linked.lookup, "node", "left_semi")
     recurring = with_root(recurring.unionByName(lines.where("copies > 1")), roots, "node", "root")
     recurring = recurring.withColumn("salt", salt("node"))

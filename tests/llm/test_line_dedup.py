@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import functions as F
 
 from starsift.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpus import by_id, documents, edited, groups_of, odd_rows, prose
+from tests.llm.corpus import bag, by_id, documents, edited, groups_of, odd_rows, prose
 
 
 def corpus() -> list[tuple]:
@@ -83,5 +83,11 @@ def test_very_long_lines_are_compared_whole(spark):
     assert dict(found.select("doc_id", "text").collect()) == {1: line, 2: "own line"}
 
 
+def test_a_row_that_is_repeated_very_often_is_still_one_document(spark):
+    line = prose(1, 200)
+    found = remove_repeated_lines(documents(spark, [(1, line)] * 500 + [(2, f"{line} a")]))
+    assert bag(found, "doc_id", "text") == {(1, line): 500, (2, ""): 1}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
