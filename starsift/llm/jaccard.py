@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import lists, offsets_of, sliced
-from starsift.llm.frames import Counted, counted, document_key, text_bytes
+from starsift.llm.frames import Counted, counted, document_key, salt, text_bytes
 from starsift.llm.linking import WORST_RANK, linked_groups, with_root
 from starsift.llm.shingles import prefix, shingle_sets
 from starsift.sources.scratch import materialize
@@ -121,22 +121,36 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(profiles.withColumn("row_no", F.monotonically_increasing_id()), "profiles")
 
 
-def _contenders(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(profiles: DataFrame) -> Counted:
+    """Per distinct set that isn't empty: its `node` number, `first` document and `rows`."""
+    classes = (
+        profiles.where("size > 0")
+        .groupBy("set_key", "spare")
+        .agg(
+            F.min("row_no").alias("node"),
+            F.min("document").alias("first"),
+            F.count("*").alias("rows"),
+        )
+    )
+    return counted(classes, "set-classes")
+
+
+def _contenders(
+    docs: DataFrame, profiles: DataFrame, classes: Counted, similarity: Similarity
+) -> DataFrame:
     """The distinct sets that pass the first filter, whole and with their prefixes."""
+    nodes = Counted(classes.rows.select("node"), classes.count)
     unshared = (
-        profiles.select("row_no", F.explode("prefix").alias("shingle"))
+        profiles.join(nodes.lookup, F.col("row_no") == F.col("node"))
+        .select("node", F.explode("prefix").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("row_no").alias("row_no"))
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
         .where("holders = 1")
-        .groupBy("row_no")
+        .groupBy("node")
         .agg(F.count("*").alias("unshared"))
     )
-    passed = (
-        profiles.join(unshared, "row_no", "left")
-        .where("coalesce(unshared, 0) <= spare")
-        .groupBy("set_key")
-        .agg(F.min("document").alias("document"))
-    )
+    passed = classes.rows.join(unshared, "node", "left").where("coalesce(unshared, 0) <= spare")
+    passed = counted(passed.selectExpr("node", "first AS document"), "contenders")
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         orders = similarity.hash_orders
@@ -148,15 +162,15 @@ def _contenders(docs: DataFrame, profiles: DataFrame, similarity: Similarity) ->
                 for order in range(orders)
             ]
             by_order = lists(_as_lists(prefixes), orders * np.arange(len(sets) + 1))
-            columns = [batch["set_key"], _as_lists(sets), by_order]
-            yield pa.record_batch(columns, ["set_key", "shingles", "prefixes"])
+            columns = [batch["node"], _as_lists(sets), by_order]
+            yield pa.record_batch(columns, ["node", "shingles", "prefixes"])
 
-    texts = _keyed_texts(docs).join(counted(passed, "contenders", F.lit(2)).lookup, "document")
     sets = (
-        texts.select("set_key", "text")
-        .mapInArrow(expand, "set_key binary, shingles array<long>, prefixes array<array<long>>")
-        .dropDuplicates(["set_key"])
-        .withColumn("node", F.monotonically_increasing_id())
+        _keyed_texts(docs)
+        .join(passed.lookup, "document")
+        .dropDuplicates(["document"])
+        .select("node", "text")
+        .mapInArrow(expand, "node long, shingles array<long>, prefixes array<array<long>>")
     )
     return materialize(sets, "shingle-sets")
 
@@ -174,7 +188,7 @@ def _rarest_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shared = held.groupBy("bucket").count().where("count > 1")
     from_commonest = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("bucket"))
     rest, size = F.col("rest"), F.col("size")
-    return (
+    entries = (
         held.join(shared, "bucket")
         .withColumn("rest", F.row_number().over(from_commonest))
         .where(similarity.reached(rest, rest, size))
@@ -185,6 +199,11 @@ def _rarest_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
             F.floor(WORST_RANK * (1 - rest / size)).alias("rank"),
         )
     )
+    return materialize(entries, "rarest-prefixes")
+
+
+def _could_reach(similarity: Similarity, a: Column, b: Column) -> Column:
+    return similarity.reached(F.least(a["rest"], b["rest"]), a["size"], b["size"])
 
 
 def _verified(sets: DataFrame, similarity: Similarity, pairs: Counted) -> DataFrame:
@@ -203,22 +222,21 @@ def _verified(sets: DataFrame, similarity: Similarity, pairs: Counted) -> DataFr
 
 def _groups(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -> Counted:
     """`set_key`, `first` document and `group_size` for the sets in groups of several rows."""
-    sets = _contenders(docs, profiles, similarity)
-    roots = linked_groups(
-        materialize(_rarest_prefixes(sets, similarity), "rarest-prefixes"),
-        lambda a, b: similarity.reached(F.least(a["rest"], b["rest"]), a["size"], b["size"]),
-        partial(_verified, sets, similarity),
-    )
-    # Copies share their whole prefix, so every set that has any is among the contenders.
-    classes = (
-        profiles.groupBy("set_key")
-        .agg(F.min("document").alias("first"), F.count("*").alias("rows"))
-        .join(with_root(sets.select("set_key", "node"), roots, "node", "root"), "set_key")
-    )
-    classes = counted(classes, "set-classes", F.lit(2))
-    totals = classes.rows.groupBy("root").agg(
-        F.min("first").alias("first"), F.sum("rows").alias("group_size")
+    classes = _classes(profiles)
+    sets = _contenders(docs, profiles, classes, similarity)
+    entries, verify = _rarest_prefixes(sets, similarity), partial(_verified, sets, similarity)
+    roots = linked_groups(entries, partial(_could_reach, similarity), verify)
+
+    members = with_root(classes.rows, roots, "node", "root").withColumn("salt", salt("node"))
+    totals = (
+        members.groupBy("root")
+        .agg(
+            F.min("first").alias("first"),
+            F.sum("rows").alias("group_size"),
+            F.collect_set("salt").alias("salts"),
+        )
+        .where("group_size > 1")
+        .select("root", F.explode("salts").alias("salt"), "first", "group_size")
     )
-    several = Counted(totals.where("group_size > 1"), classes.count)
-    groups = classes.rows.select("set_key", "root").join(several.lookup, "root").drop("root")
-    return counted(groups, "near-copy-groups", F.lit(2))
+    groups = members.select("set_key", "root", "salt").join(totals, ["root", "salt"])
+    return counted(groups.drop("root", "salt"), "near-copy-groups")
