@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,20 @@ def decode(docs: DataFrame, model: PieceModel, name: str = "text") -> DataFrame:
     return docs.withColumn(name, F.make_valid_utf8(spelled.cast("string")))
 
 
+def encode_verified(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Per row: `doc_id`, `token_ids`, and `round_trip`, whether decoding them gives `text` back."""
+    spell = partial(_decode_ids, pa.array(model.surfaces, pa.binary()), model.dummy_prefix)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _in_slices(partial(encode_texts, model), texts, arrays.SLICE_BYTES)
+        restored = pc.equal(_in_slices(spell, ids, _DECODED_PIECES), texts).fill_null(True)
+        return pa.StructArray.from_arrays([ids, restored], ["token_ids", "round_trip"])
+
+    both = F.arrow_udf(there_and_back, "token_ids array<int>, round_trip boolean")
+    verified = docs.select("doc_id", both(F.col("text").cast("binary")).alias("both"))
+    return verified.select("doc_id", "both.*")
+
+
 def encode_texts(model: PieceModel, texts: pa.Array) -> pa.Array:
     """The piece ids of each of some texts that aren't null."""
     data, offsets = arrays.flat_bytes(texts)

@@ -131,13 +131,8 @@ def encode_and_check(docs: DataFrame, model_path: str | None = None) -> DataFram
     The vocabulary is by default the one in the folder that the variable `TOKENIZER_DIR` names.
     """
     model = PieceModel.load(model_path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-    encoded = pieces.encode(docs.select("doc_id", "text"), model)
-    return pieces.decode(encoded, model, "decoded").select(
-        "doc_id",
-        F.zeroifnull(F.array_size("token_ids")).cast("long").alias("n_tokens"),
-        "token_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    n_tokens = F.zeroifnull(F.array_size("token_ids")).cast("long").alias("n_tokens")
+    return pieces.encode_verified(docs, model).select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
 def _in_fold(fold: int, folds: int) -> Column:
