@@ -6,6 +6,7 @@ learn online, by gradient steps on the coding cost. Bits are handled a nibble at
 gives the four logits along a nibble's path.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -40,34 +41,32 @@ class Events(NamedTuple):
     byte: np.ndarray
     contexts: np.ndarray
 
-    def part(self, start: int, size: int) -> "Events":
-        return Events(*(values[..., start : start + size] for values in self))
 
-
-def events(snippets: pa.Array, at_seam: np.ndarray, size: int = _HASHED_BYTES):
+def events(snippets: pa.Array, at_seam: np.ndarray, size: int = _HASHED_BYTES) -> Iterator[Events]:
     """The last byte of each seam and all but the first of other snippets, `size` at a time."""
     for rows in arrays.stretches(arrays.lengths_of(snippets), _HASHED_BYTES):
         data, offsets = arrays.flat_bytes(snippets[rows])
-        counts = np.where(at_seam[rows], 1, np.diff(offsets) - 1)
-        snippet, places = arrays.owners(counts), arrays.ranges(offsets[1:] - counts, counts)
-        seen, seam = (places - offsets[snippet]).astype(np.uint64), at_seam[rows][snippet]
-
         padded = np.concatenate([np.zeros(8, np.uint8), data])
-        history = np.ndarray(len(data), ">u8", padded, strides=(1,))[places].astype(np.uint64)
-        contexts = np.empty((PREDICTORS, len(places)), np.uint64)
-        for predictor, order in enumerate(ORDERS):
-            top = np.uint64(1) << 8 * np.minimum(seen, order)
-            contexts[predictor] = history & top - 1 | top
-        placed = (arrays.ranges(1, np.diff(offsets)) << 8 | data).view(np.uint64)
-        running = np.cumulative_sum(arrays.scramble(arrays.scramble(placed)), include_initial=True)
-        contexts[-1] = running[places] - running[offsets[snippet]]
-        contexts <<= np.uint64(4)
-        contexts |= 2 * np.arange(PREDICTORS, dtype=np.uint8)[:, None] + seam
-        arrays.scramble(arrays.scramble(contexts))
-        contexts &= ~np.uint64(255)
-
-        found = Events(snippet + rows.start, seam, data[places], contexts)
-        yield from (found.part(start, size) for start in range(0, len(places), size))
+        histories = np.ndarray(len(data), ">u8", padded, strides=(1,))
+        running = (arrays.ranges(1, np.diff(offsets)) << 8 | data).view(np.uint64)
+        running = np.cumulative_sum(arrays.scramble(arrays.scramble(running)), include_initial=True)
+        counts = np.where(at_seam[rows], 1, np.diff(offsets) - 1)
+        owners, shifts = arrays.owners(counts), offsets[1:] - np.cumsum(counts)
+
+        for start in range(0, len(owners), size):
+            snippet = owners[start : start + size]
+            places, firsts = shifts[snippet] + start + np.arange(len(snippet)), offsets[snippet]
+            seen, history = (places - firsts).astype(np.uint64), histories[places].astype(np.uint64)
+            contexts, seam = np.empty((PREDICTORS, len(places)), np.uint64), at_seam[rows][snippet]
+            for predictor, order in enumerate(ORDERS):
+                top = np.uint64(1) << 8 * np.minimum(seen, order)
+                contexts[predictor] = history & top - 1 | top
+            contexts[-1] = running[places] - running[firsts]
+            contexts <<= np.uint64(4)
+            contexts |= 2 * np.arange(PREDICTORS, dtype=np.uint8)[:, None] + seam
+            arrays.scramble(arrays.scramble(contexts))
+            contexts &= ~np.uint64(255)
+            yield Events(snippet + rows.start, seam, data[places], contexts)
 
 
 @dataclass(frozen=True)

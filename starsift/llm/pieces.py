@@ -14,6 +14,7 @@ gives an empty result. Other columns pass through, but for one that the result's
 
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +77,7 @@ def encode_texts(model: PieceModel, texts: pa.Array) -> pa.Array:
     word_offsets = np.flatnonzero(opens_word)
 
     words = arrays.binaries(data, word_offsets).dictionary_encode()
-    by_word = _in_slices(partial(_viterbi, model), words.dictionary, _LATTICE_BYTES).take(words.indices)
+    by_word = _viterbi(model, words.dictionary).take(words.indices)
     by_text = by_word.offsets.to_numpy()[np.searchsorted(word_offsets, offsets)]
     return arrays.lists(by_word.values, by_text)
 
@@ -92,13 +93,14 @@ def _in_slices(convert: Callable[[pa.Array], pa.Array], values: pa.Array, limit:
     return converted.take(pa.array(np.cumsum(~missing) - 1, mask=missing))
 
 
-def _lattice(model: PieceModel, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """Start, end and id of every piece that fits, and how far the longest from each byte reaches."""
-    trie, limits = model.trie, np.repeat(offsets[1:], np.diff(offsets))
-    positions = np.arange(len(data))
-    single, reach = model.byte_ids[data], positions + 1
+def _lattice(
+    model: PieceModel, data: np.ndarray, positions: np.ndarray, limits: np.ndarray
+) -> list[np.ndarray]:
+    """Start, end and id of every piece that fits before its limit, and each position's reach."""
+    trie, first = model.trie, positions[0]
+    single, reach = model.byte_ids[data[positions]], positions + 1
     edges = [(positions, positions + 1, single)]
-    starts, states, length = positions, np.zeros(len(data), np.int32), 0
+    starts, states, length = positions, np.zeros(len(positions), np.int32), 0
     while len(starts):
         following = trie.base[states] + data[length:][starts]
         matched = np.flatnonzero(trie.check[following] == states)
@@ -107,42 +109,51 @@ def _lattice(model: PieceModel, data: np.ndarray, offsets: np.ndarray) -> list[n
         complete = np.flatnonzero(ids >= 0)
         found = starts[complete]
         if length == 1:
-            single[found] = ids[complete]
+            single[found - first] = ids[complete]
         else:
             edges.append((found, found + length, ids[complete]))
-            reach[found] = found + length
-        inside = np.flatnonzero(starts + length < limits[starts])
+            reach[found - first] = found + length
+        inside = np.flatnonzero(starts + length < limits[starts - first])
         starts, states = starts[inside], states[inside]
     return [*map(np.concatenate, zip(*edges)), reach]
 
 
 def _viterbi(model: PieceModel, words: pa.Array) -> pa.Array:
+    """The best pieces of each word. The lattice is built for a bounded stretch at a time.
+
+    Every path passes the places that no piece spans, so the parts between them advance in step.
+    """
     data, offsets = arrays.flat_bytes(words)
-    starts, ends, ids, reach = _lattice(model, data, offsets)
-
-    # Every path passes the places that no piece spans, so the parts between them are independent.
-    places = np.arange(len(data) + 1)
-    is_cut = np.append(0, np.maximum.accumulate(reach)) == places
-    depths = (places - np.maximum.accumulate(places * is_cut))[starts]
-    order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-    starts, ends, ids = starts[order], ends[order], ids[order]
-    scores, steps = model.log_scores[ids], arrays.offsets_of(np.bincount(depths)).tolist()
-
-    best, last_edge = np.full(len(places), -np.inf), np.zeros(len(places), np.int64)
-    for first, stop in zip(steps, steps[1:]):
-        reached = ends[first:stop]
-        totals = scores[first:stop] + (best[starts[first:stop]] if first else 0)
-        (better,) = (totals > best[reached]).nonzero()
-        reached = reached[better]
-        best[reached], last_edge[reached] = totals[better], better + first
-
-    ends_piece, at = np.zeros(len(places), bool), np.flatnonzero(is_cut)[1:]
+    best, is_cut = np.full(len(data) + 1, -np.inf), np.ones(len(data) + 1, bool)
+    last_start, last_id = np.zeros((2, len(data) + 1), np.int32)
+    farthest = 0
+    for first in range(0, len(data), _LATTICE_BYTES):
+        places = np.arange(first, min(first + _LATTICE_BYTES, len(data)))
+        limits = offsets[np.searchsorted(offsets, places, "right")]
+        starts, ends, ids, reach = _lattice(model, data, places, limits)
+        spanned = np.maximum.accumulate(np.append(farthest, reach))
+        is_cut[places], farthest = spanned[:-1] == places, spanned[-1]
+
+        depths = places - np.maximum.accumulate(np.where(is_cut[places], places, first))
+        depths = depths.astype(np.min_scalar_type(depths.max()))[starts - first]
+        order = np.argsort(depths, kind="stable")
+        starts, ends, ids = starts[order], ends[order], ids[order]
+        scores = model.log_scores[ids]
+        for step in starmap(slice, pairwise(arrays.offsets_of(np.bincount(depths)).tolist())):
+            origins, reached = starts[step], ends[step]
+            totals = scores[step] + np.where(is_cut[origins], 0, best[origins])
+            (better,) = (totals > best[reached]).nonzero()
+            reached = reached[better]
+            best[reached] = totals[better]
+            last_start[reached], last_id[reached] = origins[better], ids[step][better]
+
+    ends_piece, at = np.zeros(len(data) + 1, bool), np.flatnonzero(is_cut)[1:]
     while len(at):
         ends_piece[at] = True
-        at = starts[last_edge[at]]
+        at = last_start[at]
         at = at[~is_cut[at]]
     piece_ends = np.flatnonzero(ends_piece)
-    return arrays.lists(ids[last_edge[piece_ends]], np.searchsorted(piece_ends, offsets, "right"))
+    return arrays.lists(last_id[piece_ends], np.searchsorted(piece_ends, offsets, "right"))
 
 
 def _decode_ids(surfaces: pa.Array, dummy_prefix: bool, sequences: pa.Array) -> pa.Array:

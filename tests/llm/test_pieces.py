@@ -57,6 +57,12 @@ def test_no_sequence_of_pieces_scores_higher(model, text):
     assert model.log_scores[ids].sum() == pytest.approx(best[-1])
 
 
+def test_the_size_of_the_lattice_in_hand_changes_nothing(model, monkeypatch):
+    whole = pieces.encode_texts(model, pa.array(TEXTS))
+    monkeypatch.setattr(pieces, "_LATTICE_BYTES", 7)
+    assert pieces.encode_texts(model, pa.array(TEXTS)) == whole
+
+
 def test_a_unigram_model_encodes_as_well_as_in_the_library(model_path, tmp_path):
     # A later field overrides an earlier one, so these bytes declare the algorithm to be unigram.
     declared = tmp_path / "unigram.model"
