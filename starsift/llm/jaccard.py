@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import lists, offsets_of, sliced
 from starsift.llm.frames import Counted, counted, document_key, salt, text_bytes
-from starsift.llm.linking import WORST_RANK, linked_groups, with_root
+from starsift.llm.linking import WORST_RANK, compatible_pairs, linked_groups, with_root
 from starsift.llm.shingles import prefix, shingle_sets
 from starsift.sources.scratch import materialize
 
@@ -86,6 +86,22 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return alone.union(firsts.dropDuplicates(["document"])).select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different sets, as `a` and `b`, and each row's `doc_id` and `set_no`.
+
+    A row without shingles has no number. Unlike the groups, the links can grow with the square of
+    the number of near copies.
+    """
+    profiles = _profiles(docs, similarity)
+    classes = _classes(profiles)
+    sets = _contenders(docs, profiles, classes, similarity)
+    pairs = compatible_pairs(_rarest_prefixes(sets, similarity), partial(_could_reach, similarity))
+    members = profiles.join(classes.lookup, "set_key", "left")
+    return _verified(sets, similarity, pairs), members.selectExpr("document.doc_id", "node AS set_no")
+
+
 def _keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("document"), text_bytes().alias("text"))
 

@@ -48,14 +48,18 @@ def linked_groups(
     return connect(verify(open_pairs), roots) if open_pairs.count else roots
 
 
+def compatible_pairs(entries: DataFrame, compatible: Callable[[Column, Column], Column]) -> Counted:
+    """Every pair `a` < `b` that `linked_groups` would have to verify if it skipped none."""
+    return counted(_unconnected_pairs(entries, _no_roots(entries), compatible), "pairs")
+
+
 def connect(links: DataFrame, roots: Counted | None = None) -> Counted:
     """Connected components of the links `a`, `b`, as in `linked_groups`, on top of earlier `roots`.
 
     Every root hooks on to the smallest root next to it, paths are halved until all nodes point at
     roots, and the links within a group are dropped. That takes a logarithmic number of steps.
     """
-    if roots is None:
-        roots = Counted(links.sparkSession.range(0).selectExpr("id AS node", "id AS root"), 0)
+    roots = roots or _no_roots(links)
     crossing = counted(_between_groups(links, roots), "links")
     while crossing.count:
         hooks = crossing.rows.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
@@ -73,6 +77,10 @@ def with_root(rows: DataFrame, roots: Counted, node: str, name: str) -> DataFram
     return joined.withColumn(name, F.coalesce("known_root", node)).drop("known_root")
 
 
+def _no_roots(beside: DataFrame) -> Counted:
+    return Counted(beside.sparkSession.range(0).selectExpr("id AS node", "id AS root").limit(0), 0)
+
+
 def _between_groups(links: DataFrame, roots: Counted) -> DataFrame:
     ends = with_root(with_root(links, roots, "a", "a"), roots, "b", "b").where("a != b")
     return ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from starsift.llm.jaccard import Similarity, drop_near_copies, near_copy_groups
+from starsift.llm.jaccard import Similarity, drop_near_copies, near_copy_groups, similar_pairs
 from tests.llm.corpus import bag, by_id, documents, edited, groups_of, lowered_words, odd_rows, prose
 
 
@@ -36,7 +36,7 @@ def brute_force(rows, similarity):
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if (both := len(a & b)) and both >= similarity.threshold * (len(a) + len(b) - both)
     ]
-    return sets, groups_of(len(rows), links)
+    return sets, groups_of(len(rows), links), links
 
 
 @pytest.mark.parametrize(
@@ -46,7 +46,7 @@ def test_groups_equal_those_of_all_pairs(spark, similarity):
     rows = corpus()
     expected = Counter(
         (doc_id, len(shingles), min((rows[i][0] for i in group), key=by_id), len(group))
-        for (doc_id, _), shingles, group in zip(rows, *brute_force(rows, similarity))
+        for (doc_id, _), shingles, group in zip(rows, *brute_force(rows, similarity)[:2])
     )
     assert bag(near_copy_groups(documents(spark, rows), similarity)) == expected
 
@@ -61,5 +61,17 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id", "text") == Counter(firsts)
 
 
+def test_the_pairs_of_sets_stand_for_every_link(spark):
+    rows = list(enumerate(text for _, text in corpus()))
+    pairs, members = similar_pairs(documents(spark, rows))
+    linked, set_of = set(map(frozenset, pairs.collect())), dict(members.dropna().collect())
+    links = [
+        (i, j)
+        for i, j in combinations(sorted(set_of), 2)
+        if set_of[i] == set_of[j] or {set_of[i], set_of[j]} in linked
+    ]
+    assert links == brute_force(rows, Similarity())[2]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_copy_groups(documents(spark, [])).isEmpty()
