@@ -105,9 +105,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
         .join(Counted(toxic.union(clean), 2 * per_class).lookup, "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
-        .repartition(cores, "text")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
+        .repartition(cores)
     )
 
 
