@@ -94,10 +94,16 @@ def sliced(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold a bounded amount of one column."""
     for batch in batches:
-        for rows in stretches(lengths_of(batch[column]), limit):
+        for rows in portions(batch[column], limit):
             yield batch[rows]
 
 
+def portions(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """The `stretches` of one of Spark's batches. What working on them took is given back after."""
+    yield from stretches(lengths_of(values), limit)
+    _release_memory()
+
+
 def encode_words(split: pa.ListArray) -> Words:
     """Number the distinct strings in lists of them, leaving out empty ones."""
     words = split.flatten()
@@ -119,3 +125,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values *= np.uint64(0x9E3779B97F4A7C15)
     values ^= values >> np.uint64(32)
     return values
+
+
+def _release_memory() -> None:
+    """Allocators keep what was freed, and a worker outlives its task beside a JVM that needs it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
