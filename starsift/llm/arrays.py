@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working memory is some tens of times the text in hand, whatever size Spark gives its batches.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+_BYTES_PER_ROW = 16
 
 
 class Words(NamedTuple):
@@ -92,10 +93,19 @@ def stretches(lengths: np.ndarray, limit: int) -> Iterator[slice]:
 def sliced(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold a bounded amount of one column."""
+    """The same rows, in batches that hold up to `limit` of one column, however they came."""
+    held, size = [], 0
     for batch in batches:
-        for rows in portions(batch[column], limit):
-            yield batch[rows]
+        for part in (batch[rows] for rows in portions(batch[column], limit)):
+            own_size = lengths_of(part[column]).sum() + _BYTES_PER_ROW * part.num_rows
+            if held and size + own_size > limit:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+            held.append(part)
+            size += own_size
+    if held:
+        yield pa.concat_batches(held)
+    _release_memory()
 
 
 def portions(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

@@ -197,7 +197,7 @@ def _snippets(texts: pa.Array) -> tuple[arrays.Words, arrays.Words]:
 
 
 def _count_snippets(batches: Batches) -> Batches:
-    for batch in arrays.sliced(batches, "text", 2 * arrays.SLICE_BYTES):
+    for batch in arrays.sliced(batches, "text", 4 * arrays.SLICE_BYTES):
         for at_seam, found in zip((False, True), _snippets(batch["text"])):
             columns = [np.full(len(found.distinct), at_seam), found.distinct, np.bincount(found.codes)]
             yield pa.record_batch(columns, ["at_seam", "snippet", "count"])
@@ -215,7 +215,7 @@ def _count_contexts(batches: Batches) -> Batches:
 
 def _score(predictors: Predictors, parameters: np.ndarray, common: pa.Table, batches: Batches) -> Batches:
     mixer, common_words = Mixer(parameters), common["snippet"].cast(pa.binary())
-    for batch in arrays.sliced(batches, "text", 2 * arrays.SLICE_BYTES):
+    for batch in arrays.sliced(batches, "text", 4 * arrays.SLICE_BYTES):
         tokens, seams = _snippets(batch["text"])
 
         def per_text(values: np.ndarray, of: arrays.Words) -> np.ndarray:

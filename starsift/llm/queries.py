@@ -30,8 +30,8 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 COPIES_BUT_FOR_SPACING = exact_dedup.CopyRule(exact_dedup.without_white_space, prefer=F.length)
 
-# Batches on their way to Python lie outside the JVM's heap. By default they may be nine times this.
-_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+# Batches on their way to Python lie outside the JVM's heap, and by default take up to 64 MB each.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1_800_000
 # A lone file below the upper size is usually one row group, which would keep one core busy.
 _SPREAD_FILE_BYTES = range(4 << 20, 128 << 20)
 

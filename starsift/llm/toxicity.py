@@ -156,7 +156,7 @@ def _in_parts(words: arrays.Words) -> arrays.Words:
 
 
 def _word_slices(texts: pa.Array) -> Iterator[tuple[slice, arrays.Words]]:
-    for rows in arrays.portions(texts, 2 * arrays.SLICE_BYTES):
+    for rows in arrays.portions(texts):
         yield rows, _words(texts[rows].cast(pa.string()))
 
 
