@@ -26,6 +26,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm.edit_distance import within_edits
 from starsift.llm.frames import Counted, counted, document_key, salt, whole_text
 from starsift.llm.linking import WORST_RANK, linked_groups, with_root
 from starsift.sources.scratch import materialize, stage
@@ -39,7 +40,7 @@ def remove_repeated_lines(
     """Per row: `doc_id`, the remaining `text`, `n_lines`, and `removed_lines` numbered from 0."""
     occurrences = fingerprint_lines(docs)
     distinct = (
-        occurrences.groupBy("key", "check", "length", "simhash")
+        occurrences.groupBy("key", "simhash", "length")
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -86,7 +87,7 @@ def remove_repeated_lines(
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """Per line with words: `place`, a 128-bit hash as `key` and `check`, `length` and `simhash`.
+    """Per line with words: `place`, `length`, and `key` and `simhash`, which together name it.
 
     Narrow counters do for nearly all lines. The few whose votes overflow them are counted again.
     """
@@ -106,10 +107,10 @@ def _fingerprinted(lines: DataFrame, counter_bits: int) -> DataFrame:
         lines.withColumn("words", _words(F.col("line")))
         .withColumn("normalised", F.array_join("words", " "))
         .select(
-            "document.*",
+            "document.doc_id",
+            "document.text_hash",
             "line_no",
             F.xxhash64(normalised).alias("key"),
-            F.xxhash64(F.lit(1), normalised).alias("check"),
             F.length(normalised).alias("length"),
             F.array_distinct("words").alias("voters"),
         )
@@ -130,14 +131,14 @@ def _fingerprinted(lines: DataFrame, counter_bits: int) -> DataFrame:
         majorities = F.shiftright(tally + F.col("head_start"), counter_bits - 2).bitwiseAND(ones)
         return F.shiftleft(bits, 1).bitwiseOR(majorities)
 
-    document = F.struct("unnamed", "doc_id", "text_hash").alias("document")
+    unnamed = F.isnull("doc_id").alias("unnamed")
+    document = F.struct(unnamed, "doc_id", "text_hash").alias("document")
     return (
-        votes.groupBy("unnamed", "doc_id", "text_hash", "line_no", "key", "check", "length")
+        votes.groupBy("doc_id", "text_hash", "line_no", "key", "length")
         .agg(F.when(fits, head_start).alias("head_start"), F.array(tallies).alias("tallies"))
         .select(
             F.struct(document, "line_no").alias("place"),
             "key",
-            "check",
             "length",
             F.aggregate("tallies", F.lit(0).cast("long"), append_majorities).alias("simhash"),
         )
@@ -196,34 +197,8 @@ def _verified(docs: DataFrame, lines: DataFrame, similarity: Fraction, pairs: Co
     form = F.array_join(_words(F.col("line")), " ").alias("form")
     forms = materialize(found.select("node", form), "paired-forms")
     both = pairs.rows.join(forms.toDF("a", "of_a"), "a").join(forms.toDF("b", "of_b"), "b")
-    return both.where(_similar(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b")
-
-
-def _similar(a: Column, b: Column, similarity: Fraction) -> Column:
-    """Whether two strings reach the edit similarity.
-
-    The distance takes time by the square of the length. So both are first cut into equally many
-    segments, whose distances add up to no less than that of the whole and mostly settle the matter.
-    """
-    allowed = _allowed_edits(F.length(a), F.length(b), similarity).cast("int")
-    segments = F.ceil(F.sqrt(F.length(a)) / 4).cast("int")
-
-    def distances(sizes: Column) -> Column:
-        def segment(text: Column, size: Column, number: Column) -> Column:
-            start, end = (F.floor(size * edge / sizes["segments"]) for edge in (number - 1, number))
-            return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
-
-        def add(total: Column, number: Column) -> Column:
-            both = segment(a, sizes["a"], number), segment(b, sizes["b"], number)
-            within = F.call_function("levenshtein", *both, (4 * sizes["segments"]).cast("int"))
-            # Beyond its threshold the distance is -1, which the mask turns into too much.
-            return total + within.cast("long").bitwiseAND((1 << 32) - 1)
-
-        return F.aggregate(F.sequence(F.lit(1), sizes["segments"]), F.lit(0).cast("long"), add)
-
-    lengths = (F.length(text).cast("long").alias(name) for name, text in (("a", a), ("b", b)))
-    by_segments = F.transform(F.array(F.struct(*lengths, segments.alias("segments"))), distances)[0]
-    return (by_segments <= allowed) | (F.call_function("levenshtein", a, b, allowed) >= 0)
+    allowed = _allowed_edits(F.length("of_a"), F.length("of_b"), similarity)
+    return within_edits(both.withColumn("allowed", allowed)).select("a", "b")
 
 
 def _removals(occurrences: DataFrame, lines: DataFrame, roots: Counted) -> Counted:
@@ -239,10 +214,10 @@ def _removals(occurrences: DataFrame, lines: DataFrame, roots: Counted) -> Count
         .agg(F.min("first").alias("kept"), F.collect_set("salt").alias("salts"))
         .select("root", "kept", F.explode("salts").alias("salt"))
     )
-    kept = recurring.join(firsts, ["root", "salt"]).select("key", "check", "kept")
+    kept = recurring.join(firsts, ["root", "salt"]).select("key", "simhash", "kept")
     kept = counted(kept, "kept-lines")
     removals = (
-        occurrences.join(kept.lookup, ["key", "check"])
+        occurrences.join(kept.lookup, ["key", "simhash"])
         .where("place != kept")
         .groupBy("place.document")
         .agg(F.sort_array(F.collect_list("place.line_no")).alias("removed_lines"))

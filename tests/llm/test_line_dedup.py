@@ -9,6 +9,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from starsift.llm.edit_distance import within_edits
 from starsift.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import bag, by_id, documents, edited, groups_of, odd_rows, prose
 
@@ -76,6 +77,17 @@ def test_one_occurrence_of_each_group_stays(spark, max_bits):
     assert Counter((r.doc_id, r.text, r.n_lines, tuple(r.removed_lines)) for r in found) == expected
 
 
+def test_the_shortcuts_never_change_whether_strings_are_within_a_distance(spark):
+    rng, rows = random.Random(1), []
+    for number in range(300):
+        a, b = ("".join(rng.choices("aé ", k=rng.randint(0, 40))) for _ in range(2))
+        a, b = (f"{'é' * (number % 7)}{text}a" for text in (a, b if number % 10 else a))
+        distance = int(edit_distance(a, b))
+        rows += [(a, b, distance, True), *[(a, b, distance - 1, False)] * bool(distance)]
+    pairs = spark.createDataFrame(rows, "of_a string, of_b string, allowed int, within boolean")
+    assert bag(within_edits(pairs), "within") == {(True,): 300}
+
+
 def test_very_long_lines_are_compared_whole(spark):
     line = prose(1, 30_000)
     changed = f"{line[:90_000]} inserted {line[90_000:]}"
