@@ -119,13 +119,15 @@ def _fingerprinted(lines: DataFrame, counter_bits: int) -> DataFrame:
         .withColumns({"vote": F.xxhash64("word"), "weight": F.octet_length("word")})
     )
     ones = F.lit(sum(1 << place for place in range(0, _BITS, counter_bits)))
+    most = (1 << counter_bits - 1) - 1
+    weight = F.least("weight", F.lit(most))
     tallies = [
-        F.try_sum(F.shiftrightunsigned("vote", bit).bitwiseAND(ones) * F.col("weight"))
+        F.try_sum(F.shiftrightunsigned("vote", bit).bitwiseAND(ones) * weight)
         for bit in reversed(range(counter_bits))
     ]
     # With this head start, a counter reaches its second highest bit exactly if it has a majority.
     head_start = ((1 << counter_bits - 2) - 1 - F.shiftright(F.sum("weight"), 1)) * ones
-    fits = F.sum("weight") < 1 << counter_bits - 1
+    fits = F.sum("weight") <= most
 
     def append_majorities(bits: Column, tally: Column) -> Column:
         majorities = F.shiftright(tally + F.col("head_start"), counter_bits - 2).bitwiseAND(ones)

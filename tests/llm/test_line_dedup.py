@@ -89,7 +89,7 @@ def test_the_shortcuts_never_change_whether_strings_are_within_a_distance(spark)
 
 
 def test_very_long_lines_are_compared_whole(spark):
-    line = prose(1, 30_000)
+    line = f"{prose(1, 30_000)} {'x' * 70_000}"
     changed = f"{line[:90_000]} inserted {line[90_000:]}"
     found = remove_repeated_lines(documents(spark, [(1, line), (2, f"{changed}\nown line")]))
     assert dict(found.select("doc_id", "text").collect()) == {1: line, 2: "own line"}
