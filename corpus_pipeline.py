@@ -3,9 +3,9 @@
 Every stage takes the session, its predecessor's documents and the folder of tables. Its result is
 written to the shared folder as Parquet, so a lost executor costs no more than tasks of one stage.
 
-Odd input: each stage treats nulls, empty and very long texts, ties and repeated rows as its operator
-does, and its docstring says what follows from that. An empty table stays empty. Extra columns of any
-name pass through all stages but the last.
+Odd input: each stage treats nulls, empty and very long texts, ties and repeated rows as its
+operator does, and its docstring says what follows from that. An empty table stays empty. Extra
+columns of any name pass through all stages but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from starsift.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, having learnt from the folder's labels. Empty texts stay."""
+    """Drop what a classifier learnt from the folder's labels rejects. Empty texts stay."""
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 

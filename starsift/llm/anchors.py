@@ -1,7 +1,8 @@
 """Anchors: keys that equal windows of bytes share, and that neighbouring windows mostly share too.
 
-A window's anchor is the least hash of the grams inside it, as in winnowing (Schleimer, Wilkerson and
-Aiken, SIGMOD 2003). Hashes only decide which windows meet, so a collision costs time and no more.
+A window's anchor is the least hash of the grams inside it, as in winnowing (Schleimer, Wilkerson
+and Aiken, SIGMOD 2003). Hashes only decide which windows meet, so a collision costs time and no
+more.
 """
 
 from typing import NamedTuple
@@ -14,7 +15,7 @@ _WINDOWS_IN_CACHE = 1 << 15
 
 
 class Runs(NamedTuple):
-    """The bytes of consecutive windows with one anchor. Only a run that `recurs` can repeat itself."""
+    """The bytes of adjacent windows with one anchor. Only a run that `recurs` can repeat itself."""
 
     text_no: np.ndarray
     start: np.ndarray

@@ -22,7 +22,8 @@ PREDICTORS = len(ORDERS) + 1
 _LOGIT_STEP = 0.1
 _LOGIT_LIMIT = 12
 _PRIOR = 0.3
-# A gate for each set of predictors that know their context, nibble of the byte, and kind of snippet.
+# A gate for each set of predictors that know their context, nibble of the byte, and kind of
+# snippet.
 _GATES = 4 << PREDICTORS
 _MIXER_SIZE = PREDICTORS * _GATES * 4
 _MAP_COLUMNS = 2 * _LOGIT_LIMIT + 1
@@ -34,7 +35,7 @@ _HASHED_BYTES = 1 << 16
 
 
 class Events(NamedTuple):
-    """Bytes to predict, each with its snippet's number and kind, and its hash for each predictor."""
+    """Bytes to predict, each with its snippet's number and kind, and a hash per predictor."""
 
     snippet: np.ndarray
     at_seam: np.ndarray
@@ -88,7 +89,9 @@ class Predictors:
         byte = keys.astype(np.uint8)
         hashes, rows = np.unique(_nibble_hashes(keys ^ byte, byte).ravel(), return_inverse=True)
         histograms = np.zeros((len(hashes) + 1, 16), np.float32)
-        np.add.at(histograms, (rows + 1, _nibbles(byte).ravel()), counts.astype(np.float32).repeat(2))
+        np.add.at(
+            histograms, (rows + 1, _nibbles(byte).ravel()), counts.astype(np.float32).repeat(2)
+        )
 
         slots = np.zeros(8 << len(hashes).bit_length(), np.int32)
         order = np.argsort(histograms[1:].sum(axis=1), kind="stable")
@@ -130,7 +133,9 @@ class Mixer:
         bits = np.zeros(len(snippets))
         for found in events(snippets, at_seam, _BYTES_IN_CACHE):
             mixed, cells = self._mix(*predictors.predict(found), found.byte)
-            against = (mixed + self._map.take(cells)) * (1 - 2 * self._bits.take(found.byte, axis=0))
+            against = (mixed + self._map.take(cells)) * (
+                1 - 2 * self._bits.take(found.byte, axis=0)
+            )
             surprise = np.einsum("ij->i", np.log2(1 + np.exp(against)))
             first, last = found.snippet[[0, -1]]
             bits[first : last + 1] += np.bincount(found.snippet - first, surprise)
@@ -161,7 +166,7 @@ class Mixer:
         return experience
 
     def _mix(self, inputs: np.ndarray, gates: np.ndarray, byte: np.ndarray):
-        """The mixed logit of each bit, and its cell in the map: by the bits before it and its size."""
+        """The mixed logit of each bit, and its cell in the map, by earlier bits and its size."""
         chosen = self._weights.take(gates, axis=1).reshape(inputs.shape)
         mixed = np.einsum("pij,pij->ij", chosen, inputs).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
         columns = (mixed + np.float32(_LOGIT_LIMIT + 0.5)).astype(np.int32)
@@ -187,6 +192,7 @@ def _path_logits(histograms: np.ndarray, cutoff: int, unseen: bool) -> np.ndarra
     for below in (3, 2, 1, 0):
         branches = histograms.reshape(len(histograms), -1, 1 << below).sum(axis=2)
         taken = nibbles >> below
-        odds = (np.maximum(branches[:, taken] - forgotten, 0) + prior) / (branches[:, taken ^ 1] + prior)
+        own, other = np.maximum(branches[:, taken] - forgotten, 0), branches[:, taken ^ 1]
+        odds = (own + prior) / (other + prior)
         levels.append(np.log(odds) * (2 * (taken & 1) - 1).astype(np.float32))
     return np.rint(np.stack(levels, axis=2).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT) / _LOGIT_STEP)

@@ -35,7 +35,7 @@ class Counted:
 
 
 def counted(frame: DataFrame, label: str, weight: Column | None = None) -> Counted:
-    """Write rows and count them. Where their width varies, `weight` says for how many each counts."""
+    """Write rows and count them. If their width varies, `weight` says for how many each counts."""
     staged = stage(frame, label, count=F.sum(F.lit(1) if weight is None else weight))
     return Counted(staged.rows, staged.totals["count"] or 0)
 
@@ -74,6 +74,6 @@ def salt(*columns: Column | str) -> Column:
 
 
 def text_tasks(frame: DataFrame, total_bytes: int, bytes_per_task: int) -> int:
-    """Tasks for costly work on so many bytes: of bounded size, and smaller while cores would idle."""
+    """Tasks for costly work on so many bytes: of bounded size, and smaller if cores would idle."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return max(1 + total_bytes // bytes_per_task, min(cores, 32 * total_bytes // bytes_per_task))

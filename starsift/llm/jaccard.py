@@ -4,19 +4,19 @@ Two similar sets share a shingle among their first few, under any order of the s
 same for all sets. Candidates have to pass that test under several orders (Rong et al., TKDE 2013):
 
 1. In the order of the hashes, which needs no statistics, a document with too few shared shingles in
-   its prefix has no partner. Most of a corpus leaves here, after a fifth of its shingles was counted.
+   its prefix has no partner. Most of a corpus leaves here, with only its prefixes counted.
 2. In the order of rarity, equal prefix shingles make the buckets. Boilerplate comes last in it, and
    so pairs no documents that have anything rarer.
 3. A pair from a bucket must also meet in its prefixes under each of the hash orders.
 
-Only then are whole sets compared. Equal sets count as one throughout, and `linking` skips pairs that
-are connected already. No filter loses a link; shingles are told apart by 64-bit hashes.
+Only then are whole sets compared. Equal sets count as one throughout, and `linking` skips pairs
+that are connected already. No filter loses a link; shingles are told apart by 64-bit hashes.
 
-Odd input: a null or blank text has no shingles, is linked with nothing and always stays. Texts count
-whole, however long. A pair exactly at the threshold is linked. Repeated rows are in one group, of
-which one row stays. Rows that merely share an id are separate documents. A null id loses to any
-other, and a group of only null ids has a null `component_id`. An empty table gives an empty result.
-Other columns play no part, whatever their names.
+Odd input: a null or blank text has no shingles, is linked with nothing and always stays. Texts
+count whole, however long. A pair exactly at the threshold is linked. Repeated rows are in one
+group, of which one row stays. Rows that merely share an id are separate documents. A null id loses
+to any other, and a group of only null ids has a null `component_id`. An empty table gives an empty
+result. Other columns play no part, whatever their names.
 """
 
 from collections.abc import Iterable, Iterator
@@ -98,8 +98,9 @@ def similar_pairs(
     classes = _classes(profiles)
     sets = _contenders(docs, profiles, classes, similarity)
     pairs = compatible_pairs(_rarest_prefixes(sets, similarity), partial(_could_reach, similarity))
-    members = profiles.join(classes.lookup, "set_key", "left")
-    return _verified(sets, similarity, pairs), members.selectExpr("document.doc_id", "node AS set_no")
+    numbered = profiles.join(classes.lookup, "set_key", "left")
+    members = numbered.selectExpr("document.doc_id", "node AS set_no")
+    return _verified(sets, similarity, pairs), members
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def _as_lists(sets: list[np.ndarray]) -> pa.Array:
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row, its set's size and key, its extended prefix, and how many of that may be unshared."""
+    """Per row, its set's size and key, its extended prefix, and how much of it may be unshared."""
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
@@ -194,8 +195,8 @@ def _contenders(
 def _rarest_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Bucket entries for the prefixes in the order of rarity.
 
-    `rest` counts a set's shingles from this one to its commonest. If this is the first that two sets
-    share, they share no more than the lesser `rest`.
+    `rest` counts a set's shingles from this one to its commonest. If this is the first that two
+    sets share, they share no more than the lesser `rest`.
     """
     size = F.size("shingles").cast("long").alias("size")
     held = sets.select("node", size, "shingles").selectExpr(

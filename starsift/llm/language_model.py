@@ -1,7 +1,7 @@
 """Scoring texts with a context-mixing language model, beside an add-one unigram baseline.
 
-A text is the bytes of its tokens: each word, with A to Z in lower case, and a space after it, then a
-line feed as the end token. A token's first byte is predicted from the five bytes before it, its
+A text is the bytes of its tokens: each word, with A to Z in lower case, and a space after it, then
+a line feed as the end token. A token's first byte is predicted from the five bytes before it, its
 seam, and the others from the token so far. The corpus thus reduces to counts of distinct snippets,
 words and seams, and all training text counts while no snippet is worked on for each occurrence.
 
@@ -13,8 +13,8 @@ table that grows with the corpus: the commonest words go to the tasks, and the o
 Odd input: a null or blank text has only the end token. Texts and words are scored whole, however
 long. Repeated rows count in training as often as they come, and every row gets its result, whatever
 its id. Counts that tie at a table's bound are all left out of it. Without training text, every bit
-costs one bit and the baseline is 0. An empty table gives an empty result. Other columns are ignored,
-whatever their names.
+costs one bit and the baseline is 0. An empty table gives an empty result. Other columns are
+ignored, whatever their names.
 """
 
 import math
@@ -98,14 +98,19 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = 200_0
     score = partial(_score, model.predictors, model.parameters, _commonest(short, common_words)[0])
     scored = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(
         score,
-        "doc_id long, n_tokens long, bytes long, bits double, known long, logs double, rare array<binary>",
+        "doc_id long, n_tokens long, bytes long, bits double, "
+        "known long, logs double, rare array<binary>",
+    )
+    scored = materialize(
+        scored.withColumn("row_no", F.monotonically_increasing_id()), "scored-texts"
     )
-    scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()), "scored-texts")
     rare = (
         scored.select("row_no", F.explode("rare").alias("snippet"))
         .join(model.vocabulary, "snippet")
         .groupBy("row_no")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(
+            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+        )
     )
     denominator = math.log10(model.tokens + model.distinct_tokens + 1)
     base_score = F.col("logs") + F.zeroifnull("rare_logs") - F.col("n_tokens") * denominator
@@ -186,7 +191,9 @@ def _snippets(texts: pa.Array) -> tuple[arrays.Words, arrays.Words]:
     data, offsets = arrays.flat_bytes(tokens.distinct)
     tails = np.zeros((len(tokens.distinct), 8), np.uint8)
     places = offsets[1:, None] + np.arange(-_SEAM_BYTES, 0)
-    tails[:, :_SEAM_BYTES] = np.where(places >= offsets[:-1, None], data.take(places, mode="clip"), ord(" "))
+    tails[:, :_SEAM_BYTES] = np.where(
+        places >= offsets[:-1, None], data.take(places, mode="clip"), ord(" ")
+    )
     firsts = data[offsets[:-1]].astype("<i8") << 8 * _SEAM_BYTES
     # The token before a text's first is an end token, that of the last text for the very first.
     seams = tails.view("<i8").ravel()[np.roll(tokens.codes, 1)] | firsts[tokens.codes]
@@ -199,7 +206,9 @@ def _snippets(texts: pa.Array) -> tuple[arrays.Words, arrays.Words]:
 def _count_snippets(batches: Batches) -> Batches:
     for batch in arrays.sliced(batches, "text", 4 * arrays.SLICE_BYTES):
         for at_seam, found in zip((False, True), _snippets(batch["text"])):
-            columns = [np.full(len(found.distinct), at_seam), found.distinct, np.bincount(found.codes)]
+            columns = [
+                np.full(len(found.distinct), at_seam), found.distinct, np.bincount(found.codes)
+            ]
             yield pa.record_batch(columns, ["at_seam", "snippet", "count"])
 
 
@@ -213,7 +222,9 @@ def _count_contexts(batches: Batches) -> Batches:
                 yield pa.record_batch([keys.dictionary, sums.astype(np.int64)], ["key", "count"])
 
 
-def _score(predictors: Predictors, parameters: np.ndarray, common: pa.Table, batches: Batches) -> Batches:
+def _score(
+    predictors: Predictors, parameters: np.ndarray, common: pa.Table, batches: Batches
+) -> Batches:
     mixer, common_words = Mixer(parameters), common["snippet"].cast(pa.binary())
     for batch in arrays.sliced(batches, "text", 4 * arrays.SLICE_BYTES):
         tokens, seams = _snippets(batch["text"])
@@ -222,9 +233,13 @@ def _score(predictors: Predictors, parameters: np.ndarray, common: pa.Table, bat
             return arrays.sums(values[of.codes], of.offsets)
 
         def bits(of: arrays.Words, at_seam: bool) -> np.ndarray:
-            return per_text(mixer.cost(predictors, of.distinct, np.full(len(of.distinct), at_seam)), of)
+            return per_text(
+                mixer.cost(predictors, of.distinct, np.full(len(of.distinct), at_seam)), of
+            )
 
-        counts = common["count"].take(pc.index_in(tokens.distinct, common_words)).fill_null(0).to_numpy()
+        counts = (
+            common["count"].take(pc.index_in(tokens.distinct, common_words)).fill_null(0).to_numpy()
+        )
         rare = np.flatnonzero((counts == 0)[tokens.codes])
         rare_offsets = np.searchsorted(rare, tokens.offsets)
         columns = {

@@ -25,8 +25,8 @@ def linked_groups(
 ) -> Counted:
     """`node` and `root`, the smallest node of its group, for the nodes that aren't that one.
 
-    `entries` has `bucket`, `node` (from `monotonically_increasing_id`), `traits`, and `rank`, from 0
-    for the likeliest pivot to `WORST_RANK`. Two nodes are linked if they share a bucket in which
+    `entries` has `bucket`, `node` (from `monotonically_increasing_id`), `traits`, and `rank`, from
+    0 for the likeliest pivot to `WORST_RANK`. Two nodes are linked if they share a bucket in which
     their traits are `compatible`, and `verify` keeps them when given as a pair of `a` and `b`.
     """
     ranked = F.shiftleft(F.col("rank").cast("long"), _NODE_BITS) + F.col("node")
@@ -97,7 +97,7 @@ def _flattened(forest: Counted) -> Counted:
 def _unconnected_pairs(
     members: DataFrame, roots: Counted, compatible: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Pair the members outside each bucket's largest group with the rest, in tiles of bounded size."""
+    """Pair the members outside each bucket's largest group with the rest, in bounded tiles."""
     members = with_root(members.select("bucket", "node", "traits"), roots, "node", "group")
     mixed = (
         members.groupBy("bucket", "group")

@@ -22,7 +22,7 @@ _FALLBACK_PENALTY = 10.0
 
 @dataclass(frozen=True)
 class DoubleArray:
-    """A trie in which a byte leads from `state` to `base[state] + byte`, if `check` there is `state`.
+    """A trie in which a byte leads from `state` to `base[state] + byte` if `check` there names it.
 
     The root is state 0. `value` is that of the key which ends in a state, or -1.
     """
@@ -86,7 +86,8 @@ class PieceModel:
         """
         fields = list(_fields(Path(path).read_bytes()))
         trainer, normaliser = (
-            dict(_fields(dict(fields).get(part, b""))) for part in (_MODEL_TRAINER, _MODEL_NORMALISER)
+            dict(_fields(dict(fields).get(part, b"")))
+            for part in (_MODEL_TRAINER, _MODEL_NORMALISER)
         )
         pieces = [dict(_fields(piece)) for number, piece in fields if number == _MODEL_PIECE]
 

@@ -6,10 +6,11 @@ exactly. Texts are encoded where they lie, without a shuffle. No piece spans two
 distinct words are each encoded once, all in step with one another.
 
 Odd input: null stays null in both directions, and an empty text has no pieces. Texts and words are
-encoded whole, however long. Of equally good sequences, that with the longer last piece wins. Decoding
-skips control pieces and ids that are null or unknown, and replaces bytes that aren't UTF-8 with
-U+FFFD. Every row gets its result, whatever its id and however often it is repeated. An empty table
-gives an empty result. Other columns pass through, but for one that the result's name replaces.
+encoded whole, however long. Of equally good sequences, that with the longer last piece wins.
+Decoding skips control pieces and ids that are null or unknown, and replaces bytes that aren't UTF-8
+with U+FFFD. Every row gets its result, whatever its id and however often it is repeated. An empty
+table gives an empty result. Other columns pass through, but for one that the result's name
+replaces.
 """
 
 from collections.abc import Callable
@@ -163,5 +164,7 @@ def _decode_ids(surfaces: pa.Array, dummy_prefix: bool, sequences: pa.Array) ->
     offsets = piece_offsets[arrays.offsets_of(arrays.lengths_of(sequences))]
     if dummy_prefix and len(data):
         prefixed = (np.diff(offsets) > 0) & (data.take(offsets[:-1], mode="clip") == _SPACE)
-        data, offsets = np.delete(data, offsets[:-1][prefixed]), offsets - arrays.offsets_of(prefixed)
+        data, offsets = (
+            np.delete(data, offsets[:-1][prefixed]), offsets - arrays.offsets_of(prefixed)
+        )
     return arrays.binaries(data, offsets)

@@ -62,7 +62,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes from each document, in up to three passes."""
+    """The words that a mix of the corpus's size takes from each document, in up to three passes."""
     docs = _documents(spark, folder).select("doc_id", "source", word_count().alias("words"))
     mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE), F.col("words"))
     return mix.usage().select("row.doc_id", "size", "source_size", "target", "taken", "row.source")
@@ -70,7 +70,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts that differ only in white space. The longest of them stays."""
-    marked = exact_dedup.mark_exact_copies(_table(spark, folder, "documents"), COPIES_BUT_FOR_SPACING)
+    marked = exact_dedup.mark_exact_copies(
+        _table(spark, folder, "documents"), COPIES_BUT_FOR_SPACING
+    )
     digest = F.lower(F.hex("sha256")).alias("text_sha256")
     return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
 
@@ -153,7 +155,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents for costly work per byte, dealt out if their scan would leave cores idle."""
     docs = _table(spark, folder, "documents")
     if len(docs.inputFiles()) == 1:
-        sizes = docs.select("_metadata.file_size").take(1)
-        if sizes and sizes[0].file_size in _SPREAD_FILE_BYTES:
+        sizes = docs.select(docs.metadataColumn("_metadata")["file_size"]).take(1)
+        if sizes and sizes[0][0] in _SPREAD_FILE_BYTES:
             return docs.repartition(spark.sparkContext.defaultParallelism)
     return docs

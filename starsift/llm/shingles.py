@@ -32,7 +32,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def prefix(shingles: np.ndarray, length: int, order: int) -> np.ndarray:
-    """The first shingles of a set under one of many global orders; order 0 is that of the hashes."""
+    """The first shingles of a set under one of many global orders; 0 is that of the hashes."""
     if order == 0:
         return shingles[:length]
     places = scramble(scramble(shingles.view(np.uint64) + np.uint64(order)))

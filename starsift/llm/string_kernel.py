@@ -1,4 +1,4 @@
-"""A support vector machine on words, with the gap-weighted subsequence kernel and Nyström landmarks.
+"""A support vector machine on words, with a subsequence kernel and Nyström landmarks.
 
 The kernel (Lodhi et al., JMLR 2002) counts the subsequences that two words share, each weighed down
 by `DECAY` for every character that it skips, so a word with characters put in stays close to the
@@ -28,7 +28,7 @@ _NEWTON_STEPS = 30
 
 
 class Features(NamedTuple):
-    """Unit vectors of some words, sparse: `hashes[starts[i]:starts[i + 1]]` are those of `rows[i]`."""
+    """Sparse unit vectors of words: `hashes[starts[i]:starts[i + 1]]` are those of `rows[i]`."""
 
     rows: np.ndarray
     starts: np.ndarray
@@ -49,7 +49,9 @@ class KernelMachine:
         table[self.hashes] = self.weights
         margins = np.full(len(words), self.bias, np.float32)
         for part in features(words):
-            margins[part.rows] += np.add.reduceat(table[part.hashes] * part.values, part.starts[:-1])
+            margins[part.rows] += np.add.reduceat(
+                table[part.hashes] * part.values, part.starts[:-1]
+            )
         return margins
 
 
@@ -58,7 +60,9 @@ class Landmarks:
 
     def __init__(self, words: pa.Array):
         parts = [(np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.float32))]
-        parts += [(f.hashes, np.repeat(f.rows, np.diff(f.starts)), f.values) for f in features(words)]
+        parts += [
+            (f.hashes, np.repeat(f.rows, np.diff(f.starts)), f.values) for f in features(words)
+        ]
         hashes, owners, values = map(np.concatenate, zip(*parts))
         order = np.argsort(hashes, kind="stable")
         self._hashes, self._owners, self._values = hashes[order], owners[order], values[order]
@@ -88,7 +92,7 @@ class Landmarks:
 
 
 def features(words: pa.Array) -> Iterator[Features]:
-    """The words' subsequences, a few words of one length at a time. Both ends count as characters."""
+    """The words' subsequences, a few words of one length at a time. Each end is a character."""
     code_points = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     lengths = pc.utf8_length(words).to_numpy()
     offsets, gap_bits = offsets_of(lengths), MOST_SKIPPED.bit_length()

@@ -2,9 +2,9 @@
 
 The suffix array of the corpus is never held or stored. Suffixes are bucketed by the anchor of their
 first `length` bytes, so all that start with the same passage share a bucket, and they travel as
-pieces of text that hold some hundred suffixes each. A bucket of one piece has nothing to compare and
-is skipped. A task sorts its buckets one bounded block at a time, with `suffix_sort`, and marks the
-neighbours that agree on `length` bytes. The result is exact.
+pieces of text that hold some hundred suffixes each. A bucket of one piece has nothing to compare
+and is skipped. A task sorts its buckets one bounded block at a time, with `suffix_sort`, and marks
+the neighbours that agree on `length` bytes. The result is exact.
 
 A bucket that a popular passage overfills is salted into parts, and sorting a part works as a
 combiner: it marks the repeats within the part and hands on one copy of each distinct passage. These
@@ -12,9 +12,9 @@ are bucketed again by longer grams, in the end by the whole passage, until no bu
 
 Odd input: texts are UTF-8 bytes, and null is empty. One shorter than `length` stays whole, even if
 it has copies. Texts are searched whole, however long; a passage may repeat within one, overlapping
-itself too, but never spans two. All occurrences go, so there are no ties, and repeated rows lose all
-their text. Ids are only carried along, null or repeated. An empty table gives an empty result. Other
-columns are ignored, whatever their names.
+itself too, but never spans two. All occurrences go, so there are no ties, and repeated rows lose
+all their text. Ids are only carried along, null or repeated. An empty table gives an empty result.
+Other columns are ignored, whatever their names.
 """
 
 from collections.abc import Iterable, Iterator
@@ -47,12 +47,16 @@ _SPANS = "array<struct<start long, end long>>"
 Batches = Iterable[pa.RecordBatch]
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Per row: `doc_id`, `n_bytes`, the maximal removed `spans`, and the bytes that are `kept`.
 
     A span has the offsets `start` and `end`, from 0 and without the end. It may cut a character.
     """
-    texts = docs.select("doc_id", content_key(text_bytes()).alias("key"), text_bytes().alias("content"))
+    texts = docs.select(
+        "doc_id", content_key(text_bytes()).alias("key"), text_bytes().alias("content")
+    )
     spans = _merged(_repeated_spans(texts.drop("doc_id"), length, max(bucket_bytes, 4 * length)))
     spans = counted(spans, "repeated-spans", F.size("spans"))
     return (
@@ -96,11 +100,12 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFra
 
 
 def _bucketed(runs: DataFrame, bucket_bytes: int) -> DataFrame:
-    """The runs that may hold a repeat, with their `bucket` and whether it is part of a `crowded` one."""
+    """The runs that may hold a repeat, with their `bucket` and whether it was `crowded`."""
     parts = F.ceil(F.sum(F.col("end") - F.col("start")) / bucket_bytes).alias("parts")
     shared = ((F.count("*") > 1) | F.max("recurs")).alias("shared")
     part = F.pmod(F.xxhash64("key", "start"), "parts")
-    return runs.join(runs.groupBy("anchor").agg(parts, shared).where("shared"), "anchor").withColumns(
+    anchors = runs.groupBy("anchor").agg(parts, shared).where("shared")
+    return runs.join(anchors, "anchor").withColumns(
         {"bucket": F.xxhash64("anchor", part), "crowded": F.col("parts") > 1}
     )
 
@@ -138,7 +143,9 @@ def _cut_pieces(batches: Batches) -> Batches:
         order = np.argsort(starts)
         for part in arrays.stretches((ends - starts)[order], _BLOCK_BYTES):
             chosen = order[part]
-            columns = {name: runs.field(name).take(chosen) for name in ("start", "bucket", "crowded")}
+            columns = {
+                name: runs.field(name).take(chosen) for name in ("start", "bucket", "crowded")
+            }
             columns["content"] = arrays.binaries(*_excerpts(data, starts[chosen], ends[chosen]))
             yield pa.record_batch({"key": batch["key"].take(texts[chosen])} | columns)
 
@@ -183,7 +190,9 @@ def _sort_blocks(length: int, next_gram: int, batches: Batches) -> Batches:
 
         shifts = block["start"].to_numpy() - offsets[kinds]
 
-        def outcome(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, **piece) -> pa.RecordBatch:
+        def outcome(
+            rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, **piece
+        ) -> pa.RecordBatch:
             place = [block["key"].take(rows), starts + shifts[rows], ends + shifts[rows]]
             rest = [piece.get(name, pa.nulls(len(rows))) for name in _OUTCOME.names[len(place) :]]
             return pa.record_batch([*place, *rest], _OUTCOME)
@@ -198,10 +207,14 @@ def _sort_blocks(length: int, next_gram: int, batches: Batches) -> Batches:
             left, right = _covered(goes_on, offsets, length)
             runs = anchor_runs(*_excerpts(data, left, right), length, next_gram)
             starts, ends = left[runs.text_no] + runs.start, left[runs.text_no] + runs.end
-            rows = np.unique(kinds, return_index=True)[1][np.searchsorted(offsets, starts, "right") - 1]
+            rows = np.unique(kinds, return_index=True)[1][
+                np.searchsorted(offsets, starts, "right") - 1
+            ]
             for part in arrays.stretches(ends - starts, _BLOCK_BYTES):
                 content = arrays.binaries(*_excerpts(data, starts[part], ends[part]))
-                piece = {"anchor": runs.anchor[part], "recurs": runs.recurs[part], "content": content}
+                piece = {
+                    "anchor": runs.anchor[part], "recurs": runs.recurs[part], "content": content
+                }
                 yield outcome(rows[part], starts[part], ends[part], **piece)
 
 

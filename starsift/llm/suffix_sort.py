@@ -1,7 +1,7 @@
 """Blockwise suffix sorting with a difference cover (Kärkkäinen, TCS 2007), for one block of bytes.
 
-Only the suffixes at the cover's positions are ranked outright. The others are sorted one bucket at a
-time, by no more than their first `PERIOD` bytes. For any two positions, a shift of less than that
+Only the suffixes at the cover's positions are ranked outright. The others are sorted one bucket at
+a time, by no more than their first `PERIOD` bytes. For any two positions, a shift of less than that
 moves both into the cover, so two ranks settle a tie however long it is.
 """
 
@@ -43,7 +43,9 @@ class SuffixSorter:
         suffixes, sizes = suffixes[np.argsort(leads, kind="stable")], np.bincount(leads)
         offsets, rng = offsets_of(sizes), np.random.default_rng(0)
         for bucket in stretches(sizes, _BUCKET_SUFFIXES):
-            order, heads, tied = self._by_period(suffixes[offsets[bucket.start] : offsets[bucket.stop]])
+            order, heads, tied = self._by_period(
+                suffixes[offsets[bucket.start] : offsets[bucket.stop]]
+            )
             while len(tied):
                 starts = np.flatnonzero(heads[tied])
                 lengths, members = np.diff(starts, append=len(tied)), order[tied]
@@ -60,7 +62,9 @@ class SuffixSorter:
             shift = self._shift(left, right)
             pairs = np.flatnonzero(self._names[left + shift] == self._names[right + shift])
         left, right, differences = left[pairs], right[pairs], np.zeros(len(pairs), np.uint64)
-        before, after = range(0, min(PERIOD, self._depth), 8), range(self._named_depth, self._depth, 8)
+        before, after = range(0, min(PERIOD, self._depth), 8), range(
+            self._named_depth, self._depth, 8
+        )
         for offset in {*before, *after}:
             words, excess = self._words[offset:], np.uint64(8 * max(0, offset + 8 - self._depth))
             differences |= (words[left] ^ words[right]) >> excess
@@ -70,7 +74,7 @@ class SuffixSorter:
         return self._shifts[(left & PERIOD - 1) * PERIOD + (right & PERIOD - 1)]
 
     def _by_period(self, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sort by the first `PERIOD` bytes: the order, where its runs start, and the tied places."""
+        """Sort by the first `PERIOD` bytes: the order, where its runs start, and tied places."""
         order = suffixes[np.argsort(self._words[suffixes])]
         heads = run_heads(self._words[order])
         tied = np.flatnonzero(_in_a_tie(heads))
@@ -80,7 +84,7 @@ class SuffixSorter:
         return order, heads, tied
 
     def _rank_sample(self, sample: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """By prefix doubling: the sample's ranks, and its ranks by the first `_named_depth` bytes."""
+        """By prefix doubling: the sample's ranks, and those by the first `_named_depth` bytes."""
         order, heads, tied = self._by_period(sample)
         ranks = names = np.zeros(size, np.int32)
         changed, depth = np.arange(len(order)), PERIOD
@@ -93,7 +97,9 @@ class SuffixSorter:
             step = min(depth, self._named_depth - depth) if depth < self._named_depth else depth
             later = order[tied] + step
             keys = np.where(later < size, ranks.take(later, mode="clip"), size - 1 - later)
-            changed, tied = tied, _break_ties(order, heads, tied, (keys + _RANK_BASE).view(np.uint64))
+            changed, tied = tied, _break_ties(
+                order, heads, tied, (keys + _RANK_BASE).view(np.uint64)
+            )
             depth += step
 
 

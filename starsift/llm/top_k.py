@@ -79,7 +79,7 @@ def top_inner_products(
     cells = query_blocks * candidate_blocks
 
     def dealt(rows: DataFrame, blocks: int, stride: int, other_stride: int):
-        """Put each row into one block, and that into its cell with every block of the other side."""
+        """Put each row in one block, and that in a cell with every block of the other side."""
         first = F.pmod(F.xxhash64("row_no"), F.lit(blocks)) * stride
         last = first + (cells // blocks - 1) * other_stride
         rows = rows.withColumn("cell", F.explode(F.sequence(first, last, F.lit(other_stride))))

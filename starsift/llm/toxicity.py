@@ -10,10 +10,11 @@ Case and punctuation inside a word are ignored, and letters spaced out one by on
 The kernel tolerates inserted letters and digits.
 
 Odd input: a null or empty text is scored as having no offending word. Texts are scored whole, and a
-very long word as overlapping parts. A score at the threshold rejects. Labels with a null id or value
-are ignored; if an id or a text has both labels, it is toxic. Without examples of both classes, all
-scores are 0.5. Every row gets its score from its text alone, whatever its id and however often it is
-repeated. An empty table gives an empty result. Other columns play no part, whatever their names.
+very long word as overlapping parts. A score at the threshold rejects. Labels with a null id or
+value are ignored; if an id or a text has both labels, it is toxic. Without examples of both
+classes, all scores are 0.5. Every row gets its score from its text alone, whatever its id and
+however often it is repeated. An empty table gives an empty result. Other columns play no part,
+whatever their names.
 """
 
 from collections.abc import Iterable, Iterator
@@ -83,12 +84,17 @@ def train_toxicity(
 
     machine = _fit(offending, harmless, landmarks)
     for _ in range(_REFITS):
-        worst = sample.mapInArrow(partial(_worst_words, machine), "toxic boolean, word string, margin float")
-        found = worst.groupBy("toxic", "word").agg(F.count("*").alias("texts"), F.max("margin").alias("margin"))
+        worst = sample.mapInArrow(
+            partial(_worst_words, machine), "toxic boolean, word string, margin float"
+        )
+        found = worst.groupBy("toxic", "word").agg(
+            F.count("*").alias("texts"), F.max("margin").alias("margin")
+        )
         found = materialize(found, "worst-words")
         offending = _leading(found.where("toxic"), "texts")
         nearest = _leading(found.where("NOT toxic"), "margin")
-        harmless = nearest | {word: texts for word, texts in harmless.items() if word not in nearest}
+        # The nearest come first, and so become landmarks.
+        harmless = nearest | harmless | nearest
         machine = _fit(offending, harmless, landmarks)
     return ToxicityModel(machine, _calibrate(sample, machine))
 
@@ -97,7 +103,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     toxic, clean = (
-        known.where(kind).orderBy(F.xxhash64("doc_id")).limit(per_class) for kind in ("toxic", "NOT toxic")
+        known.where(kind).orderBy(F.xxhash64("doc_id")).limit(per_class)
+        for kind in ("toxic", "NOT toxic")
     )
     cores = docs.sparkSession.sparkContext.defaultParallelism
     return (
@@ -128,7 +135,9 @@ def _words(texts: pa.Array) -> arrays.Words:
     joined, spaced_texts = pc.binary_join(runs.filter(spaced), ""), texts_of[run_starts[spaced]]
 
     encoded = pa.concat_arrays([distinct, joined]).dictionary_encode()
-    codes = np.insert(raw.codes, raw.offsets[spaced_texts + 1], len(distinct) + np.arange(len(joined)))
+    codes = np.insert(
+        raw.codes, raw.offsets[spaced_texts + 1], len(distinct) + np.arange(len(joined))
+    )
     offsets = raw.offsets + arrays.offsets_of(np.bincount(spaced_texts, minlength=len(texts)))
     return _in_parts(arrays.Words(encoded.dictionary, encoded.indices.to_numpy()[codes], offsets))
 
@@ -161,7 +170,7 @@ def _word_slices(texts: pa.Array) -> Iterator[tuple[slice, arrays.Words]]:
 
 
 def _evidence(machine: KernelMachine, texts: pa.Array) -> np.ndarray:
-    """Per text: the mean margins of its worst word, its worst two and its worst hundredth, and 1."""
+    """Per text: the mean margins of its worst word, worst two and worst hundredth, and 1."""
     evidence = np.ones((len(texts), _EVIDENCE_RANKS + 1))
     for rows, words in _word_slices(texts):
         excess = (np.clip(machine.margins(words.distinct), -1, 1) + 1)[words.codes]
@@ -173,15 +182,19 @@ def _evidence(machine: KernelMachine, texts: pa.Array) -> np.ndarray:
 
 
 def _seed_words(sample: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
-    """A first guess: the words of toxic texts whose grams are rarest in clean ones, and common words."""
+    """A first guess: toxic texts' words whose grams are rarest in clean ones, and common words."""
 
     def listed(texts: pa.Array) -> pa.Array:
         parts = (words for _, words in _word_slices(texts))
         return pa.concat_arrays([arrays.lists(w.distinct.take(w.codes), w.offsets) for w in parts])
 
     distinct_words = F.array_distinct(F.arrow_udf(listed, "array<string>")("text"))
-    held = sample.select("toxic", F.xxhash64("text").alias("text_no"), distinct_words.alias("words"))
-    held = held.select("toxic", "text_no", F.explode_outer("words").alias("word")).where("word != ''")
+    held = sample.select(
+        "toxic", F.xxhash64("text").alias("text_no"), distinct_words.alias("words")
+    )
+    held = (
+        held.select("toxic", "text_no", F.explode_outer("words").alias("word")).where("word != ''")
+    )
     counts = held.groupBy("word").agg(
         F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("texts")
     )
@@ -189,8 +202,12 @@ def _seed_words(sample: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
 
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
     starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - _SEED_GRAM + 1, F.lit(1)))
-    grams = counts.withColumn("at", F.explode(starts)).withColumn("gram", F.substring(padded, "at", _SEED_GRAM))
-    odds = grams.groupBy("gram").agg(((F.sum("in_toxic") - 0.5) / (F.sum("texts") + 2)).alias("odds"))
+    grams = counts.withColumn("at", F.explode(starts)).withColumn(
+        "gram", F.substring(padded, "at", _SEED_GRAM)
+    )
+    odds = grams.groupBy("gram").agg(
+        ((F.sum("in_toxic") - 0.5) / (F.sum("texts") + 2)).alias("odds")
+    )
     suspects = grams.where("in_toxic > 0").join(odds.where("odds > 0"), "gram")
     suspects = suspects.groupBy("word").agg(F.max("odds").alias("odds"))
 
@@ -198,7 +215,9 @@ def _seed_words(sample: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
     witnesses = (
         held.where("toxic")
         .join(suspects, "word")
-        .withColumns({"place": F.row_number().over(worst_first), "best": F.first("odds").over(worst_first)})
+        .withColumns(
+            {"place": F.row_number().over(worst_first), "best": F.first("odds").over(worst_first)}
+        )
         .where((F.col("place") <= _WORST_WORDS) & (2 * F.col("odds") >= F.col("best")))
         .groupBy("word")
         .agg(F.count("*").alias("texts"))
@@ -206,12 +225,16 @@ def _seed_words(sample: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
     return _leading(witnesses, "texts"), _leading(counts.where("texts > 0"), "texts")
 
 
-def _worst_words(machine: KernelMachine, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _worst_words(
+    machine: KernelMachine, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each text's words of highest margin; of a toxic one, only the first and those that offend."""
     for batch in batches:
         for rows, words in _word_slices(batch["text"]):
             margins, toxic, chosen = machine.margins(words.distinct), batch["toxic"][rows], []
-            for codes, is_toxic in zip(np.split(words.codes, words.offsets[1:-1]), toxic.to_pylist()):
+            for codes, is_toxic in zip(
+                np.split(words.codes, words.offsets[1:-1]), toxic.to_pylist()
+            ):
                 codes = codes[np.argsort(-margins[codes], kind="stable")]
                 codes = codes[arrays.run_heads(codes)][:_WORST_WORDS]
                 chosen.append(codes[: max(1, (margins[codes] > 0).sum())] if is_toxic else codes)
@@ -242,8 +265,9 @@ def _calibrate(sample: DataFrame, machine: KernelMachine) -> np.ndarray:
     def gathered(texts: pa.Array) -> pa.Array:
         return pa.array(list(_evidence(machine, texts)), pa.list_(pa.float64()))
 
-    table = sample.select("toxic", F.arrow_udf(gathered, "array<double>")("text").alias("e")).toArrow()
-    evidence, toxic = np.stack(table["e"].to_numpy()), table["toxic"].to_numpy()
+    of_text = F.arrow_udf(gathered, "array<double>")("text").alias("evidence")
+    table = sample.select("toxic", of_text).toArrow()
+    evidence, toxic = np.stack(table["evidence"].to_numpy()), table["toxic"].to_numpy()
     weights = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     solution = np.zeros(evidence.shape[1])
     for _ in range(25):

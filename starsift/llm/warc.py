@@ -92,7 +92,8 @@ def read_archives(
     """
     location = qualify(spark, location)
     if archives is None:
-        archives = spark.read.schema(from_arrow_schema(_ARCHIVES)).parquet(f"{location}/{_MANIFEST}")
+        reader = spark.read.schema(from_arrow_schema(_ARCHIVES))
+        archives = reader.parquet(f"{location}/{_MANIFEST}")
     files, total = archives.agg(F.count("*"), F.sum("size_bytes")).first()
     tasks = min(max(files, 1), text_tasks(archives, total or 0, ARCHIVE_BYTES // 4))
 
@@ -106,7 +107,9 @@ def read_archives(
                 except warc_format.DamagedArchiveError as error:
                     raise warc_format.DamagedArchiveError(f"{name}: {error}") from error
 
-    chunks = archives.select("archive").repartition(tasks).mapInArrow(read, from_arrow_schema(_CHUNKS))
+    chunks = (
+        archives.select("archive").repartition(tasks).mapInArrow(read, from_arrow_schema(_CHUNKS))
+    )
     return chunks.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 

@@ -8,7 +8,16 @@ from itertools import combinations
 import pytest
 
 from starsift.llm.jaccard import Similarity, drop_near_copies, near_copy_groups, similar_pairs
-from tests.llm.corpus import bag, by_id, documents, edited, groups_of, lowered_words, odd_rows, prose
+from tests.llm.corpus import (
+    bag,
+    by_id,
+    documents,
+    edited,
+    groups_of,
+    lowered_words,
+    odd_rows,
+    prose,
+)
 
 
 def corpus() -> list[tuple]:

@@ -60,7 +60,9 @@ def test_unseen_text_is_likelier_than_its_shuffles_and_than_before_learning(spar
     assert natural.bits_per_byte < 0.9 * by_word.bits_per_byte < 0.5 * by_letter.bits_per_byte
     untrained = score_texts(docs.where("doc_id = 0"), replace(model, parameters=Mixer().parameters))
     assert natural.score > untrained.first().score
-    assert score_texts(docs.where("doc_id = 1"), model).first().score == pytest.approx(by_word.score)
+    assert (
+        score_texts(docs.where("doc_id = 1"), model).first().score == pytest.approx(by_word.score)
+    )
 
 
 def test_a_model_of_nothing_needs_eight_bits_a_byte(spark):

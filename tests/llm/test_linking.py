@@ -44,5 +44,7 @@ def test_a_large_group_costs_one_comparison_per_member(spark):
         compared.append(pairs.count)
         return pairs.rows
 
-    assert linking.linked_groups(entries(spark, 5000), lambda a, b: F.lit(True), verify).count == 4999
+    assert (
+        linking.linked_groups(entries(spark, 5000), lambda a, b: F.lit(True), verify).count == 4999
+    )
     assert compared == [4999]

@@ -84,7 +84,9 @@ def test_every_text_comes_back(spark, model):
 
 def test_decoding_survives_ids_that_no_text_gives(spark, model):
     hello, stray_byte = model.surfaces.index(b" Hello"), int(model.byte_ids[0xFF])
-    ids = spark.createDataFrame([([1, hello, None, -4, 99_999, stray_byte, 2],)], "token_ids array<int>")
+    ids = spark.createDataFrame(
+        [([1, hello, None, -4, 99_999, stray_byte, 2],)], "token_ids array<int>"
+    )
     assert pieces.decode(ids, model).first().text == "Hello�"
 
 

@@ -10,7 +10,9 @@ from tests.llm.corpus import bag, documents, edited, odd_rows, prose
 
 CLEAN = [(i, prose(i, 150), f"source{i % 4}") for i in range(120)]
 # Made-up insults in made-up prose.
-TOXIC = [(i, f"{prose(i, 70)} blockhead {prose(-i, 70)} dimwit", "source0") for i in range(200, 230)]
+TOXIC = [
+    (i, f"{prose(i, 70)} blockhead {prose(-i, 70)} dimwit", "source0") for i in range(200, 230)
+]
 COPIES = [(300, CLEAN[0][1], "source1"), (301, CLEAN[1][1].replace(" ", "\t"), None)]
 NEAR_COPIES = [(400 + i, edited(CLEAN[2][1], i, 1), "source2") for i in range(5)]
 
@@ -21,7 +23,8 @@ def folder(spark, tmp_path_factory) -> str:
     rows = CLEAN + TOXIC + COPIES + NEAR_COPIES + odd_rows(3000)
     documents(spark, rows).write.parquet(str(path / "documents.parquet"))
     labels = [(row[0], int(row in TOXIC)) for row in CLEAN + TOXIC]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(path / "labels.parquet"))
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(str(path / "labels.parquet"))
     return str(path)
 
 

@@ -47,7 +47,8 @@ def brute_force(rows, length) -> Counter:
             if seen[text[i : i + length]] > 1:
                 covered[i : i + length] = b"x" * length
         spans = tuple(found.span() for found in re.finditer(b"x+", covered))
-        results[doc_id, len(text), spans, bytes(b for b, gone in zip(text, covered) if not gone)] += 1
+        kept = bytes(byte for byte, gone in zip(text, covered) if not gone)
+        results[doc_id, len(text), spans, kept] += 1
     return results
 
 
@@ -67,7 +68,9 @@ def corpus(length: int) -> list[tuple]:
 def test_exactly_the_repeated_bytes_go(spark, length, bucket_bytes):
     rows = corpus(length)
     found = remove_repeats(documents(spark, rows), length, bucket_bytes).collect()
-    results = Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), bytes(r.kept)) for r in found)
+    results = Counter(
+        (r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), bytes(r.kept)) for r in found
+    )
     assert results == brute_force(rows, length)
 
 

@@ -26,7 +26,9 @@ def brute_force(rows) -> Counter:
     for query_id, query in usable:
         scores = [(i, sum(x * y for x, y in zip(query, v))) for i, v in usable if i != query_id]
         scores = [(i, max(-(2**63), min(score, 2**63 - 1))) for i, score in scores]
-        best = sorted(scores, key=lambda pair: (-pair[1], pair[0]))[:5] if query_id % 10 == 0 else []
+        best = (
+            sorted(scores, key=lambda pair: (-pair[1], pair[0]))[:5] if query_id % 10 == 0 else []
+        )
         found.update((query_id, rank, *pair) for rank, pair in enumerate(best, 1))
     return found
 

@@ -49,7 +49,9 @@ def model(spark):
 
 
 def test_disguised_and_buried_insults_are_caught(spark, model):
-    disguised = ["BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "n u m b s k u l l", "nincomxpoop", "block7head"]
+    disguised = [
+        "BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "n u m b s k u l l", "nincomxpoop", "block7head"
+    ]
     texts = [f"{prose(1000, 5)} {insult} {prose(1001, 5)}" for insult in disguised]
     texts += [f"{prose(1002, 200_000)} dimwit"]
     scores = documents(spark, enumerate(texts)).select(model.score()).collect()

@@ -30,7 +30,9 @@ PAGES = [
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, url string, html string")
+    )
 
 
 @pytest.fixture(scope="module")
