@@ -25,12 +25,10 @@ class Dictionary:
         ]
         # The window sees a bounded number of rows, and lets none leave it if they are too large.
         fits = F.sum(sum(sizes)).over(Window.partitionBy()) <= MAX_LOCAL_BYTES
-        first = self.frame.limit(MAX_LOCAL_ROWS + 1)
-        table = first.select(
-            *(F.when(fits, F.col(c)).alias(c) for c in first.columns), fits
-        ).toArrow()
+        columns = [F.when(fits, F.col(name)).alias(name) for name in self.frame.columns]
+        table = self.frame.limit(MAX_LOCAL_ROWS + 1).select(*columns, fits).toArrow()
         is_small = table.num_rows <= MAX_LOCAL_ROWS and all(table[-1][:1].to_pylist())
-        return table.select(first.columns) if is_small else None
+        return table.select(self.frame.columns) if is_small else None
 
     @property
     def is_empty(self) -> bool:

@@ -139,9 +139,8 @@ def _summed(examples: DataFrame, tasks: int, sets: Sequence[TrainingSet], points
         yield pa.record_batch(list(zip(*rows)), ["set_no", "c_no", "sums"])
 
     def add_up(parts: pa.Table) -> pa.Table:
-        return parts[:1].select(["set_no", "c_no"]).append_column(
-            "sums", [[_total(parts).tobytes()]]
-        )
+        model = parts[:1].select(["set_no", "c_no"])
+        return model.append_column("sums", [[_total(parts).tobytes()]])
 
     schema = "set_no bigint, c_no bigint, sums binary"
     parts = examples.mapInArrow(measure, schema)

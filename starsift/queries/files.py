@@ -36,9 +36,7 @@ def scan_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     records = landing.records(landing.check(landing.files()))
     # Nothing is written down here, so the rest of a file can't be taken back once a part has
     # failed.
-    wanted = F.when(
-        F.isnull("read_error"), ~F.col("skipped")
-    ).otherwise(F.raise_error(F.col("read_error")))
+    wanted = "if(read_error IS NULL, NOT skipped, raise_error(read_error))"
     return records.where(wanted).select("file_name", "record_no", *RAW_FIELDS)
 
 

@@ -145,9 +145,8 @@ class ProcessedFolder:
             return pa.array(map(of_output, outputs.to_pylist()), pa.list_(_PART))
 
         outputs = self._spread(names.selectExpr("file_name AS output"))
-        return outputs.withColumn(
-            "parts", parts.asNondeterministic()("output")
-        ).select("output", F.inline("parts"))
+        found = outputs.withColumn("parts", parts.asNondeterministic()("output"))
+        return found.select("output", F.inline("parts"))
 
     def _spread(self, names: DataFrame) -> DataFrame:
         return names.repartition(self.spark.sparkContext.defaultParallelism)

@@ -152,8 +152,7 @@ class KeyedTable(CommittedTable):
     """A table with one row per key, laid out in cells: by `partitions`, then by a hash of the key.
 
     An update rewrites only the cells that it touches, so reading stays a plain scan. Whenever the
-    table outgrows its buckets, their number doubles. A partition's values must suit a folder's
-    name.
+    table outgrows its buckets, their number doubles. Partition values must suit folder names.
     """
 
     def __init__(
