@@ -122,27 +122,27 @@ def _fingerprinted(lines: DataFrame, counter_bits: int) -> DataFrame:
     most = (1 << counter_bits - 1) - 1
     weight = F.least("weight", F.lit(most))
     tallies = [
-        F.try_sum(F.shiftrightunsigned("vote", bit).bitwiseAND(ones) * weight)
-        for bit in reversed(range(counter_bits))
+        F.try_sum(F.shiftrightunsigned("vote", bit).bitwiseAND(ones) * weight).alias(f"tally_{bit}")
+        for bit in range(counter_bits)
     ]
     # With this head start, a counter reaches its second highest bit exactly if it has a majority.
     head_start = ((1 << counter_bits - 2) - 1 - F.shiftright(F.sum("weight"), 1)) * ones
     fits = F.sum("weight") <= most
-
-    def append_majorities(bits: Column, tally: Column) -> Column:
-        majorities = F.shiftright(tally + F.col("head_start"), counter_bits - 2).bitwiseAND(ones)
-        return F.shiftleft(bits, 1).bitwiseOR(majorities)
+    simhash = F.lit(0)
+    for bit in range(counter_bits):
+        majorities = F.shiftright(F.col(f"tally_{bit}") + F.col("head_start"), counter_bits - 2)
+        simhash = simhash.bitwiseOR(F.shiftleft(majorities.bitwiseAND(ones), bit))
 
     unnamed = F.isnull("doc_id").alias("unnamed")
     document = F.struct(unnamed, "doc_id", "text_hash").alias("document")
     return (
         votes.groupBy("doc_id", "text_hash", "line_no", "key", "length")
-        .agg(F.when(fits, head_start).alias("head_start"), F.array(tallies).alias("tallies"))
+        .agg(F.when(fits, head_start).alias("head_start"), *tallies)
         .select(
             F.struct(document, "line_no").alias("place"),
             "key",
             "length",
-            F.aggregate("tallies", F.lit(0).cast("long"), append_majorities).alias("simhash"),
+            simhash.alias("simhash"),
         )
     )
 
@@ -164,7 +164,8 @@ def _numbered_lines(rows: DataFrame) -> DataFrame:
 
 
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    # Naming a to z first spares most characters the lookup of their category.
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _block_keys(simhash: Column, max_bits: int, lines: int) -> Column:
