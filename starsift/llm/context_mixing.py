@@ -2,15 +2,17 @@
 
 Each predictor looks up a hashed context and offers the logit of the next bit. A mixer adds the
 logits up, with the weights that a gate selects, and an adaptive map refines the sum. Mixer and map
-learn online, by gradient steps on the coding cost. Bits are handled a nibble at a time: one lookup
-gives the four logits along a nibble's path.
+learn online, by gradient steps on the coding cost. One lookup of a context and a byte gives the
+eight logits along the byte's path, and a gate holds for a nibble.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from starsift.llm import arrays
@@ -70,49 +72,84 @@ def events(snippets: pa.Array, at_seam: np.ndarray, size: int = _HASHED_BYTES) -
             yield Events(snippet + rows.start, seam, data[places], contexts)
 
 
+def distinct_keys(snippets: pa.Array, at_seam: np.ndarray) -> np.ndarray:
+    """The sorted keys of the snippets' events: context hashes with the byte in their low bits."""
+
+    def distinct(keys: np.ndarray) -> np.ndarray:
+        keys.sort()
+        return keys[arrays.run_heads(keys)]
+
+    parts = (distinct((found.contexts | found.byte).ravel()) for found in events(snippets, at_seam))
+    return distinct(np.concatenate([np.zeros(0, np.uint64), *parts]))
+
+
+class Predictors(ABC):
+    """What the mixer takes its inputs from."""
+
+    @abstractmethod
+    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per key: eight logits packed in a long, and for how many nibbles the context is known."""
+
+    def predict(self, found: Events) -> tuple[np.ndarray, np.ndarray]:
+        """Each predictor's logit for each bit, and the gate for each nibble."""
+        logits, known = self.look_up((found.contexts | found.byte).ravel())
+        gates = 2 * found.at_seam[:, None] + np.arange(2)
+        for nibbles in known.reshape(PREDICTORS, -1, 1):
+            gates = 2 * gates + (nibbles > np.arange(2))
+        return logits.view(np.int8).reshape(PREDICTORS, -1, 8) * np.float32(_LOGIT_STEP), gates
+
+
 @dataclass(frozen=True)
-class Predictors:
-    """A hash table from nibble contexts to rows of logits. Row 0 is that of unknown contexts."""
+class ContextCounts(Predictors):
+    """All counts of some contexts, as sorted keys and the running total before each."""
 
-    slots: np.ndarray
-    checks: np.ndarray
-    logits: np.ndarray
+    keys: np.ndarray
+    totals: np.ndarray
 
     @classmethod
-    def build(cls, keys: np.ndarray, counts: np.ndarray, cutoff: int, unseen: bool) -> "Predictors":
-        """From the counts, of at least `cutoff`, of context hashes with a byte in their low bits.
+    def build(cls, keys: np.ndarray, counts: np.ndarray) -> "ContextCounts":
+        order = np.argsort(keys)
+        return cls(keys[order], arrays.offsets_of(counts[order]))
 
-        With `unseen`, every nibble is predicted as if this occurrence of it had not been counted,
-        which is how the training text has to look to the mixer. Of two contexts that want one slot,
-        the commoner gets it.
+    def holds(self, wanted: np.ndarray) -> np.ndarray:
+        """Whether each key's context is among these."""
+        return np.less(*self._span(wanted))
+
+    def look_up(self, wanted: np.ndarray, unseen: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """With `unseen`, every byte is predicted as if this occurrence of it had not been counted.
+
+        That is how the training text has to look to the mixer.
         """
-        byte = keys.astype(np.uint8)
-        hashes, rows = np.unique(_nibble_hashes(keys ^ byte, byte).ravel(), return_inverse=True)
-        histograms = np.zeros((len(hashes) + 1, 16), np.float32)
-        np.add.at(
-            histograms, (rows + 1, _nibbles(byte).ravel()), counts.astype(np.float32).repeat(2)
-        )
-
-        slots = np.zeros(8 << len(hashes).bit_length(), np.int32)
-        order = np.argsort(histograms[1:].sum(axis=1), kind="stable")
-        slots[_slot(hashes[order], len(slots))] = order + 1
-        logits = np.empty((len(histograms), 16, 4), np.int8)
-        for start in range(0, len(histograms), _BYTES_IN_CACHE):
+        logits, known = np.empty((len(wanted), 8), np.int8), np.zeros(len(wanted), np.int8)
+        for start in range(0, len(wanted), _BYTES_IN_CACHE):
             part = slice(start, start + _BYTES_IN_CACHE)
-            logits[part] = _path_logits(histograms[part], cutoff, unseen)
-        return cls(slots, np.insert(hashes, 0, 0).astype(np.uint32), logits.view(np.uint32).ravel())
+            low, high = self._span(wanted[part])
+            for place, below in enumerate(range(7, -1, -1)):
+                path = wanted[part] >> below
+                middle, one = np.searchsorted(self.keys, (path | 1) << below), path & 1 == 1
+                zeros = np.maximum(self.totals[middle] - self.totals[low] - (unseen & ~one), 0)
+                ones = np.maximum(self.totals[high] - self.totals[middle] - (unseen & one), 0)
+                logit = np.log((ones + _PRIOR) / (zeros + _PRIOR)).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
+                logits[part, place] = np.rint(logit / _LOGIT_STEP)
+                if place % 4 == 0:
+                    known[part] += zeros + ones > 0
+                low, high = np.where(one, middle, low), np.where(one, high, middle)
+        return logits.view(np.int64).ravel(), known
 
-    def predict(self, found: Events) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's logit for each bit, and the gate for each nibble."""
-        nibbles, gates = _nibbles(found.byte), 2 * found.at_seam[:, None] + np.arange(2)
-        packed = np.empty((PREDICTORS, *nibbles.shape), np.uint32)
-        for predictor, contexts in enumerate(found.contexts):
-            hashes = _nibble_hashes(contexts, found.byte)
-            rows = self.slots.take(_slot(hashes, len(self.slots)))
-            known = self.checks.take(rows) == hashes.astype(np.uint32)
-            packed[predictor] = self.logits.take(rows * known * 16 + nibbles)
-            gates = 2 * gates + known
-        return packed.view(np.int8) * np.float32(_LOGIT_STEP), gates
+    def _span(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        last = wanted | 255
+        return np.searchsorted(self.keys, last ^ 255), np.searchsorted(self.keys, last, "right")
+
+
+class Predictions(Predictors):
+    """Lookups that were made beforehand, for every key that will be asked for."""
+
+    def __init__(self, keys: np.ndarray, logits: np.ndarray, known: np.ndarray):
+        self._keys, self._logits, self._known = pd.Index(keys), logits, known
+
+    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = self._keys.get_indexer(wanted)
+        return self._logits[rows], self._known[rows]
 
 
 class Mixer:
@@ -171,28 +208,3 @@ class Mixer:
         mixed = np.einsum("pij,pij->ij", chosen, inputs).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
         columns = (mixed + np.float32(_LOGIT_LIMIT + 0.5)).astype(np.int32)
         return mixed, self._map_rows.take(byte, axis=0) + columns
-
-
-def _nibbles(byte: np.ndarray) -> np.ndarray:
-    return np.stack([byte >> 4, byte & 15], axis=1)
-
-
-def _nibble_hashes(contexts: np.ndarray, byte: np.ndarray) -> np.ndarray:
-    return np.stack([contexts, (contexts | byte >> 4 | 16) * np.uint64(0x9E3779B97F4A7C15)], axis=1)
-
-
-def _slot(hashes: np.ndarray, slots: int) -> np.ndarray:
-    return (hashes >> np.uint64(65 - slots.bit_length())).view(np.int64)
-
-
-def _path_logits(histograms: np.ndarray, cutoff: int, unseen: bool) -> np.ndarray:
-    """For each context and nibble, the logits of a one at the four branchings on the way to it."""
-    forgotten = np.where(histograms > cutoff, 1, histograms) if unseen else 0
-    nibbles, prior, levels = np.arange(16), np.float32(_PRIOR * cutoff), []
-    for below in (3, 2, 1, 0):
-        branches = histograms.reshape(len(histograms), -1, 1 << below).sum(axis=2)
-        taken = nibbles >> below
-        own, other = np.maximum(branches[:, taken] - forgotten, 0), branches[:, taken ^ 1]
-        odds = (own + prior) / (other + prior)
-        levels.append(np.log(odds) * (2 * (taken & 1) - 1).astype(np.float32))
-    return np.rint(np.stack(levels, axis=2).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT) / _LOGIT_STEP)

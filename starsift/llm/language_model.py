@@ -5,48 +5,54 @@ a line feed as the end token. A token's first byte is predicted from the five by
 seam, and the others from the token so far. The corpus thus reduces to counts of distinct snippets,
 words and seams, and all training text counts while no snippet is worked on for each occurrence.
 
-Spark counts every context; the commonest fill the predictors' hash table, whose size is bounded.
+Spark counts every context into a table that grows with the corpus, as does the baseline's
+vocabulary. Of both, the commonest entries go to the tasks as a cache, and the others are joined.
 Mixers learn online in parallel, each on a shuffled share of the snippets, and are averaged. Scoring
-changes nothing, so a text's score doesn't depend on its neighbours. The baseline's vocabulary is a
-table that grows with the corpus: the commonest words go to the tasks, and the others are joined.
+changes nothing, so a text's score doesn't depend on its neighbours.
 
 Odd input: a null or blank text has only the end token. Texts and words are scored whole, however
 long. Repeated rows count in training as often as they come, and every row gets its result, whatever
-its id. Counts that tie at a table's bound are all left out of it. Without training text, every bit
-costs one bit and the baseline is 0. An empty table gives an empty result. Other columns are
-ignored, whatever their names.
+its id. Without training text, every bit costs one bit and the baseline is 0. An empty table gives
+an empty result. Other columns are ignored, whatever their names.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.llm import arrays
-from starsift.llm.context_mixing import Mixer, Predictors, events
-from starsift.llm.frames import text_bytes, text_tasks
-from starsift.sources.scratch import materialize, stage
+from starsift.llm.context_mixing import ContextCounts, Mixer, Predictions, distinct_keys, events
+from starsift.llm.frames import Counted, counted, text_bytes, text_tasks
+from starsift.sources.scratch import Staged, materialize, stage
 
 _END = b"\n"
 _SEAM_BYTES = 5
 _SHARE_BYTES = 2 << 20
 _COUNTED_BYTES = 512 << 10
+_PAIRS_PER_BUCKET = 500_000
 _LONGEST_COMMON_WORD = 64
+_SUMS = ("bits", "known", "logs")
 
 Batches = Iterable[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The context mixer, and the training tokens as a table of `snippet` and `count`."""
+    """The context mixer, and the training tokens as a table of `snippet` and `count`.
 
-    predictors: Predictors
+    `contexts` has the `key` and `count` of every pair of context and byte, and `predictors` is the
+    cache of its commonest contexts.
+    """
+
+    contexts: Counted
+    predictors: ContextCounts
     parameters: np.ndarray
     vocabulary: DataFrame
     tokens: int
@@ -54,34 +60,25 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, table_entries: int = 400_000) -> LanguageModel:
-    """Learn from all texts. The predictors keep up to `table_entries` pairs of context and byte."""
-    counted = (
-        docs.select(text_bytes().alias("text"))
-        .mapInArrow(_count_snippets, "at_seam boolean, snippet binary, count long")
-        .groupBy("at_seam", "snippet")
-        .agg(F.sum("count").alias("count"))
-    )
-    snippets, totals = stage(
-        counted,
-        "snippets",
-        rows=F.count("*"),
-        bytes=F.coalesce(F.sum(F.length("snippet")), F.lit(0)),
-        tokens=F.coalesce(F.sum(F.when(~F.col("at_seam"), F.col("count"))), F.lit(0)),
-        distinct_tokens=F.count_if(~F.col("at_seam")),
-    )
-    contexts = (
+    """Learn from all texts.
+
+    `table_entries` bounds the pairs of context and byte that go to the tasks, and has no effect on
+    the result.
+    """
+    snippets, totals = _distinct_snippets(docs)
+    pairs = (
         snippets.repartitionByRange(text_tasks(docs, totals["bytes"], 4 * _SHARE_BYTES), "snippet")
         .sortWithinPartitions("snippet")
         .mapInArrow(_count_contexts, "key long, count long")
         .groupBy("key")
         .agg(F.sum("count").alias("count"))
     )
-    common, cutoff = _commonest(materialize(contexts, "contexts"), table_entries)
-    keys, counts = common["key"].to_numpy().view(np.uint64), common["count"].to_numpy()
-    parameters = _learn_mixer(snippets, totals, Predictors.build(keys, counts, cutoff, unseen=True))
+    contexts = counted(pairs, "contexts")
+    cache = _cached_contexts(contexts.rows, table_entries)
     return LanguageModel(
-        Predictors.build(keys, counts, cutoff, unseen=False),
-        parameters,
+        contexts,
+        cache,
+        _learn_mixer(snippets, totals, contexts, cache),
         snippets.where("NOT at_seam").drop("at_seam"),
         totals["tokens"],
         totals["distinct_tokens"],
@@ -92,52 +89,184 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = 200_0
     """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `bits_per_byte`.
 
     Both scores are log10 probabilities of the text's tokens. `common_words` bounds the words that
-    go to the tasks, and has no effect on the result.
+    go to the tasks, and likewise the seams, and has no effect on the result.
     """
-    short = model.vocabulary.where(F.length("snippet") <= _LONGEST_COMMON_WORD)
-    score = partial(_score, model.predictors, model.parameters, _commonest(short, common_words)[0])
+    priced = _priced_snippets(docs, model)
+    short = priced.where(F.length("snippet") <= _LONGEST_COMMON_WORD)
+    words, seams = (
+        _commonest(short.where(kind), common_words).select("snippet", *_SUMS).toArrow()
+        for kind in ("NOT at_seam", "at_seam")
+    )
     scored = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(
-        score,
+        partial(_score, words, seams),
         "doc_id long, n_tokens long, bytes long, bits double, "
-        "known long, logs double, rare array<binary>",
+        "known long, logs double, rare_words array<binary>, rare_seams array<binary>",
     )
     scored = materialize(
         scored.withColumn("row_no", F.monotonically_increasing_id()), "scored-texts"
     )
+    rare_words, rare_seams = (
+        scored.select("row_no", F.lit(at_seam).alias("at_seam"), F.explode(name).alias("snippet"))
+        for at_seam, name in ((False, "rare_words"), (True, "rare_seams"))
+    )
     rare = (
-        scored.select("row_no", F.explode("rare").alias("snippet"))
-        .join(model.vocabulary, "snippet")
+        rare_words.union(rare_seams)
+        .join(priced, ["at_seam", "snippet"])
         .groupBy("row_no")
-        .agg(
-            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
-        )
+        .agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMS))
     )
+    bits, known, logs = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in _SUMS)
     denominator = math.log10(model.tokens + model.distinct_tokens + 1)
-    base_score = F.col("logs") + F.zeroifnull("rare_logs") - F.col("n_tokens") * denominator
     return scored.join(rare, "row_no", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
-        base_score.alias("base_score"),
-        (F.col("bits") * -math.log10(2)).alias("score"),
-        (F.col("bits") / F.col("bytes")).alias("bits_per_byte"),
+        known.alias("n_known"),
+        (logs - F.col("n_tokens") * denominator).alias("base_score"),
+        (bits * -math.log10(2)).alias("score"),
+        (bits / F.col("bytes")).alias("bits_per_byte"),
     )
 
 
-def _commonest(counted: DataFrame, limit: int) -> tuple[pa.Table, int]:
-    """At most `limit` rows: all whose `count` reaches a cutoff, and that cutoff."""
+def _distinct_snippets(docs: DataFrame) -> Staged:
+    snippets = (
+        docs.select(text_bytes().alias("text"))
+        .mapInArrow(_count_snippets, "at_seam boolean, snippet binary, count long")
+        .groupBy("at_seam", "snippet")
+        .agg(F.sum("count").alias("count"))
+    )
+    return stage(
+        snippets,
+        "snippets",
+        rows=F.count("*"),
+        bytes=F.coalesce(F.sum(F.length("snippet")), F.lit(0)),
+        tokens=F.coalesce(F.sum(F.when(~F.col("at_seam"), F.col("count"))), F.lit(0)),
+        distinct_tokens=F.count_if(~F.col("at_seam")),
+    )
+
+
+def _commonest(rows: DataFrame, limit: int, weight: Column | None = None) -> DataFrame:
+    """All rows whose `count` reaches a cutoff: at most `limit`, each counting for its `weight`."""
     level = F.floor(8 * F.log2("count")).alias("level")
-    histogram = counted.groupBy(level).agg(F.max("count"), F.count("*")).collect()
-    rows, cutoff = 0, 1
-    for _, highest, size in sorted(histogram, reverse=True):
-        rows += size
-        if rows > limit:
+    size = F.count("*") if weight is None else F.sum(weight)
+    histogram = rows.groupBy(level).agg(F.max("count"), size).collect()
+    taken, cutoff = 0, 1
+    for _, highest, own in sorted(histogram, reverse=True):
+        taken += own
+        if taken > limit:
             cutoff = highest + 1
             break
-    return counted.where(F.col("count") >= cutoff).toArrow(), cutoff
+    return rows.where(F.col("count") >= cutoff)
+
+
+def _cached_contexts(pairs: DataFrame, limit: int) -> ContextCounts:
+    """Up to `limit` pairs. A context comes with all its bytes or not at all."""
+    pairs = pairs.withColumn("context", F.shiftright("key", 8))
+    leading = Counted(_commonest(pairs, limit).select("context"), limit)
+    whole = (
+        pairs.join(leading.lookup, "context", "left_semi")
+        .groupBy("context")
+        .agg(F.sum("count").alias("count"), F.collect_list(F.struct("key", "count")).alias("pairs"))
+    )
+    common = _commonest(materialize(whole, "common-contexts"), limit, F.size("pairs"))
+    return _context_counts(common.select(F.inline("pairs")).toArrow())
 
 
-def _learn_mixer(snippets: DataFrame, totals: dict[str, int], predictors: Predictors) -> np.ndarray:
+def _context_counts(pairs: pa.Table) -> ContextCounts:
+    return ContextCounts.build(pairs["key"].to_numpy().view(np.uint64), pairs["count"].to_numpy())
+
+
+def _per_share(
+    dealt: DataFrame,
+    shares: int,
+    contexts: Counted,
+    cache: ContextCounts,
+    work: Callable[[pa.Table, Predictions], pa.Table],
+    schema: str,
+    unseen: bool,
+) -> DataFrame:
+    """Do `work` on each `share` of the snippets, with what the whole of `contexts` predicts for it.
+
+    A share asks for the keys whose contexts aren't cached, and these meet the counts in buckets.
+    A bucket is a range of context hashes, so its answers line up with the share's sorted keys.
+    """
+    buckets = 1 + contexts.count // _PAIRS_PER_BUCKET
+
+    def keys_of(share: pa.Table) -> np.ndarray:
+        return distinct_keys(share["snippet"].combine_chunks(), share["at_seam"].to_numpy())
+
+    def ask(share: pa.Table) -> pa.Table:
+        keys = keys_of(share)
+        keys = keys[~cache.holds(keys)]
+        bucket = ((keys >> 33) * buckets >> 31).view(np.int64)
+        starts = np.flatnonzero(arrays.run_heads(bucket))
+        asker = np.full(len(starts), share["share"][0].as_py())
+        wanted = arrays.lists(keys.view(np.int64), np.append(starts, len(keys)))
+        return pa.table({"asker": asker, "bucket": bucket[starts], "keys": wanted})
+
+    def answer(asked: pa.Table, pairs: pa.Table) -> pa.Table:
+        wanted = asked["keys"].combine_chunks()
+        found = _context_counts(pairs).look_up(wanted.flatten().to_numpy().view(np.uint64), unseen)
+        offsets = arrays.offsets_of(arrays.lengths_of(wanted))
+        columns = [asked["asker"], asked["bucket"], *(arrays.lists(own, offsets) for own in found)]
+        return pa.table(columns, ["asker", "bucket", "logits", "known"])
+
+    def finish(share: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, answers = keys_of(share), answers.sort_by("bucket")
+        cached = cache.holds(keys)
+        logits, known = np.empty(len(keys), np.int64), np.empty(len(keys), np.int8)
+        logits[cached], known[cached] = cache.look_up(keys[cached], unseen)
+        logits[~cached], known[~cached] = (
+            answers[name].combine_chunks().flatten().to_numpy() for name in ("logits", "known")
+        )
+        return work(share, Predictions(keys, logits, known))
+
+    def grouped(rows: DataFrame, by: str, groups: int) -> GroupedData:
+        return rows.repartition(2 * groups, by).groupBy(by)
+
+    asked = grouped(dealt, "share", shares).applyInArrow(
+        ask, "asker long, bucket long, keys array<long>"
+    )
+    pairs = contexts.rows.withColumn(
+        "bucket", F.shiftright(F.shiftrightunsigned("key", 33) * buckets, 31)
+    )
+    answered = (
+        grouped(asked, "bucket", buckets)
+        .cogroup(grouped(pairs, "bucket", buckets))
+        .applyInArrow(answer, "asker long, bucket long, logits array<long>, known array<byte>")
+    )
+    return (
+        grouped(dealt, "share", shares)
+        .cogroup(grouped(answered, "asker", shares))
+        .applyInArrow(finish, schema)
+    )
+
+
+def _priced_snippets(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The texts' distinct snippets with their `count`, and what each adds to a text's sums."""
+    snippets, totals = _distinct_snippets(docs)
+    shares, parameters = text_tasks(docs, totals["bytes"], _SHARE_BYTES), model.parameters
+    # Seams that differ only in their last byte have the same contexts, and stay together.
+    kin = F.when(F.col("at_seam"), F.substring("snippet", 1, _SEAM_BYTES))
+    dealt = snippets.withColumn("share", F.pmod(F.xxhash64(F.coalesce(kin, "snippet")), shares))
+
+    def price(share: pa.Table, predictors: Predictions) -> pa.Table:
+        bits = Mixer(parameters).cost(
+            predictors, share["snippet"].combine_chunks(), share["at_seam"].to_numpy()
+        )
+        return share.select(["at_seam", "snippet", "count"]).append_column("bits", pa.array(bits))
+
+    schema = "at_seam boolean, snippet binary, count long, bits double"
+    costs = _per_share(dealt, shares, model.contexts, model.predictors, price, schema, unseen=False)
+    trained = model.vocabulary.selectExpr("false AS at_seam", "snippet", "count AS trained")
+    priced = costs.join(trained, ["at_seam", "snippet"], "left").withColumns(
+        {"known": F.isnotnull("trained").cast("long"), "logs": F.log10(F.zeroifnull("trained") + 1)}
+    )
+    return materialize(priced.drop("trained"), "priced-snippets")
+
+
+def _learn_mixer(
+    snippets: DataFrame, totals: dict[str, int], contexts: Counted, cache: ContextCounts
+) -> np.ndarray:
     """A common snippet is dealt out in many portions, so that every share is a fair sample."""
     portion = max(1, 2 * totals["tokens"] // max(totals["rows"], 1))
     shares = 1 + totals["bytes"] // _SHARE_BYTES
@@ -151,7 +280,7 @@ def _learn_mixer(snippets: DataFrame, totals: dict[str, int], predictors: Predic
         (F.col("count") / spread / portion).alias("weight"),
     )
 
-    def learn(share: pa.Table) -> pa.Table:
+    def learn(share: pa.Table, predictors: Predictions) -> pa.Table:
         share = share.sort_by([("at_seam", "ascending"), ("snippet", "ascending")])
         weights = share["weight"].to_numpy()
         repeats = np.ceil(weights).astype(np.int64)
@@ -166,10 +295,9 @@ def _learn_mixer(snippets: DataFrame, totals: dict[str, int], predictors: Predic
         used = np.flatnonzero(experience)
         return pa.table({"place": used, "value": mixer.parameters[used], "say": experience[used]})
 
+    schema = "place long, value float, say double"
     averaged = (
-        dealt.repartition(4 * shares, "share")
-        .groupBy("share")
-        .applyInArrow(learn, "place long, value float, say double")
+        _per_share(dealt, shares, contexts, cache, learn, schema, unseen=True)
         .groupBy("place")
         .agg((F.sum(F.col("value") * F.col("say")) / F.sum("say")).alias("value"))
         .toArrow()
@@ -222,33 +350,22 @@ def _count_contexts(batches: Batches) -> Batches:
                 yield pa.record_batch([keys.dictionary, sums.astype(np.int64)], ["key", "count"])
 
 
-def _score(
-    predictors: Predictors, parameters: np.ndarray, common: pa.Table, batches: Batches
-) -> Batches:
-    mixer, common_words = Mixer(parameters), common["snippet"].cast(pa.binary())
+def _score(common_words: pa.Table, common_seams: pa.Table, batches: Batches) -> Batches:
     for batch in arrays.sliced(batches, "text", 4 * arrays.SLICE_BYTES):
         tokens, seams = _snippets(batch["text"])
-
-        def per_text(values: np.ndarray, of: arrays.Words) -> np.ndarray:
-            return arrays.sums(values[of.codes], of.offsets)
-
-        def bits(of: arrays.Words, at_seam: bool) -> np.ndarray:
-            return per_text(
-                mixer.cost(predictors, of.distinct, np.full(len(of.distinct), at_seam)), of
-            )
-
-        counts = (
-            common["count"].take(pc.index_in(tokens.distinct, common_words)).fill_null(0).to_numpy()
-        )
-        rare = np.flatnonzero((counts == 0)[tokens.codes])
-        rare_offsets = np.searchsorted(rare, tokens.offsets)
         columns = {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(tokens.offsets),
-            "bytes": per_text(arrays.lengths_of(tokens.distinct), tokens),
-            "bits": bits(tokens, False) + bits(seams, True),
-            "known": np.diff(tokens.offsets - rare_offsets),
-            "logs": per_text(np.log10(counts + 1), tokens),
-            "rare": arrays.lists(tokens.distinct.take(tokens.codes[rare]), rare_offsets),
+            "bytes": arrays.sums(arrays.lengths_of(tokens.distinct)[tokens.codes], tokens.offsets),
+            **dict.fromkeys(_SUMS, 0),
         }
+        for kind, own, common in (("words", tokens, common_words), ("seams", seams, common_seams)):
+            rows = pc.index_in(own.distinct, common["snippet"].cast(pa.binary()))
+            for name in _SUMS:
+                values = common[name].take(rows).fill_null(0).to_numpy()
+                columns[name] += arrays.sums(values[own.codes], own.offsets)
+            rare = np.flatnonzero(rows.is_null().to_numpy(zero_copy_only=False)[own.codes])
+            columns[f"rare_{kind}"] = arrays.lists(
+                own.distinct.take(own.codes[rare]), np.searchsorted(rare, own.offsets)
+            )
         yield pa.record_batch(columns)

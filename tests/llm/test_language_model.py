@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starsift.llm import language_model
 from starsift.llm.context_mixing import Mixer
 from starsift.llm.language_model import score_texts, train_language_model
 from tests.llm.corpus import by_id, documents, lowered_words, odd_rows, prose
@@ -65,6 +66,18 @@ def test_unseen_text_is_likelier_than_its_shuffles_and_than_before_learning(spar
     )
 
 
+@pytest.mark.parametrize("table_entries", [0, 500])
+def test_scores_are_the_same_however_many_contexts_are_joined(
+    spark, model, monkeypatch, table_entries
+):
+    monkeypatch.setattr(language_model, "_PAIRS_PER_BUCKET", 5000, raising=False)
+    small = train_language_model(documents(spark, TRAINING), table_entries)
+    docs = documents(spark, enumerate([phrased(1), phrased(2000), "the É unheard-of", None]))
+    expected = dict(score_texts(docs, model).select("doc_id", "score").collect())
+    found = dict(score_texts(docs, small, common_words=5).select("doc_id", "score").collect())
+    assert found == pytest.approx(expected)
+
+
 def test_a_model_of_nothing_needs_eight_bits_a_byte(spark):
     nothing = train_language_model(documents(spark, []))
     (row,) = score_texts(documents(spark, [(1, "some words")]), nothing).collect()
