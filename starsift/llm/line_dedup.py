@@ -1,15 +1,15 @@
 """Removing lines that recur, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
-A line is normalised to its lower-case runs of letters and digits, and each distinct word votes
-for its SimHash with its length, so the short words that all lines share count little. Two lines are
-linked if their SimHashes differ in at most `max_bits` bits and their normalised forms reach an edit
-similarity of `similarity`. Of each connected group, the occurrence with the least document id and
-line number stays.
+A line is normalised to its lower-case runs of letters and digits. Two lines are linked if their
+normalised forms reach an edit similarity of `similarity`. Of each connected group, the occurrence
+with the least document id and line number stays.
 
-Cut into `max_bits + n` blocks, two such SimHashes agree on at least n blocks, so joining on every
-choice of n blocks finds all pairs (Manku, Jain and Das Sarma, WWW 2007). More lines get more
-blocks, which keeps chance meetings rare and leaves the result as it is. Equal lines are one node,
-and `linking` keeps a large group of variants from being compared pair by pair.
+SimHash finds the closest links first. Each distinct word votes with its length, so the short words
+that all lines share count little. Cut into k + n blocks, two SimHashes within k bits agree on at
+least n blocks, so joining on every choice of n blocks finds them (Manku, Jain and Das Sarma, WWW
+2007). More lines get more blocks, which keeps chance meetings rare. Equal lines are one node, and
+`linking` keeps a large group of variants from being compared pair by pair. No radius holds all
+similar lines, so `edit_join` then finds every link between the groups that are still apart.
 
 Odd input: lines end at a line feed. A line without letters or digits always stays. A null text
 stays null, and like an empty one has no lines. Lines are compared whole, however long. A null id
@@ -26,18 +26,24 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.edit_distance import within_edits
+from starsift.llm.edit_join import allowed_edits, links_between_groups, similar_among
 from starsift.llm.frames import Counted, counted, document_key, salt, whole_text
-from starsift.llm.linking import WORST_RANK, linked_groups, with_root
+from starsift.llm.linking import WORST_RANK, connect, linked_groups, with_root
 from starsift.sources.scratch import materialize, stage
 
 _BITS = 64
+_CLOSE_BITS = 3
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_bits: int = 3, similarity: Fraction = Fraction(9, 10)
+    docs: DataFrame, max_bits: int | None = None, similarity: Fraction = Fraction(9, 10)
 ) -> DataFrame:
-    """Per row: `doc_id`, the remaining `text`, `n_lines`, and `removed_lines` numbered from 0."""
+    """Per row: `doc_id`, the remaining `text`, `n_lines`, and `removed_lines` numbered from 0.
+
+    If `max_bits` is given, only lines whose SimHashes differ in at most so many bits are linked.
+    That costs far less, and leaves similar lines in.
+    """
+    radius = _CLOSE_BITS if max_bits is None else max_bits
     occurrences = fingerprint_lines(docs)
     distinct = (
         occurrences.groupBy("key", "simhash", "length")
@@ -47,7 +53,7 @@ def remove_repeated_lines(
     lines = counted(distinct, "distinct-lines")
 
     entries = lines.rows.select(
-        F.explode(_block_keys(F.col("simhash"), max_bits, lines.count)).alias("bucket"),
+        F.explode(_block_keys(F.col("simhash"), radius, lines.count)).alias("bucket"),
         "node",
         F.struct("simhash", "length").alias("traits"),
         (WORST_RANK - F.floor(F.log2("copies"))).alias("rank"),
@@ -57,17 +63,21 @@ def remove_repeated_lines(
     promising = (
         entries.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.bit_count(F.bit_xor("traits.simhash")).alias("apart"))
-        .where(f"size > 2 OR size = 2 AND apart <= {max_bits}")
+        .where(f"size > 2 OR size = 2 AND apart <= {radius}")
     )
     promising = counted(promising.select("bucket"), "promising-buckets")
     entries = materialize(entries.join(promising.lookup, "bucket", "left_semi"), "line-entries")
 
     def compatible(a: Column, b: Column) -> Column:
-        close = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= max_bits
+        close = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= radius
         gap = F.abs(a["length"] - b["length"])
-        return close & (gap <= _allowed_edits(a["length"], b["length"], similarity))
+        return close & (gap <= allowed_edits(a["length"], b["length"], similarity))
 
     roots = linked_groups(entries, compatible, partial(_verified, docs, lines.rows, similarity))
+    if max_bits is None:
+        forms = _forms(docs, Counted(lines.rows.select("node", "first.*"), lines.count))
+        links = links_between_groups(with_root(forms, roots, "node", "group"), similarity)
+        roots = connect(links, roots)
     removals = _removals(occurrences, lines.rows, roots)
 
     parts = F.when(whole_text() != "", F.split(whole_text(), "\n")).otherwise(F.array())
@@ -185,23 +195,17 @@ def _block_keys(simhash: Column, max_bits: int, lines: int) -> Column:
     return F.array(*(key(*choice) for choice in enumerate(combinations(pairwise(edges), agreeing))))
 
 
-def _allowed_edits(length_a: Column, length_b: Column, similarity: Fraction) -> Column:
-    share = 1 - similarity
-    return F.floor(
-        F.greatest(length_a, length_b).cast("long") * share.numerator / share.denominator
-    )
+def _forms(docs: DataFrame, places: Counted) -> DataFrame:
+    form = F.array_join(_words(F.col("line")), " ").alias("form")
+    return _lines_at(docs, places).select("node", form)
 
 
 def _verified(docs: DataFrame, lines: DataFrame, similarity: Fraction, pairs: Counted) -> DataFrame:
     """Read the paired lines again, and keep the pairs that are few enough edits apart."""
     paired = pairs.rows.select(F.explode(F.array("a", "b")).alias("node"))
     places = lines.join(Counted(paired, 2 * pairs.count).lookup, "node", "left_semi")
-    found = _lines_at(docs, counted(places.select("node", "first.*"), "paired-lines"))
-    form = F.array_join(_words(F.col("line")), " ").alias("form")
-    forms = materialize(found.select("node", form), "paired-forms")
-    both = pairs.rows.join(forms.toDF("a", "of_a"), "a").join(forms.toDF("b", "of_b"), "b")
-    allowed = _allowed_edits(F.length("of_a"), F.length("of_b"), similarity)
-    return within_edits(both.withColumn("allowed", allowed)).select("a", "b")
+    forms = _forms(docs, counted(places.select("node", "first.*"), "paired-lines"))
+    return similar_among(pairs.rows, materialize(forms, "paired-forms"), similarity)
 
 
 def _removals(occurrences: DataFrame, lines: DataFrame, roots: Counted) -> Counted:

@@ -77,6 +77,30 @@ def test_one_occurrence_of_each_group_stays(spark, max_bits):
     assert Counter((r.doc_id, r.text, r.n_lines, tuple(r.removed_lines)) for r in found) == expected
 
 
+def test_edit_similarity_alone_decides_which_lines_go(spark):
+    # Made-up lines, corrupted on purpose by about as many edits as are allowed.
+    rng, lines, letters = random.Random(5), [], "xyzß\U00020000"
+    for seed, words in enumerate([1, 2, 3, 4, 6, 9, 13, 20, 35, 60] * 12):
+        base = prose(seed, words)
+        lines.append(base)
+        for extra in (0, 1):
+            changed, kinds = list(base), rng.sample([(0, 1), (1, 0), (1, 1)], rng.randint(1, 3))
+            count = len(base) // 10 + extra
+            places = rng.sample(range(0, len(base), rng.choice([1, 9])), count)
+            for place in sorted(places, reverse=True):
+                dropped, added = rng.choice(kinds)
+                changed[place : place + dropped] = rng.choices(letters, k=added)
+            lines.append(" ".join("".join(changed).split()))
+
+    docs = documents(spark, enumerate(lines))
+    texts = docs.select("doc_id", "text")
+    pairs = texts.toDF("i", "a").join(texts.toDF("j", "b"), F.expr("i < j"))
+    links = bag(pairs.where("10 * levenshtein(a, b) <= greatest(length(a), length(b))"), "i", "j")
+    kept = {min(group) for group in groups_of(len(lines), links)}
+    assert len(links) > 100
+    assert {row.doc_id for row in remove_repeated_lines(docs).collect() if row.text} == kept
+
+
 def test_the_shortcuts_never_change_whether_strings_are_within_a_distance(spark):
     rng, rows = random.Random(1), []
     for number in range(300):
