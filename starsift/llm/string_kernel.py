@@ -23,6 +23,7 @@ DECAY = 0.7
 
 _HASH_BITS = 22
 _WORDS_IN_CACHE = 512
+_WORDS_PER_BLOCK = 4096
 _BOUNDARY = ord(" ")
 _NEWTON_STEPS = 30
 
@@ -133,18 +134,24 @@ def fit_machine(
     spectrum, basis = np.linalg.eigh(landmarks.kernel(landmark_words).astype(np.float64))
     sound = spectrum > 1e-4
     whitening = (basis[:, sound] / np.sqrt(spectrum[sound])).astype(np.float32)
-    embedded = np.pad(landmarks.kernel(words) @ whitening, ((0, 0), (0, 1)), constant_values=1)
+    embedded = np.ones((len(words), whitening.shape[1] + 1), np.float32)
+    blocks = [slice(at, at + _WORDS_PER_BLOCK) for at in range(0, len(words), _WORDS_PER_BLOCK)]
+    for block in blocks:
+        embedded[block, :-1] = landmarks.kernel(words[block]) @ whitening
 
     solution, violating = np.zeros(embedded.shape[1], np.float32), np.zeros(len(signs), bool)
     for _ in range(_NEWTON_STEPS):
         before, violating = violating, signs * (embedded @ solution) < 1
         if np.array_equal(before, violating):
             break
-        rows = embedded[violating]
-        weighed = rows.T * costs[violating].astype(np.float32)
-        hessian = weighed @ rows + np.eye(len(solution))
-        solution = np.linalg.solve(hessian, weighed @ signs[violating].astype(np.float32))
-        solution = solution.astype(np.float32)
+        hessian, pull = np.eye(len(solution)), np.zeros(len(solution))
+        for block in blocks:
+            chosen = block.start + np.flatnonzero(violating[block])
+            rows = embedded[chosen]
+            weighed = rows.T * costs[chosen].astype(np.float32)
+            hessian += weighed @ rows
+            pull += weighed @ signs[chosen].astype(np.float32)
+        solution = np.linalg.solve(hessian, pull).astype(np.float32)
     return landmarks.machine(whitening @ solution[:-1], solution[-1])
 
 

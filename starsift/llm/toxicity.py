@@ -38,7 +38,6 @@ _LONGEST_WORD = 24
 _FEWEST_SPACED_LETTERS = 3
 _SEED_GRAM = 5
 _WORST_WORDS = 8
-_WORDS_PER_CLASS = 4000
 _REFITS = 3
 _COST = 4.0
 _EVIDENCE_RANKS = 3
@@ -66,18 +65,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, texts_per_class: int = 10_000, landmarks: int = 768
+    docs: DataFrame,
+    labels: DataFrame,
+    texts_per_class: int = 10_000,
+    landmarks: int = 768,
+    harmless_seeds: int = 4000,
 ) -> ToxicityModel:
     """Learn from `labels`, which has `doc_id` and `toxic` as 0 or 1.
 
     At most `texts_per_class` labelled texts of each class are used, drawn by a hash of their id.
+    The worst words of all of them enter the fit. Before those of the clean texts are known, the
+    first guess is their `harmless_seeds` commonest words, with ties broken by a hash.
     """
     sample, totals = stage(
         _labelled_sample(docs, labels, texts_per_class),
         "labelled-texts",
         mixed=F.max("toxic") & ~F.min("toxic"),
     )
-    offending, harmless = _seed_words(sample) if totals["mixed"] else ({}, {})
+    offending, harmless = _seed_words(sample, harmless_seeds) if totals["mixed"] else ({}, {})
     if not offending or not harmless:
         idle = KernelMachine(np.zeros(0, np.uint32), np.zeros(0, np.float32), 0.0)
         return ToxicityModel(idle, np.zeros(_EVIDENCE_RANKS + 1))
@@ -181,7 +186,7 @@ def _evidence(machine: KernelMachine, texts: pa.Array) -> np.ndarray:
     return evidence
 
 
-def _seed_words(sample: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
+def _seed_words(sample: DataFrame, harmless_seeds: int) -> tuple[dict[str, int], dict[str, int]]:
     """A first guess: toxic texts' words whose grams are rarest in clean ones, and common words."""
 
     def listed(texts: pa.Array) -> pa.Array:
@@ -222,7 +227,7 @@ def _seed_words(sample: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
         .groupBy("word")
         .agg(F.count("*").alias("texts"))
     )
-    return _leading(witnesses, "texts"), _leading(counts.where("texts > 0"), "texts")
+    return _leading(witnesses, "texts"), _leading(counts.where("texts > 0"), "texts", harmless_seeds)
 
 
 def _worst_words(
@@ -243,10 +248,10 @@ def _worst_words(
             yield pa.record_batch(columns, ["toxic", "word", "margin"])
 
 
-def _leading(words: DataFrame, by: str) -> dict[str, int]:
-    """A bounded number of words, highest first, with the number of texts that put each forward."""
-    leading = words.orderBy(F.desc(by), "word").limit(_WORDS_PER_CLASS)
-    return dict(leading.select("word", "texts").collect())
+def _leading(words: DataFrame, by: str, limit: int | None = None) -> dict[str, int]:
+    """The words, highest first, with the number of texts that put each forward."""
+    leading = words.orderBy(F.desc(by), F.xxhash64("word")).select("word", "texts")
+    return dict(leading.collect() if limit is None else leading.take(limit))
 
 
 def _fit(offending: dict[str, int], harmless: dict[str, int], landmarks: int) -> KernelMachine:

@@ -8,7 +8,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from starsift.llm import queries, string_kernel
+from starsift.llm import queries, string_kernel, toxicity
 from starsift.llm.toxicity import THRESHOLD, drop_toxic, train_toxicity
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
@@ -73,6 +73,21 @@ def test_without_both_classes_nothing_is_learnt(spark, labels):
     assert set(bag(docs.select(train_toxicity(docs, labels_of(spark, labels)).score()))) == {(0.5,)}
 
 
+def test_every_offending_spelling_enters_every_fit(spark, monkeypatch):
+    # Disguised spellings, made up for the test.
+    spellings, fitted = [f"{INSULTS[i % 4]}{i}" for i in range(4200)], []
+
+    def recorded(words, signs, *others):
+        fitted.append(set(words.filter(signs > 0).to_pylist()))
+        return string_kernel.fit_machine(words, signs, *others)
+
+    monkeypatch.setattr(toxicity, "fit_machine", recorded)
+    texts = spellings + [prose(i, 5) for i in range(100)]
+    labels = labels_of(spark, [(i, int(i < len(spellings))) for i in range(len(texts))])
+    train_toxicity(documents(spark, enumerate(texts)), labels)
+    assert {len(set(spellings) - words) for words in fitted} == {0}
+
+
 def test_held_out_accuracy_on_the_sample_tables(spark, data):
     labels = spark.read.parquet(str(data / "sf0.1" / "labels.parquet"))
     scored = queries.toxicity_scores(spark, str(data / "sf0.1")).where("held_out")
