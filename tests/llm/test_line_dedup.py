@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -9,8 +10,10 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from starsift.llm import edit_join
 from starsift.llm.edit_distance import within_edits
 from starsift.llm.line_dedup import remove_repeated_lines
+from starsift.schemas import local_rows
 from tests.llm.corpus import bag, by_id, documents, edited, groups_of, odd_rows, prose
 
 
@@ -101,6 +104,52 @@ def test_edit_similarity_alone_decides_which_lines_go(spark):
     assert {row.doc_id for row in remove_repeated_lines(docs).collect() if row.text} == kept
 
 
+@pytest.mark.parametrize("similarity", [Fraction(9, 10), Fraction(3, 4)])
+def test_no_pair_is_lost_between_cells_tiles_or_waves(spark, monkeypatch, similarity):
+    monkeypatch.setattr(edit_join, "PIECES_PER_CELL", 1_200)
+    monkeypatch.setattr(edit_join, "PIECES_PER_TASK", 1_000)
+    monkeypatch.setattr(edit_join, "SMALLEST_WAVE", 1_200_000)
+    monkeypatch.setattr(edit_join, "GRAMS_PER_ROW", 25)
+    # Made-up strings, corrupted on purpose by as many edits as are allowed, spread or in a burst.
+    rng, strings, letters = random.Random(7), [], "abcdß\U00020000"
+    for length in [10, 19, 45, 130, 131, 200] * 40:
+        base = rng.choices(letters, k=length)
+        strings.append("".join(base))
+        for _ in range(4):
+            changed, kinds = list(base), rng.sample([(0, 1), (1, 0), (1, 1)], rng.randint(1, 3))
+            count = int(length * (1 - similarity))
+            step = rng.randint(1, length // count)
+            first = rng.choice([0, rng.randint(0, length - step * count), length - step * count])
+            for place in reversed(range(first, first + step * count, step)):
+                dropped, added = rng.choice(kinds)
+                changed[place : place + dropped] = rng.choices(letters, k=added)
+            strings.append("".join(changed))
+
+    rows = [(node, node // 2, form) for node, form in enumerate(strings)]
+    forms = local_rows(spark, {"node": "bigint", "group": "bigint", "form": "string"}, rows)
+    pairs = forms.toDF("a", "g", "x").join(forms.toDF("b", "h", "y"), F.expr("g < h"))
+    share = 1 - similarity
+    allowed = f"int(greatest(length(x), length(y)) * {share.numerator} DIV {share.denominator})"
+    expected = bag(pairs.where(f"levenshtein(x, y, {allowed}) >= 0"), "a", "b")
+    found = edit_join.links_between_groups(forms, similarity)
+    assert len(expected) > 500
+    assert Counter(tuple(sorted(pair)) for pair in found.collect()) == expected
+
+
+def test_the_join_shuffles_text_rather_than_a_row_per_character(spark):
+    rows = [(seed, seed, prose(seed, 60)) for seed in range(1_000)]
+    forms = local_rows(spark, {"node": "bigint", "group": "bigint", "form": "string"}, rows)
+    context = spark.sparkContext._jsc.sc()
+
+    def shuffled() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = shuffled()
+    assert edit_join.links_between_groups(forms, Fraction(9, 10)).isEmpty()
+    assert 0 < shuffled() - before < 5 * sum(len(form) for *_, form in rows)
+
+
 def test_the_shortcuts_never_change_whether_strings_are_within_a_distance(spark):
     rng, rows = random.Random(1), []
     for number in range(300):
