@@ -1,6 +1,7 @@
 """Loading processed records into the review table or, in batches, into another database."""
 
 import json
+import tracemalloc
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -15,7 +16,7 @@ from starsift.plans.load import load, publish
 from starsift.queries.ingestion import export_upsert_batches
 from starsift.retry import Retry
 from starsift.schemas import DATE_COLUMNS, PROCESSED_REVIEW, REVIEW, RUN_MARKER, local_rows
-from starsift.sources.batch_sink import folder_sink
+from starsift.sources.batch_sink import deliver, folder_sink
 from starsift.sources.markers import MarkerFolder
 from starsift.sources.quarantine import Quarantine
 from starsift.sources.review_table import ReviewTable
@@ -89,6 +90,30 @@ def test_a_refused_batch_fails_only_its_file(spark, locations, tmp_path):
     assert [marker["total_records"] for marker in markers(locations)] == [502]
 
 
+def test_a_task_holds_only_a_few_payloads_at_once(spark):
+    payload_bytes, count = 500_000, 160
+
+    def sink(_, batch_no, payload):
+        # By now the worker has made its imports, which are no payloads.
+        if batch_no == 20:
+            tracemalloc.start()
+        if batch_no == count:
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if not 0 < peak // len(payload) < 16:
+                raise MemoryError(f"{peak} bytes were held")
+
+    batches = spark.range(1, count + 1, numPartitions=1).selectExpr(
+        "'a' AS file_name",
+        "int(id) AS batch_no",
+        f"repeat(string(id % 10), {payload_bytes}) AS payload",
+    )
+    settings = spark.conf.getAll
+    sent, _ = deliver(batches, sink, Retry(attempts=1))
+    assert [row.error for row in sent.select("error").collect()] == [None] * count
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize(("every_version", "loaded"), [(False, ["c"]), (True, ["a", "c"])])
 def test_a_file_is_noted_only_if_all_its_ids_were_delivered(
     spark, locations, every_version, loaded
