@@ -10,10 +10,12 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from starsift.llm import edit_join
+from starsift.llm import edit_join, frames, line_dedup
 from starsift.llm.edit_distance import within_edits
 from starsift.llm.line_dedup import remove_repeated_lines
 from starsift.schemas import local_rows
+from starsift.session import setting
+from starsift.sources.scratch import materialize
 from tests.llm.corpus import bag, by_id, documents, edited, groups_of, odd_rows, prose
 
 
@@ -150,6 +152,34 @@ def test_the_join_shuffles_text_rather_than_a_row_per_character(spark):
     assert 0 < shuffled() - before < 5 * sum(len(form) for *_, form in rows)
 
 
+def test_lines_too_many_to_broadcast_are_fetched_with_one_shuffle_of_the_text(spark, monkeypatch):
+    lines = [prose(seed, 300) for seed in range(200)]
+    rows = [*enumerate(lines), (0, lines[0]), (200, f"{lines[1]} a")]
+    context, volumes = spark.sparkContext._jsc.sc(), []
+
+    def shuffled() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def measured(frame):
+        before, written = shuffled(), materialize(frame, "measured")
+        volumes.append(shuffled() - before)
+        return written
+
+    def links(forms, similarity):
+        return edit_join.links_between_groups(measured(forms), similarity)
+
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(line_dedup, "links_between_groups", links)
+    docs = documents(spark, rows)
+    measured(docs.select("doc_id", "text").repartition("doc_id"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = bag(remove_repeated_lines(docs), "doc_id", "text")
+    assert found == Counter([*rows[:-1], (200, "")])
+    one_shuffle, fetching = volumes
+    assert 0 < fetching < 1.5 * one_shuffle
+
+
 def test_the_shortcuts_never_change_whether_strings_are_within_a_distance(spark):
     rng, rows = random.Random(1), []
     for number in range(300):
