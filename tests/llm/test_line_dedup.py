@@ -191,6 +191,58 @@ def test_the_shortcuts_never_change_whether_strings_are_within_a_distance(spark)
     assert bag(within_edits(pairs), "within") == {(True,): 300}
 
 
+def corrupted(text: str, rng: random.Random, edits: int) -> str:
+    """Made-up damage, in bursts, by characters whose last bytes in UTF-8 are the same."""
+    changed = list(text)
+    while edits > 0:
+        burst, place = min(edits, rng.choice([1, 1, 3, 40])), rng.randint(0, len(changed))
+        dropped, added = rng.choice([(0, burst), (burst, 0), (burst, burst)])
+        changed[place : place + dropped] = rng.choices("éЩ丩\U00020029", k=added)
+        edits -= burst
+    return "".join(changed)
+
+
+def test_the_bounds_hold_for_shifted_and_repetitive_strings(spark):
+    rng, rows = random.Random(2), []
+    for seed in range(200):
+        a = f"{'né ' * rng.choice([0, 90])}{prose(seed, rng.choice([30, 150]))}"
+        a, b = rng.sample([a, corrupted(a, rng, rng.randint(0, len(a) // 5))], 2)
+        distance = int(edit_distance(a, b))
+        rows += [(a, b, distance, True), *[(a, b, distance - 1, False)] * bool(distance)]
+    pairs = spark.createDataFrame(rows, "of_a string, of_b string, allowed int, within boolean")
+    assert bag(within_edits(pairs), "within") == {(True,): 200}
+
+
+def test_the_join_is_exact_where_passages_recur_and_characters_share_bytes(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "PIECES_PER_CELL", 300)
+    rng, strings = random.Random(4), []
+    for seed in range(60):
+        base = f"{prose(seed, seed % 3)}{rng.choice(['é', 'Щ', 'no ', 'éЩ丩 ']) * (40 + seed % 7)}"
+        strings += [base, *(corrupted(base, rng, len(base) // 10 + extra) for extra in (0, 0, 1))]
+    rows = [(node, node, form) for node, form in enumerate(strings)]
+    forms = local_rows(spark, {"node": "bigint", "group": "bigint", "form": "string"}, rows)
+    pairs = forms.toDF("a", "g", "x").join(forms.toDF("b", "h", "y"), F.expr("a < b"))
+    similar = pairs.where("10 * levenshtein(x, y) <= greatest(length(x), length(y))")
+    expected = bag(similar, "a", "b")
+    found = edit_join.links_between_groups(forms, Fraction(9, 10))
+    assert len(expected) > 200
+    assert Counter(tuple(sorted(pair)) for pair in found.collect()) == expected
+
+
+def test_clearly_alike_or_unrelated_lines_cost_no_distance_of_long_strings(spark, monkeypatch):
+    def short(text):
+        return F.when(F.length(text) <= 1_000, F.concat(text)).otherwise(F.raise_error("too long"))
+
+    direct, by_name = F.levenshtein, F.call_function
+    monkeypatch.setattr(F, "levenshtein", lambda a, *rest: direct(short(a), *rest))
+    monkeypatch.setattr(F, "call_function", lambda name, a, *rest: by_name(name, short(a), *rest))
+    line, chant = prose(1, 1_200), "again " * 1_200
+    lines = [line, edited(line, 1, 40), prose(2, 1_300)[: len(line)], chant, edited(chant, 2, 30)]
+    forms = local_rows(spark, {"node": "bigint", "form": "string"}, list(enumerate(lines)))
+    pairs = local_rows(spark, {"a": "bigint", "b": "bigint"}, [(0, 1), (0, 2), (3, 4)])
+    assert bag(edit_join.similar_among(pairs, forms, Fraction(9, 10))) == {(0, 1): 1, (3, 4): 1}
+
+
 def test_very_long_lines_are_compared_whole(spark):
     line = f"{prose(1, 30_000)} {'x' * 70_000}"
     changed = f"{line[:90_000]} inserted {line[90_000:]}"
